@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepivot.analytics import health, layout, link_graph, menus, promotions, rules, sketches
+from pagepivot.analytics.rule_repair import propose_rules
 from pagepivot.operators.classify import RuleBook
 from pagepivot.runtime import scratch_folder
 from pagepivot.sources.inputs import read_input
@@ -58,6 +59,11 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     return rules.rule_change_impact(_attributes(spark, folder), _book(spark, folder), drafts)
 
 
+def rule_repair_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule file with classes carried over to regions that moved or partly changed."""
+    return propose_rules(_attributes(spark, folder), _book(spark, folder))
+
+
 def static_region_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """How rarely each region changes, to find those worth ignoring."""
     return rules.static_regions(_attributes(spark, folder), _book(spark, folder))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepivot.functions import paths
-from pagepivot.operators import extract, fetching, gates, routing, sections, tokens
+from pagepivot.operators import extract, fetching, gates, menu, routing, sections, tokens
 from pagepivot.operators.classify import Branches, RuleBook, classify, split_branches
-from pagepivot.operators.menu import menu_rows
-from pagepivot.operators.pivot import pivot_main, pivot_menu
+from pagepivot.operators.pivot import link_report, pivot_main, pivot_menu
 from pagepivot.runtime import local_frame
-from pagepivot.schemas import ATTRIBUTES, RULES, SNAPSHOT
+from pagepivot.schemas import ATTRIBUTES, POSITION, RULES, SNAPSHOT
 from pagepivot.settings import ReportSettings
 from pagepivot.sources.inputs import read_input
 
@@ -39,6 +38,13 @@ def leaf_paths(spark: SparkSession, folder: str) -> DataFrame:
     return extract.leaf_paths(_captures(spark, folder).select("capture_id", "html"))
 
 
+def expand_anchor_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every path that extraction looks up in each capture: its leaves and the links around them."""
+    return extract.expand_anchor_paths(_parsed(spark, folder)).selectExpr(
+        "capture_id", "element.xpath", "element.leaf_children IS NULL AS is_leaf", "copies"
+    )
+
+
 def element_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The configured attributes of each capture's leaves, and of the links that wrap them."""
     rows = extract.extract_attributes(_parsed(spark, folder))
@@ -92,9 +98,19 @@ def classified_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return _classified(spark, folder).select(*ATTRIBUTES.names, "class_name", "branch").distinct()
 
 
+def menu_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every menu row with the three counts that decide whether it is dropped as a repeat."""
+    return menu.menu_counts(_branches(spark, folder).menu.repartition(*SNAPSHOT))
+
+
+def menu_working_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The menu rows that survive, with label and position: the path behind each report row."""
+    return menu.menu_rows(_branches(spark, folder).menu)
+
+
 def menu_report(spark: SparkSession, folder: str) -> DataFrame:
     """The category links of every stored snapshot."""
-    return pivot_menu(menu_rows(_branches(spark, folder).menu))
+    return pivot_menu(menu_working_rows(spark, folder))
 
 
 def main_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +143,13 @@ def main_named_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def main_working_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The main rows as they go into the pivot: the path behind each value in the report."""
+    return sections.main_rows(_branches(spark, folder).main).select(
+        *SNAPSHOT, *sections.WALK_ORDER, "xpath", "datatype", "value", *POSITION
+    )
+
+
 def main_report(
     spark: SparkSession, folder: str, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
@@ -139,6 +162,12 @@ def main_report_options(spark: SparkSession, folder: str) -> DataFrame:
     return main_report(spark, folder, ReportSettings(order="binary", href_only=True))
 
 
+def union_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole link report of every stored snapshot, without writing anything."""
+    attributes = read_input(spark, folder, "page_attributes")
+    return link_report(attributes, read_input(spark, folder, "class_rules"))
+
+
 def nav_links_report(spark: SparkSession, folder: str) -> DataFrame:
     """The navigation links of each page of a general web corpus, in order."""
     pages = read_input(spark, folder, "pages", spread=True)
@@ -147,10 +176,26 @@ def nav_links_report(spark: SparkSession, folder: str) -> DataFrame:
         {"url": F.col("page_id"), "insert_time": F.lit(""), **paths.path_groups("xpath")}
     )
     book = RuleBook(local_frame(spark, [NAVIGATION_RULE], RULES))
-    report = pivot_menu(menu_rows(split_branches(classify(attributes, book)).menu))
+    report = pivot_menu(menu.menu_rows(split_branches(classify(attributes, book)).menu))
     return report.selectExpr("url AS page_id", "key_gp2", "group_lv2 AS label", "href", "text")
 
 
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour of each page's newest stored snapshot."""
+    return gates.latest_snapshot(gates.snapshots_of(read_input(spark, folder, "page_attributes")))
+
+
+def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored snapshots that the report lacks: what a backfill would load."""
+    stored = gates.snapshots_of(read_input(spark, folder, "page_attributes"))
+    return gates.pending_snapshots(stored, read_input(spark, folder, "report_history"))
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of rows that the report holds per snapshot."""
+    return gates.load_counts(read_input(spark, folder, "report_history"), "report_rows")
+
+
 def reload_request_check(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Whether each requested snapshot can be loaded. If ``strict``, a refusal is an error."""
     return gates.check_requests(
