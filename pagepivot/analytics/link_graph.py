@@ -36,25 +36,16 @@ def tracking_parameters(attributes: DataFrame) -> DataFrame:
 
 def crawl_frontier(attributes: DataFrame, profiles: DataFrame) -> DataFrame:
     """The linked pages that are not crawled yet, each with the profile that it would get."""
-    mentions = (
-        _web_links(attributes)
-        .groupBy("target", "url")
-        .agg(F.min("insert_time").alias("first_seen"), F.max("insert_time").alias("last_seen"))
-    )
-    # Crawled pages join the aggregation as marker rows. An anti join would be pushed below it and
-    # gather all mentions of a popular target in one task.
-    crawled = _pages(attributes).select(link_target("url").alias("target"))
+    crawled = _pages(attributes).select(link_target("url").alias("target")).distinct()
     frontier = (
-        mentions.unionByName(crawled, allowMissingColumns=True)
+        _web_links(attributes)
         .groupBy("target")
         .agg(
-            F.count("url").alias("referring_pages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.bool_or(F.isnull("url")).alias("crawled"),
+            F.count_distinct("url").alias("referring_pages"),
+            F.min("insert_time").alias("first_seen"),
+            F.max("insert_time").alias("last_seen"),
         )
-        .where("NOT crawled")
-        .drop("crawled")
+        .join(crawled, "target", "left_anti")
     )
     return route_urls(frontier, profiles, "target").select(*frontier.columns, "profile.profile_name")
 

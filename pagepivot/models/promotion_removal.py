@@ -41,11 +41,7 @@ def predict_removals(promotions: DataFrame) -> DataFrame:
 
 
 def removal_examples(promotions: DataFrame) -> DataFrame:
-    """One row per link of each snapshot but a page's last, with the ``INPUTS`` and the outcome.
-
-    ``region_churn`` is the share of the region's links on this page that have been new arrivals so
-    far, drawn towards one in ten while little has been seen.
-    """
+    """One row per link of each snapshot but a page's last, with the ``INPUTS`` and the outcome."""
     in_time = Window.partitionBy("url").orderBy("insert_time")
     hours = timeline(promotions).withColumn("held_out", F.lead("next_time").over(in_time).isNull())
     shown = (
@@ -56,26 +52,40 @@ def removal_examples(promotions: DataFrame) -> DataFrame:
     )
     of_link = Window.partitionBy("url", "link").orderBy("snapshot_no")
     of_run = Window.partitionBy("url", "link", "run").orderBy("snapshot_no")
-    of_region = Window.partitionBy("url", "region").orderBy("snapshot_no")
-    comparable = F.col("snapshot_no") > 1
-    arrivals = F.count_if(comparable & (F.col("age") == 1)).over(of_region)
-    return (
+    links = materialize(
         number_link_runs(shown, hours)
         .withColumn("removed", ~F.lead("run").over(of_link).eqNullSafe(F.col("run")))
         .withColumn("age", F.count("*").over(so_far(of_run)))
         .where("next_time IS NOT NULL")
-        .select(
-            *SNAPSHOT,
-            "link",
-            "held_out",
-            "removed",
-            F.col("removed").cast("double").alias("label"),
-            "region",
-            link_kind("link").alias("kind"),
-            F.substring("insert_time", 9, 2).alias("hour"),
-            F.log("age").alias("log_age"),
-            F.log(F.greatest("position", F.lit(1))).alias("log_position"),
-            (F.col("age") < F.col("snapshot_no")).alias("arrived_lately"),
-            ((arrivals + 1) / (F.count_if(comparable).over(of_region) + 10)).alias("region_churn"),
+    )
+    return links.join(_region_churn(links), [*SNAPSHOT, "region"], "left").select(
+        *SNAPSHOT,
+        "link",
+        "held_out",
+        "removed",
+        F.col("removed").cast("double").alias("label"),
+        "region",
+        "region_churn",
+        link_kind("link").alias("kind"),
+        F.substring("insert_time", 9, 2).alias("hour"),
+        F.log("age").alias("log_age"),
+        F.log(F.greatest("position", F.lit(1))).alias("log_position"),
+        (F.col("age") < F.col("snapshot_no")).alias("arrived_lately"),
+    )
+
+
+def _region_churn(links: DataFrame) -> DataFrame:
+    """The share of a region's links on its page that have been new arrivals, up to each snapshot.
+
+    It is drawn towards one in ten while little has been seen.
+    """
+    until_now = so_far(Window.partitionBy("url", "region").orderBy("insert_time"))
+    churn = (F.sum("arrivals").over(until_now) + 1) / (F.sum("chances").over(until_now) + 10)
+    return (
+        links.groupBy(*SNAPSHOT, "region")
+        .agg(
+            F.expr("count_if(snapshot_no > 1 AND age = 1) AS arrivals"),
+            F.expr("count_if(snapshot_no > 1) AS chances"),
         )
+        .select(*SNAPSHOT, "region", churn.alias("region_churn"))
     )

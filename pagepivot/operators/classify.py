@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pagepivot.runtime import bounded_rows, local_frame, materialize
-from pagepivot.schemas import ATTRIBUTE_KEY, ATTRIBUTES, RULES, TEXT, schema
+from pagepivot.functions.constants import constant
+from pagepivot.runtime import bounded_rows, materialize
+from pagepivot.schemas import ATTRIBUTE_KEY, ATTRIBUTES, RULES
 
 # Attributes that can end up in the report.
 CONTENT_TYPES = ("alt", "href", "innerHTML", "text")
@@ -85,11 +86,10 @@ def classify_exact(rows: DataFrame, book: RuleBook) -> DataFrame:
     if rules is None:
         last_class = F.max_by("class_name", "rule_no").alias("region_class")
         winners = materialize(book.table("exact").groupBy("group_lv1").agg(last_class))
-    else:
-        classes = {rule.group_lv1: rule.class_name for rule in rules}
-        columns = schema(group_lv1=TEXT, region_class=TEXT)
-        winners = F.broadcast(local_frame(rows.sparkSession, classes.items(), columns))
-    return rows.join(winners, "group_lv1", "left").select(*rows.columns, "region_class")
+        return rows.join(winners, "group_lv1", "left").select(*rows.columns, "region_class")
+
+    classes = constant({rule.group_lv1: rule.class_name for rule in rules}, "map<string, string>")
+    return rows.withColumn("region_class", classes[F.col("group_lv1")])
 
 
 def classify_substring(rows: DataFrame, book: RuleBook) -> DataFrame:
@@ -100,16 +100,17 @@ def classify_substring(rows: DataFrame, book: RuleBook) -> DataFrame:
     rules = book.listed("substring")
     if rules is None:
         last_rule = F.max_by(F.struct("group_lv2", "class_name"), "rule_no").alias("menu_rule")
-        winners = substring_matches(rows, book).groupBy("xpath").agg(last_rule)
-        return rows.join(materialize(winners), "xpath", "left").select(*rows.columns, "menu_rule")
+        winners = materialize(substring_matches(rows, book).groupBy("xpath").agg(last_rule))
+        return rows.join(winners, "xpath", "left").select(*rows.columns, "menu_rule")
 
     xpath = F.col("xpath")
-    fields = "struct<group_lv2: string, class_name: string>"
-    winner = F.when(xpath.isNull(), F.lit(None).cast(fields))
-    for rule in reversed(rules):
-        outcome = F.struct(F.lit(rule.group_lv2), F.lit(rule.class_name)).cast(fields)
-        winner = winner.when(xpath.contains(rule.group_lv2), outcome)
-    return rows.withColumn("menu_rule", winner)
+    winner = F.when(F.lit(False), 0)
+    for place, rule in reversed(list(enumerate(rules))):
+        winner = winner.when(xpath.contains(rule.group_lv2), place)
+    outcomes = constant(
+        [rule.asDict() for rule in rules], "array<struct<group_lv2: string, class_name: string>>"
+    )
+    return rows.withColumn("menu_rule", outcomes[winner])
 
 
 def substring_matches(rows: DataFrame, book: RuleBook) -> DataFrame:

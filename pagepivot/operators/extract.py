@@ -7,6 +7,7 @@ Columns that a step does not mention are carried along.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepivot.functions.constants import constant
 from pagepivot.functions.hours import snapshot_hour
 from pagepivot.functions.markup import page_elements, page_leaves
 from pagepivot.functions.paths import path_groups
@@ -150,9 +151,7 @@ def _copies(element: Column, settings: CrawlSettings) -> Column:
 
 def _datatypes(element: Column, settings: CrawlSettings) -> Column:
     """The attributes to read; null for an unreadable element. A wrapping link skips its markup."""
-    spec = settings.attribute_spec
-    by_tag = F.create_map(*(F.lit(part) for tag in spec for part in (tag, list(spec[tag]))))
-    wanted = by_tag.cast("map<string, array<string>>")[element["tag"]]
+    wanted = constant(dict(settings.attribute_spec), "map<string, array<string>>")[element["tag"]]
     return F.when(
         element["values"].isNotNull(),
         F.when(_is_leaf(element), wanted).otherwise(F.array_remove(wanted, "innerHTML")),

@@ -5,10 +5,18 @@ leaves plain tables on both sides of every join, which is the shape in which ada
 splits the partitions of a node with very many edges.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.runtime import materialize
+from pagepivot.runtime import cached, materialize
+
+# A search merges the levels that it has found into one table this often.
+LEVELS_PER_TABLE = 5
+
+# The edges of one source are split into groups of about this many.
+EDGES_PER_SALT = 100_000
 
 
 def follow_to_roots(forest: DataFrame) -> DataFrame:
@@ -62,28 +70,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node`` that ``edges`` (``source``, ``target``) lead to from one of ``starts``:
-    the fewest edges on the way (``depth``) and the smallest ``start`` of such a route.
+    """Search breadth first from all ``starts`` at once, along ``source`` to ``target`` edges.
+
+    Each ``node`` reached gets its ``depth`` and the smallest ``start`` of a route that short.
     """
     edges = materialize(edges.select("source", "target").distinct())
     reached = frontier = materialize(starts.selectExpr("node", "0L AS depth", "node AS start"))
-    while not frontier.isEmpty():
+    for depth in count(1):
         frontier = materialize(
             edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
+            .groupBy("target")
             .agg(F.min("start").alias("start"))
+            .selectExpr("target AS node", f"{depth}L AS depth", "start")
             .join(reached, "node", "left_anti")
         )
-        reached = reached.unionByName(frontier)
-    return reached
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` and ``in_links`` of each of ``nodes`` and of each ``target`` of ``edges``.
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier)
+        if depth % LEVELS_PER_TABLE == 0:
+            reached = materialize(reached.hint("rebalance"))
+
+
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float,
+    edges_per_salt: int = EDGES_PER_SALT,
+) -> DataFrame:
+    """The ``score`` and ``in_links`` of each of ``nodes`` and of each end of ``edges``.
 
     Nodes without outgoing edges spread their score evenly over all nodes. Their total is whatever
     the others do not hold, so only nodes with outgoing edges take part until the last iteration.
+    Their edges are partitioned once, with a salt that grows with the source's number of edges.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     edges = materialize(edges.select("source", "target").distinct())
     ends = edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaving, arriving)")
     nodes = materialize(
@@ -93,27 +115,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     )
     total = max(nodes.count(), 1)
     linking = materialize(nodes.where("out_links > 0"))
-    inner_edges = materialize(edges.join(linking.selectExpr("node AS target"), "target", "left_semi"))
+    salts = f"ceil(out_links / {edges_per_salt})"
+    salted = edges.join(linking.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source", f"pmod(xxhash64(target), {salts}) AS salt", "target"
+    )
+    inner = salted.join(linking.selectExpr("node AS target"), "target", "left_semi")
 
     def advance(scores: DataFrame, along: DataFrame, receivers: DataFrame) -> DataFrame:
         held = scores.agg(F.sum("score")).first()[0] or 0.0
-        even_share = (1 - damping * held) / total
-        shares = scores.selectExpr("node AS source", "score / out_links AS share")
+        shares = scores.selectExpr(
+            "node AS source",
+            f"explode(sequence(0, {salts} - 1)) AS salt",
+            "score / out_links AS share",
+        )
         return (
-            along.join(shares, "source")
+            along.join(shares, ["source", "salt"])
             .selectExpr("target AS node", "0L AS out_links", "0L AS in_links", "share")
-            .unionByName(receivers.withColumn("share", F.lit(0.0)))
+            .unionByName(receivers.selectExpr("*", "0D AS share"))
             .groupBy("node")
             .agg(
-                (even_share + damping * F.sum("share")).alias("score"),
+                ((1 - damping * held) / total + damping * F.sum("share")).alias("score"),
                 F.sum("in_links").alias("in_links"),
                 F.sum("out_links").alias("out_links"),
             )
         )
 
-    if not iterations:
-        return nodes.select("node", F.lit(1 / total).alias("score"), "in_links")
     scores = linking.withColumn("score", F.lit(1 / total))
-    for _ in range(iterations - 1):
-        scores = materialize(advance(scores, inner_edges, linking))
-    return advance(scores, edges, nodes).drop("out_links")
+    with cached(materialize(inner).repartition("source", "salt")) as placed:
+        for _ in range(iterations - 1):
+            scores = materialize(advance(scores, placed, linking))
+    return advance(scores, salted, nodes).drop("out_links")

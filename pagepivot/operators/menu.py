@@ -23,13 +23,16 @@ def menu_rows(menu: DataFrame) -> DataFrame:
 
 
 def menu_counts(menu: DataFrame) -> DataFrame:
-    """Count the rows on each row's path, and its value's uses on that path and in its category."""
+    """Count each value's uses in its category and on its path, and the rows on that path.
+
+    A path lies in one category. Naming it in every window lets neighbouring steps share a sort.
+    """
     rows = F.count("*")
     return menu.withColumns(
         {
-            "value_on_path": rows.over(per_snapshot("xpath", "value")),
-            "rows_on_path": rows.over(per_snapshot("xpath")),
+            "value_on_path": rows.over(per_snapshot("class_name", "value", "xpath")),
             "value_in_class": rows.over(per_snapshot("class_name", "value")),
+            "rows_on_path": rows.over(per_snapshot("class_name", "xpath")),
         }
     )
 

@@ -34,7 +34,8 @@ def clean_rows(main: DataFrame, settings: ReportSettings = ReportSettings()) ->
 def named_rows(main: DataFrame, settings: ReportSettings = ReportSettings()) -> DataFrame:
     """The clean rows, each with the ``pivot_class`` that it is reported under."""
     return (
-        clean_rows(main, settings)
+        main.withColumn("is_heading", F.expr("right(sub_xpath, 2) IN ('h3', 'h4')"))
+        .transform(clean_rows, settings)
         .transform(number_group_runs)
         .transform(find_headings)
         .transform(promote_headings)
@@ -110,14 +111,19 @@ def find_headings(rows: DataFrame) -> DataFrame:
 
     ``strip_heading`` is the first heading of the class that has the same name without the number.
     """
-    heading = F.when(_is_heading() & (F.col("value") != ""), F.struct("row_key", "value"))
-    strip = F.when(_is_heading(), F.col("class_name")).otherwise(
-        F.regexp_replace("class_name", _PANEL_NUMBER, "")
+    # A class and all that differ from it only in trailing numbers are one family.
+    family = per_snapshot(F.expr("trim(TRAILING '_0123456789' FROM class_name)"))
+    heading = F.expr("IF(is_heading AND value != '', struct(row_key, value, class_name), NULL)")
+    return rows.withColumns(
+        {
+            "headings": F.collect_list(heading).over(family),
+            "strip": F.regexp_replace("class_name", _PANEL_NUMBER, ""),
+        }
+    ).selectExpr(
+        *rows.columns,
+        "filter(headings, other -> other.class_name = class_name) AS headings",
+        "array_min(filter(headings, other -> other.class_name = strip)).value AS strip_heading",
     )
-    # Heading lists come last, so that no later sort has to carry them.
-    return rows.withColumn(
-        "strip_heading", F.min(heading).over(per_snapshot(strip))["value"]
-    ).withColumn("headings", F.collect_list(heading).over(per_snapshot("class_name")))
 
 
 def promote_headings(rows: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def promote_headings(rows: DataFrame) -> DataFrame:
     Without a heading the class keeps its name, and ``heading_key`` is -1.
     """
     return (
-        rows.where(~_is_heading())
+        rows.where("NOT is_heading")
         .withColumn("heading", F.explode_outer("headings"))
         .withColumn("heading_key", F.coalesce("heading.row_key", F.lit(-1)))
         .withColumn("pivot_class", F.coalesce("heading.value", "class_name"))
@@ -175,7 +181,3 @@ def merge_link_pairs(rows: DataFrame) -> DataFrame:
 def number_pivot_runs(rows: DataFrame) -> DataFrame:
     """Add ``key_gp2``, the position that a row is reported at."""
     return number_runs(rows, "key_gp2", ["pivot_class", "group_lv2"], WALK_ORDER)
-
-
-def _is_heading() -> Column:
-    return F.expr("endswith(sub_xpath, 'h3') OR endswith(sub_xpath, 'h4')")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.gates import pending_snapshots, snapshots_of
-from pagepivot.runtime import cached
+from pagepivot.runtime import materialize
 from pagepivot.schemas import NUMBER, SNAPSHOT, TEXT, schema
-from pagepivot.sources.store import Table, selecting
+from pagepivot.sources.store import Table, select_keys
 
 CATALOG = schema(
     link=TEXT,
@@ -31,15 +31,11 @@ def merge_into_catalog(catalog: Table, report: DataFrame) -> None:
     The catalog records which snapshots it has counted in the write that counts them, so one that
     is delivered again is passed over. Only the links of new snapshots are rewritten.
     """
-    with selecting(pending_snapshots(snapshots_of(report), catalog.inputs())) as fresh:
-        if not fresh.count:
-            return
-        with (
-            cached(_sightings(fresh.restrict(report))) as sightings,
-            selecting(sightings, ["link"]) as links,
-        ):
-            entries = _combine(sightings.unionByName(catalog.read(links)))
-            catalog.replace(links, entries, inputs=fresh.keys)
+    fresh = select_keys(pending_snapshots(snapshots_of(report), catalog.inputs()))
+    if fresh.count:
+        additions = materialize(_combine(_sightings(fresh.restrict(report))))
+        links = select_keys(additions, catalog.key)
+        catalog.replace(links, _combine(additions.unionByName(catalog.read(links))), fresh.keys)
 
 
 def _sightings(report: DataFrame) -> DataFrame:
@@ -68,6 +64,6 @@ def _combine(entries: DataFrame) -> DataFrame:
         entries.groupBy("link", "last_seen")
         .agg(*totals, F.min(F.struct("last_url", "last_class", "last_text")).alias("place"))
         .groupBy("link")
-        .agg(*totals, F.max("last_seen").alias("last_seen"), F.max_by("place", "last_seen").alias("place"))
-        .select("link", "first_seen", "last_seen", "snapshots", "place.*")
+        .agg(*totals, F.max(F.struct("last_seen", "place")).alias("last"))
+        .select("link", "first_seen", "last.last_seen", "snapshots", "last.place.*")
     )

@@ -22,7 +22,7 @@ from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import scratch_folder
 from pagepivot.schemas import ATTRIBUTE_KEY, SNAPSHOT, STORED_ATTRIBUTES
 from pagepivot.sources.inputs import input_path, read_input
-from pagepivot.sources.store import Table, selecting
+from pagepivot.sources.store import Table, select_keys
 
 
 def crawl_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,12 +64,12 @@ def report_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts after a load that stops short of its report and is then run twice more."""
     job = _job(spark, folder)
     history = read_input(spark, folder, "report_history")
-    with selecting(pending_snapshots(snapshots_of(job.store.read()), history)) as snapshots:
-        with job.prepare(snapshots) as unfinished:
-            job.write_logs(unfinished)
-        job.load(snapshots.keys)
-        job.load(snapshots.keys)
-        return job.counts(snapshots)
+    snapshots = select_keys(pending_snapshots(snapshots_of(job.store.read()), history))
+    with job.prepare(snapshots) as unfinished:
+        job.write_logs(unfinished)
+    job.load(snapshots.keys)
+    job.load(snapshots.keys)
+    return job.counts(snapshots)
 
 
 def unmatched_log_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +149,8 @@ def _branches(job: ReportJob) -> Branches:
 
 def _load_log(log: Table, rows: DataFrame) -> DataFrame:
     written = log.append(rows)
-    with selecting(written) as snapshots:
-        read_back(snapshots, logged_rows=log)
+    snapshots = select_keys(written)
+    read_back(snapshots, logged_rows=log)
     return written
 
 

@@ -6,7 +6,7 @@ from pagepivot.operators.audit import open_documents, replay_documents
 from pagepivot.runtime import cached, run_together
 from pagepivot.schemas import AUDIT_DOCUMENTS, REPORT, TEXT, schema
 from pagepivot.settings import MENU_CLASS
-from pagepivot.sources.store import Table, selecting
+from pagepivot.sources.store import Table, select_keys
 
 UNREADABLE_DOCUMENTS = schema(AUDIT_DOCUMENTS, problem=TEXT)
 
@@ -16,7 +16,8 @@ def recover_report(documents: DataFrame, output: str, menu_class: str = MENU_CLA
     spark = documents.sparkSession
     recovered = Table(spark, f"{output}/recovered_report", REPORT)
     quarantine = Table(spark, f"{output}/unreadable_documents", UNREADABLE_DOCUMENTS)
-    with selecting(documents) as snapshots, cached(open_documents(documents)) as opened:
+    snapshots = select_keys(documents)
+    with cached(open_documents(documents)) as opened:
         writes = [
             lambda: recovered.replace(snapshots, replay_documents(opened, menu_class)),
             lambda: quarantine.replace(snapshots, opened.where("problem IS NOT NULL")),

@@ -24,7 +24,7 @@ from pagepivot.runtime import cached, materialize, run_together
 from pagepivot.schemas import SNAPSHOT
 from pagepivot.settings import ReportSettings
 from pagepivot.sources.rule_files import read_class_rules
-from pagepivot.sources.store import PlainTable, Selection, Table, open_table, selecting
+from pagepivot.sources.store import PlainTable, Selection, Table, open_table, select_keys
 
 log = logging.getLogger(__name__)
 
@@ -98,16 +98,13 @@ class ReportJob:
 
         If ``strict``, a snapshot that is loaded or has no data is an error and nothing is written.
         """
-        report = self.tables.report
-        loaded = report.read().select(*SNAPSHOT).unionByName(report.inputs())
         if strict:
             wanted = gates.require_snapshot(wanted, self.store.read(), strict)
-        wanted = materialize(wanted)
-        pending = gates.pending_snapshots(wanted, loaded, strict)
-        with selecting(pending) as snapshots:
-            refusals = wanted.count() - snapshots.count
-            log.info("loading %d snapshots; %d refused as already loaded", snapshots.count, refusals)
-            return self._run(snapshots, refused=wanted.join(pending, SNAPSHOT, "left_anti"))
+        chosen, report = select_keys(wanted), self.tables.report
+        loaded = report.read(chosen).select(*SNAPSHOT).unionByName(report.inputs())
+        pending = select_keys(gates.pending_snapshots(chosen.keys, loaded, strict))
+        log.info("%d snapshots refused as already loaded", chosen.count - pending.count)
+        return self._run(pending, refused=chosen.keys.join(pending.keys, SNAPSHOT, "left_anti"))
 
     def reload(self, requests: DataFrame) -> ReportRun:
         """Compute the requested snapshots anew, loaded or not. Those without data are set aside."""
@@ -116,11 +113,11 @@ class ReportJob:
         resolved = materialize(
             gates.resolve_requests(requests, stored).join(found, SNAPSHOT, "left")
         )
-        with selecting(resolved, ["request_id"]) as answered:
-            unanswerable = resolved.where("has_data IS NULL")
-            refused = self.tables.refused_requests.replace(answered, unanswerable)
-        with selecting(resolved.where("has_data")) as snapshots:
-            return self._run(snapshots, refused)
+        answered = select_keys(resolved, ["request_id"])
+        unanswerable = resolved.where("has_data IS NULL")
+        refused = self.tables.refused_requests.replace(answered, unanswerable)
+        snapshots = select_keys(resolved.where("has_data"))
+        return self._run(snapshots, refused)
 
     def refresh(self, snapshots: Selection) -> DataFrame:
         """Bring all tables up to date for ``snapshots``; return their report rows as read back."""
@@ -132,19 +129,18 @@ class ReportJob:
 
     @contextmanager
     def prepare(self, snapshots: Selection) -> Iterator[ReportBatch]:
-        """Read and classify the snapshots once, and hold each branch for its two uses."""
-        with cached(classify(self.store.read(snapshots), self.book)) as classified:
-            branches = split_branches(classified)
-            menu = menu_rows(branches.menu).select(*SNAPSHOT, *MENU_COLUMNS)
-            main = main_rows(branches.main, self.settings)
-            with cached(menu), cached(main.select(*SNAPSHOT, *MAIN_COLUMNS, *WALK_ORDER)) as main:
-                yield ReportBatch(
-                    snapshots,
-                    branches.unmatched,
-                    branches.ignored,
-                    audit_documents(menu, main, snapshots.keys, self.settings),
-                    union_report(menu, main, self.settings.menu_class),
-                )
+        """Classify the snapshots, and hold the working rows, which both audit and report use."""
+        branches = split_branches(classify(self.store.read(snapshots), self.book))
+        menu = menu_rows(branches.menu).select(*SNAPSHOT, *MENU_COLUMNS)
+        main = main_rows(branches.main, self.settings).select(*SNAPSHOT, *MAIN_COLUMNS, *WALK_ORDER)
+        with cached(menu), cached(main):
+            yield ReportBatch(
+                snapshots,
+                branches.unmatched,
+                branches.ignored,
+                audit_documents(menu, main, snapshots.keys, self.settings),
+                union_report(menu, main, self.settings.menu_class),
+            )
 
     def write_logs(self, batch: ReportBatch) -> None:
         """Write the unmatched, ignore and audit logs. A failure of any of them fails the run."""

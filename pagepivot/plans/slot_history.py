@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pagepivot.operators.classify import blank_nulls
 from pagepivot.operators.gates import pending_snapshots, snapshots_of
 from pagepivot.operators.windows import so_far
-from pagepivot.runtime import cached
+from pagepivot.runtime import materialize
 from pagepivot.schemas import NUMBER, POSITION, SNAPSHOT, TEXT, schema
-from pagepivot.sources.store import Table, selecting
+from pagepivot.sources.store import Table, select_keys
 
 SLOT = ["url", *POSITION]
 SLOT_HISTORY = schema(
@@ -36,22 +36,19 @@ def history_table(spark: SparkSession, location: str) -> Table:
 def merge_into_history(history: Table, report: DataFrame) -> None:
     """Add whole snapshots of the report to the history, in any order. Known ones are passed over."""
     known = history.inputs()
-    with selecting(pending_snapshots(snapshots_of(report), known)) as fresh:
-        if not fresh.count:
-            return
-        with (
-            cached(_merged_hours(known, fresh.keys)) as hours,
-            cached(_reached_versions(history.read(), hours)) as reached,
-            selecting(reached, history.key) as outdated,
-        ):
-            pieces = _cut(reached, hours).unionByName(_new_versions(fresh.restrict(report), hours))
-            history.replace(outdated, _join_up(pieces), inputs=fresh.keys)
+    fresh = select_keys(pending_snapshots(snapshots_of(report), known))
+    if fresh.count:
+        hours = materialize(_merged_hours(known, fresh.keys))
+        reached = materialize(_reached_versions(history.read(), hours))
+        pieces = _cut(reached, hours).unionByName(_new_versions(fresh.restrict(report), hours))
+        history.replace(select_keys(reached, history.key), _join_up(pieces), fresh.keys)
 
 
 def _merged_hours(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The hours of the pages that get new ones, in *stretches* of known hours with none new between.
+    """All hours of the pages that get new ones, numbered by *stretch*.
 
-    A stretch takes in the new hours that follow it; new hours before any known one are stretch 0.
+    A stretch is a run of known hours together with the new hours that follow it. The known hour
+    after those ``resumes`` with the next stretch.
     """
     page = Window.partitionBy("url")
     in_order = page.orderBy("insert_time")
@@ -60,37 +57,36 @@ def _merged_hours(known: DataFrame, fresh: DataFrame) -> DataFrame:
         .unionByName(fresh.withColumn("is_new", F.lit(True)))
         .withColumns(
             {
-                "first_new": F.min(F.expr("IF(is_new, insert_time, NULL)")).over(page),
+                "last_new": F.max(F.expr("IF(is_new, insert_time, NULL)")).over(page),
                 "next_time": F.lead("insert_time").over(in_order),
-                "opens": ~F.col("is_new") & F.lag("is_new", default=True).over(in_order),
+                "resumes": ~F.col("is_new") & F.lag("is_new", default=False).over(in_order),
             }
         )
-        .where("first_new IS NOT NULL")
+        .where("last_new IS NOT NULL")
         .withColumns(
             {
-                "stretch": F.count_if("opens").over(so_far(in_order)),
-                "stretches": F.count_if("opens").over(page),
+                "stretch": F.count_if("resumes").over(so_far(in_order)),
+                "final_stretch": F.count_if("resumes").over(page),
             }
         )
     )
 
 
 def _reached_versions(versions: DataFrame, hours: DataFrame) -> DataFrame:
-    """The versions that last past their page's first new hour, with the stretches they span."""
-    starts = hours.selectExpr(
-        "url", "insert_time AS valid_from", "stretch AS first_stretch", "stretches", "first_new"
-    )
+    """The versions that hold or directly follow a new hour, with the stretches that they span.
+
+    All others stay as they are, so the work is bounded by the batch and not by the history.
+    """
+    starts = hours.withColumnRenamed("insert_time", "valid_from")
     ends = hours.selectExpr(
-        "url", "insert_time AS valid_to", "IF(opens, stretch - 1, stretch) AS last_stretch"
+        "url", "insert_time AS valid_to", "stretch AS end_stretch", "resumes AS end_resumes"
     )
+    spanned = "sequence(stretch, coalesce(end_stretch - int(end_resumes), final_stretch))"
     return (
         versions.join(starts, ["url", "valid_from"])
-        .where("valid_to IS NULL OR valid_to > first_new")
         .join(ends, ["url", "valid_to"], "left")
-        .select(
-            *SLOT_HISTORY.names,
-            F.sequence("first_stretch", F.coalesce("last_stretch", "stretches")).alias("spanned"),
-        )
+        .where("resumes OR IF(valid_to IS NULL, valid_from < last_new, stretch < end_stretch)")
+        .select(*SLOT_HISTORY.names, F.expr(spanned).alias("spanned"))
     )
 
 

@@ -21,6 +21,11 @@ def build_session(name: str = "pagepivot", options: dict[str, str] | None = None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # The report's plans generate more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        # These tables compress about fifty-fold, so even a small file is worth splitting.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (options or {})).getOrCreate()

@@ -3,8 +3,8 @@
 Each change is a single Spark write into a new folder, and counts once Spark has put its
 ``_SUCCESS`` marker there::
 
-    <table>/commit_no=7/part=rows/snapshot_day=20241228/...      the new rows
-    <table>/commit_no=7/part=replaced/snapshot_day=20241228/...  keys whose earlier rows are void
+    <table>/commit_no=7/part=rows/stored_day=20241228/...      the new rows
+    <table>/commit_no=7/part=replaced/stored_day=20241228/...  keys whose earlier rows are void
     <table>/commit_no=7/_SUCCESS
 
 No file is ever overwritten or deleted. A run that dies leaves a folder that readers pass over,
@@ -12,88 +12,99 @@ and a frame keeps seeing the commits that it was made from, so lost partitions c
 while the same table is being written. A table takes one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagepivot.functions.hours import day_of
-from pagepivot.runtime import cached, local_frame
+from pagepivot.runtime import local_frame, materialize
 from pagepivot.schemas import NUMBER, SNAPSHOT, SNAPSHOTS, STORED_ATTRIBUTES, TEXT, schema
 from pagepivot.sources.files import Folder
 
-DAY = "snapshot_day"
-
+_DAY = "stored_day"
 _SUCCESS = "_SUCCESS"
 _ROWS, _REPLACED, _INPUTS, _COMPACTED = "rows", "replaced", "inputs", "compacted"
 
+# Malformed hours share one folder, so the calendar bounds the number of folders.
+_DATED = "^(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9]"
+_UNDATED = "undated"
+
 
 @dataclass(frozen=True)
 class Selection:
-    """The distinct keys that a run works on, and the day folders that can hold their rows."""
+    """The distinct keys that a run works on, and the days that their ``hour`` column covers."""
 
     keys: DataFrame
     count: int
     days: list[str] | None
+    hour: str
+
+    def by(self, *columns: str) -> "Selection":
+        """The wider selection of all that agrees with a selected key in just ``columns``."""
+        return Selection(self.keys.select(*columns).distinct(), self.count, self.days, self.hour)
 
     def restrict(self, rows: DataFrame, key: Sequence[str] = SNAPSHOT) -> DataFrame:
         """The rows that agree with a selected key in the ``key`` columns that it has."""
-        if DAY in rows.columns and self.days is not None:
-            rows = rows.where(F.col(DAY).isin(self.days))
         shared = [column for column in key if column in self.keys.columns]
         return rows.join(self.keys, shared, "left_semi").select(*rows.columns)
 
 
-@contextmanager
-def selecting(rows: DataFrame, key: Sequence[str] = SNAPSHOT) -> Iterator[Selection]:
-    """Compute the distinct ``key`` values of ``rows`` once, for use inside the block."""
-    days = F.collect_set(_day_folder(F.col("insert_time"))) if "insert_time" in key else F.lit(None)
-    with cached(rows.select(*key).distinct()) as keys:
-        yield Selection(keys, *keys.agg(F.count("*"), days).first())
+def select_keys(
+    rows: DataFrame, key: Sequence[str] = SNAPSHOT, hour: str = "insert_time"
+) -> Selection:
+    """Settle the distinct ``key`` values of ``rows``. Spark broadcasts them if they are few."""
+    keys = materialize(rows.select(*key).distinct())
+    days = F.collect_set(_day_folder(hour)) if hour in key else F.lit(None)
+    return Selection(keys, *keys.agg(F.count("*"), days).first(), hour)
 
 
+@dataclass
 class PlainTable:
     """Ordinary Parquet files, read like a :class:`Table`."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, columns: StructType, key: Sequence[str] = SNAPSHOT
-    ):
-        self.spark = spark
-        self.location = location
-        self.columns = columns
-        self.key = list(key)
+    spark: SparkSession
+    location: str
+    columns: StructType
+    key: Sequence[str] = tuple(SNAPSHOT)
+    hour: str = "insert_time"
 
     def read(self, only: Selection | None = None) -> DataFrame:
         """The table's rows as of now: all of them, or ``only`` those of some keys."""
-        rows = self._scan()
-        return (only.restrict(rows, self.key) if only else rows).select(*self.columns.names)
-
-    def read_hour(self, insert_time: str) -> DataFrame:
-        """The rows of one hour, without opening the files of other days."""
-        rows = self._scan().where(F.col("insert_time") == insert_time)
-        if DAY in rows.columns:
-            rows = rows.where(F.col(DAY) == _day_folder(F.lit(insert_time)))
-        return rows.select(*self.columns.names)
+        if only is None:
+            return self._scan(None)
+        return only.restrict(self._scan(only.days if only.hour == self.hour else None), self.key)
+
+    def read_hour(self, stamp: str) -> DataFrame:
+        """The rows of one hour."""
+        day = re.match(_DATED, stamp)
+        return self._scan([day[0] if day else _UNDATED]).where(F.col(self.hour) == stamp)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, days: Collection[str] | None) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self.location)
 
 
+@dataclass
 class Table(PlainTable):
     """A table whose rows are replaced by ``key``. Many rows may share a key, but none is null.
 
-    If the key has ``insert_time``, rows are kept in a folder per day, sorted by hour and page.
+    If the key has the ``hour`` column, rows are kept sorted in a folder per day, and a read of
+    some keys neither lists nor opens the folders of other days. A small table that changes often
+    can be told to ``compact_after`` so many commits.
     """
 
+    compact_after: int | None = None
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as read back."""
         return self._commit({_ROWS: rows.select(*self.columns.names)})
 
-    def replace(self, keys: Selection, rows: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, keys: Selection, rows: DataFrame, inputs: DataFrame | None = None
+    ) -> DataFrame:
         """Void all rows of the selected keys, add ``rows``, and return those as read back.
 
         The snapshots in ``inputs`` are recorded by the same write, for :meth:`inputs`.
@@ -103,77 +114,84 @@ class Table(PlainTable):
             parts[_REPLACED] = self.read(keys).select(*self.key).distinct()
         if inputs is not None:
             parts[_INPUTS] = inputs.select(*SNAPSHOT)
-        return self._commit(parts)
+        written = self._commit(parts)
+        if self.compact_after and len(self._commits()) > self.compact_after:
+            self.compact()
+        return written
 
     def inputs(self) -> DataFrame:
         """The snapshots that have gone into the table, whether or not they left rows."""
-        return self._load(self._folders(_INPUTS), SNAPSHOTS).select(*SNAPSHOT)
+        return self._load(self._folders(self._commits(), [_INPUTS]), SNAPSHOTS).select(*SNAPSHOT)
 
     def compact(self) -> None:
         """Rewrite the table as one commit. Later reads no longer touch the earlier folders."""
-        self._commit({_COMPACTED: self.read(), _INPUTS: self.inputs().distinct()})
+        parts = {_COMPACTED: self.read()}
+        if self._folders(self._commits(), [_INPUTS]):
+            parts[_INPUTS] = self.inputs().distinct()
+        self._commit(parts)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return any(_SUCCESS in entries for entries in self._commits().values())
+        return bool(self._numbers(_SUCCESS))
+
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.location)
 
-    def _scan(self) -> DataFrame:
+    @property
+    def _by_day(self) -> list[str]:
+        return [_DAY] if self.hour in self.key else []
+
+    def _scan(self, days: Collection[str] | None) -> DataFrame:
         commits = self._commits()
-        rows = self._load(self._folders(_ROWS, _COMPACTED, commits=commits), self.columns)
-        replacements = self._folders(_REPLACED, commits=commits)
-        if not replacements:
-            return rows
-        void = self._load(replacements, self.columns)
-        same = [rows[column] == void[column] for column in [*self.key, *self._partitions()]]
-        return rows.join(void, [*same, rows.commit_no < void.commit_no], "left_anti")
+        rows = self._load(self._folders(commits, [_ROWS, _COMPACTED], days), self.columns)
+        if replacements := self._folders(commits, [_REPLACED], days):
+            void = self._load(replacements, self.columns)
+            same_key = [rows[column] == void[column] for column in self.key]
+            rows = rows.join(void, [*same_key, rows.commit_no < void.commit_no], "left_anti")
+        return rows.select(*self.columns.names)
 
     def _commit(self, parts: dict[str, DataFrame]) -> DataFrame:
-        number = max(self._commits(), default=0) + 1
+        number = max(self._numbers(), default=0) + 1
         tagged = [rows.withColumn("part", F.lit(name)) for name, rows in parts.items()]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        if self._partitions():
+        if self._by_day:
             # Rebalancing gathers each day into few files, and splits a day that is too large.
             rows = (
-                rows.withColumn(DAY, _day_folder(F.col("insert_time")))
-                .hint("rebalance", DAY)
-                .sortWithinPartitions("part", DAY, "insert_time", "url")
+                rows.withColumn(_DAY, _day_folder(self.hour))
+                .hint("rebalance", _DAY)
+                .sortWithinPartitions("part", _DAY, *dict.fromkeys([self.hour, *self.key]))
             )
         else:
             rows = rows.hint("rebalance")
-        target = f"{self.location}/commit_no={number}"
-        rows.write.partitionBy("part", *self._partitions()).parquet(target)
-
-        written = self._commits()[number]
-        if _SUCCESS not in written:
-            raise RuntimeError(f"{target} has no {_SUCCESS} marker; the committer must write one")
-        added = self._load(self._folders(_ROWS, commits={number: written}), self.columns)
-        return added.select(*self.columns.names)
-
-    def _partitions(self) -> dict:
-        return {DAY: TEXT} if "insert_time" in self.key else {}
-
-    def _commits(self) -> dict[int, set[str]]:
-        """The entries of each commit's folder, finished or not."""
-        commits: dict[int, set[str]] = {}
-        for path in Folder(self.spark, self.location).glob("{commit_no=*,commit_no=*/*}"):
-            folder, _, entry = path.partition("/")
-            commits.setdefault(int(folder.partition("=")[2]), set()).add(entry)
-        return commits
-
-    def _folders(self, *parts: str, commits: dict[int, set[str]] | None = None) -> list[str]:
-        """The folders of the given parts, in finished commits since the last compaction."""
-        listed = self._commits() if commits is None else commits
-        finished = {number: entries for number, entries in listed.items() if _SUCCESS in entries}
-        start = max((n for n in finished if f"part={_COMPACTED}" in finished[n]), default=0)
-        return [
-            f"{self.location}/commit_no={number}/part={part}"
-            for number, entries in finished.items()
-            for part in parts
-            if number >= start and f"part={part}" in entries
-        ]
+        rows.write.partitionBy("part", *self._by_day).parquet(self._root / f"commit_no={number}")
+        if number not in self._numbers(_SUCCESS):
+            raise RuntimeError(f"the output committer left no {_SUCCESS} marker in {self.location}")
+        written = self._load(self._folders([number], [_ROWS]), self.columns)
+        return written.select(*self.columns.names)
+
+    def _numbers(self, holding: str = "") -> list[int]:
+        """The numbers of all commit folders, or of those ``holding`` an entry."""
+        found = self._root.glob(f"commit_no=*/{holding}")
+        return [int(path.partition("/")[0].partition("=")[2]) for path in found]
+
+    def _commits(self) -> list[int]:
+        """The finished commits, from the last compaction on."""
+        finished = self._numbers(_SUCCESS)
+        start = max(set(finished) & set(self._numbers(f"part={_COMPACTED}")), default=0)
+        return [number for number in finished if number >= start]
+
+    def _folders(
+        self, commits: list[int], parts: list[str], days: Collection[str] | None = None
+    ) -> list[str]:
+        levels = {"commit_no": map(str, commits), "part": parts}
+        if self._by_day and days is not None:
+            levels[_DAY] = days
+        pattern = "/".join(f"{name}={{{','.join(values)}}}" for name, values in levels.items())
+        return [self._root / path for path in self._root.glob(pattern)]
 
     def _load(self, folders: list[str], columns: StructType) -> DataFrame:
-        stored = schema(columns, commit_no=NUMBER, part=TEXT, **self._partitions())
+        stored = schema(columns, commit_no=NUMBER, part=TEXT, **dict.fromkeys(self._by_day, TEXT))
         if not folders:
             return local_frame(self.spark, [], stored)
         return self.spark.read.schema(stored).option("basePath", self.location).parquet(*folders)
@@ -190,7 +208,5 @@ def scan_snapshot(spark: SparkSession, location: str, insert_time: str) -> DataF
     return open_table(spark, location, STORED_ATTRIBUTES).read_hour(insert_time)
 
 
-def _day_folder(stamp: Column) -> Column:
-    """The stamp's day. Malformed stamps share one folder, so the calendar bounds their number."""
-    dated = stamp.rlike("^(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9]")
-    return F.when(dated, day_of(stamp)).otherwise("undated")
+def _day_folder(hour: str) -> Column:
+    return F.expr(f"IF({hour} RLIKE '{_DATED}', left({hour}, 8), '{_UNDATED}')")

@@ -1,5 +1,7 @@
 """Small live tables over the arriving rows: volumes, error rates, unnamed regions, current links."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,28 +11,38 @@ from pagepivot.functions.hours import hour_start, snapshot_hour
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.classify import RuleBook, classify
 from pagepivot.operators.gates import latest_rows
-from pagepivot.runtime import cached
+from pagepivot.runtime import materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, CLOCK, NUMBER, SNAPSHOT, SNAPSHOTS, TEXT, schema
-from pagepivot.sources.store import Table, selecting
+from pagepivot.sources.store import Table, select_keys
 from pagepivot.streaming import feeds
 
-ARRIVAL_VOLUMES = schema(window_start=CLOCK, attribute_rows=NUMBER, snapshots=NUMBER, late_rows=NUMBER)
+_ARRIVAL = schema(arrival_hour=TEXT, window_start=CLOCK)
+_ARRIVED_KEYS = schema(_ARRIVAL, SNAPSHOTS, xpath=TEXT, datatype=TEXT)
+_SNAPSHOT_ARRIVALS = schema(_ARRIVAL, SNAPSHOTS, attribute_rows=NUMBER)
+_SEEN_PATHS = schema(SNAPSHOTS, xpath=TEXT, failed=BooleanType())
+
+ARRIVAL_VOLUMES = schema(_ARRIVAL, attribute_rows=NUMBER, snapshots=NUMBER, late_rows=NUMBER)
 ERROR_RATES = schema(SNAPSHOTS, read_paths=NUMBER, failed_paths=NUMBER, failure_rate=DoubleType())
-REGION_ALERTS = schema(url=TEXT, group_lv1=TEXT, first_seen=TEXT, last_seen=TEXT, first_stored_at=CLOCK)
-CURRENT_LINKS = schema(url=TEXT, pivot_class=TEXT, link=TEXT, insert_time=TEXT, best_position=NUMBER)
+REGION_ALERTS = schema(
+    url=TEXT, group_lv1=TEXT, first_seen=TEXT, last_seen=TEXT, first_stored_at=CLOCK
+)
+CURRENT_LINKS = schema(
+    url=TEXT, pivot_class=TEXT, link=TEXT, insert_time=TEXT, best_position=NUMBER
+)
 
-_ARRIVED_KEYS = schema(SNAPSHOTS, xpath=TEXT, datatype=TEXT, window_start=CLOCK)
-_SNAPSHOT_ARRIVALS = schema(SNAPSHOTS, window_start=CLOCK, attribute_rows=NUMBER)
-_SEEN_PATHS = schema(SNAPSHOTS, xpath=TEXT, failed=BooleanType())
+# Tables without day folders are read whole by every batch, so they are compacted this often.
+COMPACT_AFTER = 24
 
 
 class ArrivalVolumes:
     """Per hour of arrival: how many distinct rows came, from how many snapshots, how many late."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, f"{output}/arrival_volumes", ARRIVAL_VOLUMES, ["window_start"])
-        self._keys = Table(spark, f"{output}/arrived_keys", _ARRIVED_KEYS)
-        self._snapshots = Table(spark, f"{output}/snapshot_arrivals", _SNAPSHOT_ARRIVALS)
+        arrival = ["arrival_hour", *SNAPSHOT]
+        by_arrival = partial(Table, spark, hour="arrival_hour")
+        self.table = by_arrival(f"{output}/arrival_volumes", ARRIVAL_VOLUMES, ["arrival_hour"])
+        self._keys = by_arrival(f"{output}/arrived_keys", _ARRIVED_KEYS, arrival)
+        self._snapshots = by_arrival(f"{output}/snapshot_arrivals", _SNAPSHOT_ARRIVALS, arrival)
         self._progress = f"{output}/_arrival_progress"
 
     def start(self, attributes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,28 +52,27 @@ class ArrivalVolumes:
 
     def apply(self, attributes: DataFrame) -> None:
         """Recount the snapshots that one batch touches, then add up the hours that it touches."""
-        arrived = self._keys.append(
-            attributes.withColumn("window_start", hour_start(F.col("stored_at")))
+        stored_at = F.col("stored_at")
+        hours = {"arrival_hour": snapshot_hour(stored_at), "window_start": hour_start(stored_at)}
+        arrived = self._keys.append(attributes.withColumns(hours))
+        touched = select_keys(arrived, self._keys.key, self._keys.hour)
+        per_snapshot = (
+            self._keys.read(touched)
+            .distinct()
+            .groupBy(*hours, *SNAPSHOT)
+            .agg(F.count("*").alias("attribute_rows"))
         )
-        late = F.col("insert_time") < snapshot_hour(F.col("window_start"))
-        with selecting(arrived, [*SNAPSHOT, "window_start"]) as touched:
-            per_snapshot = (
-                self._keys.read(touched)
-                .distinct()
-                .groupBy(*SNAPSHOT, "window_start")
-                .agg(F.count("*").alias("attribute_rows"))
-            )
-            self._snapshots.replace(touched, per_snapshot)
-            per_hour = (
-                touched.restrict(self._snapshots.read(), ["window_start"])
-                .groupBy("window_start")
-                .agg(
-                    F.sum("attribute_rows").alias("attribute_rows"),
-                    F.count("*").alias("snapshots"),
-                    F.sum(F.when(late, F.col("attribute_rows")).otherwise(0)).alias("late_rows"),
-                )
+        self._snapshots.replace(touched, per_snapshot)
+        per_hour = (
+            self._snapshots.read(touched.by("arrival_hour"))
+            .groupBy(*hours)
+            .agg(
+                F.sum("attribute_rows").alias("attribute_rows"),
+                F.count("*").alias("snapshots"),
+                F.expr("sum(IF(insert_time < arrival_hour, attribute_rows, 0)) AS late_rows"),
             )
-            self.table.replace(touched, per_hour)
+        )
+        self.table.replace(touched, per_hour)
 
 
 class ErrorRates:
@@ -81,18 +92,18 @@ class ErrorRates:
 
     def apply(self, paths: DataFrame) -> None:
         """Recount the snapshots that one batch of read and ``failed`` paths touches."""
-        with selecting(self._paths.append(paths)) as touched:
-            rates = (
-                self._paths.read(touched)
-                .distinct()
-                .groupBy(*SNAPSHOT)
-                .agg(
-                    F.count_if(~F.col("failed")).alias("read_paths"),
-                    F.count_if("failed").alias("failed_paths"),
-                )
-                .withColumn("failure_rate", F.expr("failed_paths / (read_paths + failed_paths)"))
+        touched = select_keys(self._paths.append(paths))
+        rates = (
+            self._paths.read(touched)
+            .distinct()
+            .groupBy(*SNAPSHOT)
+            .agg(
+                F.count_if(~F.col("failed")).alias("read_paths"),
+                F.count_if("failed").alias("failed_paths"),
             )
-            self.table.replace(touched, rates)
+            .withColumn("failure_rate", F.expr("failed_paths / (read_paths + failed_paths)"))
+        )
+        self.table.replace(touched, rates)
 
 
 class RegionAlerts:
@@ -102,7 +113,8 @@ class RegionAlerts:
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: DataFrame):
-        self.table = Table(spark, f"{output}/region_alerts", REGION_ALERTS, ["url", "group_lv1"])
+        location, key = f"{output}/region_alerts", ["url", "group_lv1"]
+        self.table = Table(spark, location, REGION_ALERTS, key, compact_after=COMPACT_AFTER)
         self._book = RuleBook(rules)
         self._progress = f"{output}/_alert_progress"
 
@@ -122,15 +134,16 @@ class RegionAlerts:
 
     def apply(self, alerts: DataFrame) -> None:
         """Write the alerts that one batch raised or changed."""
-        with cached(alerts), selecting(alerts, self.table.key) as changed:
-            self.table.replace(changed, alerts)
+        changed = materialize(alerts)
+        self.table.replace(select_keys(changed, self.table.key), changed)
 
 
 class CurrentLinks:
     """The links of each page's newest reported snapshot."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = Table(spark, f"{output}/current_links", CURRENT_LINKS, ["url"])
+        location = f"{output}/current_links"
+        self._table = Table(spark, location, CURRENT_LINKS, ["url"], compact_after=COMPACT_AFTER)
         self._progress = f"{output}/_link_progress"
 
     def start(self, report: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -145,14 +158,14 @@ class CurrentLinks:
         links = report.withColumns(
             {"link": F.explode_outer(cell_entries("href")), "best_position": F.col("key_gp2")}
         )
-        with selecting(report, ["url"]) as pages:
-            together = self._table.read(pages).union(links.select(*CURRENT_LINKS.names))
-            current = (
-                latest_rows(together)
-                .groupBy(*SNAPSHOT, "pivot_class", "link")
-                .agg(F.min("best_position").alias("best_position"))
-            )
-            self._table.replace(pages, current)
+        pages = select_keys(report, ["url"])
+        together = self._table.read(pages).union(links.select(*CURRENT_LINKS.names))
+        current = (
+            latest_rows(together)
+            .groupBy(*SNAPSHOT, "pivot_class", "link")
+            .agg(F.min("best_position").alias("best_position"))
+        )
+        self._table.replace(pages, current)
 
     def read(self) -> DataFrame:
         """The links as of the last batch."""

@@ -42,7 +42,7 @@ def stream_arrival_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """How much arrived in the attribute store each hour, and how much of it was late."""
     job = ArrivalVolumes(spark, scratch_folder(spark, "arrival-volumes"))
     _drain(spark, folder, job, "page_attributes")
-    return job.table.read()
+    return job.table.read().drop("arrival_hour")
 
 
 def stream_error_rates(spark: SparkSession, folder: str) -> DataFrame:
