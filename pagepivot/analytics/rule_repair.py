@@ -21,18 +21,21 @@ from pagepivot.schemas import SNAPSHOT
 _IDENTITY = ["url", "origin_time", "origin_region"]
 
 
-def propose_rules(attributes: DataFrame, book: RuleBook, min_overlap: float = 0.3) -> DataFrame:
+def propose_rules(
+    attributes: DataFrame, book: RuleBook, min_overlap: float = 0.3, min_share: float = 0.1
+) -> DataFrame:
     """The whole rule file as proposed, each rule with its ``action`` and the evidence for it.
 
-    ``add`` is a new rule for an unnamed path, and ``reassign`` a rule whose class has changed from
-    ``previous_class``. Both need at least as many ``supporting_pages``, on which ``carried_class``
-    has moved there from ``moved_from``, as ``other_pages`` with that path. Short of that a rule is
-    left as it is and marked ``review``, or not added. All other rules are marked ``keep``.
+    On the ``supporting_pages``, ``carried_class`` has come to the rule's path from ``moved_from``;
+    on the ``opposing_pages`` the path holds another class. A class is carried over if it wins
+    that vote and has ``min_share`` of all ``pages`` with that path. The action is then ``add`` for
+    an unnamed path or ``reassign`` for a rule. Otherwise a rule stays as it is, marked ``review``
+    if any page disagrees with it and else ``keep``.
     """
     rows = classify(attributes, book).where("branch != 'menu'")
     regions = materialize(classify_exact(lineage(_traced_by_overlap(rows, min_overlap)), book))
     votes = materialize(_votes(regions))
-    carried = "supporting_pages >= other_pages"
+    carried = f"supporting_pages > opposing_pages AND supporting_pages >= {min_share} * pages"
 
     in_force = book.table("exact").groupBy("group_lv1").agg(F.max("rule_no").alias("rule_no"))
     existing = book.rules.join(in_force.join(votes, "group_lv1").drop("group_lv1"), "rule_no", "left")
@@ -59,42 +62,71 @@ def propose_rules(attributes: DataFrame, book: RuleBook, min_overlap: float = 0.
 
 
 def _traced_by_overlap(rows: DataFrame, min_overlap: float) -> DataFrame:
-    """Every region, with the ``from_region`` that it moved from and whether it ``moves_away`` next.
-
-    Only values that one region of a snapshot has to itself count, so each value ties at most one
-    pair of regions. Two regions are the same if each is the other's best match by Jaccard overlap.
-    """
-    values = materialize(
-        rows.groupBy(*SNAPSHOT, F.xxhash64(before("value", "?")).alias("value"))
-        .agg(F.min("group_lv1").alias("group_lv1"), F.max("group_lv1").alias("last_region"))
-        .where("group_lv1 = last_region")
-        .groupBy(*REGION)
-        .agg(F.collect_list("value").alias("values"))
+    """Every region, with the ``from_region`` it moved from and whether it ``moves_away`` next."""
+    at_path = Window.partitionBy("url", "group_lv1").orderBy("insert_time")
+    values = F.collect_set(F.xxhash64(before("value", "?"))).alias("values")
+    contents = materialize(rows.groupBy(*REGION).agg(values))
+    regions = contents.join(timeline(contents), SNAPSHOT, "left").withColumns(
+        {
+            "appears": ~F.lag("insert_time").over(at_path).eqNullSafe(F.col("previous_time")),
+            "vanishes": ~F.lead("insert_time").over(at_path).eqNullSafe(F.col("next_time")),
+        }
+    )
+    moves = materialize(_redesign_moves(_best_matches(regions, min_overlap)))
+    departures = moves.selectExpr(
+        "url", "previous_time AS insert_time", "from_region AS group_lv1", "true AS moves_away"
     )
-    present = materialize(rows.select(*REGION).distinct())
-    regions = present.join(timeline(present), SNAPSHOT, "left")
+    arrivals = moves.select(*REGION, "from_region")
+    return regions.join(arrivals, REGION, "left").join(departures, REGION, "left")
+
+
+def _best_matches(regions: DataFrame, min_overlap: float) -> DataFrame:
+    """Regions of consecutive snapshots that are each other's best match by Jaccard overlap.
 
+    Only values that one region of a snapshot has to itself count as shared, so each value ties at
+    most one pair of regions.
+    """
     of_value = Window.partitionBy("url", "value").orderBy("insert_time")
-    earlier = F.lag(F.struct("insert_time", "group_lv1", "size")).over(of_value)
-    preference = [F.desc("overlap"), "from_region", "group_lv1"]
-    moves = materialize(
-        values.join(regions, REGION)
-        .select(*REGION, "previous_time", F.size("values").alias("size"), F.explode("values").alias("value"))
+    holders = F.count("*").over(Window.partitionBy("url", "value", "insert_time"))
+    earlier = F.lag(F.struct("insert_time", "group_lv1", "size", "vanishes")).over(of_value)
+    ranks = {
+        f"rank_by_{side}": F.row_number().over(
+            per_snapshot(side).orderBy(F.desc("overlap"), "from_region", "group_lv1")
+        )
+        for side in ("from_region", "group_lv1")
+    }
+    return (
+        regions.withColumns({"size": F.size("values"), "value": F.explode("values")})
+        .repartition("url", "value")
+        .withColumn("holders", holders)
+        .where("holders = 1")
         .withColumn("earlier", earlier)
         .where("earlier.insert_time = previous_time")
         .groupBy(*REGION, "previous_time", F.col("earlier.group_lv1").alias("from_region"))
-        .agg(F.expr("count(*) / (max(size + earlier.size) - count(*)) AS overlap"))
+        .agg(
+            F.expr("count(*) / (max(size + earlier.size) - count(*)) AS overlap"),
+            F.expr("bool_or(appears OR earlier.vanishes) AS alters_layout"),
+        )
         .where(F.col("overlap") >= min_overlap)
         .repartition(*SNAPSHOT)
-        .withColumn("forward", F.row_number().over(per_snapshot("from_region").orderBy(*preference)))
-        .withColumn("backward", F.row_number().over(per_snapshot("group_lv1").orderBy(*preference)))
-        .where("forward = 1 AND backward = 1 AND from_region != group_lv1")
+        .withColumns(ranks)
+        .where(F.greatest(*ranks) == 1)
     )
-    departures = moves.selectExpr(
-        "url", "previous_time AS insert_time", "from_region AS group_lv1", "true AS moves_away"
+
+
+def _redesign_moves(matches: DataFrame) -> DataFrame:
+    """Tell a redesign from promotions that merely advance from one panel to the next.
+
+    In a redesign some move opens or closes a path, or two regions trade places.
+    """
+    both = "from_region", "group_lv1"
+    traded = F.count("*").over(per_snapshot(F.least(*both), F.greatest(*both))) == 2
+    return (
+        matches.where("from_region != group_lv1")
+        .withColumn("redesigned", F.bool_or("alters_layout").over(per_snapshot()) | traded)
+        .where("redesigned")
+        .select(*REGION, "previous_time", "from_region")
     )
-    arrivals = moves.select(*REGION, "from_region")
-    return regions.join(arrivals, REGION, "left").join(departures, REGION, "left")
 
 
 def _votes(regions: DataFrame) -> DataFrame:
@@ -118,13 +150,18 @@ def _votes(regions: DataFrame) -> DataFrame:
         .groupBy("group_lv1", "region_class", "carried_class")
         .agg(F.count("*").alias("pages"), F.min("moved_from").alias("moved_from"))
         .groupBy("group_lv1")
-        .agg(challenger.alias("best"), F.sum("pages").alias("all_pages"))
+        .agg(
+            challenger.alias("best"),
+            F.expr("sum(IF(carried_class IS NULL, 0, pages)) AS voting_pages"),
+            F.sum("pages").alias("pages"),
+        )
         .where("best IS NOT NULL")
         .selectExpr(
             "group_lv1",
             "best.carried_class",
             "best.moved_from",
             "best.pages AS supporting_pages",
-            "all_pages - best.pages AS other_pages",
+            "voting_pages - best.pages AS opposing_pages",
+            "pages",
         )
     )

@@ -11,7 +11,6 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 from html import unescape
-from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -42,7 +41,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|gt|lt|nbsp|quot)(?![\w=]))", re.ASCII)
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
-_ORIGIN = re.compile(r"[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*")
+_ADDRESS = re.compile(r"(?s)([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?")
 
 _PATHS = pa.list_(pa.string())
 _ELEMENTS = pa.list_(
@@ -210,19 +209,23 @@ def _text(content: str) -> str:
 
 
 def _resolve(link: str, base: str) -> str:
-    """Make a link absolute. Most start at the site's root, and need no general resolution."""
-    origin = _ORIGIN.match(base)
-    if not origin:
+    """Make a link absolute by RFC 3986, section 5.2; ``urljoin`` would also drop empty parts."""
+    scheme, host, path, query, fragment = _ADDRESS.match(link).groups("")
+    base_scheme, base_host, base_path, base_query, _ = _ADDRESS.match(base).groups("")
+    if not (base_scheme and base_host) or ("[" in host) != ("]" in host):
         return link
-    if link.startswith("/") and not link.startswith("//") and "/." not in link:
-        return origin[0] + link
-    # The query and fragment are put back as written, because urljoin drops empty ones.
-    address, hash_mark, fragment = link.partition("#")
-    path, question_mark, query = address.partition("?")
-    try:
-        resolved = urljoin(base.partition("#")[0], path)
-    except ValueError:
-        return link
-    if question_mark:
-        resolved = f"{resolved.partition('?')[0]}?{query}"
-    return resolved + hash_mark + fragment
+    if not (scheme or host):
+        host = base_host
+        if not path:
+            return base_scheme + host + base_path + (query or base_query) + fragment
+        if path[0] != "/":
+            path = f"{base_path.rpartition('/')[0]}/{path}"
+    if host and "/." in path:
+        kept: list[str] = []
+        for segment in path.split("/")[1:]:
+            if segment == "..":
+                del kept[-1:]
+            elif segment != ".":
+                kept.append(segment)
+        path = "/".join(["", *kept, ""] if path.endswith(("/.", "/..")) else ["", *kept])
+    return (scheme or base_scheme) + host + path + query + fragment

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepivot.analytics.promotions import number_link_runs, with_links
+from pagepivot.functions.hours import day_of
 from pagepivot.functions.links import link_kind
 from pagepivot.functions.paths import path_groups
 from pagepivot.operators.timeline import timeline
@@ -14,8 +15,17 @@ from pagepivot.operators.windows import so_far
 from pagepivot.runtime import materialize
 from pagepivot.schemas import SNAPSHOT
 
-# All are known at the example's own hour.
-INPUTS = ["region", "kind", "hour", "log_age", "log_position", "arrived_lately", "region_churn"]
+# All are known at the example's own hour. Kinds of promotion rotate at their own pace, hence
+# kind_at_age; after a page's last crawl of the day it has long to change, hence crawl_of_day.
+INPUTS = [
+    "region",
+    "region_churn",
+    "kind",
+    "kind_at_age",
+    "arrived_lately",
+    "log_position",
+    "crawl_of_day",
+]
 
 FEATURES = 2**10
 ITERATIONS = 12
@@ -43,7 +53,13 @@ def predict_removals(promotions: DataFrame) -> DataFrame:
 def removal_examples(promotions: DataFrame) -> DataFrame:
     """One row per link of each snapshot but a page's last, with the ``INPUTS`` and the outcome."""
     in_time = Window.partitionBy("url").orderBy("insert_time")
-    hours = timeline(promotions).withColumn("held_out", F.lead("next_time").over(in_time).isNull())
+    in_day = Window.partitionBy("url", day_of("insert_time")).orderBy("insert_time")
+    hours = timeline(promotions).withColumns(
+        {
+            "held_out": F.lead("next_time").over(in_time).isNull(),
+            "crawl_of_day": F.row_number().over(in_day).cast("string"),
+        }
+    )
     shown = (
         with_links(promotions.fillna("", "group_lv2"))
         .groupBy(*SNAPSHOT, "link")
@@ -66,9 +82,9 @@ def removal_examples(promotions: DataFrame) -> DataFrame:
         F.col("removed").cast("double").alias("label"),
         "region",
         "region_churn",
+        "crawl_of_day",
         link_kind("link").alias("kind"),
-        F.substring("insert_time", 9, 2).alias("hour"),
-        F.log("age").alias("log_age"),
+        F.concat_ws(" ", link_kind("link"), F.least("age", F.lit(8))).alias("kind_at_age"),
         F.log(F.greatest("position", F.lit(1))).alias("log_position"),
         (F.col("age") < F.col("snapshot_no")).alias("arrived_lately"),
     )

@@ -122,7 +122,7 @@ class ReportJob:
     def refresh(self, snapshots: Selection) -> DataFrame:
         """Bring all tables up to date for ``snapshots``; return their report rows as read back."""
         if not snapshots.count:
-            return self.tables.report.read(snapshots)
+            return self.tables.report.empty()
         with self.prepare(snapshots) as batch:
             self.write_logs(batch)
             return self.write_report(batch)

@@ -83,6 +83,10 @@ class PlainTable:
         day = re.match(_DATED, stamp)
         return self._scan([day[0] if day else _UNDATED]).where(F.col(self.hour) == stamp)
 
+    def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        return local_frame(self.spark, [], self.columns)
+
     def _scan(self, days: Collection[str] | None) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self.location)
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pagepivot.runtime import local_frame
+from pagepivot.schemas import RULES
 from pagepivot.sources.inputs import INPUT_SCHEMAS
+from tests.brute_force import groups
+
+SHOP = "https://shop.example/"
+HOUR = "202401010000"
 
 
 def write_tables(folder, **tables) -> str:
@@ -51,7 +58,7 @@ def assert_same_rows(actual, expected) -> None:
 
     def counted(rows):
         return Counter(
-            tuple((k, f"{v:.10g}" if isinstance(v, float) else v) for k, v in sorted(row.items()))
+            tuple((k, f"{v:.10g}" if isinstance(v, float) else repr(v)) for k, v in sorted(row.items()))
             for row in records(rows)
         )
 
@@ -82,3 +89,23 @@ def configured(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def frame(spark, schema, rows, **shared) -> DataFrame:
+    """A frame from dicts, with the ``shared`` values and else null for what they leave out."""
+    return local_frame(spark, ([*map((shared | row).get, schema.names)] for row in rows), schema)
+
+
+def attribute(xpath, datatype, value, url=SHOP, insert_time=HOUR, **others) -> dict:
+    """An attribute row with the groups of its path."""
+    row = {"url": url, "insert_time": insert_time, "xpath": xpath, "datatype": datatype}
+    return row | groups(xpath) | {"value": value, "stored_at": datetime(2024, 1, 1)} | others
+
+
+def rule_rows(*rules) -> list[dict]:
+    """Numbered rules from ``(group_lv1, group_lv2, class_name)``."""
+    return [dict(zip(RULES.names, (number, *rule))) for number, rule in enumerate(rules, 1)]
+
+
+def files_under(folder) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
