@@ -21,7 +21,8 @@ def load_status(attributes: DataFrame, report: DataFrame) -> DataFrame:
     later snapshot of the page arrived before it.
     """
     newest_first = Window.partitionBy("url").orderBy(F.desc("insert_time"))
-    later_arrival = F.min("arrived_at").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    later_ones = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    later_arrival = F.min("arrived_at").over(later_ones)
     return (
         attributes.select(*ATTRIBUTE_KEY, "stored_at")
         .distinct()
@@ -59,7 +60,9 @@ def reconcile(attributes: DataFrame, book: RuleBook) -> DataFrame:
     )
 
 
-def report_integrity(report: DataFrame, audits: DataFrame, menu_class: str = MENU_CLASS) -> DataFrame:
+def report_integrity(
+    report: DataFrame, audits: DataFrame, menu_class: str = MENU_CLASS
+) -> DataFrame:
     """Whether each snapshot is ``whole`` in the report, or lost, half loaded or doubled."""
     status = """CASE WHEN menu_rows + main_rows = 0 THEN 'lost'
                      WHEN main_rows = 0 THEN 'menu_only'
@@ -87,7 +90,7 @@ def report_integrity(report: DataFrame, audits: DataFrame, menu_class: str = MEN
 def volume_anomalies(
     attributes: DataFrame, history: int = 5, low: float = 0.75, high: float = 1.5
 ) -> DataFrame:
-    """Judge each snapshot's size against the median of the page's ``history`` previous ones."""
+    """Compare each snapshot's size with the median of the page's ``history`` previous ones."""
     recent = Window.partitionBy("url").orderBy("insert_time").rowsBetween(-history, -1)
     median = F.expr("(get(sizes, (size(sizes) - 1) >> 1) + get(sizes, size(sizes) >> 1)) / 2")
     rows, baseline = F.col("attribute_rows"), F.col("baseline")

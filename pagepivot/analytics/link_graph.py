@@ -38,7 +38,7 @@ def crawl_frontier(attributes: DataFrame, profiles: DataFrame) -> DataFrame:
     """The linked pages that are not crawled yet, each with the profile that it would get."""
     crawled = _pages(attributes).select(link_target("url").alias("target")).distinct()
     frontier = (
-        _web_links(attributes)
+        _web_links(_hrefs(attributes))
         .groupBy("target")
         .agg(
             F.count_distinct("url").alias("referring_pages"),
@@ -47,7 +47,8 @@ def crawl_frontier(attributes: DataFrame, profiles: DataFrame) -> DataFrame:
         )
         .join(crawled, "target", "left_anti")
     )
-    return route_urls(frontier, profiles, "target").select(*frontier.columns, "profile.profile_name")
+    routed = route_urls(frontier, profiles, "target")
+    return routed.select(*frontier.columns, "profile.profile_name")
 
 
 def click_depth(attributes: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def click_depth(attributes: DataFrame) -> DataFrame:
     pages = materialize(_pages(attributes).toDF("node"))
     named = F.array_distinct(F.array("value", link_target("value")))
     edges = (
-        _hrefs(latest_rows(attributes))
+        _current_hrefs(attributes)
         .select(F.col("url").alias("source"), F.explode(named).alias("target"))
         .join(pages.toDF("target"), "target", "left_semi")
     )
@@ -66,7 +67,7 @@ def click_depth(attributes: DataFrame) -> DataFrame:
 def target_rank(attributes: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of pages and link targets over the links of each page's newest snapshot."""
     pages = _pages(attributes).select(link_target("url").alias("node"))
-    edges = _web_links(latest_rows(attributes)).withColumn("source", link_target("url"))
+    edges = _web_links(_current_hrefs(attributes)).withColumn("source", link_target("url"))
     return page_rank(pages, edges.where("source != target"), iterations, damping)
 
 
@@ -78,6 +79,9 @@ def _hrefs(attributes: DataFrame) -> DataFrame:
     return attributes.where("datatype = 'href' AND value IS NOT NULL")
 
 
-def _web_links(attributes: DataFrame) -> DataFrame:
-    links = _hrefs(attributes).where(is_web_link(F.col("value")))
-    return links.withColumn("target", link_target("value"))
+def _current_hrefs(attributes: DataFrame) -> DataFrame:
+    return latest_rows(_hrefs(attributes).select(*SNAPSHOT, "value").distinct(), among=attributes)
+
+
+def _web_links(hrefs: DataFrame) -> DataFrame:
+    return hrefs.where(is_web_link(F.col("value"))).withColumn("target", link_target("value"))

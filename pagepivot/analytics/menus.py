@@ -51,8 +51,8 @@ def breadcrumbs(attributes: DataFrame, book: RuleBook) -> DataFrame:
     )
     at_prefix = Window.partitionBy("url", "prefix")
     return (
-        split_branches(classify(latest_rows(attributes), book))
-        .menu.where("datatype = 'innerHTML' AND endswith(xpath, '/a')")
+        latest_rows(split_branches(classify(attributes, book)).menu, among=attributes)
+        .where("datatype = 'innerHTML' AND endswith(xpath, '/a')")
         .selectExpr("url", "left(xpath, length(xpath) - 2) AS item_path", "value AS title")
         .repartition("url")
         .withColumn("prefix", F.explode(prefixes))

@@ -93,9 +93,10 @@ def section_turnover(report: DataFrame) -> DataFrame:
     section = ["url", "pivot_class"]
     # A row without links stays, with a null link, because its snapshot counts.
     links = report.withColumn("link", F.explode_outer(cell_entries("href")))
+    differs = F.expr("link IS NOT NULL AND previous_time IS NOT NULL AND was != now")
     turnover = (
         compare_snapshots(links, timeline(report, section), ["link"], section)
-        .withColumn("differs", F.expr("link IS NOT NULL AND previous_time IS NOT NULL AND was != now"))
+        .withColumn("differs", differs)
         .groupBy(*section, "insert_time")
         .agg(F.bool_or("differs").alias("changed"), F.expr("count_if(differs AND now) AS added"))
         .groupBy(*section)

@@ -29,8 +29,8 @@ def propose_rules(
     On the ``supporting_pages``, ``carried_class`` has come to the rule's path from ``moved_from``;
     on the ``opposing_pages`` the path holds another class. A class is carried over if it wins
     that vote and has ``min_share`` of all ``pages`` with that path. The action is then ``add`` for
-    an unnamed path or ``reassign`` for a rule. Otherwise a rule stays as it is, marked ``review``
-    if any page disagrees with it and else ``keep``.
+    an unnamed path or ``reassign`` for a rule. Otherwise a rule stays as it is, marked
+    ``disputed`` if any page disagrees with it and else ``keep``.
     """
     rows = classify(attributes, book).where("branch != 'menu'")
     regions = materialize(classify_exact(lineage(_traced_by_overlap(rows, min_overlap)), book))
@@ -38,7 +38,8 @@ def propose_rules(
     carried = f"supporting_pages > opposing_pages AND supporting_pages >= {min_share} * pages"
 
     in_force = book.table("exact").groupBy("group_lv1").agg(F.max("rule_no").alias("rule_no"))
-    existing = book.rules.join(in_force.join(votes, "group_lv1").drop("group_lv1"), "rule_no", "left")
+    disputed = in_force.join(votes, "group_lv1").drop("group_lv1")
+    existing = book.rules.join(disputed, "rule_no", "left")
     # New rules need numbers that are unique and come last; they need not be consecutive.
     next_number = (book.rules.agg(F.max("rule_no")).first()[0] or 0) + 1
     additions = materialize(
@@ -55,7 +56,7 @@ def propose_rules(
         f"""CASE WHEN class_name IS NULL THEN 'add'
                  WHEN carried_class IS NULL THEN 'keep'
                  WHEN {carried} THEN 'reassign'
-                 ELSE 'review' END AS action""",
+                 ELSE 'disputed' END AS action""",
         "class_name AS previous_class",
         *votes.drop("group_lv1").columns,
     )
@@ -145,7 +146,7 @@ def _votes(regions: DataFrame) -> DataFrame:
                   struct(pages, carried_class, moved_from), NULL))"""
     )
     return (
-        latest_rows(regions)
+        latest_rows(regions, among=regions)
         .join(at_baseline, _IDENTITY, "left")
         .groupBy("group_lv1", "region_class", "carried_class")
         .agg(F.count("*").alias("pages"), F.min("moved_from").alias("moved_from"))

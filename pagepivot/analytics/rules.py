@@ -1,4 +1,4 @@
-"""Help for whoever keeps the rule file: what it misses, what is dead in it, what an edit would do."""
+"""Upkeep of the rule file: what it misses, what is dead in it, and what an edit would do."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -87,35 +87,45 @@ def rule_coverage(attributes: DataFrame, book: RuleBook) -> DataFrame:
             F.expr("max(last_seen) FILTER (WHERE rule_no = winner) AS last_won"),
         )
     )
+    status = F.expr("IF(matched_rows = 0, 'dead', IF(won_rows = 0, 'shadowed', 'live'))")
     return (
         book.rules.select("rule_no", "kind")
         .join(totals, "rule_no", "left")
         .fillna(0)
-        .withColumn("status", F.expr("IF(matched_rows = 0, 'dead', IF(won_rows = 0, 'shadowed', 'live'))"))
+        .withColumn("status", status)
     )
 
 
 def rule_change_impact(
     attributes: DataFrame, book: RuleBook, drafts: DataFrame, per_pass: int = DRAFTS_PER_PASS
 ) -> DataFrame:
-    """How many rows, snapshots and pages each draft would move from one class to another."""
-    verdict = F.struct("branch", F.expr("IF(branch = 'dropped', '', class_name)").alias("name"))
-    current = assign_branches(content_rows(attributes), book).withColumn("old", verdict)
+    """How many rows, snapshots and pages each draft would move from one class to another.
+
+    The rule files are compared on the distinct paths, and only the differences meet the rows.
+    """
+    place = ["xpath", "group_lv1", "datatype"]
+    content = content_rows(attributes)
+    rows = content.select(*SNAPSHOT, *place).distinct()
+    places = materialize(content.select(*place, F.lit("").alias("group_lv2")).distinct())
     lines = parse_rule_files(drafts.select("draft_no", "content"))
 
+    def verdicts(rules: RuleBook, side: str) -> DataFrame:
+        name = f"IF(branch = 'dropped', '', class_name) AS {side}_class"
+        return assign_branches(places, rules).selectExpr(*place, f"branch AS {side}_branch", name)
+
+    def drafted(number: int) -> DataFrame:
+        rules = RuleBook(usable_rules(lines.where(F.col("draft_no") == number)))
+        return verdicts(rules, "new").withColumn("draft_no", F.lit(number).cast("long"))
+
     def impact(numbers: Sequence[int]) -> DataFrame:
-        rows, changes = current, []
-        for number in numbers:
-            draft = RuleBook(usable_rules(lines.where(F.col("draft_no") == number)))
-            change = F.struct(F.lit(number), "old.branch", "old.name", "branch", verdict["name"])
-            changes.append(f"change_{len(changes)}")
-            rows = assign_branches(rows, draft).withColumn(
-                changes[-1], F.when(verdict != F.col("old"), change.cast(_CHANGE))
-            )
+        changes = materialize(
+            reduce(DataFrame.union, map(drafted, numbers))
+            .join(verdicts(book, "old"), place)
+            .where("old_branch != new_branch OR old_class != new_class")
+        )
         return (
-            rows.select(*ATTRIBUTE_KEY, F.inline(F.array(changes)))
-            .where("draft_no IS NOT NULL")
-            .distinct()
+            rows.join(changes, place, "left_semi")
+            .join(changes, place)
             .groupBy(*_CHANGE.names, *SNAPSHOT)
             .agg(F.count("*").alias("attribute_rows"))
             .groupBy(*_CHANGE.names)

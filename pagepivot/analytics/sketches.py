@@ -20,11 +20,12 @@ MERGE_GROUPS = 256
 
 
 def daily_link_sketches(report: DataFrame) -> DataFrame:
-    """Per ``day``, the exact number of link ``mentions`` and a HyperLogLog ``sketch`` of the links."""
+    """Per ``day``, the exact number of link ``mentions`` and a HyperLogLog ``sketch`` of them."""
+    sketch = F.hll_sketch_agg("link", HLL_PRECISION)
     return (
         with_links(report)
         .groupBy(day_of("insert_time").alias("day"))
-        .agg(F.count("*").alias("mentions"), F.hll_sketch_agg("link", HLL_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("mentions"), sketch.alias("sketch"))
     )
 
 
@@ -48,8 +49,11 @@ def value_length_quantiles(attributes: DataFrame) -> DataFrame:
         attributes.where("value IS NOT NULL")
         .withColumn("length", F.length("value").cast("long"))
         .groupBy("datatype")
-        .agg(F.count("*").alias("n_values"), F.max("length").alias("max_length"), quantiles.alias("at"))
-        .selectExpr("datatype", "n_values", "max_length", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.max("length").alias("max_length"),
+            *(quantiles[place].alias(name) for place, name in enumerate(["p50", "p90", "p99"])),
+        )
     )
 
 

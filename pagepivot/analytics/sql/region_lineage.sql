@@ -4,7 +4,8 @@ WITH RECURSIVE regions AS (
     FROM distinct_attributes JOIN stored_snapshots USING (url, insert_time)
 ), stayers AS (
     SELECT * FROM regions r
-    ANTI JOIN region_moves m ON m.url = r.url AND m.previous_time = r.insert_time AND m.from_region = r.group_lv1
+    ANTI JOIN region_moves m
+        ON m.url = r.url AND m.previous_time = r.insert_time AND m.from_region = r.group_lv1
 ), linked AS MATERIALIZED (
     SELECT r.*, coalesce(m.from_region, s.group_lv1) AS predecessor, (m.url IS NOT NULL)::BIGINT AS moved
     FROM regions r

@@ -3,14 +3,13 @@
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from importlib import import_module
-from inspect import getmembers, isfunction
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepivot import schemas
+from pagepivot.catalog import all_queries
 from pagepivot.operators.gates import SnapshotRefused, latest_rows, snapshots_of
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
@@ -24,8 +23,6 @@ from pagepivot.sources.store import open_table
 from pagepivot.streaming.feeds import read_feed
 from pagepivot.streaming.loads import CrawlStream, ReportStream
 
-QUERY_PACKAGES = ("operators", "plans", "sources", "analytics", "streaming", "models")
-
 _OPTIONS = {
     "captures": {"required": True, "help": "Parquet table of captured pages"},
     "profiles": {"required": True, "help": "Parquet table of page profiles"},
@@ -46,17 +43,6 @@ _OPTIONS = {
 }
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query over a folder of input tables, by name."""
-    modules = [import_module(f"pagepivot.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def crawl(spark: SparkSession, args: Namespace) -> None:
     """Store the attributes of captured pages."""
     locations = args.captures, args.profiles, args.output
@@ -113,7 +99,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write each page's newest report as CSV files."""
-    rows = latest_rows(open_table(spark, args.report, schemas.REPORT).read())
+    stored = open_table(spark, args.report, schemas.REPORT).read()
+    rows = latest_rows(stored.distinct(), among=stored)
     in_menu = rows.pivot_class == args.report_settings.menu_class
     print(export_csv(rows.where(in_menu), rows.where(~in_menu), args.output), "files written")
 

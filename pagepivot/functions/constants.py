@@ -7,5 +7,5 @@ from pyspark.sql import functions as F
 
 
 def constant(value: dict | list, data_type: str) -> Column:
-    """A nested Python value as a column of ``data_type``, which the optimizer folds to a literal."""
+    """A nested Python value as a column of ``data_type``; the optimizer folds it to a literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

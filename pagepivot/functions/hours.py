@@ -22,7 +22,8 @@ def hour_start(moment: Column) -> Column:
 def hour_number(stamp: Column) -> Column:
     """Hours since 1970 by the plain calendar; null unless ``stamp`` names a real hour."""
     date = F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2))
-    hours = F.unix_date(date.try_cast("date")).cast("long") * 24 + stamp.substr(9, 2).try_cast("int")
+    days = F.unix_date(date.try_cast("date")).cast("long")
+    hours = days * 24 + stamp.substr(9, 2).try_cast("int")
     return F.when(stamp.rlike(r"^(?!0000)[0-9]{8}(?:[01][0-9]|2[0-3])00\z"), hours)
 
 

@@ -49,14 +49,16 @@ def predict_region_classes(attributes: DataFrame, book: RuleBook) -> DataFrame:
         NaiveBayes(smoothing=SMOOTHING),
     ]
     classes, hashing, model = Pipeline(stages=stages).fit(training).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_class", labels=classes.labels
+    )
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     predicted = naming.transform(model.transform(hashing.transform(current)))
     return predicted.select(*known, "predicted_class", confidence)
 
 
 def _terms() -> Column:
-    """What one row says about its region. Only headings count by their words; other texts rotate."""
+    """What one row says about its region. Only headings count by their words; others rotate."""
     is_link = F.col("datatype") == "href"
     is_heading = F.col("sub_xpath").rlike(r"h[1-6]\z")
     return F.array(

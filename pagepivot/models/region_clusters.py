@@ -77,7 +77,8 @@ def _describe(unmatched: DataFrame) -> DataFrame:
 def _alike(cases: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of a case and a bucket's leader whose traits are at least that similar (Jaccard)."""
     placed = materialize(cases.withColumn("bucket", F.explode(_buckets())))
-    leaders = placed.groupBy("bucket").agg(F.max(F.struct("weight", "node", "traits")).alias("leader"))
+    commonest = F.max(F.struct("weight", "node", "traits"))
+    leaders = placed.groupBy("bucket").agg(commonest.alias("leader"))
     similarity = F.expr(
         "size(array_intersect(traits, leader.traits)) / size(array_union(traits, leader.traits))"
     )

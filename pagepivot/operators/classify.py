@@ -67,7 +67,7 @@ def blank_nulls(rows: DataFrame) -> DataFrame:
 
 def is_noise() -> Column:
     """Whether a row is empty, a script call or an image source."""
-    return F.expr("value IS NULL OR value = '' OR contains(value, 'javascript') OR datatype = 'src'")
+    return F.expr("isnull(value) OR value = '' OR value LIKE '%javascript%' OR datatype = 'src'")
 
 
 def drop_noise(attributes: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def extraction_errors(parsed: DataFrame, settings: CrawlSettings = CrawlSettings
 def volume_gate(
     parsed: DataFrame, profiles: DataFrame, settings: CrawlSettings = CrawlSettings()
 ) -> DataFrame:
-    """Judge whether each page yields enough attribute rows to have loaded properly.
+    """Decide whether each page yields enough attribute rows to have loaded properly.
 
     Adds ``attribute_rows`` (repeats included), ``duplicate_rows``, the ``min_rows`` of the page's
     profile, and ``accepted``.
@@ -132,6 +132,14 @@ def dedupe_attributes(attributes: DataFrame) -> DataFrame:
     )
 
 
+def extract_pages(
+    captures: DataFrame, profiles: DataFrame, settings: CrawlSettings = CrawlSettings()
+) -> DataFrame:
+    """The attribute table of all sound ``captures``, without writing anything."""
+    judged = volume_gate(parse_pages(stamp_hour(captures), settings), profiles, settings)
+    return dedupe_attributes(extract_attributes(judged.where("accepted"), settings))
+
+
 def _is_leaf(element: Column) -> Column:
     return element["leaf_children"].isNull()
 

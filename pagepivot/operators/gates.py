@@ -2,6 +2,10 @@
 
 Large tables are reduced to one row per snapshot or page before they meet, and are narrowed by the
 whole snapshot key, so a page with years of history is spread like any other.
+
+Rows are made distinct *before* they are narrowed. When the keys are few enough to broadcast, Spark
+moves the narrowing down to the scan by itself; when they are not, the copies of a row that was
+delivered millions of times have collapsed before they could all go to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -25,9 +29,9 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.max("insert_time").alias("insert_time"))
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """The rows of each page's newest snapshot."""
-    return rows.join(latest_snapshot(snapshots_of(rows)), SNAPSHOT, "left_semi")
+def latest_rows(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """The ``rows`` that belong to their page's newest snapshot ``among`` those of a table."""
+    return rows.join(materialize(latest_snapshot(snapshots_of(among))), SNAPSHOT, "left_semi")
 
 
 def load_counts(rows: DataFrame, name: str = "row_count") -> DataFrame:
@@ -91,8 +95,8 @@ def check_requests(
     If ``strict``, a request that is not ready is an error.
     """
     resolved = resolve_requests(requests, attributes).select("request_id", *SNAPSHOT)
-    wanted = snapshots_of(resolved)
-    stored = attributes.join(wanted, SNAPSHOT, "left_semi").select(*ATTRIBUTE_KEY).distinct()
+    wanted = materialize(snapshots_of(resolved))
+    stored = attributes.select(*ATTRIBUTE_KEY).distinct().join(wanted, SNAPSHOT, "left_semi")
     counts = counts_by_table(wanted, attribute_rows=stored, report_rows=report)
     status = F.expr(
         """CASE WHEN report_rows > 0 THEN 'already_loaded'

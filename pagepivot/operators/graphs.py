@@ -24,22 +24,24 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
 
     Every pass doubles the distance covered, so a chain of length n takes about log2(n) of them.
     """
-    reach = materialize(forest.selectExpr("node", "parent AS root", "1L AS steps", "true AS moving"))
-    while not reach.where("moving").isEmpty():
-        onward = reach.selectExpr("node AS root", "root AS beyond", "steps AS more", "moving AS open")
+    reach = materialize(forest.selectExpr("node", "parent AS root", "1L AS steps", "true AS open"))
+    while not reach.where("open").isEmpty():
+        onward = reach.toDF("root", "beyond", "more", "still_open")
         reach = materialize(
             reach.join(onward, "root", "left").selectExpr(
                 "node",
                 "coalesce(beyond, root) AS root",
                 "steps + coalesce(more, 0) AS steps",
-                "coalesce(open, false) AS moving",
+                "coalesce(still_open, false) AS open",
             )
         )
-    return reach.drop("moving")
+    return reach.drop("open")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The smallest ``component`` member for each ``node`` of the two-column ``edges`` but itself.
+    """Each ``node`` of the two-column ``edges`` with the smallest node of its ``component``.
+
+    That smallest node itself gets no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never add edges and shorten long chains geometrically,

@@ -63,6 +63,13 @@ def capture_volume_gate(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("capture_id", "attribute_rows", "duplicate_rows", "min_rows", "accepted")
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The attribute rows per page and hour, each with the capture that its value comes from."""
+    profiles = read_input(spark, folder, "page_profiles")
+    rows = extract.extract_pages(_captures(spark, folder), profiles)
+    return rows.select(*ATTRIBUTES.names, "capture_id")
+
+
 def hover_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The elements that a second crawl pass should hover over."""
     return fetching.expandable_paths(_captures(spark, folder))
@@ -108,6 +115,12 @@ def menu_working_rows(spark: SparkSession, folder: str) -> DataFrame:
     return menu.menu_rows(_branches(spark, folder).menu)
 
 
+def menu_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The department name that each menu rule's class goes by in each snapshot."""
+    labelled = menu_working_rows(spark, folder).where("label IS NOT NULL")
+    return labelled.select(*SNAPSHOT, "class_name", "label").distinct()
+
+
 def menu_report(spark: SparkSession, folder: str) -> DataFrame:
     """The category links of every stored snapshot."""
     return pivot_menu(menu_working_rows(spark, folder))

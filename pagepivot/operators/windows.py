@@ -40,7 +40,9 @@ def keep_first(rows: DataFrame, *same: str) -> DataFrame:
     return rows.withColumn("first_key", first).where("row_key = first_key").drop("first_key")
 
 
-def number_runs(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_runs(
+    rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Number the paths from 1 within each unbroken run of rows that agree in ``group``.
 
     This is not a rank: a group that is interrupted starts at 1 again when it resumes. That is what

@@ -7,7 +7,7 @@ from pagepivot.functions.links import cell_entries
 from pagepivot.operators.gates import pending_snapshots, snapshots_of
 from pagepivot.runtime import materialize
 from pagepivot.schemas import NUMBER, SNAPSHOT, TEXT, schema
-from pagepivot.sources.store import Table, select_keys
+from pagepivot.sources.store import Selection, Table, select_keys
 
 CATALOG = schema(
     link=TEXT,
@@ -33,27 +33,24 @@ def merge_into_catalog(catalog: Table, report: DataFrame) -> None:
     """
     fresh = select_keys(pending_snapshots(snapshots_of(report), catalog.inputs()))
     if fresh.count:
-        additions = materialize(_combine(_sightings(fresh.restrict(report))))
+        additions = materialize(_combine(_sightings(report, fresh)))
         links = select_keys(additions, catalog.key)
         catalog.replace(links, _combine(additions.unionByName(catalog.read(links))), fresh.keys)
 
 
-def _sightings(report: DataFrame) -> DataFrame:
-    """A catalog entry for each link and snapshot."""
+def _sightings(report: DataFrame, snapshots: Selection) -> DataFrame:
+    """A catalog entry for each link in each of ``snapshots``."""
     shown_as = F.struct("pivot_class", F.coalesce("text", F.lit("")).alias("text"))
-    return (
-        report.withColumn("link", F.explode(cell_entries("href")))
-        .groupBy("link", *SNAPSHOT)
-        .agg(F.min(shown_as).alias("shown_as"))
-        .selectExpr(
-            "link",
-            "insert_time AS first_seen",
-            "insert_time AS last_seen",
-            "1L AS snapshots",
-            "url AS last_url",
-            "shown_as.pivot_class AS last_class",
-            "shown_as.text AS last_text",
-        )
+    links = report.withColumn("link", F.explode(cell_entries("href")))
+    once = links.groupBy(*SNAPSHOT, "link").agg(F.min(shown_as).alias("shown_as"))
+    return snapshots.restrict(once).selectExpr(
+        "link",
+        "insert_time AS first_seen",
+        "insert_time AS last_seen",
+        "1L AS snapshots",
+        "url AS last_url",
+        "shown_as.pivot_class AS last_class",
+        "shown_as.text AS last_text",
     )
 
 

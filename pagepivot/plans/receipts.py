@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 def read_back(snapshots: Selection, **tables: PlainTable) -> DataFrame:
     """For each of ``snapshots``, the number of rows that each of the named tables holds now."""
-    stored = {name: table.read(snapshots) for name, table in tables.items()}
+    stored = {name: table.read_days(snapshots) for name, table in tables.items()}
     counts = materialize(counts_by_table(snapshots.keys, **stored))
     log.info("read back %s of %d snapshots", ", ".join(tables), snapshots.count)
     return counts

@@ -12,7 +12,7 @@ UNREADABLE_DOCUMENTS = schema(AUDIT_DOCUMENTS, problem=TEXT)
 
 
 def recover_report(documents: DataFrame, output: str, menu_class: str = MENU_CLASS) -> DataFrame:
-    """Write ``recovered_report`` and ``unreadable_documents`` under ``output``; return the former."""
+    """Write the rebuilt rows and the unreadable documents under ``output``; return the rows."""
     spark = documents.sparkSession
     recovered = Table(spark, f"{output}/recovered_report", REPORT)
     quarantine = Table(spark, f"{output}/unreadable_documents", UNREADABLE_DOCUMENTS)

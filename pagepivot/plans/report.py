@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagepivot import schemas
 from pagepivot.operators import gates
 from pagepivot.operators.audit import MAIN_COLUMNS, MENU_COLUMNS, audit_documents
-from pagepivot.operators.classify import RuleBook, classify, split_branches
+from pagepivot.operators.classify import Branches, RuleBook, classify, split_branches
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.pivot import union_report
 from pagepivot.operators.sections import WALK_ORDER, main_rows
@@ -53,7 +53,7 @@ class ReportBatch(NamedTuple):
 
 
 class ReportRun(NamedTuple):
-    """The report ``rows`` that a run wrote, its ``counts`` per snapshot, and what it ``refused``."""
+    """The report ``rows`` that a run wrote, its ``counts`` per snapshot, what it ``refused``."""
 
     rows: DataFrame
     counts: DataFrame
@@ -86,7 +86,8 @@ class ReportJob:
     ) -> "ReportJob":
         """The job for the store, rule file and output at the given locations."""
         attributes = open_table(spark, store, schemas.ATTRIBUTES)
-        return cls(attributes, read_class_rules(spark, rules), ReportTables(spark, output), settings)
+        tables = ReportTables(spark, output)
+        return cls(attributes, read_class_rules(spark, rules), tables, settings)
 
     def run_incremental(self, latest_only: bool = True, strict: bool = False) -> ReportRun:
         """Load each page's newest snapshot, or else every snapshot, unless it is loaded."""
@@ -101,7 +102,7 @@ class ReportJob:
         if strict:
             wanted = gates.require_snapshot(wanted, self.store.read(), strict)
         chosen, report = select_keys(wanted), self.tables.report
-        loaded = report.read(chosen).select(*SNAPSHOT).unionByName(report.inputs())
+        loaded = report.read_days(chosen).select(*SNAPSHOT).unionByName(report.inputs())
         pending = select_keys(gates.pending_snapshots(chosen.keys, loaded, strict))
         log.info("%d snapshots refused as already loaded", chosen.count - pending.count)
         return self._run(pending, refused=chosen.keys.join(pending.keys, SNAPSHOT, "left_anti"))
@@ -130,7 +131,8 @@ class ReportJob:
     @contextmanager
     def prepare(self, snapshots: Selection) -> Iterator[ReportBatch]:
         """Classify the snapshots, and hold the working rows, which both audit and report use."""
-        branches = split_branches(classify(self.store.read(snapshots), self.book))
+        classified = classify(self.store.read_days(snapshots), self.book)
+        branches = Branches(*map(snapshots.restrict, split_branches(classified)))
         menu = menu_rows(branches.menu).select(*SNAPSHOT, *MENU_COLUMNS)
         main = main_rows(branches.main, self.settings).select(*SNAPSHOT, *MAIN_COLUMNS, *WALK_ORDER)
         with cached(menu), cached(main):

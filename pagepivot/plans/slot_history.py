@@ -13,7 +13,7 @@ from pagepivot.operators.gates import pending_snapshots, snapshots_of
 from pagepivot.operators.windows import so_far
 from pagepivot.runtime import materialize
 from pagepivot.schemas import NUMBER, POSITION, SNAPSHOT, TEXT, schema
-from pagepivot.sources.store import Table, select_keys
+from pagepivot.sources.store import Selection, Table, select_keys
 
 SLOT = ["url", *POSITION]
 SLOT_HISTORY = schema(
@@ -34,13 +34,13 @@ def history_table(spark: SparkSession, location: str) -> Table:
 
 
 def merge_into_history(history: Table, report: DataFrame) -> None:
-    """Add whole snapshots of the report to the history, in any order. Known ones are passed over."""
+    """Add whole snapshots of the report to the history, in any order, skipping known ones."""
     known = history.inputs()
     fresh = select_keys(pending_snapshots(snapshots_of(report), known))
     if fresh.count:
         hours = materialize(_merged_hours(known, fresh.keys))
         reached = materialize(_reached_versions(history.read(), hours))
-        pieces = _cut(reached, hours).unionByName(_new_versions(fresh.restrict(report), hours))
+        pieces = _cut(reached, hours).unionByName(_new_versions(report, fresh, hours))
         history.replace(select_keys(reached, history.key), _join_up(pieces), fresh.keys)
 
 
@@ -105,11 +105,12 @@ def _cut(reached: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
-def _new_versions(report: DataFrame, hours: DataFrame) -> DataFrame:
+def _new_versions(report: DataFrame, fresh: Selection, hours: DataFrame) -> DataFrame:
     return (
         blank_nulls(report)
         .groupBy(*SLOT, "insert_time")
         .agg(F.max(F.struct("href", "text")).alias("content"))
+        .transform(fresh.restrict)
         .join(hours, SNAPSHOT, "left")
         .selectExpr(*SLOT, "insert_time AS valid_from", "next_time AS valid_to", "content.*")
     )

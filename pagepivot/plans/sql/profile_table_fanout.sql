@@ -1,7 +1,8 @@
 -- uses: distinct_attributes
 WITH routed AS (
     SELECT count(*) AS row_count,
-           (SELECT min(profile_no) FROM page_profiles WHERE try(regexp_matches(url, url_pattern))) AS profile_no
+           (SELECT min(profile_no) FROM page_profiles WHERE try(regexp_matches(url, url_pattern)))
+               AS profile_no
     FROM distinct_attributes
     GROUP BY url
 ), profiles AS (

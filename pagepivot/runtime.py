@@ -31,14 +31,19 @@ def build_session(name: str = "pagepivot", options: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=defaults | (options or {})).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session's executors are threads of its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session in a single process may leave it unset; it then gets a temporary folder.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagepivot-"))
         folder = spark.sparkContext.getCheckpointDir()

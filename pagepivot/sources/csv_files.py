@@ -28,7 +28,10 @@ def write_attribute_dump(attributes: DataFrame, folder: str) -> None:
 
 
 def read_attribute_dump(
-    spark: SparkSession, folder: str, settings: CrawlSettings = CrawlSettings(), line_end: str = "\n"
+    spark: SparkSession,
+    folder: str,
+    settings: CrawlSettings = CrawlSettings(),
+    line_end: str = "\n",
 ) -> DataFrame:
     """The rows of a dump, empty fields as ``''``, with the ``reason`` why a row is invalid."""
     datatypes = sorted({name for names in settings.attribute_spec.values() for name in names})

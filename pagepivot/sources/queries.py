@@ -6,7 +6,7 @@ Each writes to a new folder of its own under the shared folder and returns what
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepivot.operators.classify import RuleBook, classify, split_branches
-from pagepivot.operators.gates import latest_rows
+from pagepivot.operators.gates import latest_snapshot, snapshots_of
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.pivot import pivot_main, pivot_menu
 from pagepivot.operators.sections import main_rows
@@ -16,6 +16,7 @@ from pagepivot.schemas import RULE_FIELDS
 from pagepivot.sources import csv_files, html_files, rule_files
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import read_input
+from pagepivot.sources.store import select_keys
 
 
 def rule_file_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +47,12 @@ def attribute_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's newest report, exported as a CSV file per branch and read back."""
     exported = scratch_folder(spark, "report-export")
-    newest = latest_rows(read_input(spark, folder, "page_attributes"))
-    branches = split_branches(classify(newest, RuleBook(read_input(spark, folder, "class_rules"))))
-    menu, main = pivot_menu(menu_rows(branches.menu)), pivot_main(main_rows(branches.main))
+    attributes = read_input(spark, folder, "page_attributes")
+    book = RuleBook(read_input(spark, folder, "class_rules"))
+    newest = select_keys(latest_snapshot(snapshots_of(attributes)))
+    branches = split_branches(classify(attributes, book))
+    menu = pivot_menu(menu_rows(newest.restrict(branches.menu)))
+    main = pivot_main(main_rows(newest.restrict(branches.main)))
     csv_files.export_csv(menu, main, exported)
     return csv_files.read_csv_export(spark, exported)
 

@@ -43,12 +43,12 @@ class Selection:
     days: list[str] | None
     hour: str
 
-    def by(self, *columns: str) -> "Selection":
-        """The wider selection of all that agrees with a selected key in just ``columns``."""
-        return Selection(self.keys.select(*columns).distinct(), self.count, self.days, self.hour)
-
     def restrict(self, rows: DataFrame, key: Sequence[str] = SNAPSHOT) -> DataFrame:
-        """The rows that agree with a selected key in the ``key`` columns that it has."""
+        """The rows that agree with a selected key in the ``key`` columns that it has.
+
+        Where repeats do not matter, pass distinct rows. Spark still filters at the scan if the keys
+        are few, and otherwise the copies of a row collapse before they could crowd into one task.
+        """
         shared = [column for column in key if column in self.keys.columns]
         return rows.join(self.keys, shared, "left_semi").select(*rows.columns)
 
@@ -74,9 +74,11 @@ class PlainTable:
 
     def read(self, only: Selection | None = None) -> DataFrame:
         """The table's rows as of now: all of them, or ``only`` those of some keys."""
-        if only is None:
-            return self._scan(None)
-        return only.restrict(self._scan(only.days if only.hour == self.hour else None), self.key)
+        return only.restrict(self.read_days(only), self.key) if only else self._scan(None)
+
+    def read_days(self, keys: Selection) -> DataFrame:
+        """At least the rows of the selected keys, for a caller that restricts them later on."""
+        return self._scan(self._days(keys))
 
     def read_hour(self, stamp: str) -> DataFrame:
         """The rows of one hour."""
@@ -87,6 +89,9 @@ class PlainTable:
         """No rows, with the table's columns."""
         return local_frame(self.spark, [], self.columns)
 
+    def _days(self, keys: Selection) -> list[str] | None:
+        return keys.days if keys.hour == self.hour else None
+
     def _scan(self, days: Collection[str] | None) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self.location)
 
@@ -114,8 +119,9 @@ class Table(PlainTable):
         The snapshots in ``inputs`` are recorded by the same write, for :meth:`inputs`.
         """
         parts = {_ROWS: rows.select(*self.columns.names)}
-        if self.exists():
-            parts[_REPLACED] = self.read(keys).select(*self.key).distinct()
+        if earlier := self._folders(self._commits(), [_ROWS, _COMPACTED], self._days(keys)):
+            stored = self._load(earlier, self.columns).select(*self.key).distinct()
+            parts[_REPLACED] = keys.restrict(stored, self.key)
         if inputs is not None:
             parts[_INPUTS] = inputs.select(*SNAPSHOT)
         written = self._commit(parts)

@@ -1,4 +1,4 @@
-"""Small live tables over the arriving rows: volumes, error rates, unnamed regions, current links."""
+"""Live tables over the arriving rows: volumes, error rates, unnamed regions and current links."""
 
 from functools import partial
 
@@ -54,17 +54,16 @@ class ArrivalVolumes:
         """Recount the snapshots that one batch touches, then add up the hours that it touches."""
         stored_at = F.col("stored_at")
         hours = {"arrival_hour": snapshot_hour(stored_at), "window_start": hour_start(stored_at)}
-        arrived = self._keys.append(attributes.withColumns(hours))
+        arrived = self._keys.append(attributes.distinct().withColumns(hours))
         touched = select_keys(arrived, self._keys.key, self._keys.hour)
         per_snapshot = (
-            self._keys.read(touched)
-            .distinct()
+            touched.restrict(self._keys.read_days(touched).distinct(), self._keys.key)
             .groupBy(*hours, *SNAPSHOT)
             .agg(F.count("*").alias("attribute_rows"))
         )
         self._snapshots.replace(touched, per_snapshot)
         per_hour = (
-            self._snapshots.read(touched.by("arrival_hour"))
+            touched.restrict(self._snapshots.read_days(touched), self.table.key)
             .groupBy(*hours)
             .agg(
                 F.sum("attribute_rows").alias("attribute_rows"),
@@ -83,7 +82,9 @@ class ErrorRates:
         self._paths = Table(spark, f"{output}/seen_paths", _SEEN_PATHS)
         self._progress = f"{output}/_error_progress"
 
-    def start(self, attributes: DataFrame, errors: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, attributes: DataFrame, errors: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Start or resume on the two streams. They are united, so neither waits for the other."""
         paths = attributes.selectExpr(*SNAPSHOT, "xpath", "false AS failed").union(
             errors.selectExpr(*SNAPSHOT, "xpath", "true AS failed")
@@ -92,10 +93,9 @@ class ErrorRates:
 
     def apply(self, paths: DataFrame) -> None:
         """Recount the snapshots that one batch of read and ``failed`` paths touches."""
-        touched = select_keys(self._paths.append(paths))
+        touched = select_keys(self._paths.append(paths.distinct()))
         rates = (
-            self._paths.read(touched)
-            .distinct()
+            touched.restrict(self._paths.read_days(touched).distinct())
             .groupBy(*SNAPSHOT)
             .agg(
                 F.count_if(~F.col("failed")).alias("read_paths"),
@@ -160,12 +160,10 @@ class CurrentLinks:
         )
         pages = select_keys(report, ["url"])
         together = self._table.read(pages).union(links.select(*CURRENT_LINKS.names))
-        current = (
-            latest_rows(together)
-            .groupBy(*SNAPSHOT, "pivot_class", "link")
-            .agg(F.min("best_position").alias("best_position"))
+        best = together.groupBy(*SNAPSHOT, "pivot_class", "link").agg(
+            F.min("best_position").alias("best_position")
         )
-        self._table.replace(pages, current)
+        self._table.replace(pages, latest_rows(best, among=together))
 
     def read(self) -> DataFrame:
         """The links as of the last batch."""

@@ -1,13 +1,15 @@
-"""The crawl and the report in plain Python, one page and one row at a time, to check Spark against."""
+"""The crawl and the report in plain Python, a page and a row at a time, to check Spark against."""
 
 import re
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from urllib.parse import urldefrag, urljoin
 
+from pagepivot.schemas import REPORT
 from pagepivot.settings import ATTRIBUTE_SPEC, DROPPED_TAGS, LINK_MARKER, MENU_CLASS
 
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
+MENU_TYPES = ("href", "innerHTML", "text")
 
 
 class Node:
@@ -82,7 +84,8 @@ def tags_of(path):
 
 
 def wrapping_links(paths):
-    wrapped = [p for p in paths if p.count("/") > 1 and tags_of(p)[-2:] in (["a", "img"], ["a", "span"])]
+    endings = ["a", "img"], ["a", "span"]
+    wrapped = [path for path in paths if path.count("/") > 1 and tags_of(path)[-2:] in endings]
     return Counter(path.rsplit("/", 1)[0] for path in wrapped)
 
 
@@ -156,7 +159,8 @@ def crawl(captures, profiles):
             for row in attributes(capture["html"], capture["url"]):
                 del row["copies"]
                 key = (*snapshot.values(), row["xpath"], row["datatype"])
-                stored[key] = snapshot | row | groups(row["xpath"])
+                source = {"capture_id": capture["capture_id"]}
+                stored[key] = snapshot | row | groups(row["xpath"]) | source
     return list(stored.values())
 
 
@@ -178,9 +182,9 @@ def branches(attribute_rows, rules):
             continue
         hits = [rule["class_name"] for rule in substring if rule["group_lv2"] in row["xpath"]]
         name = exact.get(row["group_lv1"], "Ignore")
-        if hits and row["datatype"] in ("href", "innerHTML", "text"):
+        if hits and row["datatype"] in MENU_TYPES:
             menu.append(row | {"class_name": hits[-1]})
-        elif not hits and name != "Ignore" and row["datatype"] in ("alt", "href", "innerHTML", "text"):
+        elif not hits and name != "Ignore" and row["datatype"] in ("alt", *MENU_TYPES):
             main.append(row | {"class_name": name})
     return found
 
@@ -190,13 +194,14 @@ def menu_lines(rows):
     on_path = Counter(r["xpath"] for r in rows)
     in_class = Counter((r["class_name"], r["value"]) for r in rows)
     repeats = Counter((r["xpath"], r["value"]) for r in rows)
-    rows = [r for r in rows if on_path[r["xpath"]] > 1 or in_class[r["class_name"], r["value"]] == 1]
+    rows = [r for r in rows if on_path[r["xpath"]] > 1 or in_class[r["class_name"], r["value"]] < 2]
     rows = [r for r in rows if r["datatype"] == "innerHTML" or repeats[r["xpath"], r["value"]] == 1]
     labels = {}
     for name in {row["class_name"] for row in rows}:
         own = sorted((r for r in rows if r["class_name"] == name), key=lambda r: r["xpath"])
         top = min(row["xpath"].count("/") for row in own)
-        parts = [r["value"] for r in own if r["datatype"] == "innerHTML" and r["xpath"].count("/") == top]
+        outermost = [row for row in own if row["xpath"].count("/") == top]
+        parts = [row["value"] for row in outermost if row["datatype"] == "innerHTML"]
         labels[name] = "_".join(parts) or None
     lines = [[r["xpath"], r["datatype"], r["value"], labels[r["class_name"]]] for r in rows]
     lines.sort(key=lambda line: (line[3] is None, line[3], natural(line[0]), line[1]))
@@ -208,7 +213,7 @@ def menu_lines(rows):
 
 
 def main_lines(rows):
-    """``[xpath, datatype, value, class, list, position]`` for each main row of the pivot, in order."""
+    """``[xpath, datatype, value, class, list, position]`` for each final main row, in order."""
     paths = {row["xpath"] for row in rows}
     clean = {}
     for row in sorted(rows, key=lambda r: (natural(r["xpath"]), r["datatype"])):
@@ -246,7 +251,8 @@ def main_lines(rows):
         if first and sorted(row["datatype"] for row in section) == ["href", "text"]:
             section[0]["group_lv2"] = section[1]["group_lv2"] = first
     fields = ["xpath", "datatype", "value", "pivot_class", "group_lv2"]
-    return [[*map(row.get, fields), number] for row, number in _counted(kept.values(), "pivot_class")]
+    numbered = _counted(kept.values(), "pivot_class")
+    return [[*map(row.get, fields), number] for row, number in numbered]
 
 
 def report(attribute_rows, rules):
@@ -257,8 +263,8 @@ def report(attribute_rows, rules):
             for _, datatype, value, *position in lines:
                 cells[*position][datatype] += value + "||"
             for position, cell in cells.items():
-                names = ["url", "insert_time", "pivot_class", "group_lv2", "key_gp2", "href", "text"]
-                yield dict(zip(names, [url, hour, *position, cell["href"], cell[text_type]]))
+                values = [url, hour, *position, cell["href"], cell[text_type]]
+                yield dict(zip(REPORT.names, values))
 
 
 def _blanked(row):

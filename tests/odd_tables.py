@@ -24,7 +24,8 @@ HOURS = ["202101010000", "202402292300", "202403100100", "202403100200", "202403
 HOURS += ["202302290000", "202403102400", "202403100230", "2024-03-10", "../x=%", ""]
 TEXTS = ["Tea", "tea", "Ready? Go", "Ready", "?", "NA", "null", "0042", " a,b ", 'say "hi"\\']
 TEXTS += ["two\r\nlines\n", "a || b", "|", "茶　😀", "～", "javascript:go()", "", None]
-LINKS = [*URLS[:7], "https://a.example/item/7?a=1&a=2&&b&c==#d?e", "https://c.example/#?q", "mailto:x"]
+LINKS = [*URLS[:7], "https://a.example/item/7?a=1&a=2&&b&c==#d?e"]
+LINKS += ["https://c.example/#?q", "mailto:x"]
 REGIONS = ["top", "tabs", "tabs[2]", "tabs[10]", "side", "side|top", "foot", "new", "Top", "", None]
 ENDINGS = ["a", "a/img", "a/img[2]", "a/img/img", "a[2]", "a[02]", "a[10]", "h3", "h4", "ul/li/h3"]
 ENDINGS += ["ul/li/a", "ul/li[2]/a", "ul/li[123456789012]/a", "img", "h/a"]
@@ -33,6 +34,7 @@ MENU_PATHS = [
     for item in ("li", "li[2]", "li[3]")
     for ending in ("a", "a[2]", "a[10]", "span", "ul/li/a", "ul/li/ul/li/a", "ul/li[2]/ul/li/a")
 ]
+STRANGE_PATHS = ["top/a", "", "x/article/link/p", "a//li/"]
 DATATYPES = ["alt", "href", "innerHTML", "text", "src", "class", "HREF"]
 RULES = [
     ("", "nav/ul/li/ul/li[2]/", "shadowed"),
@@ -53,7 +55,7 @@ RULES = [
     (None, None, "nowhere"),
 ]
 DRAFTS = [
-    '﻿,nav/ul/,"all, ""in"" one"\r\n\r\ntop,,NA\r\nnew,, padded \r\n,a/img,pictures',
+    '\N{BOM},nav/ul/,"all, ""in"" one"\r\n\r\ntop,,NA\r\nnew,, padded \r\n,a/img,pictures',
     'top,,"open\nfoot,Ignore\na,b,c,d\nsi"de,,x\n"top"x,,y\n,,\n \n"","",""\nnew,,null\n#a,b,c\r',
     "",
 ]
@@ -65,7 +67,8 @@ PROFILES = [
     ("paged", "page=[0-9]+", "_paged", [], None),
     ("secure", "^https", "", ["URL"], 0),
 ]
-MARKUP = """<div>|</div>|<DIV class='a &amp; b' class=second>|<ul>|</ul>|<ol>|<li>|<li class>|</li>|<p>|</p>
+MARKUP = """<div>|</div>|<DIV class='a &amp; b' class=second>|<ul>|</ul>|<ol>
+|<li>|<li class>|</li>|<p>|</p>
 |<a href="../up?x=1&amp;y=2">|<A HREF=/root>|<a href="">|<a href='//c.example/#top'>|<a>|</a>|</a>
 |<img alt="a > b" src=i.png>|<img title='t' />|<span>|</span>|<strong>|</strong>|<td>|<br>|<h3>
 |</h3>|<footer>|<nav><ul><li><a href=/menu>|<!-- <p>hidden</p> -->|<style>li>a{}</style>
@@ -88,7 +91,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     errors = [
         {"url": url, "insert_time": hour, "xpath": xpath}
         for url, hour in dice.sample(snapshots + reported, 20)
-        for xpath in dice.sample([*MENU_PATHS, *ENDINGS, "top/a", "", "x/article/link/p", "a//li/"], 5)
+        for xpath in dice.sample([*MENU_PATHS, *ENDINGS, *STRANGE_PATHS], 5)
     ]
     requests = [*dice.sample(snapshots + reported, 20), *[(url, None) for url in [*URLS, "gone"]]]
     return {
@@ -191,7 +194,9 @@ def _report(dice, url, hour):
                 "group_lv2": dice.choice(["", None, "top/ul"]),
                 "key_gp2": dice.choice([1, 1, 2, 10]),
                 "href": dice.choice(["steady||", cell(LINKS), cell(range(1, 200))]),
-                "text": dice.choice(["steady||"] * 2 + [cell([*TEXTS, "long" * 9000]), cell(range(1, 60))]),
+                "text": dice.choice(
+                    ["steady||", "steady||", cell([*TEXTS, "long" * 9000]), cell(range(1, 60))]
+                ),
             }
 
 
@@ -209,13 +214,14 @@ def _audit(dice, url, hour):
     columns = dice.sample(list(choices), dice.choice([7, 8, 8]))
     data = [[dice.choice(choices[name]) for name in columns] for _ in range(dice.randint(0, 14))]
     text = json.dumps({"columns": columns, "index": list(range(len(data)))[::-1], "data": data})
-    # The last few are corrupted on purpose.
-    detail = dice.choice([text.replace("/", r"\/")] * 9 + [None, "", text[:-2], text + "x", "[]", "{}"])
+    # These are broken on purpose, for the test.
+    corrupted = [None, "", text[:-2], text + "x", "[]", "{}"]
+    detail = dice.choice([text.replace("/", r"\/")] * 9 + corrupted)
     name = dice.choice(["home_page", "home_page_sub", "sub"])
     return {"url": url, "insert_time": hour, "pivot_table": name, "detail": detail}
 
 
 def _page(dice):
     body = "".join(dice.choices(MARKUP, k=dice.randint(0, 40)))
-    head = "﻿<!DOCTYPE html><html><head><title>t</title></head><BODY class=x>"
+    head = "\N{BOM}<!DOCTYPE html><html><head><title>t</title></head><BODY class=x>"
     return dice.choice([f"{head}{body}</body><p>after</html>"] * 5 + [head + body, body, "", None])

@@ -56,9 +56,12 @@ def tuples(rows: DataFrame, *columns) -> list[tuple]:
 def assert_same_rows(actual, expected) -> None:
     """Compare as multisets of records, floats to ten digits."""
 
+    def written(value):
+        return f"{value:.10g}" if isinstance(value, float) else repr(value)
+
     def counted(rows):
         return Counter(
-            tuple((k, f"{v:.10g}" if isinstance(v, float) else repr(v)) for k, v in sorted(row.items()))
+            tuple((name, written(value)) for name, value in sorted(row.items()))
             for row in records(rows)
         )
 

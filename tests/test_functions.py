@@ -53,7 +53,8 @@ def test_natural_order_of_known_paths(spark):
 @given(st.sets(st.text("ab/[]!:-0019", max_size=7), min_size=40))
 def test_natural_order_of_any_text(spark, texts):
     keys = evaluate(spark, paths.natural_key("x"), texts)
-    assert sorted(texts, key=lambda text: (keys[text], text)) == sorted(texts, key=brute_force.natural)
+    by_key = sorted(texts, key=lambda text: (keys[text], text))
+    assert by_key == sorted(texts, key=brute_force.natural)
 
 
 @FEW_EXAMPLES
@@ -73,7 +74,8 @@ def test_links_and_cells_are_cut_as_in_python(spark, texts):
 def test_the_hour_that_daylight_saving_skips_is_kept(spark):
     moment, x = datetime(2024, 3, 10, 2, 59, 59, 999999), F.col("x")
     both = F.struct(hours.snapshot_hour(x), hours.hour_start(x))
-    assert evaluate(spark, both, [moment], CLOCK)[moment] == ("202403100200", datetime(2024, 3, 10, 2))
+    expected = "202403100200", datetime(2024, 3, 10, 2)
+    assert evaluate(spark, both, [moment], CLOCK) == {moment: expected}
 
 
 def test_only_real_hours_have_a_number(spark):

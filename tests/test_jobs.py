@@ -20,7 +20,16 @@ from pagepivot.sources.inputs import input_path, read_input
 from pagepivot.sources.store import Table
 from tests import shop_page
 from tests.shop_page import CRAWL_SETTINGS, REPORT_SETTINGS, capture
-from tests.support import HOUR, SHOP, assert_same_rows, files_under, frame, run_sql, tuples, write_tables
+from tests.support import (
+    HOUR,
+    SHOP,
+    assert_same_rows,
+    files_under,
+    frame,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 class Shop:
@@ -31,7 +40,8 @@ class Shop:
         self.captures = input_path(folder, "page_captures")
         self.profiles = input_path(folder, "page_profiles")
         self.rules, self.output = f"{folder}/rules.csv", f"{folder}/output"
-        self.crawled, self.reported = CrawlTables(spark, self.output), ReportTables(spark, self.output)
+        self.crawled = CrawlTables(spark, self.output)
+        self.reported = ReportTables(spark, self.output)
         (folder / "rules.csv").write_text(shop_page.RULE_FILE)
         self.deliver(capture(), capture(2, "<p>Back soon<aside>", hour=1))
 
@@ -170,4 +180,5 @@ def test_merging_rewrites_again_changes_nothing(spark, odd_rows, tmp_path):
 def test_unreadable_audit_documents_are_quarantined(spark, odd_rows, tmp_path):
     recover_report(read_input(spark, odd_rows, "audit_documents"), str(tmp_path))
     quarantine = Table(spark, f"{tmp_path}/unreadable_documents", UNREADABLE_DOCUMENTS).read()
-    assert set(tuples(quarantine, "problem")) == {("malformed",), ("missing_column",), ("no_document",)}
+    problems = {problem for (problem,) in tuples(quarantine, "problem")}
+    assert problems == {"malformed", "missing_column", "no_document"}

@@ -33,7 +33,8 @@ def test_region_classes_beat_the_commonest_class(spark, shop_tables):
     trained = Counter(name for url, _, hour, name in contents if name and hour != newest[url])
 
     predicted = tuples(queries.region_class_model(spark, shop_tables))
-    assert Counter(row[:4] for row in predicted) == Counter(r for r in contents if r[2] == newest[r[0]])
+    current = [region for region in contents if region[2] == newest[region[0]]]
+    assert Counter(row[:4] for row in predicted) == Counter(current)
     verdicts = {}
     for *region, name, confidence in predicted:
         assert name in trained and 0 <= confidence <= 1
@@ -41,7 +42,8 @@ def test_region_classes_beat_the_commonest_class(spark, shop_tables):
         assert verdicts.setdefault(same_input, (name, confidence)) == (name, confidence)
     ruled = [(row[3], row[4]) for row in predicted if row[3]]
     guess = trained.most_common(1)[0][0]
-    assert mean(name == truth for truth, name in ruled) > 2 * mean(guess == truth for truth, _ in ruled)
+    accuracy = mean(name == truth for truth, name in ruled)
+    assert accuracy > 2 * mean(guess == truth for truth, _ in ruled)
 
 
 def test_region_classes_with_one_class_or_no_training_data(spark):
@@ -69,7 +71,8 @@ def test_removals_are_labelled_from_each_pages_last_two_snapshots(spark, tables)
 def test_removals_are_ranked_well_above_chance(spark, shop_tables):
     scored = tuples(queries.promotion_removal_model(spark, shop_tables), "probability", "removed")
     stayed = [score for score, removed in scored if not removed]
-    outranked = [bisect_left(stayed, s) + bisect_right(stayed, s) for s, removed in scored if removed]
+    gone = [score for score, removed in scored if removed]
+    outranked = [bisect_left(stayed, score) + bisect_right(stayed, score) for score in gone]
     assert mean(outranked) / 2 / len(stayed) > 0.7
 
 
@@ -95,7 +98,9 @@ def test_expected_sizes_beat_the_overall_median(spark, shop_tables):
     with_history = {row["url"] for row in snapshots if row["next_time"]}
     predicted = tuples(queries.snapshot_size_model(spark, shop_tables))
     assert [row[:3] for row in predicted] == sorted(
-        (row["url"], row["insert_time"], row["attribute_rows"]) for row in snapshots if not row["next_time"]
+        (row["url"], row["insert_time"], row["attribute_rows"])
+        for row in snapshots
+        if not row["next_time"]
     )
     sizes = [(actual, expected) for url, _, actual, expected in predicted if url in with_history]
     assert sum(abs(a - e) for a, e in sizes) < 0.5 * sum(abs(a - overall) for a, _ in sizes)
@@ -116,9 +121,19 @@ def test_expected_sizes_ignore_the_newest_snapshots(spark):
 
 def test_clusters_recover_planted_kinds_wherever_they_lie(spark):
     kinds = {
-        "gallery": ["ul/li/a href http://s/item/1", "ul/li/a/img alt Lamp", "h2 text New", "h2 innerHTML New"],
+        "gallery": [
+            "ul/li/a href http://s/item/1",
+            "ul/li/a/img alt Lamp",
+            "h2 text New",
+            "h2 innerHTML New",
+        ],
         "prices": ["span text 12", "span[2] text 99", "form/div text 7"],
-        "story": [f"p text {'word' * 30}", "a href http://s/news/1", "a text More", "a innerHTML More"],
+        "story": [
+            f"p text {'word' * 30}",
+            "a href http://s/news/1",
+            "a text More",
+            "a innerHTML More",
+        ],
     }
     rows, planted = [], {}
     for page in range(12):
@@ -128,7 +143,8 @@ def test_clusters_recover_planted_kinds_wherever_they_lie(spark):
             extra = ["p/span text 5"] if page % 4 == 0 and kind == "prices" else []
             extra += ["h4 text Hot"] if page % 3 == 0 and kind != "prices" else []
             rows += [attribute(*f"{region}/{line}".split(), str(page)) for line in lines + extra]
-    clustered = cluster_unnamed_regions(frame(spark, ATTRIBUTES, rows), RuleBook(frame(spark, RULES, [])))
+    no_rules = RuleBook(frame(spark, RULES, []))
+    clustered = cluster_unnamed_regions(frame(spark, ATTRIBUTES, rows), no_rules)
     found = Counter(
         (planted[row["url"], row["group_lv1"]], row["cluster_id"], row["cluster_pages"])
         for row in records(clustered)
@@ -142,7 +158,8 @@ def test_clusters_recover_planted_kinds_wherever_they_lie(spark):
 def test_every_unnamed_region_is_in_one_cluster(spark, tables):
     clustered = records(queries.unmatched_region_clusters(spark, tables))
     assert sorted((row["url"], row["group_lv1"], row["last_seen"]) for row in clustered) == sorted(
-        (row["url"], row["group_lv1"], row["last_seen"]) for row in sql(tables, "stream_new_regions")
+        (row["url"], row["group_lv1"], row["last_seen"])
+        for row in sql(tables, "stream_new_regions")
     )
     sizes = Counter(row["cluster_id"] for row in clustered)
     assert all(row["cluster_regions"] == sizes[row["cluster_id"]] for row in clustered)

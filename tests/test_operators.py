@@ -1,4 +1,4 @@
-"""The rules of the report that are easiest to get wrong, each on the smallest page that shows it."""
+"""The rules that are easiest to get wrong, each on the smallest page that shows it."""
 
 import pytest
 
@@ -105,7 +105,7 @@ def test_report_rule(case_reports, name):
 
 def test_an_interrupted_run_starts_again(spark):
     walk = ["Ap", "Ap", "Aq", "Bq", "Ar", "As", "Ar"]
-    rows = [{"step": step, "value": group, "xpath": path} for step, (group, path) in enumerate(walk)]
+    rows = [{"step": n, "value": group, "xpath": path} for n, (group, path) in enumerate(walk)]
     page = frame(spark, schema(ATTRIBUTES, step=NUMBER), rows, url=SHOP, insert_time=HOUR)
     numbered = tuples(number_runs(page, "number", ["value"], ["step"]), "step", "number")
     assert [number for _, number in numbered] == [1, 1, 2, 1, 1, 2, 3]
@@ -122,7 +122,8 @@ def test_paths_are_looked_up_in_the_page_as_written(spark):
 def test_extraction_follows_the_settings(spark):
     settings = CrawlSettings({"b": ["data-id"], "a": ["innerHTML", "rel"]}, ["span"], ["b"])
     html = "<div><a rel=next><b data-id=1></b><span><b DATA-ID=2></b></span><b data-id=3></b></a>"
-    rows = extract_attributes(parse_pages(frame(spark, PAGES, [{"html": html}]), settings), settings)
+    page = frame(spark, PAGES, [{"html": html}])
+    rows = extract_attributes(parse_pages(page, settings), settings)
     assert tuples(rows, "xpath", "value", "copies") == [
         ("div/a", "next", 3),
         ("div/a/b", "1", 1),

@@ -9,6 +9,7 @@ import pytest
 from pagepivot.analytics import queries as analytics
 from pagepivot.operators import queries as operators
 from pagepivot.plans import queries as plans
+from pagepivot.schemas import ATTRIBUTES
 from pagepivot.streaming import queries as streaming
 from tests import brute_force
 from tests.support import assert_same_rows, read_table, records
@@ -92,7 +93,8 @@ def test_hover_revealed_paths(spark, tables, captures):
             before, after = (set(brute_force.leaves(html)) for html in passes)
             for path in before ^ after:
                 change = "gone" if path in before else "revealed"
-                expected.append({"capture_id": capture["capture_id"], "xpath": path, "change": change})
+                found = {"xpath": path, "change": change}
+                expected.append({"capture_id": capture["capture_id"]} | found)
     assert_same_rows(operators.hover_revealed_paths(spark, tables), expected)
 
 
@@ -130,7 +132,12 @@ def test_nav_links_report(spark, tables):
 
 @pytest.mark.parametrize("query", [plans.crawl_load, streaming.stream_crawl_load])
 def test_crawl_loads(spark, tables, crawled, query):
-    assert_same_rows(query(spark, tables), crawled)
+    expected = [{name: row[name] for name in ATTRIBUTES.names} for row in crawled]
+    assert_same_rows(query(spark, tables), expected)
+
+
+def test_extract_pages(spark, tables, crawled):
+    assert_same_rows(operators.extract_pages(spark, tables), crawled)
 
 
 def test_html_to_report(spark, tables, crawled):
@@ -144,7 +151,8 @@ def test_audit_log_write(spark, tables):
         read_table(tables, "page_attributes"), read_table(tables, "class_rules")
     )
     documents = records(plans.audit_log_write(spark, tables))
-    assert sorted((row["url"], row["insert_time"], row["pivot_table"]) for row in documents) == sorted(
+    keys = [(row["url"], row["insert_time"], row["pivot_table"]) for row in documents]
+    assert sorted(keys) == sorted(
         (*snapshot, name) for snapshot in branches for name in ("home_page", "home_page_sub")
     )
     for row in documents:
@@ -186,5 +194,6 @@ def test_link_target_rank(spark, tables):
         scores = {node: 0.15 / len(nodes) + 0.85 * inflow[node] for node in nodes}
 
     ranked = records(analytics.link_target_rank(spark, tables))
-    assert sorted((r["node"], r["in_links"]) for r in ranked) == sorted((n, arriving[n]) for n in nodes)
+    in_links = [(row["node"], row["in_links"]) for row in ranked]
+    assert sorted(in_links) == sorted((node, arriving[node]) for node in nodes)
     assert {row["node"]: row["score"] for row in ranked} == pytest.approx(scores, rel=1e-10)

@@ -24,7 +24,8 @@ def history(url, *layouts):
 
 @pytest.fixture
 def book(spark):
-    rules = rule_rows(("", "nav/", "menu"), *((path, "", name) for path, name in OLD_LAYOUT.items()))
+    exact = [(path, "", name) for path, name in OLD_LAYOUT.items()]
+    rules = rule_rows(("", "nav/", "menu"), *exact)
     return RuleBook(frame(spark, RULES, rules))
 
 
@@ -48,8 +49,9 @@ def test_a_few_pages_cannot_take_a_rule_from_the_rest(spark, book):
     rows = history("a", OLD_LAYOUT, NEW_LAYOUT) + history("b", OLD_LAYOUT)
     rows += history("c", NEW_LAYOUT, OLD_LAYOUT)
     changed = propose_rules(frame(spark, ATTRIBUTES, rows), book).where("action != 'keep'")
-    assert tuples(changed, "group_lv1", "class_name", "action", "supporting_pages", "opposing_pages") == [
-        ("div[2]", "deals", "review", 1, 2),
+    votes = "supporting_pages", "opposing_pages"
+    assert tuples(changed, "group_lv1", "class_name", "action", *votes) == [
+        ("div[2]", "deals", "disputed", 1, 2),
         ("div[3]", "deals", "add", 1, 0),
     ]
 
@@ -71,6 +73,7 @@ def test_moves_within_an_unchanged_layout(spark, book, later, changes):
 def test_a_proposal_holds_every_rule_once(spark, tables):
     proposal = records(rule_repair_proposal(spark, tables))
     assert len({row["rule_no"] for row in proposal}) == len(proposal)
-    assert {row["rule_no"]: row["previous_class"] for row in proposal if row["action"] != "add"} == {
+    existing = [row for row in proposal if row["action"] != "add"]
+    assert {row["rule_no"]: row["previous_class"] for row in existing} == {
         rule["rule_no"]: rule["class_name"] or "" for rule in read_table(tables, "class_rules")
     }

@@ -32,7 +32,7 @@ def database(spark):
 
 
 def test_a_rule_file_keeps_its_line_order(spark, tmp_path):
-    (tmp_path / "rules.csv").write_bytes('﻿,nav/,menu\r\n\r\nbad\r\ndiv,,"連結, b"'.encode())
+    (tmp_path / "rules.csv").write_bytes('\N{BOM},nav/,menu\r\n\r\nbad\r\ndiv,,"連結, b"'.encode())
     rules = rule_files.read_class_rules(spark, f"{tmp_path}/rules.csv")
     assert tuples(rules) == [(1, "", "nav/", "menu"), (4, "div", "", "連結, b")]
 
@@ -44,7 +44,7 @@ def test_rejected_rule_lines_keep_their_text(spark):
 
 
 def test_pages_can_come_from_html_files(spark, tmp_path):
-    saved, html = f"{tmp_path}/saved 頁%20", "﻿<p>茶\r\n\r\n"
+    saved, html = f"{tmp_path}/saved 頁%20", "\N{BOM}<p>茶\r\n\r\n"
     captures = frame(spark, CAPTURES, [capture(7, html), capture(8, ""), capture(9, None)])
     assert html_files.write_html_files(captures, saved) == 1
     assert Path(saved, HOUR, "7.html").read_bytes() == html.encode()

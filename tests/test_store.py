@@ -20,7 +20,8 @@ def notes(spark):
 @pytest.fixture
 def table(spark, tmp_path, notes):
     filled = Table(spark, str(tmp_path), NOTES)
-    filled.append(notes(("a", MONDAY, "1"), ("a", MONDAY, "1"), ("b", MONDAY, None), ("a", TUESDAY, "")))
+    repeated = "a", MONDAY, "1"
+    filled.append(notes(repeated, repeated, ("b", MONDAY, None), ("a", TUESDAY, "")))
     return filled
 
 

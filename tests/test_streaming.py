@@ -30,7 +30,8 @@ def drain_with_a_crash(spark, odd_rows, tmp_path, monkeypatch):
         next(deliveries)
         run()
         next(deliveries)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
+        crash = pytest.raises(StreamingQueryException, match="InterruptedError")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(job, "apply", apply_then_die)
             run()
         run()
