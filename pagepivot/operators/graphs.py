@@ -5,6 +5,7 @@ leaves plain tables on both sides of every join, which is the shape in which ada
 splits the partitions of a node with very many edges.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pagepivot.runtime import cached, materialize
 
-# A search merges the levels that it has found into one table this often.
-LEVELS_PER_TABLE = 5
+# This often, a search sets aside the nodes that it has reached and drops the edges into them, so
+# that the long tail of a deep site costs only what is left of the graph.
+LEVELS_PER_PRUNING = 6
 
 # The edges of one source are split into groups of about this many.
 EDGES_PER_SALT = 100_000
@@ -77,20 +79,24 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     Each ``node`` reached gets its ``depth`` and the smallest ``start`` of a route that short.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    reached = frontier = materialize(starts.selectExpr("node", "0L AS depth", "node AS start"))
+    frontier = materialize(starts.selectExpr("node", "0L AS depth", "node AS start"))
+    settled, recent = [], frontier
     for depth in count(1):
         frontier = materialize(
             edges.join(frontier.withColumnRenamed("node", "source"), "source")
             .groupBy("target")
             .agg(F.min("start").alias("start"))
             .selectExpr("target AS node", f"{depth}L AS depth", "start")
-            .join(reached, "node", "left_anti")
+            .join(recent, "node", "left_anti")
         )
         if frontier.isEmpty():
-            return reached
-        reached = reached.union(frontier)
-        if depth % LEVELS_PER_TABLE == 0:
-            reached = materialize(reached.hint("rebalance"))
+            return reduce(DataFrame.union, settled, recent)
+        if depth % LEVELS_PER_PRUNING:
+            recent = recent.union(frontier)
+        else:
+            settled.append(materialize(recent.hint("rebalance")))
+            edges = materialize(edges.join(settled[-1], F.expr("target = node"), "left_anti"))
+            recent = frontier
 
 
 def page_rank(

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(name: str = "pagepivot", options: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit the jobs. None of them is needed for right results."""
@@ -23,8 +25,10 @@ def build_session(name: str = "pagepivot", options: dict[str, str] | None = None
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The report's plans generate more classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "4000",
-        # These tables compress about fifty-fold, so even a small file is worth splitting.
+        # These tables compress about twenty-fold, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
+        # Without this, each cached plan and stream compiles those classes again for itself.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -70,7 +74,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. Lost parts are computed again."""
-    rows.persist()
+    # Unless told so while it plans a cache, Spark keeps all shuffle partitions, however empty.
+    conf = rows.sparkSession.conf
+    before = conf.get(_COALESCE_CACHES)
+    conf.set(_COALESCE_CACHES, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_COALESCE_CACHES, before)
     try:
         yield rows
     finally:

@@ -31,9 +31,9 @@ def read_input(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cluster; leave any other alone.
+    """Deal out a scan that has no more splits than there are cores; leave any other alone.
 
     HTML compresses so well that a file too small to split can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

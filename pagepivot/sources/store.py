@@ -25,6 +25,10 @@ from pagepivot.runtime import local_frame, materialize
 from pagepivot.schemas import NUMBER, SNAPSHOT, SNAPSHOTS, STORED_ATTRIBUTES, TEXT, schema
 from pagepivot.sources.files import Folder
 
+# A write to at most this many days goes straight from its tasks to a file each per day. Any other
+# is shuffled first, which gathers each day into few files and splits a day that is too large.
+FEW_DAYS = 7
+
 _DAY = "stored_day"
 _SUCCESS = "_SUCCESS"
 _ROWS, _REPLACED, _INPUTS, _COMPACTED = "rows", "replaced", "inputs", "compacted"
@@ -124,7 +128,8 @@ class Table(PlainTable):
             parts[_REPLACED] = keys.restrict(stored, self.key)
         if inputs is not None:
             parts[_INPUTS] = inputs.select(*SNAPSHOT)
-        written = self._commit(parts)
+        days = self._days(keys)
+        written = self._commit(parts, few_days=days is not None and len(days) <= FEW_DAYS)
         if self.compact_after and len(self._commits()) > self.compact_after:
             self.compact()
         return written
@@ -161,17 +166,15 @@ class Table(PlainTable):
             rows = rows.join(void, [*same_key, rows.commit_no < void.commit_no], "left_anti")
         return rows.select(*self.columns.names)
 
-    def _commit(self, parts: dict[str, DataFrame]) -> DataFrame:
+    def _commit(self, parts: dict[str, DataFrame], few_days: bool = False) -> DataFrame:
         number = max(self._numbers(), default=0) + 1
         tagged = [rows.withColumn("part", F.lit(name)) for name, rows in parts.items()]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
         if self._by_day:
-            # Rebalancing gathers each day into few files, and splits a day that is too large.
-            rows = (
-                rows.withColumn(_DAY, _day_folder(self.hour))
-                .hint("rebalance", _DAY)
-                .sortWithinPartitions("part", _DAY, *dict.fromkeys([self.hour, *self.key]))
-            )
+            rows = rows.withColumn(_DAY, _day_folder(self.hour))
+            if not few_days:
+                rows = rows.hint("rebalance", _DAY)
+            rows = rows.sortWithinPartitions("part", _DAY, *dict.fromkeys([self.hour, *self.key]))
         else:
             rows = rows.hint("rebalance")
         rows.write.partitionBy("part", *self._by_day).parquet(self._root / f"commit_no={number}")

@@ -56,10 +56,10 @@ class Shop:
         """Run, but die when ``table`` is about to be written."""
         commit = Table._commit
 
-        def commit_or_die(target, parts):
+        def commit_or_die(target, *args, **options):
             if target.location.endswith(f"/{table}"):
                 raise InterruptedError
-            return commit(target, parts)
+            return commit(target, *args, **options)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(Table, "_commit", commit_or_die)
