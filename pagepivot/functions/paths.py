@@ -51,9 +51,9 @@ def shape(xpath: Column | str) -> Column:
 def natural_key(xpath: Column | str) -> Column:
     """Text that sorts as the path does in natural order, with ``li[2]`` before ``li[10]``.
 
-    Each number loses its leading zeros and is preceded by a NUL, so that the text before it ends
-    first, and by one colon per digit, so that longer numbers sort later however long they are:
-    ``li[10]`` becomes ``li[<NUL>::!10]``. Paths that differ only in leading zeros tie.
+    Each number loses its leading zeros. A control character is put before it, so that the text
+    before it ends first, and then one colon per digit, so that longer numbers sort later however
+    long they are: ``li[10]`` becomes ``li[^A::!10]``. Paths that differ only in leading zeros tie.
     """
-    doubled = F.regexp_replace(xpath, "0*([0-9]+)", "\x00$1!$1")
+    doubled = F.regexp_replace(xpath, "0*([0-9]+)", "\x01$1!$1")
     return F.regexp_replace(doubled, "[0-9](?=[0-9]*![0-9])", ":")

@@ -92,20 +92,17 @@ class ReportJob:
     def run_incremental(self, latest_only: bool = True, strict: bool = False) -> ReportRun:
         """Load each page's newest snapshot, or else every snapshot, unless it is loaded."""
         stored = gates.snapshots_of(self.store.read())
-        return self.load(gates.latest_snapshot(stored) if latest_only else stored, strict)
+        wanted = select_keys(gates.latest_snapshot(stored) if latest_only else stored)
+        return self._load(wanted, wanted.keys, strict)
 
-    def load(self, wanted: DataFrame, strict: bool = False) -> ReportRun:
-        """Load the ``wanted`` snapshots, and refuse those that the report has already.
+    def load(self, snapshots: DataFrame, strict: bool = False) -> ReportRun:
+        """Load the given snapshots, and refuse those that are loaded already or have no data.
 
-        If ``strict``, a snapshot that is loaded or has no data is an error and nothing is written.
+        If ``strict``, a refusal is an error and nothing is written.
         """
-        if strict:
-            wanted = gates.require_snapshot(wanted, self.store.read(), strict)
-        chosen, report = select_keys(wanted), self.tables.report
-        loaded = report.read_days(chosen).select(*SNAPSHOT).unionByName(report.inputs())
-        pending = select_keys(gates.pending_snapshots(chosen.keys, loaded, strict))
-        log.info("%d snapshots refused as already loaded", chosen.count - pending.count)
-        return self._run(pending, refused=chosen.keys.join(pending.keys, SNAPSHOT, "left_anti"))
+        wanted = select_keys(snapshots)
+        stored = gates.require_snapshot(wanted.keys, self.store.read_days(wanted), strict)
+        return self._load(wanted, stored, strict)
 
     def reload(self, requests: DataFrame) -> ReportRun:
         """Compute the requested snapshots anew, loaded or not. Those without data are set aside."""
@@ -167,6 +164,13 @@ class ReportJob:
             audit_rows=self.tables.audit_log,
         )
 
+    def _load(self, wanted: Selection, stored: DataFrame, strict: bool) -> ReportRun:
+        report = self.tables.report
+        loaded = report.read_days(wanted).select(*SNAPSHOT).unionByName(report.inputs(wanted))
+        pending = select_keys(gates.pending_snapshots(stored, loaded, strict))
+        log.info("%d of %d snapshots refused", wanted.count - pending.count, wanted.count)
+        return self._run(pending, refused=wanted.keys.join(pending.keys, SNAPSHOT, "left_anti"))
+
     def _run(self, snapshots: Selection, refused: DataFrame) -> ReportRun:
         rows = self.refresh(snapshots)
         return ReportRun(rows, self.counts(snapshots), refused)

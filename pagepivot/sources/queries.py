@@ -12,11 +12,18 @@ from pagepivot.operators.pivot import pivot_main, pivot_menu
 from pagepivot.operators.sections import main_rows
 from pagepivot.plans.attribute_store import ingest_attribute_dump
 from pagepivot.runtime import scratch_folder
-from pagepivot.schemas import RULE_FIELDS
+from pagepivot.schemas import RULE_FIELDS, STORED_ATTRIBUTES
 from pagepivot.sources import csv_files, html_files, rule_files
 from pagepivot.sources.database import ReportDatabase, embedded_database
-from pagepivot.sources.inputs import read_input
-from pagepivot.sources.store import select_keys
+from pagepivot.sources.inputs import input_path, read_input
+from pagepivot.sources.store import open_table, select_keys
+
+
+def latest_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct stored rows of each page's newest snapshot: what the report job starts from."""
+    store = open_table(spark, input_path(folder, "page_attributes"), STORED_ATTRIBUTES)
+    newest = select_keys(latest_snapshot(snapshots_of(store.read())))
+    return newest.restrict(store.read_days(newest).distinct())
 
 
 def rule_file_load(spark: SparkSession, folder: str) -> DataFrame:

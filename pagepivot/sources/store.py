@@ -134,9 +134,13 @@ class Table(PlainTable):
             self.compact()
         return written
 
-    def inputs(self) -> DataFrame:
-        """The snapshots that have gone into the table, whether or not they left rows."""
-        return self._load(self._folders(self._commits(), [_INPUTS]), SNAPSHOTS).select(*SNAPSHOT)
+    def inputs(self, near: Selection | None = None) -> DataFrame:
+        """The snapshots that have gone into the table, whether or not they left rows.
+
+        Days that the selection ``near`` does not cover may be left out.
+        """
+        folders = self._folders(self._commits(), [_INPUTS], near and self._days(near))
+        return self._load(folders, SNAPSHOTS).select(*SNAPSHOT)
 
     def compact(self) -> None:
         """Rewrite the table as one commit. Later reads no longer touch the earlier folders."""
@@ -210,10 +214,14 @@ class Table(PlainTable):
         return self.spark.read.schema(stored).option("basePath", self.location).parquet(*folders)
 
 
+def has_commits(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` holds a :class:`Table` and not ordinary Parquet."""
+    return bool(Folder(spark, location).glob("commit_no=*"))
+
+
 def open_table(spark: SparkSession, location: str, columns: StructType) -> PlainTable:
     """The table at ``location``, whether these jobs wrote it or it is ordinary Parquet."""
-    committed = Folder(spark, location).glob("commit_no=*")
-    return (Table if committed else PlainTable)(spark, location, columns)
+    return (Table if has_commits(spark, location) else PlainTable)(spark, location, columns)
 
 
 def scan_snapshot(spark: SparkSession, location: str, insert_time: str) -> DataFrame:

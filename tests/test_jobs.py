@@ -8,13 +8,13 @@ from pagepivot import cli
 from pagepivot.expected import expected_sql
 from pagepivot.operators.gates import SnapshotRefused
 from pagepivot.plans.attribute_store import upsert_attributes
-from pagepivot.plans.crawl import CrawlTables
+from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.recovery import UNREADABLE_DOCUMENTS, recover_report
 from pagepivot.plans.report import ReportJob, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
-from pagepivot.schemas import ATTRIBUTE_KEY, POSITION, RELOAD_REQUESTS, STORED_ATTRIBUTES
+from pagepivot.schemas import ATTRIBUTE_KEY, POSITION, RELOAD_REQUESTS, SNAPSHOTS, STORED_ATTRIBUTES
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import input_path, read_input
 from pagepivot.sources.store import Table
@@ -33,7 +33,7 @@ from tests.support import (
 
 
 class Shop:
-    """The page, a stub that is too small to store, and the locations that the jobs need."""
+    """The page delivered twice, a stub that is too small to store, and the jobs' locations."""
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
@@ -43,7 +43,7 @@ class Shop:
         self.crawled = CrawlTables(spark, self.output)
         self.reported = ReportTables(spark, self.output)
         (folder / "rules.csv").write_text(shop_page.RULE_FILE)
-        self.deliver(capture(), capture(2, "<p>Back soon<aside>", hour=1))
+        self.deliver(capture(), capture(), capture(2, "<p>Back soon<aside>", hour=1))
 
     def deliver(self, *captures):
         write_tables(self.folder, page_captures=list(captures))
@@ -114,6 +114,17 @@ def test_a_later_capture_revises_its_hour_even_across_a_stop(shop, monkeypatch):
     assert tuples(shop.run().where("href = ''"), "text") == [("Newer||",)]
 
 
+def test_asking_for_an_hour_too_early_does_not_block_it(spark, shop):
+    def crawl_and_load():
+        run_crawl(spark, shop.captures, shop.profiles, shop.output, CRAWL_SETTINGS)
+        wanted = frame(spark, SNAPSHOTS, [{"url": SHOP, "insert_time": "202401010500"}])
+        return shop.report_job().load(wanted)
+
+    assert crawl_and_load().refused.count() == 1
+    shop.deliver(capture(3, hour=5))
+    assert tuples(crawl_and_load().rows, *POSITION, "href", "text") == shop_page.REPORT
+
+
 def test_a_reload_applies_new_rules_to_the_report_and_its_logs(spark, shop):
     shop.run()
     (shop.folder / "rules.csv").write_text("div[5],,news")

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pagepivot.expected import expected_sql
 from pagepivot.schemas import REPORT
 from pagepivot.sources.inputs import INPUT_SCHEMAS, read_input
+from pagepivot.sources.store import Table
 from pagepivot.streaming.feeds import read_feed, replay
 from pagepivot.streaming.loads import ReportStream
 from pagepivot.streaming.monitors import ArrivalVolumes, CurrentLinks, ErrorRates, RegionAlerts
@@ -81,6 +82,12 @@ def test_current_links(spark, tmp_path, drain_with_a_crash, expected):
     assert_same_rows(job.read(), expected("stream_current_links"))
 
 
+def test_a_committed_table_is_no_feed(spark, tmp_path):
+    Table(spark, str(tmp_path), REPORT).append(frame(spark, REPORT, []))
+    with pytest.raises(ValueError, match="replaced rows"):
+        read_feed(spark, str(tmp_path), REPORT)
+
+
 def test_a_snapshot_without_links_still_outranks_an_older_one(spark, tmp_path):
     job = CurrentLinks(spark, str(tmp_path))
     for hour, href in ("202401010100", "first||"), ("202401010300", ""), ("202401010200", "late||"):
