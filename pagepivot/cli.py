@@ -13,7 +13,10 @@ from pagepivot.catalog import all_queries
 from pagepivot.operators.gates import SnapshotRefused, latest_rows, snapshots_of
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
+from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
+from pagepivot.plans.recovery import recover_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
+from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import build_session
 from pagepivot.settings import CrawlSettings, ReportSettings
 from pagepivot.sources.csv_files import export_csv
@@ -22,11 +25,14 @@ from pagepivot.sources.rule_files import read_class_rules
 from pagepivot.sources.store import open_table
 from pagepivot.streaming.feeds import read_feed
 from pagepivot.streaming.loads import CrawlStream, ReportStream
+from pagepivot.streaming.monitors import ArrivalVolumes, ErrorRates, RegionAlerts
 
 _OPTIONS = {
     "captures": {"required": True, "help": "Parquet table of captured pages"},
     "profiles": {"required": True, "help": "Parquet table of page profiles"},
     "store": {"required": True, "help": "table of attribute rows"},
+    "errors": {"required": True, "help": "Parquet files of unreadable paths"},
+    "documents": {"required": True, "help": "table of audit documents"},
     "rules": {"required": True, "help": "rule file (.csv), or Parquet table of rules"},
     "requests": {"required": True, "help": "Parquet table of reload requests"},
     "report": {"required": True, "help": "report table"},
@@ -90,6 +96,33 @@ def stream_report(spark: SparkSession, args: Namespace) -> None:
     job.start(read_feed(spark, args.store, schemas.ATTRIBUTES), args.every).awaitTermination()
 
 
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep tables of arrival volumes, error rates and unnamed regions as files arrive."""
+    attributes = read_feed(spark, args.store, schemas.STORED_ATTRIBUTES)
+    errors = read_feed(spark, args.errors, schemas.ERRORS)
+    rules = read_class_rules(spark, args.rules)
+    running = [
+        ArrivalVolumes(spark, args.output).start(attributes, args.every),
+        ErrorRates(spark, args.output).start(attributes, errors, args.every),
+        RegionAlerts(spark, args.output, rules).start(attributes, args.every),
+    ]
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(1)]
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the report's new snapshots into the slot history and the link catalog."""
+    rows = open_table(spark, args.report, schemas.REPORT).read()
+    merge_into_history(history_table(spark, f"{args.output}/slot_history"), rows)
+    merge_into_catalog(catalog_table(spark, f"{args.output}/link_catalog"), rows)
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild report rows from audit documents."""
+    documents = open_table(spark, args.documents, schemas.AUDIT_DOCUMENTS).read()
+    _show("rows rebuilt", recover_report(documents, args.output, args.report_settings.menu_class))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Append the report's new snapshots to a relational database."""
     database = ReportDatabase(spark, args.jdbc_url, **args.database_settings)
@@ -106,11 +139,16 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the crawl and report tables so that each is read from one commit."""
-    for tables in CrawlTables(spark, args.output), ReportTables(spark, args.output):
-        for table in vars(tables).values():
-            if table.exists():
-                table.compact()
+    """Rewrite the crawl, report and history tables so that each is read from one commit."""
+    tables = [
+        *vars(CrawlTables(spark, args.output)).values(),
+        *vars(ReportTables(spark, args.output)).values(),
+        history_table(spark, f"{args.output}/slot_history"),
+        catalog_table(spark, f"{args.output}/link_catalog"),
+    ]
+    for table in tables:
+        if table.exists():
+            table.compact()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +163,9 @@ _COMMANDS = {
     reload: ["requests", "store", "rules", "output", "settings"],
     stream_crawl: ["captures", "profiles", "output", "every", "settings"],
     stream_report: ["store", "rules", "output", "every", "settings"],
+    monitor: ["store", "errors", "rules", "output", "every"],
+    history: ["report", "output"],
+    recover: ["documents", "output", "settings"],
     publish: ["report", "jdbc-url", "settings"],
     export: ["report", "output", "settings"],
     compact: ["output"],

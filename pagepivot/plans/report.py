@@ -37,6 +37,7 @@ class ReportTables:
         self.unmatched_log = Table(spark, f"{location}/unmatched_log", schemas.UNMATCHED_LOG)
         self.ignore_log = Table(spark, f"{location}/ignore_log", schemas.IGNORE_LOG)
         self.audit_log = Table(spark, f"{location}/audit_log", schemas.AUDIT_LOG)
+        self.received = Table(spark, f"{location}/received_attributes", schemas.ATTRIBUTES)
         self.refused_requests = Table(
             spark, f"{location}/refused_requests", schemas.RELOAD_REQUESTS, ["request_id"]
         )

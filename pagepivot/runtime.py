@@ -1,8 +1,9 @@
 """Session set-up, and the few ways in which jobs hold on to intermediate results."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -16,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(name: str = "pagepivot", options: dict[str, str] | None = None) -> SparkSession:
@@ -71,17 +73,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. Lost parts are computed again."""
     # Unless told so while it plans a cache, Spark keeps all shuffle partitions, however empty.
-    conf = rows.sparkSession.conf
-    before = conf.get(_COALESCE_CACHES)
-    conf.set(_COALESCE_CACHES, "true")
-    try:
+    with configured(rows.sparkSession, {_COALESCE_CACHES: "true"}):
         rows.persist()
-    finally:
-        conf.set(_COALESCE_CACHES, before)
     try:
         yield rows
     finally:

@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -78,22 +77,6 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings inside the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def frame(spark, schema, rows, **shared) -> DataFrame:
     """A frame from dicts, with the ``shared`` values and else null for what they leave out."""
     return local_frame(spark, ([*map((shared | row).get, schema.names)] for row in rows), schema)

@@ -106,6 +106,22 @@ def test_runs_that_stop_at_each_table_end_like_one_that_did_not(shop, monkeypatc
     shop.assert_complete()
 
 
+def test_losing_all_cached_rows_between_writes_changes_nothing(spark, shop, monkeypatch):
+    commit = Table._commit
+
+    def commit_and_forget(*args, **options):
+        written = commit(*args, **options)
+        spark.catalog.clearCache()
+        return written
+
+    monkeypatch.setattr(Table, "_commit", commit_and_forget)
+    shop.deliver(capture(2, "<p>Back soon<aside>", hour=1))
+    shop.run()
+    shop.deliver(capture())
+    shop.run()
+    shop.assert_complete()
+
+
 def test_a_later_capture_revises_its_hour_even_across_a_stop(shop, monkeypatch):
     shop.run()
     older = capture(3, shop_page.HTML.replace("More", "Older"), minute=1)
@@ -151,9 +167,14 @@ def test_the_command_line_runs_the_jobs(spark, shop, capsys):
         run("report", "--strict", **locations)
     with pytest.raises(SystemExit, match="no data"):
         run("report", hour="202401010100", **locations)
+    cli.main(["history", f"--report={shop.output}/report", f"--output={shop.output}"])
     cli.main(["compact", f"--output={shop.output}"])
     shop.assert_complete()
 
+    assert catalog_table(spark, f"{shop.output}/link_catalog").read().count() == 6
+    run("recover", documents=f"{shop.output}/audit_log", output=shop.output)
+    assert "7 rows rebuilt" in capsys.readouterr().out
+
     database = embedded_database(spark)
     run("publish", report=f"{shop.output}/report", jdbc_url=database)
     assert_same_rows(ReportDatabase(spark, database).read(), shop.reported.report.read())

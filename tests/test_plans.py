@@ -11,7 +11,7 @@ from pagepivot.operators.classify import RuleBook, classify, split_branches
 from pagepivot.operators.sections import main_rows
 from pagepivot.sources.inputs import read_input
 from pagepivot.sources.store import select_keys
-from tests.support import configured, plan_of
+from tests.support import plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -73,7 +73,7 @@ def test_a_selection_applies_at_the_scan_or_else_after_repeats_collapse(spark, o
 
     few = planned()
     assert few.rindex("HashAggregate") < few.index("BroadcastHashJoin")
-    with configured(spark, NO_BROADCASTS):
+    with runtime.configured(spark, NO_BROADCASTS):
         many = planned()
     assert many.index("SortMergeJoin") < many.index("HashAggregate")
 
@@ -87,7 +87,7 @@ def test_a_join_of_written_tables_splits_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
-    with configured(spark, NO_BROADCASTS | small_scale):
+    with runtime.configured(spark, NO_BROADCASTS | small_scale):
         joined = edges.join(nodes, "key")
         assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagepivot import cli
 from pagepivot.expected import expected_sql
 from pagepivot.schemas import REPORT
 from pagepivot.sources.inputs import INPUT_SCHEMAS, read_input
@@ -82,6 +83,29 @@ def test_current_links(spark, tmp_path, drain_with_a_crash, expected):
     assert_same_rows(job.read(), expected("stream_current_links"))
 
 
+def test_the_monitors_run_side_by_side(spark, odd_rows, tmp_path, rules, expected):
+    for name in "page_attributes", "error_xpaths":
+        read_input(spark, odd_rows, name).write.parquet(f"{tmp_path}/{name}")
+    feeds = [f"--store={tmp_path}/page_attributes", f"--errors={tmp_path}/error_xpaths"]
+    output = f"{tmp_path}/out"
+    cli.main(["monitor", *feeds, f"--rules={odd_rows}/class_rules.parquet", f"--output={output}"])
+    assert_same_rows(ErrorRates(spark, output).table.read(), expected("stream_error_rates"))
+    alerts = RegionAlerts(spark, output, rules).table.read()
+    assert_same_rows(alerts, expected("stream_new_regions"))
+
+
+def test_a_running_stream_takes_up_new_files(spark, odd_rows, tmp_path, expected):
+    job, inbox = CurrentLinks(spark, f"{tmp_path}/out"), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = job.start(read_feed(spark, str(inbox), REPORT), every="1 second")
+    try:
+        for _ in replay(read_input(spark, odd_rows, "report_history"), str(inbox), ["href"], 2):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(job.read(), expected("stream_current_links"))
+
+
 def test_a_committed_table_is_no_feed(spark, tmp_path):
     Table(spark, str(tmp_path), REPORT).append(frame(spark, REPORT, []))
     with pytest.raises(ValueError, match="replaced rows"):
