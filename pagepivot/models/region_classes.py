@@ -4,7 +4,6 @@ A prediction that differs from the rule's class suggests that the layout has shi
 region without a rule suggests its name.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -18,8 +17,10 @@ from pagepivot.operators.gates import latest_snapshot, snapshots_of
 from pagepivot.runtime import materialize
 from pagepivot.schemas import SNAPSHOT
 
-# The model holds this many weights per class, however much text it has seen.
+# The model goes to every task. It holds FEATURES weights per class however much text it has seen,
+# and fewer if so many classes would bring it over MAX_WEIGHTS.
 FEATURES = 2**12
+MAX_WEIGHTS = 2**22
 SMOOTHING = 0.01
 
 
@@ -43,12 +44,10 @@ def predict_region_classes(attributes: DataFrame, book: RuleBook) -> DataFrame:
     if training.isEmpty():
         return current.selectExpr(*known, "string(NULL) predicted_class", "double(NULL) confidence")
 
-    stages = [
-        StringIndexer(inputCol="rule_class", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    classes, hashing, model = Pipeline(stages=stages).fit(training).stages
+    classes = StringIndexer(inputCol="rule_class", outputCol="label").fit(training)
+    width = min(FEATURES, max(MAX_WEIGHTS // len(classes.labels), 1))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(classes.transform(training)))
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_class", labels=classes.labels
     )

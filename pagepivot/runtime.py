@@ -16,25 +16,36 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# These can only be chosen before a session starts.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The report's plans generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs add no jars of their own, so cloned sessions can share one class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+_DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.ui.explainMode": "simple",
+    # The tables compress about twenty-fold, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(name: str = "pagepivot", options: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit the jobs. None of them is needed for right results."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # The report's plans generate more classes than the default cache of 100 holds.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        # These tables compress about twenty-fold, so even a small file is worth splitting.
-        "spark.sql.files.openCostInBytes": "256k",
-        # Without this, each cached plan and stream compiles those classes again for itself.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(name).config(map=defaults | (options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_START_SETTINGS | (options or {}))
+    spark = builder.getOrCreate()
+    for setting, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -68,6 +68,7 @@ def stream_current_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _drain(spark: SparkSession, folder: str, job, *tables: str) -> None:
+    """Deliver ``tables`` part by part, and run the streaming ``job`` to its end after each."""
     inboxes = {name: scratch_folder(spark, "inbox") for name in tables}
     deliveries = [
         replay(read_input(spark, folder, name), inbox, _ARRIVE_TOGETHER[name])

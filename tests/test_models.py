@@ -23,25 +23,35 @@ def sql(folder, name):
     return run_sql(folder, expected_sql(name))
 
 
-def test_region_classes_beat_the_commonest_class(spark, shop_tables):
-    newest = {row["url"]: row["insert_time"] for row in sql(shop_tables, "latest_snapshot")}
-    contents = defaultdict(set)
-    for row in sql(shop_tables, "classified_attributes"):
+def region_contents(folder):
+    """The inputs of the regions in earlier snapshots, and of those in each page's newest."""
+    newest = {row["url"]: row["insert_time"] for row in sql(folder, "latest_snapshot")}
+    earlier, current = defaultdict(set), defaultdict(set)
+    for row in sql(folder, "classified_attributes"):
         if row["branch"] != "menu":
             region = row["url"], row["group_lv1"], row["insert_time"], row["class_name"] or None
+            contents = current if row["insert_time"] == newest[row["url"]] else earlier
             contents[region].add((row["sub_xpath"], row["datatype"], row["value"]))
-    trained = Counter(name for url, _, hour, name in contents if name and hour != newest[url])
+    return earlier, current
+
 
-    predicted = tuples(queries.region_class_model(spark, shop_tables))
-    current = [region for region in contents if region[2] == newest[region[0]]]
-    assert Counter(row[:4] for row in predicted) == Counter(current)
+def test_current_regions_get_a_known_class_that_depends_on_content_alone(spark, tables):
+    earlier, current = region_contents(tables)
+    trained = {name for *_, name in earlier if name}
+    predicted = tuples(queries.region_class_model(spark, tables))
+    assert Counter(row[:4] for row in predicted) == Counter(current.keys())
     verdicts = {}
     for *region, name, confidence in predicted:
         assert name in trained and 0 <= confidence <= 1
-        same_input = frozenset(contents[*region])
+        same_input = frozenset(current[*region])
         assert verdicts.setdefault(same_input, (name, confidence)) == (name, confidence)
-    ruled = [(row[3], row[4]) for row in predicted if row[3]]
-    guess = trained.most_common(1)[0][0]
+
+
+def test_region_classes_beat_the_commonest_class(spark, shop_tables):
+    earlier, _ = region_contents(shop_tables)
+    [(guess, _)] = Counter(name for *_, name in earlier if name).most_common(1)
+    predicted = queries.region_class_model(spark, shop_tables).where("rule_class IS NOT NULL")
+    ruled = tuples(predicted, "rule_class", "predicted_class")
     accuracy = mean(name == truth for truth, name in ruled)
     assert accuracy > 2 * mean(guess == truth for truth, _ in ruled)
 
@@ -92,16 +102,21 @@ def test_removals_with_one_outcome_or_no_training_data(spark, snapshots, probabi
     assert tuples(predict_removals(report), "removed", "probability") == [(False, probability)]
 
 
+def test_every_newest_snapshot_gets_an_expected_size(spark, tables):
+    predicted = tuples(queries.snapshot_size_model(spark, tables))
+    assert [row[:3] for row in predicted] == sorted(
+        (row["url"], row["insert_time"], row["attribute_rows"])
+        for row in sql(tables, "stored_snapshots")
+        if not row["next_time"]
+    )
+    assert all(expected > 0 for *_, expected in predicted)
+
+
 def test_expected_sizes_beat_the_overall_median(spark, shop_tables):
     snapshots = sql(shop_tables, "stored_snapshots")
     overall = median(row["attribute_rows"] for row in snapshots if row["next_time"])
     with_history = {row["url"] for row in snapshots if row["next_time"]}
     predicted = tuples(queries.snapshot_size_model(spark, shop_tables))
-    assert [row[:3] for row in predicted] == sorted(
-        (row["url"], row["insert_time"], row["attribute_rows"])
-        for row in snapshots
-        if not row["next_time"]
-    )
     sizes = [(actual, expected) for url, _, actual, expected in predicted if url in with_history]
     assert sum(abs(a - e) for a, e in sizes) < 0.5 * sum(abs(a - overall) for a, _ in sizes)
 

@@ -105,6 +105,14 @@ def test_publishing_adds_only_new_snapshots(database, report):
     assert_same_rows(database.read(), report)
 
 
+def test_hours_that_the_database_sorts_differently_are_published_once(spark, database):
+    rows = [{"insert_time": stamp} for stamp in ("1", "1\t", "2")]
+    report = frame(spark, REPORT, rows, url="a", pivot_class="banner", key_gp2=1)
+    database.publish(report)
+    database.publish(report)
+    assert_same_rows(database.read(), report)
+
+
 def test_tasks_that_commit_twice_publish_once(database, report, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *args: [write(*args), write(*args)])
