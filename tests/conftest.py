@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from pagepivot.catalog import all_queries
 from pagepivot.runtime import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import records, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,7 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -35,6 +38,35 @@ def odd_rows(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd rows"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def no_rows(tmp_path_factory):
+    """A folder of empty tables."""
+    return write_tables(tmp_path_factory.mktemp("no rows"))
+
+
 @pytest.fixture(params=["odd_rows", "shop_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Runs the module's queries a few at a time, since on small tables one leaves cores idle."""
+
+    def run(query, folder):
+        return records(all_queries()[query](spark, folder))
+
+    pool, running = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.path == request.path and "result" in item.fixturenames:
+            chosen = item.callspec.params
+            case = chosen["query"], request.getfixturevalue(chosen["tables"])
+            running[case] = running.get(case) or pool.submit(run, *case)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, tables):
+    """The records that the test's ``query`` returns for its ``tables``."""
+    return running_queries[query, tables].result()

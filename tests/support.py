@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,6 +20,16 @@ SHOP = "https://shop.example/"
 HOUR = "202401010000"
 
 
+def for_query(*names):
+    """Run a test once per named query; its ``result`` fixture holds that query's records."""
+    return pytest.mark.parametrize("query", names)
+
+
+def only_on(tables):
+    """Run a test on one folder of tables only, named by its fixture."""
+    return pytest.mark.parametrize("tables", [tables], indirect=True)
+
+
 def write_tables(folder, **tables) -> str:
     """Write input tables from lists of dicts. Tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
@@ -46,10 +57,10 @@ def records(rows) -> list[dict]:
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 
 
-def tuples(rows: DataFrame, *columns) -> list[tuple]:
-    """Some or all columns of a frame, as sorted tuples."""
-    chosen = rows.select(*columns) if columns else rows
-    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+def tuples(rows, *columns) -> list[tuple]:
+    """Some or all columns of a frame or of its records, as sorted tuples."""
+    chosen = [tuple(row[name] for name in columns or row) for row in records(rows)]
+    return sorted(chosen, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -14,7 +14,14 @@ from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.recovery import UNREADABLE_DOCUMENTS, recover_report
 from pagepivot.plans.report import ReportJob, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
-from pagepivot.schemas import ATTRIBUTE_KEY, POSITION, RELOAD_REQUESTS, SNAPSHOTS, STORED_ATTRIBUTES
+from pagepivot.schemas import (
+    ATTRIBUTE_KEY,
+    POSITION,
+    RELOAD_REQUESTS,
+    REPORT,
+    SNAPSHOTS,
+    STORED_ATTRIBUTES,
+)
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import input_path, read_input
 from pagepivot.sources.store import Table
@@ -199,6 +206,23 @@ def test_merges_take_overlapping_batches_in_either_order(
     assert_same_rows(table.read(), run_sql(odd_rows, expected_sql(statement)))
 
 
+def test_late_snapshots_extend_split_and_join_versions(spark, tmp_path):
+    history = history_table(spark, str(tmp_path))
+
+    def merge(**shown):
+        rows = [{"insert_time": hour, "text": text} for hour, text in shown.items()]
+        merge_into_history(history, frame(spark, REPORT, rows, url="u", pivot_class="c", key_gp2=1))
+        return tuples(history.read(), "valid_from", "valid_to", "text")
+
+    assert merge(b="tea", d="tea", g="pets") == [("b", "g", "tea"), ("g", None, "pets")]
+    assert merge(a="tea", c="sale", f="pets") == [
+        ("a", "c", "tea"),
+        ("c", "d", "sale"),
+        ("d", "f", "tea"),
+        ("f", None, "pets"),
+    ]
+
+
 def test_merging_rewrites_again_changes_nothing(spark, odd_rows, tmp_path):
     store = Table(spark, str(tmp_path), STORED_ATTRIBUTES)
     rewrites = read_input(spark, odd_rows, "attribute_rewrites")

@@ -8,7 +8,6 @@ import pytest
 
 from pagepivot.analytics.promotions import promotion_rows
 from pagepivot.expected import expected_sql
-from pagepivot.models import queries
 from pagepivot.models.promotion_removal import INPUTS, predict_removals, removal_examples
 from pagepivot.models.region_classes import predict_region_classes
 from pagepivot.models.region_clusters import cluster_unnamed_regions
@@ -16,7 +15,7 @@ from pagepivot.models.snapshot_sizes import expected_sizes
 from pagepivot.operators.classify import RuleBook
 from pagepivot.schemas import ATTRIBUTES, REPORT, RULES, SNAPSHOT
 from pagepivot.sources.inputs import read_input
-from tests.support import attribute, frame, records, rule_rows, run_sql, tuples
+from tests.support import attribute, for_query, frame, only_on, records, rule_rows, run_sql, tuples
 
 
 def sql(folder, name):
@@ -35,10 +34,11 @@ def region_contents(folder):
     return earlier, current
 
 
-def test_current_regions_get_a_known_class_that_depends_on_content_alone(spark, tables):
+@for_query("region_class_model")
+def test_current_regions_get_a_known_class_that_depends_on_content_alone(result, tables):
     earlier, current = region_contents(tables)
     trained = {name for *_, name in earlier if name}
-    predicted = tuples(queries.region_class_model(spark, tables))
+    predicted = tuples(result)
     assert Counter(row[:4] for row in predicted) == Counter(current.keys())
     verdicts = {}
     for *region, name, confidence in predicted:
@@ -47,11 +47,12 @@ def test_current_regions_get_a_known_class_that_depends_on_content_alone(spark,
         assert verdicts.setdefault(same_input, (name, confidence)) == (name, confidence)
 
 
-def test_region_classes_beat_the_commonest_class(spark, shop_tables):
-    earlier, _ = region_contents(shop_tables)
+@for_query("region_class_model")
+@only_on("shop_tables")
+def test_region_classes_beat_the_commonest_class(result, tables):
+    earlier, _ = region_contents(tables)
     [(guess, _)] = Counter(name for *_, name in earlier if name).most_common(1)
-    predicted = queries.region_class_model(spark, shop_tables).where("rule_class IS NOT NULL")
-    ruled = tuples(predicted, "rule_class", "predicted_class")
+    ruled = [(row["rule_class"], row["predicted_class"]) for row in result if row["rule_class"]]
     accuracy = mean(name == truth for truth, name in ruled)
     assert accuracy > 2 * mean(guess == truth for truth, _ in ruled)
 
@@ -64,7 +65,8 @@ def test_region_classes_with_one_class_or_no_training_data(spark):
         assert tuples(predicted, "predicted_class", "confidence") == [expected]
 
 
-def test_removals_are_labelled_from_each_pages_last_two_snapshots(spark, tables):
+@for_query("promotion_removal_model")
+def test_removals_are_labelled_from_each_pages_last_two_snapshots(result, tables):
     last = [row for row in sql(tables, "promotion_hours") if not row["next_time"]]
     before_last = {row["url"]: row["previous_time"] for row in last}
     expected = sorted(
@@ -73,13 +75,15 @@ def test_removals_are_labelled_from_each_pages_last_two_snapshots(spark, tables)
         if (hour := before_last[run["url"]]) is not None
         and run["first_seen"] <= hour <= run["last_seen"]
     )
-    scored = tuples(queries.promotion_removal_model(spark, tables))
+    scored = tuples(result)
     assert [row[:4] for row in scored] == expected
     assert all(0 <= row[4] <= 1 for row in scored)
 
 
-def test_removals_are_ranked_well_above_chance(spark, shop_tables):
-    scored = tuples(queries.promotion_removal_model(spark, shop_tables), "probability", "removed")
+@for_query("promotion_removal_model")
+@only_on("shop_tables")
+def test_removals_are_ranked_well_above_chance(result):
+    scored = tuples(result, "probability", "removed")
     stayed = [score for score, removed in scored if not removed]
     gone = [score for score, removed in scored if removed]
     outranked = [bisect_left(stayed, score) + bisect_right(stayed, score) for score in gone]
@@ -102,8 +106,9 @@ def test_removals_with_one_outcome_or_no_training_data(spark, snapshots, probabi
     assert tuples(predict_removals(report), "removed", "probability") == [(False, probability)]
 
 
-def test_every_newest_snapshot_gets_an_expected_size(spark, tables):
-    predicted = tuples(queries.snapshot_size_model(spark, tables))
+@for_query("snapshot_size_model")
+def test_every_newest_snapshot_gets_an_expected_size(result, tables):
+    predicted = tuples(result)
     assert [row[:3] for row in predicted] == sorted(
         (row["url"], row["insert_time"], row["attribute_rows"])
         for row in sql(tables, "stored_snapshots")
@@ -112,11 +117,13 @@ def test_every_newest_snapshot_gets_an_expected_size(spark, tables):
     assert all(expected > 0 for *_, expected in predicted)
 
 
-def test_expected_sizes_beat_the_overall_median(spark, shop_tables):
-    snapshots = sql(shop_tables, "stored_snapshots")
+@for_query("snapshot_size_model")
+@only_on("shop_tables")
+def test_expected_sizes_beat_the_overall_median(result, tables):
+    snapshots = sql(tables, "stored_snapshots")
     overall = median(row["attribute_rows"] for row in snapshots if row["next_time"])
     with_history = {row["url"] for row in snapshots if row["next_time"]}
-    predicted = tuples(queries.snapshot_size_model(spark, shop_tables))
+    predicted = tuples(result)
     sizes = [(actual, expected) for url, _, actual, expected in predicted if url in with_history]
     assert sum(abs(a - e) for a, e in sizes) < 0.5 * sum(abs(a - overall) for a, _ in sizes)
 
@@ -170,11 +177,11 @@ def test_clusters_recover_planted_kinds_wherever_they_lie(spark):
     assert len({cluster for _, cluster, _ in found}) == 3
 
 
-def test_every_unnamed_region_is_in_one_cluster(spark, tables):
-    clustered = records(queries.unmatched_region_clusters(spark, tables))
-    assert sorted((row["url"], row["group_lv1"], row["last_seen"]) for row in clustered) == sorted(
+@for_query("unmatched_region_clusters")
+def test_every_unnamed_region_is_in_one_cluster(result, tables):
+    assert sorted((row["url"], row["group_lv1"], row["last_seen"]) for row in result) == sorted(
         (row["url"], row["group_lv1"], row["last_seen"])
         for row in sql(tables, "stream_new_regions")
     )
-    sizes = Counter(row["cluster_id"] for row in clustered)
-    assert all(row["cluster_regions"] == sizes[row["cluster_id"]] for row in clustered)
+    sizes = Counter(row["cluster_id"] for row in result)
+    assert all(row["cluster_regions"] == sizes[row["cluster_id"]] for row in result)

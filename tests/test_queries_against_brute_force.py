@@ -6,13 +6,9 @@ from collections import Counter
 
 import pytest
 
-from pagepivot.analytics import queries as analytics
-from pagepivot.operators import queries as operators
-from pagepivot.plans import queries as plans
 from pagepivot.schemas import ATTRIBUTES
-from pagepivot.streaming import queries as streaming
 from tests import brute_force
-from tests.support import assert_same_rows, read_table, records
+from tests.support import assert_same_rows, for_query, read_table
 
 
 @pytest.fixture
@@ -25,52 +21,58 @@ def crawled(tables, captures):
     return brute_force.crawl(captures, read_table(tables, "page_profiles"))
 
 
-def test_leaf_paths(spark, tables, captures):
+@for_query("leaf_paths")
+def test_leaf_paths(result, captures):
     expected = [
         {"capture_id": capture["capture_id"], "leaf_no": number, "xpath": path}
         for capture in captures
         for number, path in enumerate(brute_force.leaves(capture["html"]), 1)
     ]
-    assert_same_rows(operators.leaf_paths(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_expand_anchor_paths(spark, tables, captures):
+@for_query("expand_anchor_paths")
+def test_expand_anchor_paths(result, captures):
     expected = []
     for capture in captures:
         leaves = Counter(brute_force.leaves(capture["html"]))
         for path, copies in (leaves + brute_force.wrapping_links(leaves)).items():
             found = {"xpath": path, "is_leaf": path in leaves, "copies": copies}
             expected.append({"capture_id": capture["capture_id"]} | found)
-    assert_same_rows(operators.expand_anchor_paths(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_element_attributes(spark, tables, captures):
+@for_query("element_attributes")
+def test_element_attributes(result, captures):
     expected = [
         {"capture_id": capture["capture_id"]} | row
         for capture in captures
         for row in brute_force.attributes(capture["html"], capture["url"])
     ]
-    assert_same_rows(operators.element_attributes(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extraction_errors(spark, tables, captures):
+@for_query("extraction_errors")
+def test_extraction_errors(result, captures):
     expected = [
         {"capture_id": capture["capture_id"]} | brute_force.snapshot_of(capture) | row
         for capture in captures
         for row in brute_force.errors(capture["html"])
     ]
     assert {row["reason"] for row in expected} == {"no_element", "no_spec"}
-    assert_same_rows(operators.extraction_errors(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_capture_volume_gate(spark, tables, captures):
+@for_query("capture_volume_gate")
+def test_capture_volume_gate(result, tables, captures):
     profiles = read_table(tables, "page_profiles")
     expected = [brute_force.verdict(capture, profiles) for capture in captures]
     assert {row["accepted"] for row in expected} == {True, False}
-    assert_same_rows(operators.capture_volume_gate(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_hover_worklist(spark, tables, captures):
+@for_query("hover_worklist")
+def test_hover_worklist(result, captures):
     expected = []
     for capture in captures:
         first_pass = capture["html_before_hover"]
@@ -82,10 +84,11 @@ def test_hover_worklist(spark, tables, captures):
                 visits += 1
                 visit = {"xpath": path, "visit_no": visits, "by_tag": by_tag, "by_menu": by_menu}
                 expected.append({"capture_id": capture["capture_id"]} | visit)
-    assert_same_rows(operators.hover_worklist(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_hover_revealed_paths(spark, tables, captures):
+@for_query("hover_revealed_paths")
+def test_hover_revealed_paths(result, captures):
     expected = []
     for capture in captures:
         passes = capture["html_before_hover"], capture["html"]
@@ -95,10 +98,11 @@ def test_hover_revealed_paths(spark, tables, captures):
                 change = "gone" if path in before else "revealed"
                 found = {"xpath": path, "change": change}
                 expected.append({"capture_id": capture["capture_id"]} | found)
-    assert_same_rows(operators.hover_revealed_paths(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_capture_readiness(spark, tables, captures):
+@for_query("capture_readiness")
+def test_capture_readiness(result, captures):
     def status(html):
         if not html:
             return "empty"
@@ -111,10 +115,11 @@ def test_capture_readiness(spark, tables, captures):
     ]
     served = {(row["url"], row["insert_time"]) for row in rows if row["status"] == "ready"}
     expected = [row | {"refetch": (row["url"], row["insert_time"]) not in served} for row in rows]
-    assert_same_rows(operators.capture_readiness(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_nav_links_report(spark, tables):
+@for_query("nav_links_report")
+def test_nav_links_report(result, tables):
     rule = {"rule_no": 1, "group_lv1": "", "group_lv2": "nav/ul/", "class_name": "nav"}
     attributes = [
         row | {"url": page["page_id"], "insert_time": "", "group_lv1": ""}
@@ -127,35 +132,37 @@ def test_nav_links_report(spark, tables):
         for row in brute_force.report(attributes, [rule])
     ]
     assert expected
-    assert_same_rows(operators.nav_links_report(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("query", [plans.crawl_load, streaming.stream_crawl_load])
-def test_crawl_loads(spark, tables, crawled, query):
+@for_query("crawl_load", "stream_crawl_load")
+def test_crawl_loads(result, crawled):
     expected = [{name: row[name] for name in ATTRIBUTES.names} for row in crawled]
-    assert_same_rows(query(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extract_pages(spark, tables, crawled):
-    assert_same_rows(operators.extract_pages(spark, tables), crawled)
+@for_query("extract_pages")
+def test_extract_pages(result, crawled):
+    assert_same_rows(result, crawled)
 
 
-def test_html_to_report(spark, tables, crawled):
+@for_query("html_to_report")
+def test_html_to_report(result, tables, crawled):
     expected = list(brute_force.report(crawled, read_table(tables, "class_rules")))
     assert expected
-    assert_same_rows(plans.html_to_report(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_audit_log_write(spark, tables):
+@for_query("audit_log_write")
+def test_audit_log_write(result, tables):
     branches = brute_force.branches(
         read_table(tables, "page_attributes"), read_table(tables, "class_rules")
     )
-    documents = records(plans.audit_log_write(spark, tables))
-    keys = [(row["url"], row["insert_time"], row["pivot_table"]) for row in documents]
+    keys = [(row["url"], row["insert_time"], row["pivot_table"]) for row in result]
     assert sorted(keys) == sorted(
         (*snapshot, name) for snapshot in branches for name in ("home_page", "home_page_sub")
     )
-    for row in documents:
+    for row in result:
         menu, main = branches[row["url"], row["insert_time"]]
         if row["pivot_table"] == "home_page_sub":
             data, names = brute_force.menu_lines(menu), ["new_sub_class", "num_group"]
@@ -170,7 +177,8 @@ def test_audit_log_write(spark, tables):
         }
 
 
-def test_link_target_rank(spark, tables):
+@for_query("link_target_rank")
+def test_link_target_rank(result, tables):
     def cut(link):
         return re.split("[?#]", link)[0]
 
@@ -193,7 +201,6 @@ def test_link_target_rank(spark, tables):
             inflow[target] += scores[source] / leaving[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * inflow[node] for node in nodes}
 
-    ranked = records(analytics.link_target_rank(spark, tables))
-    in_links = [(row["node"], row["in_links"]) for row in ranked]
+    in_links = [(row["node"], row["in_links"]) for row in result]
     assert sorted(in_links) == sorted((node, arriving[node]) for node in nodes)
-    assert {row["node"]: row["score"] for row in ranked} == pytest.approx(scores, rel=1e-10)
+    assert {row["node"]: row["score"] for row in result} == pytest.approx(scores, rel=1e-10)

@@ -1,44 +1,18 @@
 """Every query returns exactly what its statement in SQL does, and copes with empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from pagepivot.catalog import all_queries
 from pagepivot.expected import expected_sql, has_expected_sql
-from tests.support import assert_same_rows, records, run_sql, write_tables
-
-QUERIES = all_queries()
-
-
-@pytest.fixture(scope="module")
-def folders(odd_rows, shop_tables, tmp_path_factory):
-    no_rows = write_tables(tmp_path_factory.mktemp("empty"))
-    return {"odd_rows": odd_rows, "shop_tables": shop_tables, "no_rows": no_rows}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected tests' queries, run a few at a time: on small tables one leaves cores idle."""
-
-    def run(name, source):
-        return records(QUERIES[name](spark, folders[source]))
-
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["source"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+from tests.support import assert_same_rows, for_query, only_on, run_sql
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-@pytest.mark.parametrize("source", ["odd_rows", "shop_tables"])
-def test_query_matches_its_sql(results, folders, name, source):
-    expected = run_sql(folders[source], expected_sql(name))
+@for_query(*filter(has_expected_sql, all_queries()))
+def test_query_matches_its_sql(query, tables, result):
+    expected = run_sql(tables, expected_sql(query))
     assert expected
-    assert_same_rows(results[name, source].result(), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("source", ["no_rows"])
-def test_empty_tables_give_an_empty_result(results, name, source):
-    assert results[name, source].result() == []
+@for_query(*all_queries())
+@only_on("no_rows")
+def test_empty_tables_give_an_empty_result(result):
+    assert result == []
