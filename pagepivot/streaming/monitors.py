@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType
 
 from pagepivot.functions.hours import hour_start, snapshot_hour
 from pagepivot.functions.links import cell_entries
-from pagepivot.operators.classify import RuleBook, classify
+from pagepivot.operators.classify import RuleBook, classify, content_rows
 from pagepivot.operators.gates import latest_rows
 from pagepivot.runtime import materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, CLOCK, NUMBER, SNAPSHOT, SNAPSHOTS, TEXT, schema
@@ -107,10 +107,7 @@ class ErrorRates:
 
 
 class RegionAlerts:
-    """One alert per page and region that no rule names.
-
-    The state is no larger than the alerts themselves, so this is a plain streaming aggregation.
-    """
+    """One alert per page and region that no rule names."""
 
     def __init__(self, spark: SparkSession, output: str, rules: DataFrame):
         location, key = f"{output}/region_alerts", ["url", "group_lv1"]
@@ -120,22 +117,22 @@ class RegionAlerts:
 
     def start(self, attributes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of attribute rows."""
-        alerts = (
-            classify(attributes, self._book)
-            .where("branch = 'unmatched'")
-            .groupBy(*self.table.key)
-            .agg(
-                F.min("insert_time").alias("first_seen"),
-                F.max("insert_time").alias("last_seen"),
-                F.min("stored_at").alias("first_stored_at"),
-            )
-        )
-        return feeds.start(alerts, self.apply, self._progress, every)
+        return feeds.start(content_rows(attributes), self.apply, self._progress, every)
 
-    def apply(self, alerts: DataFrame) -> None:
-        """Write the alerts that one batch raised or changed."""
-        changed = materialize(alerts)
-        self.table.replace(select_keys(changed, self.table.key), changed)
+    def apply(self, attributes: DataFrame) -> None:
+        """Raise the alerts that one batch calls for, and widen the span of those it sees again."""
+        sightings = classify(attributes, self._book).where("branch = 'unmatched'")
+        spans = sightings.select(*self.table.key, "insert_time", "insert_time", "stored_at")
+        raised = materialize(self._widest(spans.toDF(*REGION_ALERTS.names)))
+        regions = select_keys(raised, self.table.key)
+        self.table.replace(regions, self._widest(raised.unionByName(self.table.read(regions))))
+
+    def _widest(self, alerts: DataFrame) -> DataFrame:
+        return alerts.groupBy(*self.table.key).agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.min("first_stored_at").alias("first_stored_at"),
+        )
 
 
 class CurrentLinks:

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from pagepivot import cli
 from pagepivot.expected import expected_sql
+from pagepivot.operators.classify import BROADCAST_RULES
 from pagepivot.schemas import REPORT
 from pagepivot.sources.inputs import INPUT_SCHEMAS, read_input
 from pagepivot.sources.store import Table
@@ -71,8 +72,10 @@ def test_error_rates(spark, tmp_path, drain_with_a_crash, expected):
     assert_same_rows(job.table.read(), expected("stream_error_rates"))
 
 
-def test_region_alerts(spark, tmp_path, rules, drain_with_a_crash, expected):
-    job = RegionAlerts(spark, f"{tmp_path}/out", rules)
+@pytest.mark.parametrize("idle_rules", [0, BROADCAST_RULES])
+def test_region_alerts(spark, tmp_path, rules, idle_rules, drain_with_a_crash, expected):
+    idle = spark.range(idle_rules).selectExpr("-id", "concat('nowhere', id)", "''", "'idle'")
+    job = RegionAlerts(spark, f"{tmp_path}/out", rules.union(idle))
     drain_with_a_crash(job, "page_attributes")
     assert_same_rows(job.table.read(), expected("stream_new_regions"))
 
