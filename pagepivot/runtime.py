@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagepivot.sources.files import new_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+Keep = Callable[[DataFrame], DataFrame]
+
 # These can only be chosen before a session starts.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -78,10 +82,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint it also
     gives the planner the table's true size, so estimates do not compound in a loop.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like :func:`materialize` whose tables are removed when the block ends."""
+    with new_folder(spark, scratch_folder(spark, "work")) as folder:
+        yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

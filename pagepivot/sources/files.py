@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,6 +38,20 @@ class Folder:
             raise OSError(f"could not move {self / name} to {target / name}")
 
 
+@contextmanager
+def new_folder(spark: SparkSession, location: str) -> Iterator[Folder]:
+    """Make a folder that is not there yet, and remove it again when the block ends."""
+    folder = Folder(spark, location)
+    system, path = folder._system, folder._path(folder.location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    folder.create()
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def write_files(files: DataFrame, location: str) -> int:
     """Write each row's ``content`` as a UTF-8 file at its relative ``path``; return how many.
 
