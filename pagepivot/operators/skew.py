@@ -1,21 +1,19 @@
 """Joins that stay evenly spread when one key holds a large share of the rows.
 
-Each counts its smaller side, which should therefore be a written table, and broadcasts it only if
-the count allows. The result is the same either way.
+A side is broadcast only if its number of rows allows, and the result is the same either way. That
+side is counted, and so should be a written table, unless the caller knows it has ``at_most`` rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A table of a few short columns is broadcast up to this many rows.
 BROADCAST_ROWS = 200_000
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# A Bloom filter has at most this many 64-bit cells, however many keys it holds.
+FILTER_CELLS = 2**20
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -26,9 +24,9 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def if_small(table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``table``, marked for broadcast if it has at most ``broadcast_rows`` rows."""
-    return F.broadcast(table) if table.count() <= broadcast_rows else table
+def if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
+    """``table``, marked for broadcast if it is small enough."""
+    return F.broadcast(table) if _is_small(table, at_most) else table
 
 
 def salted_join(
@@ -40,7 +38,7 @@ def salted_join(
     to where its key occurs, so keys with one row cost one copy.
     """
     salt = unused_name(rows, "salt")
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(salts)))
     copies = table.join(dealt.select(*key, salt).distinct(), list(key))
     return dealt.join(copies, [*key, salt], how).drop(salt)
@@ -52,9 +50,40 @@ def lookup(
     key: Sequence[str],
     spread: Column | str,
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """:func:`salted_join`, or a broadcast if ``table`` has at most ``broadcast_rows`` rows."""
-    if table.count() <= broadcast_rows:
+    """:func:`salted_join`, or a broadcast if ``table`` is small enough."""
+    if _is_small(table, at_most):
         return rows.join(F.broadcast(table), list(key), how)
     return salted_join(rows, table, key, spread, how)
+
+
+def rows_among(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The ``rows`` that agree with one of ``keys``. Few of the others are ever shuffled."""
+    if _is_small(keys, at_most):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return bloom_join(rows, keys, "left_semi").join(keys, keys.columns, "left_semi")
+
+
+def rows_outside(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The ``rows`` that agree with none of ``keys``. Few of them are ever shuffled."""
+    if _is_small(keys, at_most):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    suspects = bloom_join(rows, keys, "left_semi").join(keys, keys.columns, "left_anti")
+    return suspects.unionByName(bloom_join(rows, keys, "left_anti"))
+
+
+def bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a Bloom filter of ``keys``, which matches a few other rows too."""
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    cell = F.expr(f"pmod({digest}, {FILTER_CELLS})")
+    masks = (f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (46, 52, 58))
+    bits = F.expr(" | ".join(masks))
+    place, held = unused_name(rows, "filter_cell"), unused_name(rows, "filter_bits")
+    cells = keys.groupBy(cell.alias(place)).agg(F.bit_or(bits).alias(held))
+    passes = (cell == F.col(place)) & (bits.bitwiseAND(F.col(held)) == bits)
+    return rows.join(F.broadcast(cells), passes, how)
+
+
+def _is_small(table: DataFrame, at_most: int | None) -> bool:
+    return (table.count() if at_most is None else at_most) <= BROADCAST_ROWS

@@ -8,13 +8,16 @@ from pagepivot.runtime import build_session
 from tests import odd_tables
 from tests.support import records, write_tables
 
+# The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
