@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepivot.llm.expressions import indexes, let, part, prefix_sums
-from pagepivot.llm.frames import running_total
+from pagepivot.operators.running import running_total
 from pagepivot.operators.skew import lookup
 from pagepivot.runtime import materialize, working_tables
 

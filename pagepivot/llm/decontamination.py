@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepivot.llm.buffers import gram_hashes, lists, offsets_of, scramble, text_slices, word_hashes
-from pagepivot.llm.frames import row_key
-from pagepivot.operators.skew import if_small, lookup, unused_name
+from pagepivot.llm.frames import column, row_key
+from pagepivot.operators.skew import rows_outside, salted_join, unused_name
 from pagepivot.runtime import materialize, working_tables
 
 # Words are runs of ASCII letters and digits and of anything outside ASCII.
@@ -121,21 +121,19 @@ def find_contamination(
             .selectExpr("fingerprint", "context AS item_context", "needed", "item_id")
             .distinct()
         )
-        lengths = items.agg(F.collect_set("needed")).first()[0]
+        count, lengths = items.agg(F.count("*"), F.collect_set("needed")).first()
         guarantees = sorted({winnower.guarantee(length) for length in lengths})
-        found = winnower.column("text", guarantees, _fingerprint_filter(items))
+        found = winnower.column("text", guarantees, _fingerprint_filter(items, count))
         scanned = keep(
             docs.select("doc_id", _key(docs).alias("row_key"), found.alias("found")).select(
                 "doc_id", "row_key", "found.*"
             )
         )
-        hits = lookup(
-            scanned.select("row_key", F.inline("marks")),
-            items,
-            ["fingerprint"],
-            "row_key",
-            broadcast_rows=BROADCAST_FINGERPRINTS,
-        )
+        marks = scanned.select("row_key", F.inline("marks"))
+        if count <= BROADCAST_FINGERPRINTS:
+            hits = marks.join(F.broadcast(items), "fingerprint")
+        else:
+            hits = salted_join(marks, items, ["fingerprint"], "row_key")
         return materialize(
             scanned.drop("marks")
             .join(keep(_merge(_extend(hits, window))), "row_key", "left")
@@ -157,8 +155,8 @@ def drop_contaminated(
     """The rows of ``docs`` that :func:`find_contamination` does not call contaminated."""
     key = unused_name(docs, "row_key")
     found = find_contamination(docs, benchmark, window, hit_percent)
-    dropped = if_small(found.where("contaminated").select(F.col("row_key").alias(key)))
-    return docs.join(dropped, _key(docs) == F.col(key), "left_anti")
+    dropped = found.where("contaminated").select(F.col("row_key").alias(key))
+    return rows_outside(docs.withColumn(key, _key(docs)), dropped).select(*map(column, docs.columns))
 
 
 def _key(docs: DataFrame) -> Column:
@@ -184,9 +182,9 @@ def _minimal_grams(
     return at, scramble(grams[at] + np.uint64(span))
 
 
-def _fingerprint_filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def _fingerprint_filter(items: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
     """A Bloom filter of bounded size, so that only likely hits leave the scan of the corpus."""
-    cells = np.zeros(min(1 << (4 * items.count()).bit_length(), MAX_FILTER_CELLS), np.uint64)
+    cells = np.zeros(min(1 << (4 * count).bit_length(), MAX_FILTER_CELLS), np.uint64)
     bit_sources = (46, 52, 58)
     bits = (f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in bit_sources)
     filled = (

@@ -1,12 +1,9 @@
-"""Identity of rows, and running aggregates over a whole table without a single-task window."""
+"""Naming rows by a digest, so that decisions about them can be made on narrow tables."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.operators.skew import if_small, unused_name
-from pagepivot.runtime import Keep
+from pagepivot.operators.skew import unused_name
 
 
 def column(name: str) -> Column:
@@ -27,57 +24,11 @@ def row_key(rows: DataFrame, *names: str) -> Column:
 def attach(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each of ``decisions``, the one of ``rows`` that its ``row_key`` names, and its values.
 
-    Decisions are made on narrow tables; this is the one step that moves the wide rows. A column of
-    ``rows`` gives way to one of the same name in ``decisions``, which should be a written table.
+    This is the one step that moves the wide rows, and copies of a row collapse before they move. A
+    column of ``rows`` gives way to one of the same name in ``decisions``.
     """
     key = unused_name(rows, "row_key")
     added = [name for name in decisions.columns if name != "row_key"]
     kept = [column(name) for name in rows.columns if name.lower() not in added]
     keyed = rows.select(*kept, row_key(rows).alias(key)).dropDuplicates([key])
-    named = if_small(decisions.withColumnRenamed("row_key", key))
-    return keyed.join(named, key).select(*kept, *added)
-
-
-def running_total(
-    rows: DataFrame, order: Sequence[str], amount: Column, keep: Keep, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``running``: the sum of ``amount`` up to and including each row, in ``order``.
-
-    The sum starts anew for each value of ``within``. ``rows`` is read twice. ``order`` should tell
-    any two rows apart; then the work is even however large one group is.
-    """
-    sums = _by_ranges(rows, order, amount, F.sum, keep, within)
-    total = F.col("in_range") + F.coalesce("carried", F.lit(0))
-    return sums.select(*rows.columns, total.alias("running"))
-
-
-def running_max(rows: DataFrame, order: Sequence[str], value: Column, keep: Keep) -> DataFrame:
-    """Add ``running``: the greatest ``value`` up to and including each row, in ``order``."""
-    maxima = _by_ranges(rows, order, value, F.max, keep, ())
-    return maxima.select(*rows.columns, F.greatest("in_range", "carried").alias("running"))
-
-
-def _by_ranges(
-    rows: DataFrame,
-    order: Sequence[str],
-    value: Column,
-    combine: Callable[[Column], Column],
-    keep: Keep,
-    within: Sequence[str],
-) -> DataFrame:
-    """Cut the sorted rows into ranges; combine ``value`` ``in_range`` and over ranges before."""
-    stretch = F.struct(F.spark_partition_id().alias("range_no"), *within)
-    # Range bounds come from a sample. Once they are written, every later read sees the same ones.
-    placed = keep(rows.repartitionByRange(*within, *order).withColumn("stretch", stretch))
-    earlier = (
-        Window.partitionBy(F.lit(0), *(F.col("stretch")[name] for name in within))
-        .orderBy("stretch.range_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        placed.groupBy("stretch")
-        .agg(combine(value).alias("whole"))
-        .select("stretch", combine(F.col("whole")).over(earlier).alias("carried"))
-    )
-    so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return placed.join(carried, "stretch").withColumn("in_range", combine(value).over(so_far))
+    return keyed.join(decisions.withColumnRenamed("row_key", key), key).select(*kept, *added)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.constants import constant
 from pagepivot.llm.expressions import WORD
-from pagepivot.llm.frames import attach, row_key, running_total
+from pagepivot.llm.frames import attach, row_key
+from pagepivot.operators.running import running_total
 from pagepivot.operators.skew import lookup
 from pagepivot.runtime import Keep, materialize, working_tables
 

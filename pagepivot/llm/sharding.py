@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepivot.llm.buffers import scramble
-from pagepivot.llm.frames import attach, column, row_key, running_total
+from pagepivot.llm.frames import attach, column, row_key
+from pagepivot.operators.running import running_total
 from pagepivot.runtime import materialize, working_tables
 
 ROUNDS = 8

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pagepivot.llm.frames import column, running_max
-from pagepivot.operators.skew import lookup
+from pagepivot.llm.frames import column, row_key
+from pagepivot.operators.running import running_max
+from pagepivot.operators.skew import lookup, salted_join
 from pagepivot.runtime import Keep, local_frame, materialize, working_tables
 
 ALLOW, BLOCK = "allow", "block"
@@ -56,9 +57,8 @@ def judge_urls(
     with working_tables(pages.sparkSession) as keep:
         places = keep(located.select("host", "path").distinct())
         decided = materialize(_decide(places, _canonical(rules), keep))
-    spread = F.xxhash64(*(column(name) for name, kind in pages.dtypes if kind == "bigint"), url)
     return (
-        lookup(located, decided, ["host", "path"], spread, "left", broadcast_rows=0)
+        salted_join(located, decided, ["host", "path"], row_key(located), "left")
         .select(*map(column, located.columns), "rule", "verdict")
         .withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     )
