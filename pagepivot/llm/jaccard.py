@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from pagepivot.llm.frames import column, row_key
 from pagepivot.llm.shingles import private_token_counts, set_contents, set_summary
-from pagepivot.llm.token_groups import TokenGroupMatrix, form_groups
+from pagepivot.llm.token_groups import TokenGroupMatrix
 from pagepivot.operators.graphs import connected_components
-from pagepivot.operators.skew import if_small, lookup, unused_name
+from pagepivot.operators.skew import lookup, rows_among, rows_outside, unused_name
 from pagepivot.runtime import Keep, materialize, working_tables
 
 
@@ -38,15 +38,15 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
         search = _Search.over(docs, shingle_words, threshold, keep)
         merged = connected_components(search.matrix.linked_groups()).toDF("group", "merged")
         labelled = keep(
-            lookup(search.matrix.members, merged, ["group"], "set_id", "left")
-            .join(search.firsts, "set_id")
-            .selectExpr("set_id", "coalesce(merged, group) AS label", "first")
+            search.firsts.join(search.matrix.members, "set_id", "left")
+            .transform(lookup, merged, ["group"], "set_id", "left", search.count)
+            .selectExpr("set_id", "coalesce(merged, group, set_id) AS label", "first")
         )
-        heads = keep(labelled.groupBy("label").agg(F.min("first").alias("head")))
-        classes = keep(lookup(labelled, heads, ["label"], "set_id").select("set_id", "head"))
+        heads = labelled.groupBy("label").agg(F.min("first").alias("head"))
+        classes = lookup(labelled, heads, ["label"], "set_id", at_most=search.count)
         alone = F.isnull("head")
         return materialize(
-            lookup(search.rows, classes, ["set_id"], "row_key", "left").select(
+            lookup(search.rows, classes, ["set_id"], "row_key", "left", search.count).select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
@@ -97,10 +97,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
         .where("NOT is_first OR count > 1")
     )
     keyed = docs.withColumn(key, _key(docs))
-    kept = keyed.join(if_small(leaving.select(key)), key, "left_anti")
-    returning = leaving.where("is_first").select(key)
-    if not returning.isEmpty():
-        kept = kept.union(keyed.join(if_small(returning), key, "left_semi").dropDuplicates([key]))
+    gone, back = leaving.agg(F.count("*"), F.count_if("is_first")).first()
+    kept = rows_outside(keyed, leaving.select(key), gone)
+    if back:
+        returning = rows_among(keyed, leaving.where("is_first").select(key), back)
+        kept = kept.unionByName(returning.dropDuplicates([key]))
     return kept.select(*map(column, docs.columns))
 
 
@@ -110,10 +111,11 @@ def _key(docs: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class _Search:
-    """Every row's set; the ``first`` row of each set that may have company; and their matrix."""
+    """Every row's set, the ``first`` rows of the ``count`` sets that may have company, the matrix."""
 
     rows: DataFrame
     firsts: DataFrame
+    count: int
     matrix: TokenGroupMatrix
 
     @classmethod
@@ -125,27 +127,33 @@ class _Search:
         rows = keep(
             docs.withColumn("set", set_summary("text", width)).select("doc_id", "row_key", "set.*")
         )
-        total_tokens = rows.agg(F.sum("size")).first()[0] or 0
-        private = private_token_counts(docs, width, threshold, total_tokens)
-
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key"))
-        shareable = (F.col("size") - F.col("private")) * threshold.denominator
-        # Of a text and its edited copies, the original has the fewest tokens of its own.
-        rank = F.expr("struct(private / size AS novelty, -copies AS rarity)")
-        wanted = keep(
+        distinct = keep(
             rows.where("size > 0")
             .groupBy("set_id", "size")
             .agg(first.alias("first"), F.count("*").alias("copies"))
-            .join(private.groupBy("set_id").agg(F.max("private").alias("private")), "set_id", "left")
-            .fillna(0, "private")
-            .where((F.col("copies") > 1) | (shareable >= F.col("size") * threshold.numerator))
-            .select("set_id", "first", rank.alias("rank"))
         )
+        tokens, copies = distinct.agg(F.sum("size"), F.sum(F.col("copies") - 1)).first()
+        surplus = rows.where("size > 0").select("row_key").subtract(distinct.select("first.row_key"))
+        originals = rows_outside(docs, surplus, copies or 0)
+        private = private_token_counts(originals, width, threshold, tokens or 0)
+
+        above, below = threshold.as_integer_ratio()
+        wanted = keep(
+            distinct.join(private.toDF("set_id", "own"), "set_id", "left")
+            .fillna(0, "own")
+            .withColumn("may_link", F.expr(f"(size - own) * {below} >= size * {above}"))
+            .where("may_link OR copies > 1")
+        )
+        count = wanted.count()
+        searched = rows_among(docs, wanted.where("may_link").select("first.row_key"), count)
+        # Of a text and its edited copies, the original has the fewest tokens of its own.
+        ranks = wanted.selectExpr("first.row_key", "struct(own / size, -copies) AS rank")
         sets = keep(
-            docs.join(if_small(wanted.select("first.row_key", "rank")), "row_key")
-            .dropDuplicates(["row_key"])
+            searched.dropDuplicates(["row_key"])
+            .join(ranks, "row_key")
             .select(set_contents("text", width).alias("set"), "rank")
             .select("set.*", "rank")
         )
-        matrix = TokenGroupMatrix.build(sets, form_groups(sets, threshold, keep), threshold, keep)
-        return cls(rows, wanted.select("set_id", "first"), matrix)
+        matrix = TokenGroupMatrix(sets, count, threshold, keep)
+        return cls(rows, wanted.select("set_id", "first"), count, matrix)

@@ -141,6 +141,8 @@ def private_token_counts(
         .applyInArrow(_sole_owners, "batch long, roster binary, owners binary")
         .groupBy("batch")
         .applyInArrow(_tally, "set_id long, private long")
+        .groupBy("set_id")
+        .agg(F.max("private").alias("private"))
     )
 
 

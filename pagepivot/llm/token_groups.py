@@ -3,122 +3,46 @@
 Similar sets are put into groups, and the matrix records which tokens each group's union holds. A
 set's overlap with a union bounds its overlap with every member, so only groups whose bound reaches
 the threshold are opened. How the groups are drawn affects the cost and never the result.
-
-All functions take ``sets``: a written table of ``set_id``, ``size`` and ``tokens``.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.operators.graphs import follow_to_roots
-from pagepivot.operators.skew import if_small, lookup, salted_join
+from pagepivot.operators.skew import if_small, rows_among, salted_join
 from pagepivot.runtime import Keep
 
 # A union is stored in slices, and a group is opened in blocks, of about so many tokens.
 SLICE_TOKENS = 1 << 15
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 16
 
-# While this many sets of one band are still on their own, they try another leader, a few times.
+# If this many sets of one band are still on their own, they try another leader.
 CROWD = 64
-LEADER_TRIALS = 4
+LEADER_TRIALS = 2
 
+_VISIT = ["set_id", "group", "other_group", "other_blocks"]
 
-def form_groups(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """Each ``set_id`` with its ``size`` and ``group``. Links connect the members of a group.
 
-    ``sets`` also has signature ``bands`` and a ``rank``. The set of smallest rank in a band leads
-    it, and a set follows the best leader that it links with. Any number of near copies thus become
-    one group at the price of a comparison or two each.
+class TokenGroupMatrix:
+    """Grouped sets, the unions of the groups, and the groups that each set has to open.
+
+    Args:
+        sets: A written table of ``set_id``, ``size``, ``tokens``, signature ``bands`` and a
+            ``rank`` that is small for sets that would make good leaders.
+        count: At least the number of sets.
+        threshold: The Jaccard similarity from which two sets link.
+        keep: Writes an intermediate table.
     """
-    waiting, followers = sets.select("set_id", "rank", F.explode("bands").alias("band")), []
-    for trial in range(LEADER_TRIALS):
-        leaders = keep(
-            waiting.groupBy("band")
-            .agg(F.min(F.struct("rank", "set_id")).alias("leader"), F.count("*").alias("sets"))
-            .where(F.col("sets") >= (CROWD if trial else 2))
-        )
-        if trial and leaders.isEmpty():
-            break
-        offers = keep(
-            lookup(waiting, leaders, ["band"], "set_id")
-            .selectExpr("set_id", "leader.set_id AS other_id", "leader")
-            .where("set_id != other_id")
-            .distinct()
-        )
-        led = sets.join(if_small(offers), "set_id")
-        leading = _as_other(sets).join(if_small(offers.select("other_id")), "other_id", "left_semi")
-        followers.append(
-            keep(
-                salted_join(led, leading, ["other_id"], "set_id")
-                .where(_linked(threshold))
-                .groupBy(F.col("set_id").alias("node"))
-                .agg(F.min("leader")["set_id"].alias("parent"))
-            )
-        )
-        settled = followers[-1].select("node").union(leaders.select("leader.set_id"))
-        waiting = waiting.join(settled.toDF("set_id"), "set_id", "left_anti")
-    roots = follow_to_roots(reduce(DataFrame.union, followers))
-    return keep(
-        sets.join(roots, F.expr("set_id = node"), "left").selectExpr(
-            "set_id", "size", "coalesce(root, set_id) AS group"
-        )
-    )
 
-
-@dataclass(frozen=True)
-class TokenGroupMatrix:
-    """Grouped sets, and the groups other than its own that each set has to open."""
-
-    sets: DataFrame
-    members: DataFrame
-    qualifying: DataFrame
-    threshold: Fraction
-    keep: Keep
-
-    @classmethod
-    def build(
-        cls, sets: DataFrame, grouped: DataFrame, threshold: Fraction, keep: Keep
-    ) -> "TokenGroupMatrix":
-        """Store the unions of the groups of :func:`form_groups`, and bound each set's overlaps."""
-        sets = sets.select("set_id", "size", "tokens")
-        groups = keep(
-            grouped.groupBy("group").agg(
-                F.count("*").alias("members"),
-                F.min("size").alias("smallest"),
-                F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks"),
-            )
-        )
-        members = keep(lookup(grouped.drop("size"), groups, ["group"], "set_id"))
-        cells = _shared_cells(sets.join(if_small(members), "set_id"), keep)
-
-        # A group that shares too little with all others together links with none of them.
-        open_groups = keep(
-            cells.groupBy("group")
-            .count()
-            .join(groups, "group")
-            .where(_at_least(F.col("count"), threshold, F.col("smallest")))
-            .select("group", F.ceil(F.col("count") / SLICE_TOKENS).alias("slices"))
-        )
-        queries = keep(lookup(members, open_groups, ["group"], "set_id", "left_semi"))
-        candidates = keep(_nominate(sets.join(if_small(queries), "set_id"), cells, threshold, keep))
-        unions = (
-            lookup(cells, open_groups, ["group"], "token")
-            .groupBy(F.col("group").alias("other_group"), F.pmod("token", "slices"))
-            .agg(F.collect_list("token").alias("other_tokens"))
-        )
-        asking = sets.join(if_small(candidates), "set_id")
-        qualifying = keep(
-            salted_join(asking, unions, ["other_group"], "set_id")
-            .groupBy("set_id", "size", "group", "other_group", "blocks")
-            .agg(F.sum(_overlap()).alias("bound"))
-            .where(_at_least(F.col("bound"), threshold, F.col("size")))
-            .select(*candidates.columns)
-        )
-        return cls(sets, members, qualifying, threshold, keep)
+    def __init__(self, sets: DataFrame, count: int, threshold: Fraction, keep: Keep):
+        self._threshold, self._keep = threshold, keep
+        self.members = keep(self._form_groups(sets))
+        self._sets = sets.select("set_id", "tokens").join(if_small(self.members, count), "set_id")
+        self._outgoing = keep(self._outgoing_sets())
+        self.unions = keep(self._unions())
+        self.qualifying = keep(self._bound(keep(self._nominate())))
 
     def linked_groups(self) -> DataFrame:
         """Each ``group`` and ``other_group`` with a link between them.
@@ -128,101 +52,177 @@ class TokenGroupMatrix:
         """
         pair = ["group", "other_group"]
 
-        def settled(visits: DataFrame) -> DataFrame:
-            return self.keep(self._open(visits, "left_semi").select(*pair).distinct())
+        def settled(visits: DataFrame, block: Column) -> DataFrame:
+            linking = self._open(visits.withColumn("block", block), self._outgoing, "left_semi")
+            return linking.select(*pair).distinct()
 
-        links = settled(self.qualifying.withColumn("block", F.lit(0)))
-        unsettled = self.keep(self.qualifying.where("blocks > 1").join(links, pair, "left_anti"))
-        if unsettled.isEmpty():
-            return links
-        later = F.explode(F.sequence(F.lit(1), F.col("blocks") - 1))
-        return links.union(settled(unsettled.withColumn("block", later)))
+        links = self._keep(settled(self.qualifying, F.lit(0)))
+        unsettled = self.qualifying.where("other_blocks > 1").join(links, pair, "left_anti")
+        return links.union(settled(unsettled, F.expr("explode(sequence(1, other_blocks - 1))")))
 
     def linked_sets(self) -> DataFrame:
         """Every link, once: ``set_id``, ``other_id``, their ``intersection`` and ``union``."""
-        at_home = self.members.where("members > 1").withColumn("other_group", F.col("group"))
-        visits = self.qualifying.unionByName(at_home.select(*self.qualifying.columns))
-        every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+        def opened(visits: DataFrame, sets: DataFrame) -> DataFrame:
+            blocks = F.expr("explode(sequence(0, other_blocks - 1))")
+            return self._open(visits.withColumn("block", blocks), sets, "inner")
+
+        at_home = self.members.where("members > 1").select("set_id", "group", "group", "blocks")
         return (
-            self._open(visits.withColumn("block", every), "inner")
-            .where("group != other_group OR set_id < other_id")
+            opened(at_home.toDF(*_VISIT), self._sets)
+            .where("set_id < other_id")
+            .unionByName(opened(self.qualifying, self._outgoing))
             .withColumn("intersection", _overlap())
             .selectExpr(
                 "set_id", "other_id", "intersection", "size + other_size - intersection AS union"
             )
         )
 
-    def _open(self, visits: DataFrame, how: str) -> DataFrame:
-        """Compare each visiting set with the members of one ``block`` of its ``other_group``."""
-        visited = self.keep(visits.selectExpr("other_group AS group").distinct())
-        hosts = self.keep(
-            lookup(self.members, visited, ["group"], "set_id", "left_semi").selectExpr(
-                "set_id AS other_id", "group AS host", "pmod(set_id, blocks) AS host_block"
+    def _form_groups(self, sets: DataFrame) -> DataFrame:
+        """Each set's ``group``, with the group's numbers of ``members`` and ``blocks``.
+
+        The set of smallest rank in a band leads it, and a set follows the best leader that it links
+        with. Any number of near copies thus become one connected group, at a comparison or two each.
+        """
+        waiting = sets.select("set_id", "size", "rank", F.explode("bands").alias("band"))
+        trials = []
+        for least in [2] + [CROWD] * (LEADER_TRIALS - 1):
+            leaders = (
+                waiting.groupBy("band")
+                .agg(F.expr("min(struct(rank, set_id, size)) AS leader"), F.count("*").alias("sets"))
+                .where(F.col("sets") >= least)
+            )
+            offers = self._keep(
+                salted_join(waiting, leaders, ["band"], "set_id")
+                .where("set_id != leader.set_id")
+                .where(self._sizes_allow("size", "leader.size"))
+                .selectExpr("set_id", "leader.set_id AS other_id", "leader")
+                .distinct()
             )
+            offered = offers.count()
+            if offered or not trials:
+                trials.append(self._keep(self._accept(sets, offers, offered)))
+            if offered < CROWD:
+                break
+            settled = trials[-1].select("set_id").union(offers.select("other_id"))
+            waiting = waiting.join(settled.distinct(), "set_id", "left_anti")
+
+        followers = reduce(DataFrame.union, trials)
+        followed = followers.selectExpr("leader AS set_id").distinct()
+        grouped = sets.join(followers.join(followed, "set_id", "left_anti"), "set_id", "left")
+        grouped = grouped.selectExpr("set_id", "size", "coalesce(leader, set_id) AS group")
+        groups = grouped.groupBy("group").agg(
+            F.count("*").alias("members"), F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks")
+        )
+        return salted_join(grouped, groups, ["group"], "set_id")
+
+    def _accept(self, sets: DataFrame, offers: DataFrame, offered: int) -> DataFrame:
+        """The best ``leader`` on offer that each ``set_id`` links with."""
+        led = sets.join(if_small(offers, offered), "set_id")
+        leading = rows_among(_as_other(sets), offers.select("other_id").distinct(), offered)
+        return (
+            salted_join(led, leading, ["other_id"], "set_id")
+            .where(self._linked())
+            .groupBy("set_id")
+            .agg(F.min("leader")["set_id"].alias("leader"))
         )
-        return self.sets.join(if_small(visits), "set_id").join(
-            _as_other(self.sets).join(if_small(hosts), "other_id"),
-            F.expr("other_group = host AND block = host_block") & _linked(self.threshold),
-            how,
+
+    def _outgoing_sets(self) -> DataFrame:
+        """The members that share enough with other groups to link with one of them.
+
+        A token that one group has to itself adds to no overlap between groups, so only the others
+        are left in ``tokens``, the rarest first.
+        """
+        cells = self._sets.select("set_id", "group", F.explode("tokens").alias("token"))
+        shared = self._keep(
+            cells.groupBy("token")
+            .agg(F.count("*").alias("holders"), F.expr("min(group) < max(group) AS is_shared"))
+            .where("is_shared")
+        )
+        return (
+            cells.join(shared, "token")
+            .groupBy("set_id")
+            .agg(F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"))
+            .join(self.members, "set_id")
+            .where(self._reaches(F.size("tokens"), F.col("size")))
         )
 
+    def _unions(self) -> DataFrame:
+        """The matrix by columns: the ``other_tokens`` of each ``other_group``, in slices."""
+        cells = self._outgoing.select("group", F.explode("tokens").alias("token")).distinct()
+        sizes = cells.groupBy("group").agg(F.ceil(F.count("*") / SLICE_TOKENS).alias("slices"))
+        return (
+            salted_join(self._outgoing, sizes, ["group"], "set_id")
+            .withColumn("token", F.explode("tokens"))
+            .groupBy(F.col("group").alias("other_group"), F.pmod("token", "slices").alias("slice"))
+            .agg(F.collect_set("token").alias("other_tokens"))
+        )
 
-def _shared_cells(members: DataFrame, keep: Keep) -> DataFrame:
-    """The matrix: each ``token`` of each ``group``'s union, with the number of its ``holders``.
+    def _nominate(self) -> DataFrame:
+        """For each set, the groups whose bound is worth computing, read from the sparsest rows.
 
-    A token that one group has to itself adds to no overlap between groups, and is left out.
-    """
-    cells = keep(members.select(F.explode("tokens").alias("token"), "group").distinct())
-    holders = keep(cells.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-    return keep(cells.join(holders, "token"))
+        Two linked sets have a rarest common token. From it on, each must still have enough tokens
+        for the link, which limits the size of partner that a token can ``reach``. Of two groups,
+        the smaller asks the larger.
+        """
+        above, below = self._threshold.as_integer_ratio()
+        left = F.col("shared") - F.col("place")
+        probes = (
+            self._outgoing.withColumn("shared", F.size("tokens").cast("long"))
+            .select("*", F.posexplode("tokens").alias("place", "token"))
+            .where(self._reaches(left, F.col("size")))
+            .withColumn("reach", F.floor(left * (above + below) / above) - F.col("size"))
+        )
+        rows = probes.groupBy("token", F.col("group").alias("other_group")).agg(
+            F.max("members").alias("other_members"),
+            F.max("blocks").alias("other_blocks"),
+            F.min("size").alias("smallest"),
+            F.max("reach").alias("widest_reach"),
+        )
+        # With a written table on either side, adaptive execution can split a crowded token.
+        return (
+            probes.join(self._keep(rows), "token")
+            .where("members < other_members OR members = other_members AND group < other_group")
+            .where("smallest <= reach AND size <= widest_reach")
+            .select(*_VISIT)
+            .distinct()
+        )
 
+    def _bound(self, visits: DataFrame) -> DataFrame:
+        """The ``visits`` on which a set's overlap with the group's union reaches the threshold."""
+        asking = self._outgoing.select("set_id", "size", "tokens").join(visits, "set_id")
+        return (
+            salted_join(asking, self.unions, ["other_group"], "set_id")
+            .groupBy(*_VISIT, "size")
+            .agg(F.sum(_overlap()).alias("bound"))
+            .where(self._reaches(F.col("bound"), F.col("size")))
+            .select(*_VISIT)
+        )
 
-def _nominate(queries: DataFrame, cells: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """For each query set, the groups whose bound is worth computing, read from the sparsest rows.
+    def _open(self, visits: DataFrame, sets: DataFrame, how: str) -> DataFrame:
+        """Compare each visiting set with the members of one ``block`` of its ``other_group``."""
+        visitors = sets.select("set_id", "size", "tokens").join(visits, "set_id")
+        hosts = _as_other(sets, "group AS host", "pmod(set_id, blocks) AS host_block")
+        meeting = F.expr("other_group = host AND block = host_block")
+        return visitors.join(hosts, meeting & self._linked(), how)
 
-    With all tokens ordered by their holders, two linked sets have a first common token. From it
-    on, each must still have enough tokens for the link, which limits the size of partner that a
-    token can ``reach``. Of two groups, the smaller asks the larger.
-    """
-    above, below = threshold.numerator, threshold.denominator
-    left = F.col("shared") - F.col("pos")
-    probes = keep(
-        queries.select("set_id", "size", "group", "members", "blocks", F.explode("tokens").alias("token"))
-        .join(cells, ["group", "token"])
-        .groupBy("set_id", "size", "group", "members", "blocks")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ordered"))
-        .select("*", F.size("ordered").cast("long").alias("shared"), F.posexplode("ordered.token"))
-        .where(_at_least(left, threshold, F.col("size")))
-        .withColumn("reach", F.floor(left * (above + below) / above) - F.col("size"))
-        .selectExpr("col AS token", "set_id", "size", "reach", "group", "members", "blocks")
-    )
-    rows = probes.groupBy(
-        "token", F.col("group").alias("other_group"), F.col("members").alias("others"), "blocks"
-    ).agg(F.min("size").alias("smallest"), F.max("reach").alias("widest_reach"))
-    return (
-        probes.drop("blocks")
-        .join(keep(rows), "token")
-        .where("members < others OR members = others AND group < other_group")
-        .where("smallest <= reach AND size <= widest_reach")
-        .select("set_id", "group", "other_group", "blocks")
-        .distinct()
-    )
-
-
-def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("set_id AS other_id", "size AS other_size", "tokens AS other_tokens")
-
-
-def _at_least(amount: Column, share: Fraction, whole: Column) -> Column:
-    return amount * share.denominator >= whole * share.numerator
+    def _reaches(self, amount: Column, whole: Column) -> Column:
+        above, below = self._threshold.as_integer_ratio()
+        return amount.cast("long") * below >= whole * above
 
+    def _sizes_allow(self, *sizes: str) -> Column:
+        return self._reaches(F.least(*sizes), F.greatest(*sizes))
+
+    def _linked(self) -> Column:
+        above, below = self._threshold.as_integer_ratio()
+        is_enough = _overlap() * (above + below) >= F.expr("size + other_size") * above
+        return self._sizes_allow("size", "other_size") & is_enough
 
-def _overlap() -> Column:
-    return F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
 
+def _as_other(sets: DataFrame, *more: str) -> DataFrame:
+    renamed = "set_id AS other_id", "size AS other_size", "tokens AS other_tokens"
+    return sets.selectExpr(*renamed, *more)
 
-def _linked(threshold: Fraction) -> Column:
-    sizes = "size", "other_size"
-    return _at_least(F.least(*sizes), threshold, F.greatest(*sizes)) & _at_least(
-        _overlap(), threshold / (1 + threshold), F.col("size") + F.col("other_size")
-    )
+
+def _overlap() -> Column:
+    return F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
