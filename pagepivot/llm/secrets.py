@@ -52,8 +52,12 @@ class RandomnessModel:
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in bits. Positive speaks for a random string."""
-        ratios = constant(list(self.ratios), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda bits, pair: bits + ratios[pair])
+        return let(
+            constant(list(self.ratios), "array<double>"),
+            lambda ratios: F.aggregate(
+                _transitions(token), F.lit(0.0), lambda bits, pair: bits + ratios[pair]
+            ),
+        )
 
     def is_random(self, token: Column) -> Column:
         """Whether a token passes both thresholds."""
@@ -169,10 +173,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 def _transitions(token: Column) -> Column:
     """A number for each two consecutive characters of a token."""
     size = len(ALPHABET)
-    places = constant([ALPHABET.find(chr(code)) for code in range(128)], "array<int>")
     characters = F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER), 0)
     return let(
-        F.transform(characters, lambda character: places[F.ascii(character)]),
+        F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character) - 1),
         lambda codes: F.transform(indexes(1, F.size(codes)), lambda i: codes[i - 1] * size + codes[i]),
     )
 
