@@ -1,16 +1,18 @@
 """The one step that built-in functions cannot express: pairing a page's start and end tags.
 
-Pages reach Python in Arrow batches, once, and come back as arrays. Which attributes are kept, what
-counts as an error and which capture wins an hour is decided in Spark, by
-:mod:`pagepivot.operators.extract`.
+Pages reach Python in Arrow batches, once, and come back as arrays. Time and memory are in
+proportion to the page and to what is returned of it, however deeply it nests. What counts as an
+error and which capture wins an hour is decided in Spark, by :mod:`pagepivot.operators.extract`.
 """
 
 import re
 import sys
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,7 +41,11 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|gt|lt|nbsp|quot)(?![\w=]))", re.ASCII)
+_BARE_ENTITIES = "|".join(name for name in html5 if not name.endswith(";"))
+_ATTRIBUTE_ENTITY = re.compile(rf"&(?:#\w+;?|\w+;|(?:{_BARE_ENTITIES})(?![\w=]))", re.ASCII)
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{8,}")
+_LEADING_DOTS = re.compile(r"\A(?:\.\.?(?:/|\Z))+")
+_SEGMENT = re.compile(r"/[^/]*|[^/]+")
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
 _ADDRESS = re.compile(r"(?s)([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?")
 
@@ -61,14 +67,21 @@ def page_leaves(html: Column | str, dropped_tags: Collection[str]) -> Column:
     return _per_page(partial(_leaf_paths, dropped=frozenset(dropped_tags)), _PATHS, html)
 
 
-def page_elements(html: Column | str, url: Column | str, dropped_tags: Collection[str]) -> Column:
+def page_elements(
+    html: Column | str,
+    url: Column | str,
+    dropped_tags: Collection[str],
+    wanted: Mapping[str, Collection[str]],
+) -> Column:
     """A page's leaves, and the links directly around leaves, with their values.
 
     Each entry has ``xpath``, ``tag``, ``leaf_children`` (the tags of a link's leaves; null for a
-    leaf) and ``values`` (its attributes, ``text`` and ``innerHTML``). Paths leave dropped tags out
-    but are looked up in the page as written; ``values`` is null where that finds nothing.
+    leaf) and ``values``: those of its attributes, ``text`` and, for a leaf, ``innerHTML`` that are
+    ``wanted`` for its tag. Paths leave dropped tags out but are looked up in the page as written;
+    ``values`` is null where that finds nothing.
     """
-    return _per_page(partial(_read_elements, dropped=frozenset(dropped_tags)), _ELEMENTS, html, url)
+    read = partial(_read_elements, dropped=frozenset(dropped_tags), wanted=dict(wanted))
+    return _per_page(read, _ELEMENTS, html, url)
 
 
 def has_link_text(html: Column | str, text: str) -> Column:
@@ -106,105 +119,128 @@ class _Element:
 def _parse(page: str) -> list[_Element]:
     """The elements inside the body, or in the whole text if it has no body tag."""
     elements: list[_Element] = []
-    current = None
+    opened: list[_Element] = []
+    depths: dict[str, list[int]] = defaultdict(lambda: [-1])
     around_body: set[str] = set()
+
+    def close(depth: int, position: int) -> None:
+        while 0 <= depth < len(opened):
+            opened[-1].end = position
+            depths[opened.pop().tag].pop()
+
     for token in _MARKUP.finditer(page):
         raw, slash, name, attributes = token.groups()
         tag = (name or raw or "").lower()
         if slash and tag in around_body:
-            while current:
-                current.end, current = token.start(), current.parent
+            close(0, token.start())
             break
         if slash:
-            current = _close(current, tag, token.start())
+            close(depths[tag][-1], token.start())
         elif tag == "body" and not around_body:
             around_body = {"body", *(element.tag for element in elements if element.tag == "html")}
-            elements, current = [], None
+            close(0, token.start())
+            elements = []
         elif tag:
-            if tag in ("p", "li"):
-                current = _close(current, tag, token.start(), LIST_TAGS if tag == "li" else ())
-            element = _Element(tag, current, attributes, token.end(), None)
+            nearest = depths[tag][-1]
+            if tag == "p" or tag == "li" and all(depths[each][-1] < nearest for each in LIST_TAGS):
+                close(nearest, token.start())
+            element = _Element(tag, opened[-1] if opened else None, attributes, token.end(), None)
             elements.append(element)
             if tag in VOID_TAGS:
                 element.end = element.start
             else:
-                current = element
+                depths[tag].append(len(opened))
+                opened.append(element)
     return elements
 
 
-def _close(
-    current: _Element | None, tag: str, position: int, within: Collection[str] = ()
-) -> _Element | None:
-    """Close the nearest open ``tag`` and all inside it, and return what is left open."""
-    namesake = current
-    while namesake and namesake.tag != tag:
-        namesake = None if namesake.tag in within else namesake.parent
-    while namesake and current is not namesake.parent:
-        current.end, current = position, current.parent
-    return current
+@dataclass(slots=True)
+class _Step:
+    """A step of a path, the element that it leads to in the page as written, and its children."""
+
+    tag: str
+    found: _Element | None
+    children: dict[str, int]
 
 
-def _by_path(elements: list[_Element], dropped: Collection[str] = ()) -> dict[str, _Element]:
-    """Elements by path, in document order, as if the ``dropped`` tags had not been written."""
-    prefixes: dict[_Element | None, str] = {None: ""}
-    siblings: dict[str, int] = {}
-    paths = {}
+def _leaves(page: str, dropped: Collection[str]) -> Iterator[tuple[str, _Step, _Step]]:
+    """The path, last step and step before of each leaf, as if ``dropped`` tags were not written."""
+    elements = _parse(page)
+    written: dict[tuple[_Element | None, str], list[_Element]] = defaultdict(list)
     for element in elements:
-        prefix = prefixes[element.parent]
-        if element.tag not in dropped:
-            path = prefix + element.tag
-            place = siblings[path] = siblings.get(path, 0) + 1
-            if place > 1:
-                path = f"{path}[{place}]"
-            paths[path] = element
-            prefix = path + "/"
-        prefixes[element] = prefix
-    return paths
-
+        written[element.parent, element.tag].append(element)
 
-def _leaves(elements: list[_Element], dropped: Collection[str]) -> dict[str, str]:
-    """The tag of each path that no other path continues."""
-    paths = _by_path(elements, dropped)
-    parents = {path.rpartition("/")[0] for path in paths}
-    return {path: element.tag for path, element in paths.items() if path not in parents}
+    depths: dict[_Element | None, int] = {None: 0}
+    names, steps = [], [_Step("", None, {})]
+    for element in elements:
+        tag, depth = element.tag, depths[element.parent]
+        depths[element] = depth + (tag not in dropped)
+        if tag in dropped:
+            continue
+        if depth < len(names):
+            yield "/".join(names), steps[-1], steps[-2]
+            del names[depth:], steps[depth + 1 :]
+        parent = steps[-1]
+        place = parent.children[tag] = parent.children.get(tag, 0) + 1
+        namesakes = written.get((parent.found, tag), ()) if parent.found or not depth else ()
+        names.append(f"{tag}[{place}]" if place > 1 else tag)
+        steps.append(_Step(tag, namesakes[place - 1] if place <= len(namesakes) else None, {}))
+    if names:
+        yield "/".join(names), steps[-1], steps[-2]
 
 
 def _leaf_paths(page: str, dropped: Collection[str]) -> list[str]:
-    return list(_leaves(_parse(page), dropped))
-
-
-def _read_elements(page: str, url: str, dropped: Collection[str]) -> list[tuple]:
-    elements = _parse(page)
-    written = _by_path(elements)
-    leaves = _leaves(elements, dropped)
-    links: dict[str, list[str]] = {}
-    for path, tag in leaves.items():
-        parent = path.rpartition("/")[0]
-        if parent.rpartition("/")[2].partition("[")[0] == "a":
-            links.setdefault(parent, []).append(tag)
-    found = [(path, tag, None) for path, tag in leaves.items()]
-    found += [(path, "a", children) for path, children in links.items()]
-    return [(*entry, _values(page, url, written.get(entry[0]))) for entry in found]
-
-
-def _values(page: str, url: str, element: _Element | None) -> dict[str, str] | None:
+    return [path for path, _, _ in _leaves(page, dropped)]
+
+
+def _read_elements(
+    page: str, url: str, dropped: Collection[str], wanted: Mapping[str, Collection[str]]
+) -> list[tuple]:
+    leaves, links = [], {}
+    of_links = [name for name in wanted.get("a", ()) if name != "innerHTML"]
+    for path, leaf, parent in _leaves(page, dropped):
+        values = _values(page, url, leaf.found, wanted.get(leaf.tag, ()))
+        leaves.append((path, leaf.tag, None, values))
+        if parent.tag == "a":
+            link = path.rpartition("/")[0]
+            if link not in links:
+                links[link] = link, "a", [], _values(page, url, parent.found, of_links)
+            links[link][2].append(leaf.tag)
+    return [*leaves, *links.values()]
+
+
+def _values(
+    page: str, url: str, element: _Element | None, names: Collection[str]
+) -> dict[str, str] | None:
     if element is None:
         return None
-    content = page[element.start : element.end]
-    values = {"innerHTML": content, "text": _text(content)}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(element.attributes or ""):
-        name, value = name.lower(), double_quoted or single_quoted or bare
-        if "&" in value:
-            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
-        values.setdefault(name, _resolve(value, url) if name in LINK_ATTRIBUTES else value)
+    values = {}
+    if "innerHTML" in names:
+        values["innerHTML"] = page[element.start : element.end]
+    if "text" in names:
+        values["text"] = _text(page[element.start : element.end])
+    if len(values) < len(names) and element.attributes:
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(element.attributes):
+            name, value = name.lower(), double_quoted or single_quoted or bare
+            if name in names and name not in values:
+                if "&" in value:
+                    value = _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), value)
+                values[name] = _resolve(value, url) if name in LINK_ATTRIBUTES else value
     return values
 
 
+def _decode(text: str) -> str:
+    """Replace entities. Eight digits already exceed Unicode, and thousands would not convert."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text)
+    return unescape(text)
+
+
 def _text(content: str) -> str:
     if "<" in content:
-        decoded = "".join(map(unescape, _MARKUP.split(content)[:: _MARKUP.groups + 1]))
+        decoded = "".join(map(_decode, _MARKUP.split(content)[:: _MARKUP.groups + 1]))
     else:
-        decoded = unescape(content)
+        decoded = _decode(content)
     return _WHITE_SPACE.sub(" ", decoded).strip(" ")
 
 
@@ -212,20 +248,26 @@ def _resolve(link: str, base: str) -> str:
     """Make a link absolute by RFC 3986, section 5.2; ``urljoin`` would also drop empty parts."""
     scheme, host, path, query, fragment = _ADDRESS.match(link).groups("")
     base_scheme, base_host, base_path, base_query, _ = _ADDRESS.match(base).groups("")
-    if not (base_scheme and base_host) or ("[" in host) != ("]" in host):
+    if not base_scheme or ("[" in host) != ("]" in host):
         return link
     if not (scheme or host):
         host = base_host
         if not path:
             return base_scheme + host + base_path + (query or base_query) + fragment
         if path[0] != "/":
-            path = f"{base_path.rpartition('/')[0]}/{path}"
-    if host and "/." in path:
-        kept: list[str] = []
-        for segment in path.split("/")[1:]:
-            if segment == "..":
-                del kept[-1:]
-            elif segment != ".":
-                kept.append(segment)
-        path = "/".join(["", *kept, ""] if path.endswith(("/.", "/..")) else ["", *kept])
-    return (scheme or base_scheme) + host + path + query + fragment
+            folder = base_path[: base_path.rfind("/") + 1]
+            path = (folder or ("/" if host else "")) + path
+    return (scheme or base_scheme) + host + _without_dots(path) + query + fragment
+
+
+def _without_dots(path: str) -> str:
+    if "/." not in path and not path.startswith("."):
+        return path
+    path = _LEADING_DOTS.sub("", path)
+    kept: list[str] = []
+    for segment in _SEGMENT.findall(path):
+        if segment == "/..":
+            del kept[-1:]
+        elif segment != "/.":
+            kept.append(segment)
+    return "".join(kept) + ("/" if path.endswith(("/.", "/..")) else "")

@@ -32,9 +32,15 @@ def leaf_paths(pages: DataFrame, settings: CrawlSettings = CrawlSettings()) -> D
     return explode_paths(pages, page_leaves("html", settings.dropped_tags), "leaf_no").drop("html")
 
 
-def parse_pages(pages: DataFrame, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
-    """Replace the markup by ``elements``, from which all further steps work."""
-    elements = page_elements("html", "url", settings.dropped_tags)
+def parse_pages(
+    pages: DataFrame, settings: CrawlSettings = CrawlSettings(), with_values: bool = True
+) -> DataFrame:
+    """Replace the markup by ``elements``, from which all further steps work.
+
+    Only :func:`extract_attributes` needs them ``with_values``.
+    """
+    wanted = settings.attribute_spec if with_values else {}
+    elements = page_elements("html", "url", settings.dropped_tags, wanted)
     return pages.withColumn("elements", elements).drop("html", "html_before_hover")
 
 
@@ -102,7 +108,7 @@ def volume_gate(
         )
 
     nothing = F.expr("named_struct('all', 0L, 'repeated', 0L)")
-    min_rows = F.coalesce("profile.min_rows", F.lit(settings.min_rows))
+    min_rows = _minimum(settings)
     return (
         route_urls(parsed, profiles)
         .withColumn("volume", F.aggregate("elements", nothing, add))
@@ -116,6 +122,14 @@ def volume_gate(
     )
 
 
+def still_refused(
+    refusals: DataFrame, profiles: DataFrame, settings: CrawlSettings = CrawlSettings()
+) -> DataFrame:
+    """The earlier ``refusals`` whose ``attribute_rows`` fall short of today's minimum too."""
+    routed = route_urls(refusals, profiles)
+    return routed.where(F.col("attribute_rows") < _minimum(settings)).select(*refusals.columns)
+
+
 def dedupe_attributes(attributes: DataFrame) -> DataFrame:
     """Keep the latest capture's value of each snapshot, path and attribute, and group the path.
 
@@ -140,6 +154,10 @@ def extract_pages(
     return dedupe_attributes(extract_attributes(judged.where("accepted"), settings))
 
 
+def _minimum(settings: CrawlSettings) -> Column:
+    return F.coalesce("profile.min_rows", F.lit(settings.min_rows))
+
+
 def _is_leaf(element: Column) -> Column:
     return element["leaf_children"].isNull()
 

@@ -47,7 +47,7 @@ def expand_anchor_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def element_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The configured attributes of each capture's leaves, and of the links that wrap them."""
-    rows = extract.extract_attributes(_parsed(spark, folder))
+    rows = extract.extract_attributes(_parsed(spark, folder, with_values=True))
     return rows.select("capture_id", "xpath", "datatype", "value", "copies")
 
 
@@ -223,8 +223,9 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "page_captures", spread=True)
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.parse_pages(extract.stamp_hour(_captures(spark, folder)))
+def _parsed(spark: SparkSession, folder: str, with_values: bool = False) -> DataFrame:
+    captures = extract.stamp_hour(_captures(spark, folder))
+    return extract.parse_pages(captures, with_values=with_values)
 
 
 def _body_tokens(spark: SparkSession, folder: str) -> DataFrame:

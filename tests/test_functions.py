@@ -1,6 +1,7 @@
 """Column expressions, on worked examples and on generated text."""
 
 import re
+import tracemalloc
 from datetime import datetime
 
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from pagepivot.settings import DROPPED_TAGS
 from tests import brute_force
 
 FEW_EXAMPLES = settings(max_examples=15, deadline=None, derandomize=True, database=None)
+LINKS = {"a": ["href"]}
 
 
 def evaluate(spark, expression, inputs, kind=TEXT):
@@ -126,5 +128,35 @@ def test_links_resolve_as_in_rfc_3986(spark):
         "//[broken": "//[broken",
     }
     page = F.format_string('<a href="%s">', "x")
-    elements = markup.page_elements(page, F.lit("http://a/b/c/d;p?q#f"), DROPPED_TAGS)
+    elements = markup.page_elements(page, F.lit("http://a/b/c/d;p?q#f"), DROPPED_TAGS, LINKS)
     assert evaluate(spark, elements[0]["values"]["href"], expected) == expected
+
+
+def test_links_resolve_against_a_base_without_a_host(spark):
+    expected = {"x": "file:/a/x", "../x": "file:/x", "g:/a/../b": "g:/b", "g:./b/.": "g:b/"}
+    page = F.format_string('<a href="%s">', "x")
+    elements = markup.page_elements(page, F.lit("file:/a/b"), DROPPED_TAGS, LINKS)
+    assert evaluate(spark, elements[0]["values"]["href"], expected) == expected
+
+
+def test_only_wanted_values_are_decoded_and_no_entity_is_fatal(spark):
+    decoded = {
+        "caf&eacute x &copy 2024": "café x © 2024",
+        f"&#{'9' * 5000};": "\N{REPLACEMENT CHARACTER}",
+        f"&#{'0' * 5000}65;": "A",
+    }
+    page = F.format_string('<p alt="%s" title="unwanted">%s', "x", "x")
+    elements = markup.page_elements(page, F.lit(""), DROPPED_TAGS, {"p": ["alt", "text"]})
+    assert evaluate(spark, elements[0]["values"], decoded) == {
+        written: {"alt": text, "text": text} for written, text in decoded.items()
+    }
+
+
+def test_deep_pages_cost_in_proportion_to_their_size():
+    tracemalloc.start()
+    [(path, *_)] = markup._read_elements("<div>" * 100_000, "", DROPPED_TAGS, {"div": ["text"]})
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert path == "/".join(["div"] * 100_000) and peak_bytes < 200e6
+    unclosed = "<b>" * 100_000 + "<p>x</p></i>" * 20_000
+    assert len(markup._leaf_paths(unclosed, DROPPED_TAGS)) == 20_000
