@@ -12,8 +12,10 @@ HLL_PRECISION = 14
 # Quantiles are off by at most one part in this many of the values.
 QUANTILE_ACCURACY = 10_000
 
-# Counts of frequent links are off by at most 3.5 parts in this many of all mentions.
-TRACKED_LINKS = 16_384
+# A summary of n links is off by at most 3.5 / n of all mentions. It is given this many links for
+# each that could reach the wanted share, up to the most that Spark supports.
+TRACKED_PER_FREQUENT_LINK = 16
+MAX_TRACKED_LINKS = 2**19
 
 # Task summaries are merged in this many groups first, so that no one task has to merge them all.
 MERGE_GROUPS = 256
@@ -59,15 +61,17 @@ def value_length_quantiles(attributes: DataFrame) -> DataFrame:
 
 def frequent_links(promotions: DataFrame, share: float = 0.0015) -> DataFrame:
     """The links estimated to have at least ``share`` of all mentions, in one pass."""
-    top = min(int(2 / share), TRACKED_LINKS)
-    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_LINKS}), {top}) AS top"
+    top, tracked = int(2 / share), 1 << int(TRACKED_PER_FREQUENT_LINK / share).bit_length()
+    if tracked > MAX_TRACKED_LINKS:
+        raise ValueError(f"a share of {share} is too small for a summary; count the links exactly")
+    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {top}) AS top"
     return (
         with_links(promotions)
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), MERGE_GROUPS))
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("mentions"),
-            F.expr(f"approx_top_k_accumulate(link, {TRACKED_LINKS}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate(link, {tracked}) AS sketch"),
         )
         # Without a key, an input with no links would still ask for a merge of no sketches.
         .groupBy(F.lit("all"))

@@ -17,17 +17,16 @@ from pagepivot.operators.gates import latest_snapshot, snapshots_of
 from pagepivot.runtime import materialize
 from pagepivot.schemas import SNAPSHOT
 
-# The model goes to every task. It holds FEATURES weights per class however much text it has seen,
-# and fewer if so many classes would bring it over MAX_WEIGHTS.
-FEATURES = 2**12
-MAX_WEIGHTS = 2**22
 SMOOTHING = 0.01
 
 
-def predict_region_classes(attributes: DataFrame, book: RuleBook) -> DataFrame:
+def predict_region_classes(
+    attributes: DataFrame, book: RuleBook, features: int = 2**12
+) -> DataFrame:
     """A ``predicted_class`` and its ``confidence`` for each region of each page's newest snapshot.
 
     Naive Bayes is trained, in one pass, on the regions that rules name in all earlier snapshots.
+    The model goes to every task, with ``features`` weights per class however much it has seen.
     """
     newest = latest_snapshot(snapshots_of(attributes)).withColumn("is_newest", F.lit(True))
     regions = materialize(
@@ -45,8 +44,7 @@ def predict_region_classes(attributes: DataFrame, book: RuleBook) -> DataFrame:
         return current.selectExpr(*known, "string(NULL) predicted_class", "double(NULL) confidence")
 
     classes = StringIndexer(inputCol="rule_class", outputCol="label").fit(training)
-    width = min(FEATURES, max(MAX_WEIGHTS // len(classes.labels), 1))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(classes.transform(training)))
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_class", labels=classes.labels

@@ -1,97 +1,135 @@
 """Group the unnamed regions of all pages by likeness, so that each kind is named only once.
 
-A region is described by a set of *traits*. Regions with equal traits are one case from the start.
-Cases that land in the same MinHash bucket are compared with that bucket's commonest case alone,
-never pairwise, and the matches are chained into clusters.
+A region is described by two sets, its ``structure`` and its ``content``. Regions that agree in both
+are one case from the start. Cases that land in the same MinHash bucket are compared with that
+bucket's commonest cases; those left over get leaders of their own, until none is left. The matches
+are chained into clusters.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepivot.analytics.layout import set_digest
-from pagepivot.functions.links import link_kind
+from pagepivot.functions.links import link_kind, link_target
 from pagepivot.functions.paths import last_tag, shape
 from pagepivot.operators.classify import RuleBook, classify
 from pagepivot.operators.graphs import connected_components
+from pagepivot.operators.skew import salted_join
 from pagepivot.runtime import materialize
 
-# Two cases with 70% of their traits in common share a bucket 97 times in 100.
-BANDS = 8
-HASHES_PER_BAND = 3
+# A band has two hashes of the structure and one of the content. Two cases with 80% of their
+# structure and half of their content in common share a bucket 99 times in 100.
+BANDS = 12
+LEADERS_PER_ROUND = 32
+
+_REGION = ["url", "group_lv1"]
 
 
 def cluster_unnamed_regions(
-    attributes: DataFrame, book: RuleBook, min_similarity: float = 0.7
+    attributes: DataFrame, book: RuleBook, min_structure: float = 0.6, min_content: float = 0.3
 ) -> DataFrame:
-    """One row per page and unnamed region, as it was ``last_seen``, with its ``cluster_id``.
+    """One row per page and unnamed region, with when it was ``last_seen`` and its ``cluster_id``.
 
-    ``cluster_regions`` and ``cluster_pages`` say how much naming the cluster would cover;
-    ``traits`` and ``sample_text`` say what the region looks like.
+    Two regions match if they reach both Jaccard similarities. ``cluster_regions`` and
+    ``cluster_pages`` say how much naming the cluster would cover; ``traits`` and ``sample_text``
+    say what the region looks like.
     """
     regions = materialize(_describe(classify(attributes, book).where("branch = 'unmatched'")))
-    cases = regions.groupBy("node", "traits").agg(F.count("*").alias("weight"))
+    cases = regions.groupBy("node", "structure", "content").agg(F.count("*").alias("weight"))
+    components = connected_components(_alike(cases, min_structure, min_content))
     members = materialize(
-        regions.join(connected_components(_alike(cases, min_similarity)), "node", "left")
-        .withColumn("cluster_id", F.coalesce("component", "node"))
+        salted_join(regions, components, ["node"], "url", "left").withColumn(
+            "cluster_id", F.coalesce("component", "node")
+        )
     )
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_regions"), F.count_distinct("url").alias("cluster_pages")
     )
-    return members.join(materialize(sizes), "cluster_id").select(
-        "url",
-        "group_lv1",
+    return salted_join(members, sizes, ["cluster_id"], "url").select(
+        *_REGION,
         "last_seen",
         "cluster_id",
         "cluster_regions",
         "cluster_pages",
-        F.array_join("traits", "; ").alias("traits"),
+        F.array_join(F.concat("structure", "content"), "; ").alias("traits"),
         "sample_text",
     )
 
 
 def _describe(unmatched: DataFrame) -> DataFrame:
-    """Each page's regions with the traits of their last sighting, and a ``node`` id for those."""
-    is_link = F.col("datatype") == "href"
+    """Each page's regions, as all their sightings show them, and a ``node`` id for that.
+
+    The structure is every kind of element ever seen in the region. The content is the words and
+    link targets of more than half of its sightings, which leaves out what rotates.
+    """
     element = F.coalesce(F.nullif(shape("sub_xpath"), F.lit("")), last_tag("xpath"))
+    words = F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}+"), 0)
+    targets = F.array(F.concat(F.lit("/"), link_kind("value")), link_target("value"))
     content = (
-        F.when(is_link, F.concat(F.lit("links to /"), link_kind("value")))
-        .when(F.col("value").rlike(r"^[^\p{L}]*\z"), "shows figures")
-        .when(F.length("value") > 80, "shows prose")
-        .otherwise("shows labels")
+        F.when(F.col("datatype") == "href", _labelled("links to ", targets))
+        .when(F.col("datatype") != "innerHTML", _labelled("says ", words))
+        .otherwise(F.array())
     )
-    traits = F.array(F.concat_ws(" of ", "datatype", element), content)
+    traits = F.concat(F.array(F.concat_ws(" of ", "datatype", element)), content)
+    # A null trait stands for the region itself, and so counts all its sightings.
+    seen = (
+        unmatched.select("*", F.posexplode(F.array_append(traits, None)).alias("place", "trait"))
+        .groupBy(*_REGION, (F.col("place") == 0).alias("is_structure"), "trait")
+        .agg(
+            F.count_distinct("insert_time").alias("sightings"),
+            F.max("insert_time").alias("last_seen"),
+            F.expr("min(IF(trait IS NULL AND datatype IN ('text', 'alt'), value, NULL)) AS text"),
+        )
+    )
+    lasting = """filter(collect_list(IF(is_structure, NULL, struct(trait, sightings))),
+                        each -> each.trait IS NOT NULL AND 2 * each.sightings > max(sightings))"""
     return (
-        unmatched.withColumn("trait", F.explode(traits))
-        .groupBy("url", "group_lv1", F.col("insert_time").alias("last_seen"))
+        seen.groupBy(*_REGION)
         .agg(
-            F.sort_array(F.collect_set("trait")).alias("traits"),
-            F.expr("min(IF(datatype IN ('text', 'alt'), value, NULL)) AS sample_text"),
+            F.max("last_seen").alias("last_seen"),
+            F.expr("sort_array(collect_list(IF(is_structure, trait, NULL))) AS structure"),
+            F.expr(f"sort_array({lasting}.trait) AS content"),
+            F.min("text").alias("sample_text"),
         )
-        .groupBy("url", "group_lv1")
-        .agg(F.max(F.struct("last_seen", "traits", "sample_text")).alias("last"))
-        .select("url", "group_lv1", "last.*")
-        .withColumn("node", F.hex(set_digest(F.col("traits"))))
+        .withColumn("node", F.hex(set_digest(F.concat("structure", "content"))))
     )
 
 
-def _alike(cases: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of a case and a bucket's leader whose traits are at least that similar (Jaccard)."""
-    placed = materialize(cases.withColumn("bucket", F.explode(_buckets())))
-    commonest = F.max(F.struct("weight", "node", "traits"))
-    leaders = placed.groupBy("bucket").agg(commonest.alias("leader"))
-    similarity = F.expr(
-        "size(array_intersect(traits, leader.traits)) / size(array_union(traits, leader.traits))"
-    )
-    return (
-        placed.join(materialize(leaders), "bucket")
-        .where(similarity >= min_similarity)
-        .select("node", F.col("leader.node").alias("leader"))
-    )
+def _labelled(label: str, values: Column) -> Column:
+    return F.transform(F.array_compact(values), lambda value: F.concat(F.lit(label), value))
+
+
+def _alike(cases: DataFrame, min_structure: float, min_content: float) -> DataFrame:
+    """Pairs of a case and a leader of one of its buckets that it matches."""
+
+    def reaches(name: str, leader: Column, share: float) -> Column:
+        both = F.size(F.array_intersect(name, leader[name]))
+        return both >= share * F.size(F.array_union(name, leader[name]))
+
+    def matches(leader: Column) -> Column:
+        return reaches("structure", leader, min_structure) & reaches("content", leader, min_content)
+
+    commonest = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
+    waiting, rounds = materialize(cases.withColumn("bucket", F.explode(_buckets()))), []
+    while not (rounds and waiting.isEmpty()):
+        leaders = (
+            waiting.withColumn("place", F.row_number().over(commonest))
+            .where(F.col("place") <= LEADERS_PER_ROUND)
+            .groupBy("bucket")
+            .agg(F.collect_list(F.struct("node", "structure", "content")).alias("leaders"))
+        )
+        tried = salted_join(waiting, leaders, ["bucket"], "node")
+        matched = F.filter("leaders", matches)["node"].alias("matched")
+        rounds.append(materialize(tried.select(*waiting.columns, matched)))
+        waiting = rounds[-1].where("size(matched) = 0").drop("matched")
+    return reduce(DataFrame.union, rounds).select("node", F.explode("matched").alias("leader"))
 
 
 def _buckets() -> Column:
-    return F.expr(
-        f"""transform(sequence(1, {BANDS}), band -> xxhash64(
-                transform(sequence(1, {HASHES_PER_BAND}), seed -> array_min(
-                    transform(traits, trait -> xxhash64(band, seed, trait))))))"""
-    )
+    def least(name: str, seed: int) -> str:
+        return f"array_min(transform({name}, trait -> xxhash64(band, {seed}, trait)))"
+
+    hashes = ", ".join([least("structure", 1), least("structure", 2), least("content", 3)])
+    return F.expr(f"transform(sequence(1, {BANDS}), band -> xxhash64({hashes}))")

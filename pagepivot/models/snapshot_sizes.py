@@ -13,10 +13,10 @@ from pagepivot.runtime import materialize
 from pagepivot.schemas import SNAPSHOT
 
 
-def expected_sizes(attributes: DataFrame, history: int = 5) -> DataFrame:
+def expected_sizes(attributes: DataFrame) -> DataFrame:
     """The ``actual_rows`` of each page's newest snapshot, and the ``expected_rows`` without it.
 
-    The estimate is the median of the page's ``history`` previous snapshots. A page without any
+    The estimate is the median of all the page's earlier snapshots. A page without any
     gets the median of its kind of page, and failing that the median of all snapshots.
     """
     newest_first = Window.partitionBy("url").orderBy(F.desc("insert_time"))
@@ -26,8 +26,7 @@ def expected_sizes(attributes: DataFrame, history: int = 5) -> DataFrame:
         .withColumn("kind", link_kind("url"))
     )
     training = sizes.where("age > 0")
-    recent = training.where(F.col("age") <= history)
-    of_page = recent.groupBy("url").agg(F.median("attribute_rows").alias("of_page"))
+    of_page = training.groupBy("url").agg(F.median("attribute_rows").alias("of_page"))
     of_kind = materialize(training.groupBy("kind").agg(_rough_median().alias("of_kind")))
     overall = training.agg(_rough_median()).first()[0]
     return (

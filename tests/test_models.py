@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagepivot.analytics.promotions import promotion_rows
 from pagepivot.expected import expected_sql
+from pagepivot.models import region_classes, region_clusters
 from pagepivot.models.promotion_removal import INPUTS, predict_removals, removal_examples
 from pagepivot.models.region_classes import predict_region_classes
 from pagepivot.models.region_clusters import cluster_unnamed_regions
@@ -65,6 +67,18 @@ def test_region_classes_with_one_class_or_no_training_data(spark):
         assert tuples(predicted, "predicted_class", "confidence") == [expected]
 
 
+def test_the_feature_width_does_not_depend_on_the_number_of_classes(spark, monkeypatch):
+    def report_width(**settings):
+        raise LookupError(settings["numFeatures"])
+
+    monkeypatch.setattr(region_classes, "HashingTF", report_width)
+    regions = [f"div[{number}]" for number in range(1_100)]
+    book = RuleBook(frame(spark, RULES, rule_rows(*((region, "", region) for region in regions))))
+    rows = [attribute(f"{r}/a", "text", "x", insert_time=hour) for r in regions for hour in "12"]
+    with pytest.raises(LookupError, match="4096"):
+        predict_region_classes(frame(spark, ATTRIBUTES, rows), book)
+
+
 @for_query("promotion_removal_model")
 def test_removals_are_labelled_from_each_pages_last_two_snapshots(result, tables):
     last = [row for row in sql(tables, "promotion_hours") if not row["next_time"]]
@@ -141,6 +155,39 @@ def test_expected_sizes_ignore_the_newest_snapshots(spark):
     assert tuples(expected_sizes(frame(spark, ATTRIBUTES, rows[:1])), "expected_rows") == [(None,)]
 
 
+def test_expected_sizes_use_a_pages_whole_history(spark):
+    history = [3] * 7 + [8] * 5 + [1]
+    rows = [
+        attribute(f"p[{number}]", "text", "x", insert_time=f"{hour:02}")
+        for hour, size in enumerate(history)
+        for number in range(size)
+    ]
+    assert tuples(expected_sizes(frame(spark, ATTRIBUTES, rows)), "expected_rows") == [(3,)]
+
+
+def test_clusters_go_by_lasting_content_and_leftovers_find_each_other(spark, monkeypatch):
+    monkeypatch.setattr(region_clusters, "LEADERS_PER_ROUND", 1)
+    monkeypatch.setattr(region_clusters, "_buckets", lambda: F.array(F.lit(0)))
+    sightings = {
+        "a": ["We use cookies"],
+        "b": ["We use cookies today", "We use cookies here", "Back soon"],
+        "c": ["Free shipping today"],
+        "d": ["Free shipping tomorrow"],
+        "e": ["Copyright Shop Ltd"],
+        "f": ["Copyright Other Shop Ltd"],
+    }
+    rows = [
+        attribute("div/p", "text", text, url, str(hour))
+        for url, texts in sightings.items()
+        for hour, text in enumerate(texts)
+    ]
+    no_rules, clusters = RuleBook(frame(spark, RULES, [])), defaultdict(str)
+    clustered = cluster_unnamed_regions(frame(spark, ATTRIBUTES, rows), no_rules)
+    for url, cluster in tuples(clustered, "url", "cluster_id"):
+        clusters[cluster] += url
+    assert sorted(clusters.values()) == ["ab", "cd", "ef"]
+
+
 def test_clusters_recover_planted_kinds_wherever_they_lie(spark):
     kinds = {
         "gallery": [
