@@ -7,6 +7,7 @@ from pagepivot.functions.links import after, before, is_web_link, link_target
 from pagepivot.operators.gates import latest_rows
 from pagepivot.operators.graphs import nearest_start, page_rank
 from pagepivot.operators.routing import route_urls
+from pagepivot.operators.skew import lookup
 from pagepivot.runtime import materialize
 from pagepivot.schemas import SNAPSHOT
 
@@ -55,11 +56,10 @@ def click_depth(attributes: DataFrame) -> DataFrame:
     """How many clicks each page lies from the nearest home page; null if none leads to it."""
     pages = materialize(_pages(attributes).toDF("node"))
     named = F.array_distinct(F.array("value", link_target("value")))
-    edges = (
-        _current_hrefs(attributes)
-        .select(F.col("url").alias("source"), F.explode(named).alias("target"))
-        .join(pages.toDF("target"), "target", "left_semi")
+    links = _current_hrefs(attributes).select(
+        F.col("url").alias("source"), F.explode(named).alias("target")
     )
+    edges = lookup(links, pages.toDF("target"), ["target"], "source", "left_semi")
     routes = nearest_start(pages.where(F.col("node").rlike(_HOME_PAGE)), edges)
     return pages.join(routes, "node", "left").toDF("url", "depth", "home_url")
 
@@ -80,7 +80,7 @@ def _hrefs(attributes: DataFrame) -> DataFrame:
 
 
 def _current_hrefs(attributes: DataFrame) -> DataFrame:
-    return latest_rows(_hrefs(attributes).select(*SNAPSHOT, "value").distinct(), among=attributes)
+    return latest_rows(_hrefs(attributes).select(*SNAPSHOT, "value"), among=attributes)
 
 
 def _web_links(hrefs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepivot.operators.classify import RuleBook, blank_nulls, classify, split_branches
+from pagepivot.operators.classify import RuleBook, blank_nulls, classify
 from pagepivot.operators.gates import latest_rows
 from pagepivot.operators.timeline import compare_snapshots, timeline
 from pagepivot.schemas import SNAPSHOT
@@ -50,9 +50,11 @@ def breadcrumbs(attributes: DataFrame, book: RuleBook) -> DataFrame:
                      steps -> substring_index(item_path, '/', steps))"""
     )
     at_prefix = Window.partitionBy("url", "prefix")
+    items = classify(attributes, book).where(
+        "branch = 'menu' AND datatype = 'innerHTML' AND endswith(xpath, '/a')"
+    )
     return (
-        latest_rows(split_branches(classify(attributes, book)).menu, among=attributes)
-        .where("datatype = 'innerHTML' AND endswith(xpath, '/a')")
+        latest_rows(items.select(*SNAPSHOT, "xpath", "value"), among=attributes)
         .selectExpr("url", "left(xpath, length(xpath) - 2) AS item_path", "value AS title")
         .repartition("url")
         .withColumn("prefix", F.explode(prefixes))

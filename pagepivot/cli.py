@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pagepivot import schemas
 from pagepivot.catalog import all_queries
 from pagepivot.operators.gates import SnapshotRefused, latest_rows, snapshots_of
+from pagepivot.plans.attribute_store import fan_out
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
@@ -22,9 +24,9 @@ from pagepivot.settings import CrawlSettings, ReportSettings
 from pagepivot.sources.csv_files import export_csv
 from pagepivot.sources.database import ReportDatabase
 from pagepivot.sources.rule_files import read_class_rules
-from pagepivot.sources.store import open_table
-from pagepivot.streaming.feeds import read_feed
-from pagepivot.streaming.loads import CrawlStream, ReportStream
+from pagepivot.sources.store import has_commits, open_table
+from pagepivot.streaming.feeds import read_feed, read_writes
+from pagepivot.streaming.loads import CrawlFollower, CrawlStream, ReportStream
 from pagepivot.streaming.monitors import ArrivalVolumes, ErrorRates, RegionAlerts
 
 _OPTIONS = {
@@ -72,8 +74,9 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the crawl job and then the report job."""
     locations = args.captures, args.profiles, args.rules, args.output
-    rows = crawl_and_report(spark, *locations, args.crawl_settings, args.report_settings)
-    _show("rows in the report", rows)
+    outcome = crawl_and_report(spark, *locations, args.crawl_settings, args.report_settings)
+    _show("snapshots loaded", outcome.counts)
+    _show("rows in the report", outcome.report)
 
 
 def reload(spark: SparkSession, args: Namespace) -> None:
@@ -90,16 +93,21 @@ def stream_crawl(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_report(spark: SparkSession, args: Namespace) -> None:
-    """Run the report job on files of attribute rows as they arrive."""
-    rules = read_class_rules(spark, args.rules)
-    job = ReportStream(spark, args.output, rules, args.report_settings)
-    job.start(read_feed(spark, args.store, schemas.ATTRIBUTES), args.every).awaitTermination()
+    """Run the report job on attribute rows as they arrive, in files or in a crawl's store."""
+    job = args.output, read_class_rules(spark, args.rules), args.report_settings
+    crawl_output, _, table = args.store.rstrip("/").rpartition("/")
+    if table == "attributes" and has_commits(spark, args.store):
+        stream = CrawlFollower(spark, crawl_output or ".", *job).start(args.every)
+    else:
+        arriving = read_feed(spark, args.store, schemas.ATTRIBUTES)
+        stream = ReportStream(spark, *job).start(arriving, args.every)
+    stream.awaitTermination()
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep tables of arrival volumes, error rates and unnamed regions as files arrive."""
-    attributes = read_feed(spark, args.store, schemas.STORED_ATTRIBUTES)
-    errors = read_feed(spark, args.errors, schemas.ERRORS)
+    """Keep tables of arrival volumes, error rates and unnamed regions as rows arrive."""
+    attributes = _arrivals(spark, args.store, schemas.STORED_ATTRIBUTES)
+    errors = _arrivals(spark, args.errors, schemas.ERRORS)
     rules = read_class_rules(spark, args.rules)
     running = [
         ArrivalVolumes(spark, args.output).start(attributes, args.every),
@@ -133,11 +141,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write each page's newest report as CSV files."""
     stored = open_table(spark, args.report, schemas.REPORT).read()
-    rows = latest_rows(stored.distinct(), among=stored)
+    rows = latest_rows(stored, among=stored)
     in_menu = rows.pivot_class == args.report_settings.menu_class
     print(export_csv(rows.where(in_menu), rows.where(~in_menu), args.output), "files written")
 
 
+def split_store(spark: SparkSession, args: Namespace) -> None:
+    """Add the store's new snapshots to a table per page profile."""
+    attributes = open_table(spark, args.store, schemas.STORED_ATTRIBUTES).read()
+    profiles = spark.read.schema(schemas.PROFILES).parquet(args.profiles)
+    _show("profile tables", fan_out(attributes, profiles, args.output))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the crawl, report and history tables so that each is read from one commit."""
     tables = [
@@ -168,6 +183,7 @@ _COMMANDS = {
     recover: ["documents", "output", "settings"],
     publish: ["report", "jdbc-url", "settings"],
     export: ["report", "output", "settings"],
+    split_store: ["store", "profiles", "output"],
     compact: ["output"],
     query: ["name", "tables", "output"],
 }
@@ -204,6 +220,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"refused: {refusal}") from None
 
 
+def _arrivals(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
+    return (read_writes if has_commits(spark, location) else read_feed)(spark, location, columns)
+
+
 def _show_run(outcome: ReportRun) -> None:
     _show("snapshots loaded", outcome.counts)
     _show("refused", outcome.refused)

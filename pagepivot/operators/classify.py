@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pagepivot.functions.constants import constant
+from pagepivot.operators.skew import lookup
 from pagepivot.runtime import bounded_rows, materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, ATTRIBUTES, RULES
 
@@ -86,7 +87,7 @@ def classify_exact(rows: DataFrame, book: RuleBook) -> DataFrame:
     if rules is None:
         last_class = F.max_by("class_name", "rule_no").alias("region_class")
         winners = materialize(book.table("exact").groupBy("group_lv1").agg(last_class))
-        return rows.join(winners, "group_lv1", "left").select(*rows.columns, "region_class")
+        return _with_winners(rows, winners)
 
     classes = constant({rule.group_lv1: rule.class_name for rule in rules}, "map<string, string>")
     return rows.withColumn("region_class", classes[F.col("group_lv1")])
@@ -101,7 +102,7 @@ def classify_substring(rows: DataFrame, book: RuleBook) -> DataFrame:
     if rules is None:
         last_rule = F.max_by(F.struct("group_lv2", "class_name"), "rule_no").alias("menu_rule")
         winners = materialize(substring_matches(rows, book).groupBy("xpath").agg(last_rule))
-        return rows.join(winners, "xpath", "left").select(*rows.columns, "menu_rule")
+        return _with_winners(rows, winners)
 
     xpath = F.col("xpath")
     winner = F.when(F.lit(False), 0)
@@ -164,16 +165,16 @@ def classify(attributes: DataFrame, book: RuleBook) -> DataFrame:
     return assign_branches(content_rows(attributes), book).where("branch != 'dropped'")
 
 
-def split_branches(classified: DataFrame) -> Branches:
-    """Part classified rows by branch and collapse repeated rows.
+def split_branches(classified: DataFrame, is_distinct: bool = False) -> Branches:
+    """Part classified rows by branch, and collapse repeated rows unless the input ``is_distinct``.
 
     Repeats are combined before any shuffle by snapshot, so that a row delivered millions of times
     cannot swell the task that later orders its snapshot.
     """
 
     def branch(name: str, *columns: str) -> DataFrame:
-        rows = classified.where(F.col("branch") == name)
-        return rows.select(*columns).distinct()
+        rows = classified.where(F.col("branch") == name).select(*columns)
+        return rows if is_distinct else rows.distinct()
 
     return Branches(
         menu=branch("menu", *ATTRIBUTE_KEY, "value", "class_name"),
@@ -181,3 +182,10 @@ def split_branches(classified: DataFrame) -> Branches:
         ignored=branch("ignored", *ATTRIBUTES.names),
         unmatched=branch("unmatched", *ATTRIBUTES.names),
     )
+
+
+def _with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Look up each row's path in a table of two columns. All shops share a template's paths."""
+    path, outcome = winners.columns
+    found = lookup(rows, winners, [path], F.struct(*rows.columns[:2]), "left")
+    return found.select(*rows.columns, outcome)

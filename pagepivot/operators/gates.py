@@ -2,10 +2,6 @@
 
 Large tables are reduced to one row per snapshot or page before they meet, and are narrowed by the
 whole snapshot key, so a page with years of history is spread like any other.
-
-Rows are made distinct *before* they are narrowed. When the keys are few enough to broadcast, Spark
-moves the narrowing down to the scan by itself; when they are not, the copies of a row that was
-delivered millions of times have collapsed before they could all go to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagepivot.runtime import materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, SNAPSHOT
+from pagepivot.sources.selections import select_keys
 
 
 class SnapshotRefused(ValueError):
@@ -30,8 +27,8 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
 
 
 def latest_rows(rows: DataFrame, among: DataFrame) -> DataFrame:
-    """The ``rows`` that belong to their page's newest snapshot ``among`` those of a table."""
-    return rows.join(materialize(latest_snapshot(snapshots_of(among))), SNAPSHOT, "left_semi")
+    """The distinct ``rows`` of each page's newest snapshot ``among`` those of a table."""
+    return select_keys(latest_snapshot(snapshots_of(among))).restrict(rows, distinct=True)
 
 
 def load_counts(rows: DataFrame, name: str = "row_count") -> DataFrame:
@@ -95,9 +92,10 @@ def check_requests(
     If ``strict``, a request that is not ready is an error.
     """
     resolved = resolve_requests(requests, attributes).select("request_id", *SNAPSHOT)
-    wanted = materialize(snapshots_of(resolved))
-    stored = attributes.select(*ATTRIBUTE_KEY).distinct().join(wanted, SNAPSHOT, "left_semi")
-    counts = counts_by_table(wanted, attribute_rows=stored, report_rows=report)
+    wanted = select_keys(resolved)
+    stored = wanted.restrict(attributes.select(*ATTRIBUTE_KEY), distinct=True)
+    reported = wanted.in_hours(report)
+    counts = counts_by_table(wanted.keys, attribute_rows=stored, report_rows=reported)
     status = F.expr(
         """CASE WHEN report_rows > 0 THEN 'already_loaded'
                 WHEN attribute_rows = 0 THEN 'no_data'

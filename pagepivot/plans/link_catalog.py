@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepivot.functions.links import cell_entries
-from pagepivot.operators.gates import pending_snapshots, snapshots_of
+from pagepivot.operators.gates import pending_snapshots
 from pagepivot.runtime import materialize
 from pagepivot.schemas import NUMBER, SNAPSHOT, TEXT, schema
-from pagepivot.sources.store import Selection, Table, select_keys
+from pagepivot.sources.selections import Selection, select_keys
+from pagepivot.sources.store import Table
 
 CATALOG = schema(
     link=TEXT,
@@ -20,9 +21,9 @@ CATALOG = schema(
 )
 
 
-def catalog_table(spark: SparkSession, location: str) -> Table:
-    """The catalog stored at ``location``."""
-    return Table(spark, location, CATALOG, ["link"])
+def catalog_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> Table:
+    """The catalog stored at ``location``, in so many hash ``buckets`` of links."""
+    return Table(spark, location, CATALOG, ["link"], buckets=buckets)
 
 
 def merge_into_catalog(catalog: Table, report: DataFrame) -> None:
@@ -31,7 +32,8 @@ def merge_into_catalog(catalog: Table, report: DataFrame) -> None:
     The catalog records which snapshots it has counted in the write that counts them, so one that
     is delivered again is passed over. Only the links of new snapshots are rewritten.
     """
-    fresh = select_keys(pending_snapshots(snapshots_of(report), catalog.inputs()))
+    offered = select_keys(report)
+    fresh = select_keys(pending_snapshots(offered.keys, catalog.inputs(offered)))
     if fresh.count:
         additions = materialize(_combine(_sightings(report, fresh)))
         links = select_keys(additions, catalog.key)

@@ -22,7 +22,8 @@ from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import scratch_folder
 from pagepivot.schemas import ATTRIBUTE_KEY, SNAPSHOT, STORED_ATTRIBUTES
 from pagepivot.sources.inputs import input_path, read_input
-from pagepivot.sources.store import Table, select_keys
+from pagepivot.sources.selections import select_keys
+from pagepivot.sources.store import Table
 
 
 def crawl_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def html_to_report(spark: SparkSession, folder: str) -> DataFrame:
         profiles=input_path(folder, "page_profiles"),
         rules=input_path(folder, "class_rules"),
         output=scratch_folder(spark, "crawl-and-report"),
-    )
+    ).report
 
 
 def report_load_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def report_load_restart(spark: SparkSession, folder: str) -> DataFrame:
         job.write_logs(unfinished)
     job.load(snapshots.keys)
     job.load(snapshots.keys)
-    return job.counts(snapshots)
+    return job.counts(snapshots, written={})
 
 
 def unmatched_log_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +150,7 @@ def _branches(job: ReportJob) -> Branches:
 
 def _load_log(log: Table, rows: DataFrame) -> DataFrame:
     written = log.append(rows)
-    snapshots = select_keys(written)
-    read_back(snapshots, logged_rows=log)
+    read_back(select_keys(written), {"logged_rows": log}, {"logged_rows": written})
     return written
 
 

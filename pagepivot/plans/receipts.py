@@ -1,19 +1,37 @@
 """What a load leaves behind as proof: row counts read back from the tables that it wrote."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagepivot.operators.gates import counts_by_table
 from pagepivot.runtime import materialize
-from pagepivot.sources.store import PlainTable, Selection
+from pagepivot.schemas import SNAPSHOT
+from pagepivot.sources.selections import Selection
+from pagepivot.sources.store import PlainTable
 
 log = logging.getLogger(__name__)
 
 
-def read_back(snapshots: Selection, **tables: PlainTable) -> DataFrame:
-    """For each of ``snapshots``, the number of rows that each of the named tables holds now."""
-    stored = {name: table.read_days(snapshots) for name, table in tables.items()}
-    counts = materialize(counts_by_table(snapshots.keys, **stored))
-    log.info("read back %s of %d snapshots", ", ".join(tables), snapshots.count)
-    return counts
+class CountMismatch(RuntimeError):
+    """A table holds more or fewer rows of a snapshot than a load has just written to it."""
+
+
+def read_back(
+    snapshots: Selection, tables: Mapping[str, PlainTable], written: Mapping[str, DataFrame]
+) -> DataFrame:
+    """For each of ``snapshots``, the number of rows that each of the named ``tables`` holds now.
+
+    Where ``written`` has rows under a table's name, the two must agree for every snapshot.
+    """
+    stored = {name: table.read_near(snapshots) for name, table in tables.items()}
+    sent = {f"sent_{name}": rows for name, rows in written.items()}
+    counts = materialize(counts_by_table(snapshots.keys, **stored, **sent))
+    differs = F.expr(" OR ".join(["false", *(f"{name} != sent_{name}" for name in written)]))
+    wrong, *totals = counts.agg(F.max(F.when(differs, F.struct("*"))), *map(F.sum, tables)).first()
+    if wrong:
+        raise CountMismatch(f"what was read back is not what was written: {wrong.asDict()}")
+    log.info("%d snapshots hold %s", snapshots.count, dict(zip(tables, totals)))
+    return counts.select(*SNAPSHOT, *tables)

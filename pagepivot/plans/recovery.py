@@ -6,7 +6,8 @@ from pagepivot.operators.audit import open_documents, replay_documents
 from pagepivot.runtime import cached, run_together
 from pagepivot.schemas import AUDIT_DOCUMENTS, REPORT, TEXT, schema
 from pagepivot.settings import MENU_CLASS
-from pagepivot.sources.store import Table, select_keys
+from pagepivot.sources.selections import select_keys
+from pagepivot.sources.store import Table
 
 UNREADABLE_DOCUMENTS = schema(AUDIT_DOCUMENTS, problem=TEXT)
 

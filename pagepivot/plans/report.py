@@ -5,7 +5,7 @@ snapshot thus counts as loaded only when all of it is, and any run can be repeat
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from pagepivot import schemas
 from pagepivot.operators import gates
 from pagepivot.operators.audit import MAIN_COLUMNS, MENU_COLUMNS, audit_documents
-from pagepivot.operators.classify import Branches, RuleBook, classify, split_branches
+from pagepivot.operators.classify import RuleBook, classify, split_branches
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.pivot import union_report
 from pagepivot.operators.sections import WALK_ORDER, main_rows
 from pagepivot.plans.receipts import read_back
-from pagepivot.runtime import cached, materialize, run_together
+from pagepivot.runtime import cached, materialize, run_together, working_tables
 from pagepivot.schemas import SNAPSHOT
 from pagepivot.settings import ReportSettings
+from pagepivot.sources.csv_files import export_csv
 from pagepivot.sources.rule_files import read_class_rules
-from pagepivot.sources.store import PlainTable, Selection, Table, open_table, select_keys
+from pagepivot.sources.selections import Selection, select_keys
+from pagepivot.sources.store import PlainTable, Table, open_table
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +56,10 @@ class ReportBatch(NamedTuple):
 
 
 class ReportRun(NamedTuple):
-    """The report ``rows`` that a run wrote, its ``counts`` per snapshot, what it ``refused``."""
+    """The report ``rows`` that a run wrote, its ``counts`` per snapshot, what it ``refused``.
+
+    A refusal's ``reason`` is ``already_loaded`` or ``no_data``.
+    """
 
     rows: DataFrame
     counts: DataFrame
@@ -102,7 +107,7 @@ class ReportJob:
         If ``strict``, a refusal is an error and nothing is written.
         """
         wanted = select_keys(snapshots)
-        stored = gates.require_snapshot(wanted.keys, self.store.read_days(wanted), strict)
+        stored = gates.require_snapshot(wanted.keys, self.store.read_near(wanted), strict)
         return self._load(wanted, stored, strict)
 
     def reload(self, requests: DataFrame) -> ReportRun:
@@ -116,62 +121,79 @@ class ReportJob:
         unanswerable = resolved.where("has_data IS NULL")
         refused = self.tables.refused_requests.replace(answered, unanswerable)
         snapshots = select_keys(resolved.where("has_data"))
-        return self._run(snapshots, refused)
+        return self._run(snapshots, refused.withColumn("reason", F.lit("no_data")))
 
-    def refresh(self, snapshots: Selection) -> DataFrame:
-        """Bring all tables up to date for ``snapshots``; return their report rows as read back."""
+    def refresh(self, snapshots: Selection) -> dict[str, DataFrame]:
+        """Bring all tables up to date for ``snapshots``; return the rows written to each."""
         if not snapshots.count:
-            return self.tables.report.empty()
+            return {"report_rows": self.tables.report.empty()}
         with self.prepare(snapshots) as batch:
-            self.write_logs(batch)
-            return self.write_report(batch)
+            return self.write_logs(batch) | {"report_rows": self.write_report(batch)}
+
+    def content(self, snapshots: Selection) -> DataFrame:
+        """The distinct, classified rows of ``snapshots``. Nothing else reads the store's values."""
+        classified = classify(self.store.read_near(snapshots), self.book)
+        rows = classified.select(*schemas.ATTRIBUTES.names, "class_name", "branch")
+        return snapshots.restrict(rows, distinct=True)
 
     @contextmanager
     def prepare(self, snapshots: Selection) -> Iterator[ReportBatch]:
-        """Classify the snapshots, and hold the working rows, which both audit and report use."""
-        classified = classify(self.store.read_days(snapshots), self.book)
-        branches = Branches(*map(snapshots.restrict, split_branches(classified)))
-        menu = menu_rows(branches.menu).select(*SNAPSHOT, *MENU_COLUMNS)
-        main = main_rows(branches.main, self.settings).select(*SNAPSHOT, *MAIN_COLUMNS, *WALK_ORDER)
-        with cached(menu), cached(main):
-            yield ReportBatch(
-                snapshots,
-                branches.unmatched,
-                branches.ignored,
-                audit_documents(menu, main, snapshots.keys, self.settings),
-                union_report(menu, main, self.settings.menu_class),
-            )
-
-    def write_logs(self, batch: ReportBatch) -> None:
+        """Read the snapshots once, and hold the working rows, which both audit and report use."""
+        with working_tables(self.store.spark) as keep:
+            branches = split_branches(keep(self.content(snapshots)), is_distinct=True)
+            menu = menu_rows(branches.menu).select(*SNAPSHOT, *MENU_COLUMNS)
+            main = main_rows(branches.main, self.settings)
+            main = main.select(*SNAPSHOT, *MAIN_COLUMNS, *WALK_ORDER)
+            with cached(menu), cached(main):
+                yield ReportBatch(
+                    snapshots,
+                    branches.unmatched,
+                    branches.ignored,
+                    audit_documents(menu, main, snapshots.keys, self.settings),
+                    union_report(menu, main, self.settings.menu_class),
+                )
+
+    def write_logs(self, batch: ReportBatch) -> dict[str, DataFrame]:
         """Write the unmatched, ignore and audit logs. A failure of any of them fails the run."""
-        writes = [
-            lambda: self.tables.audit_log.replace(batch.snapshots, batch.audit),
-            lambda: self.tables.unmatched_log.replace(batch.snapshots, batch.unmatched),
-            lambda: self.tables.ignore_log.replace(batch.snapshots, batch.ignored),
-        ]
-        run_together(self.store.spark, writes)
+        tables, snapshots = self.tables, batch.snapshots
+        writes = {
+            "audit_rows": lambda: tables.audit_log.replace(snapshots, batch.audit),
+            "unmatched_rows": lambda: tables.unmatched_log.replace(snapshots, batch.unmatched),
+            "ignored_rows": lambda: tables.ignore_log.replace(snapshots, batch.ignored),
+        }
+        return dict(zip(writes, run_together(self.store.spark, writes.values())))
 
     def write_report(self, batch: ReportBatch) -> DataFrame:
         """Write the report, which marks the snapshots as loaded, even those without rows."""
+        if folder := self.settings.export_folder:
+            in_menu = F.col("pivot_class") == self.settings.menu_class
+            export_csv(batch.report.where(in_menu), batch.report.where(~in_menu), folder)
         return self.tables.report.replace(batch.snapshots, batch.report, batch.snapshots.keys)
 
-    def counts(self, snapshots: Selection) -> DataFrame:
-        """The rows that the report and each log hold for each of ``snapshots``."""
-        return read_back(
-            snapshots,
-            report_rows=self.tables.report,
-            unmatched_rows=self.tables.unmatched_log,
-            ignored_rows=self.tables.ignore_log,
-            audit_rows=self.tables.audit_log,
-        )
+    def counts(
+        self, snapshots: Selection, written: Mapping[str, DataFrame], **others: PlainTable
+    ) -> DataFrame:
+        """The rows that the report, each log and ``others`` hold for each of ``snapshots``.
+
+        They are checked against what :meth:`refresh` has ``written``.
+        """
+        own = {
+            "report_rows": self.tables.report,
+            "unmatched_rows": self.tables.unmatched_log,
+            "ignored_rows": self.tables.ignore_log,
+            "audit_rows": self.tables.audit_log,
+        }
+        return read_back(snapshots, others | own, written)
 
     def _load(self, wanted: Selection, stored: DataFrame, strict: bool) -> ReportRun:
         report = self.tables.report
-        loaded = report.read_days(wanted).select(*SNAPSHOT).unionByName(report.inputs(wanted))
+        loaded = report.read_near(wanted).select(*SNAPSHOT).unionByName(report.inputs(wanted))
         pending = select_keys(gates.pending_snapshots(stored, loaded, strict))
         log.info("%d of %d snapshots refused", wanted.count - pending.count, wanted.count)
-        return self._run(pending, refused=wanted.keys.join(pending.keys, SNAPSHOT, "left_anti"))
+        reasons = gates.snapshots_of(loaded).withColumn("reason", F.lit("already_loaded"))
+        refused = wanted.keys.join(pending.keys, SNAPSHOT, "left_anti")
+        return self._run(pending, refused.join(reasons, SNAPSHOT, "left").fillna("no_data", "reason"))
 
     def _run(self, snapshots: Selection, refused: DataFrame) -> ReportRun:
-        rows = self.refresh(snapshots)
-        return ReportRun(rows, self.counts(snapshots), refused)
+        written = self.refresh(snapshots)
+        return ReportRun(written["report_rows"], self.counts(snapshots, written), refused)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepivot.operators.classify import blank_nulls
-from pagepivot.operators.gates import pending_snapshots, snapshots_of
+from pagepivot.operators.gates import pending_snapshots
 from pagepivot.operators.windows import so_far
 from pagepivot.runtime import materialize
 from pagepivot.schemas import NUMBER, POSITION, SNAPSHOT, TEXT, schema
-from pagepivot.sources.store import Selection, Table, select_keys
+from pagepivot.sources.selections import Selection, select_keys
+from pagepivot.sources.store import Table
 
 SLOT = ["url", *POSITION]
 SLOT_HISTORY = schema(
@@ -28,18 +29,19 @@ SLOT_HISTORY = schema(
 )
 
 
-def history_table(spark: SparkSession, location: str) -> Table:
-    """The slot history stored at ``location``."""
-    return Table(spark, location, SLOT_HISTORY, [*SLOT, "valid_from"])
+def history_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> Table:
+    """The slot history stored at ``location``, in so many hash ``buckets`` of pages."""
+    return Table(spark, location, SLOT_HISTORY, [*SLOT, "valid_from"], buckets=buckets)
 
 
 def merge_into_history(history: Table, report: DataFrame) -> None:
     """Add whole snapshots of the report to the history, in any order, skipping known ones."""
-    known = history.inputs()
-    fresh = select_keys(pending_snapshots(snapshots_of(report), known))
+    offered = select_keys(report)
+    known = history.inputs(offered)
+    fresh = select_keys(pending_snapshots(offered.keys, known))
     if fresh.count:
         hours = materialize(_merged_hours(known, fresh.keys))
-        reached = materialize(_reached_versions(history.read(), hours))
+        reached = materialize(_reached_versions(history.read_near(fresh), hours))
         pieces = _cut(reached, hours).unionByName(_new_versions(report, fresh, hours))
         history.replace(select_keys(reached, history.key), _join_up(pieces), fresh.keys)
 

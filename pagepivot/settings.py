@@ -69,6 +69,7 @@ class ReportSettings:
         table_name: Name of the main branch's audit documents; the menu's get ``_sub`` appended.
         order: ``natural`` puts ``li[2]`` before ``li[10]``; ``binary`` sorts paths by code point.
         href_only: Cut only links at their first ``?``, and leave texts whole.
+        export_folder: Where each load also writes its report as CSV files, if anywhere.
     """
 
     menu_class: str = MENU_CLASS
@@ -76,6 +77,7 @@ class ReportSettings:
     table_name: str = "home_page"
     order: str = "natural"
     href_only: bool = False
+    export_folder: str | None = None
 
     def __post_init__(self) -> None:
         if self.order not in ROW_ORDERS:

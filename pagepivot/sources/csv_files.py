@@ -11,6 +11,7 @@ from pagepivot.sources.files import write_files
 # RFC 4180 quoting. The line end is fixed because detecting it rewrites line breaks inside values.
 DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -56,7 +57,8 @@ def read_attribute_dump(
 def export_csv(menu_report: DataFrame, main_report: DataFrame, folder: str) -> int:
     """Write one sorted file per snapshot and branch, ``<hour>/<digest>_<branch>.csv``.
 
-    The branches are called ``sub`` and ``main``. Returns the number of files.
+    The branches are called ``sub`` and ``main``. Hourly exports can share a folder: the files of
+    earlier ones stay as they are. Returns the number of files that this export has.
     """
     rows = menu_report.withColumn("branch", F.lit("sub")).unionByName(
         main_report.withColumn("branch", F.lit("main"))

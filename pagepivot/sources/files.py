@@ -56,11 +56,10 @@ def write_files(files: DataFrame, location: str) -> int:
     """Write each row's ``content`` as a UTF-8 file at its relative ``path``; return how many.
 
     Spark's writers cannot name their files, so the tasks write them. A file gets its name only
-    when it is complete, which makes a repeated or lost task harmless.
+    when it is complete, which makes a repeated or lost task harmless. A file that is there
+    already is left as it is, and counts.
     """
     folder = Folder(files.sparkSession, location)
-    if folder.glob("*"):
-        raise FileExistsError(f"{location} is not empty")
     folder.create()
     address = quote(folder.location.replace("s3a:", "s3:", 1), safe="/:@")
 
@@ -69,6 +68,8 @@ def write_files(files: DataFrame, location: str) -> int:
         for batch in batches:
             for path, content in zip(*batch.to_pydict().values()):
                 target = f"{root}/{path}"
+                if system.get_file_info(target).is_file:
+                    continue
                 parent = posixpath.dirname(target)
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 system.create_dir(parent)

@@ -6,24 +6,25 @@ Each writes to a new folder of its own under the shared folder and returns what
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepivot.operators.classify import RuleBook, classify, split_branches
-from pagepivot.operators.gates import latest_snapshot, snapshots_of
+from pagepivot.operators.gates import latest_rows, latest_snapshot, snapshots_of
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.pivot import pivot_main, pivot_menu
 from pagepivot.operators.sections import main_rows
 from pagepivot.plans.attribute_store import ingest_attribute_dump
-from pagepivot.runtime import scratch_folder
-from pagepivot.schemas import RULE_FIELDS, STORED_ATTRIBUTES
+from pagepivot.runtime import scratch_folder, working_tables
+from pagepivot.schemas import ATTRIBUTES, RULE_FIELDS, STORED_ATTRIBUTES
 from pagepivot.sources import csv_files, html_files, rule_files
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import input_path, read_input
-from pagepivot.sources.store import open_table, select_keys
+from pagepivot.sources.selections import select_keys
+from pagepivot.sources.store import open_table
 
 
 def latest_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct stored rows of each page's newest snapshot: what the report job starts from."""
     store = open_table(spark, input_path(folder, "page_attributes"), STORED_ATTRIBUTES)
     newest = select_keys(latest_snapshot(snapshots_of(store.read())))
-    return newest.restrict(store.read_days(newest).distinct())
+    return newest.restrict(store.read_near(newest), distinct=True)
 
 
 def rule_file_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +57,11 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     exported = scratch_folder(spark, "report-export")
     attributes = read_input(spark, folder, "page_attributes")
     book = RuleBook(read_input(spark, folder, "class_rules"))
-    newest = select_keys(latest_snapshot(snapshots_of(attributes)))
-    branches = split_branches(classify(attributes, book))
-    menu = pivot_menu(menu_rows(newest.restrict(branches.menu)))
-    main = pivot_main(main_rows(newest.restrict(branches.main)))
-    csv_files.export_csv(menu, main, exported)
+    content = classify(attributes, book).select(*ATTRIBUTES.names, "class_name", "branch")
+    with working_tables(spark) as keep:
+        branches = split_branches(keep(latest_rows(content, among=attributes)), is_distinct=True)
+        menu, main = pivot_menu(menu_rows(branches.menu)), pivot_main(main_rows(branches.main))
+        csv_files.export_csv(menu, main, exported)
     return csv_files.read_csv_export(spark, exported)
 
 

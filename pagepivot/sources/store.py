@@ -1,10 +1,10 @@
 """Parquet tables that a job changes wholly or not at all.
 
 Each change is a single Spark write into a new folder, and counts once Spark has put its
-``_SUCCESS`` marker there::
+``_SUCCESS`` marker there. It is cut into *slices*: days, or else hash buckets of the key::
 
-    <table>/commit_no=7/part=rows/stored_day=20241228/...      the new rows
-    <table>/commit_no=7/part=replaced/stored_day=20241228/...  keys whose earlier rows are void
+    <table>/commit_no=7/part=rows/slice=20241228/...      the new rows
+    <table>/commit_no=7/part=replaced/slice=20241228/...  keys whose earlier rows are void
     <table>/commit_no=7/_SUCCESS
 
 No file is ever overwritten or deleted. A run that dies leaves a folder that readers pass over,
@@ -12,58 +12,27 @@ and a frame keeps seeing the commits that it was made from, so lost partitions c
 while the same table is being written. A table takes one writer at a time.
 """
 
-import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagepivot.runtime import local_frame, materialize
+from pagepivot.runtime import local_frame
 from pagepivot.schemas import NUMBER, SNAPSHOT, SNAPSHOTS, STORED_ATTRIBUTES, TEXT, schema
 from pagepivot.sources.files import Folder
+from pagepivot.sources.selections import Selection, day_column, day_of_hour, key_bucket
 
 # A write to at most this many days goes straight from its tasks to a file each per day. Any other
-# is shuffled first, which gathers each day into few files and splits a day that is too large.
+# is shuffled first, which gathers each slice into few files and splits one that is too large.
 FEW_DAYS = 7
 
-_DAY = "stored_day"
 _SUCCESS = "_SUCCESS"
-_ROWS, _REPLACED, _INPUTS, _COMPACTED = "rows", "replaced", "inputs", "compacted"
-
-# Malformed hours share one folder, so the calendar bounds the number of folders.
-_DATED = "^(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9]"
-_UNDATED = "undated"
-
-
-@dataclass(frozen=True)
-class Selection:
-    """The distinct keys that a run works on, and the days that their ``hour`` column covers."""
-
-    keys: DataFrame
-    count: int
-    days: list[str] | None
-    hour: str
-
-    def restrict(self, rows: DataFrame, key: Sequence[str] = SNAPSHOT) -> DataFrame:
-        """The rows that agree with a selected key in the ``key`` columns that it has.
-
-        Where repeats do not matter, pass distinct rows. Spark still filters at the scan if the keys
-        are few, and otherwise the copies of a row collapse before they could crowd into one task.
-        """
-        shared = [column for column in key if column in self.keys.columns]
-        return rows.join(self.keys, shared, "left_semi").select(*rows.columns)
-
-
-def select_keys(
-    rows: DataFrame, key: Sequence[str] = SNAPSHOT, hour: str = "insert_time"
-) -> Selection:
-    """Settle the distinct ``key`` values of ``rows``. Spark broadcasts them if they are few."""
-    keys = materialize(rows.select(*key).distinct())
-    days = F.collect_set(_day_folder(hour)) if hour in key else F.lit(None)
-    return Selection(keys, *keys.agg(F.count("*"), days).first(), hour)
+_ROWS, _REPLACED, _INPUTS, _CLEARED = "rows", "replaced", "inputs", "cleared"
 
 
 @dataclass
@@ -78,25 +47,25 @@ class PlainTable:
 
     def read(self, only: Selection | None = None) -> DataFrame:
         """The table's rows as of now: all of them, or ``only`` those of some keys."""
-        return only.restrict(self.read_days(only), self.key) if only else self._scan(None)
+        return only.restrict(self.read_near(only), self.key) if only else self._scan(None)
 
-    def read_days(self, keys: Selection) -> DataFrame:
-        """At least the rows of the selected keys, for a caller that restricts them later on."""
-        return self._scan(self._days(keys))
+    def read_near(self, keys: Selection) -> DataFrame:
+        """The rows of the selected hours or buckets, for a caller that restricts them later on."""
+        rows = self._scan(self._slices(keys))
+        return keys.in_hours(rows) if keys.hour in self.key else rows
 
     def read_hour(self, stamp: str) -> DataFrame:
         """The rows of one hour."""
-        day = re.match(_DATED, stamp)
-        return self._scan([day[0] if day else _UNDATED]).where(F.col(self.hour) == stamp)
+        return self._scan([day_of_hour(stamp)]).where(F.col(self.hour) == stamp)
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
         return local_frame(self.spark, [], self.columns)
 
-    def _days(self, keys: Selection) -> list[str] | None:
+    def _slices(self, keys: Selection) -> Collection[str] | None:
         return keys.days if keys.hour == self.hour else None
 
-    def _scan(self, days: Collection[str] | None) -> DataFrame:
+    def _scan(self, slices: Collection[str] | None) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self.location)
 
 
@@ -104,16 +73,26 @@ class PlainTable:
 class Table(PlainTable):
     """A table whose rows are replaced by ``key``. Many rows may share a key, but none is null.
 
-    If the key has the ``hour`` column, rows are kept sorted in a folder per day, and a read of
-    some keys neither lists nor opens the folders of other days. A small table that changes often
-    can be told to ``compact_after`` so many commits.
+    If the key has the ``hour`` column, a slice is a day. Otherwise it is one of ``buckets``, a
+    power of two up to 4,096 that must stay the same for the table's life.
+
+    A batch costs the same however old the table is: commits are listed once and then remembered, a
+    read opens only the slices of its keys, and a slice is rewritten once it is spread over more
+    than ``compact_after`` commits.
     """
 
-    compact_after: int | None = None
+    compact_after: int = 24
+    buckets: int = 16
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, and return them as read back."""
-        return self._commit({_ROWS: rows.select(*self.columns.names)})
+    def __post_init__(self):
+        self._root = Folder(self.spark, self.location)
+        self._parts: dict[str, dict[int, list[str]]] = defaultdict(dict)
+        self._last_commit = self._last_folder = 0
+        self._listing = Lock()
+
+    def append(self, rows: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
+        """Add ``rows``, and return them as read back. ``inputs`` is as for :meth:`replace`."""
+        return self._commit({_ROWS: rows, _INPUTS: inputs})
 
     def replace(
         self, keys: Selection, rows: DataFrame, inputs: DataFrame | None = None
@@ -122,93 +101,120 @@ class Table(PlainTable):
 
         The snapshots in ``inputs`` are recorded by the same write, for :meth:`inputs`.
         """
-        parts = {_ROWS: rows.select(*self.columns.names)}
-        if earlier := self._folders(self._commits(), [_ROWS, _COMPACTED], self._days(keys)):
-            stored = self._load(earlier, self.columns).select(*self.key).distinct()
-            parts[_REPLACED] = keys.restrict(stored, self.key)
-        if inputs is not None:
-            parts[_INPUTS] = inputs.select(*SNAPSHOT)
-        days = self._days(keys)
-        written = self._commit(parts, few_days=days is not None and len(days) <= FEW_DAYS)
-        if self.compact_after and len(self._commits()) > self.compact_after:
-            self.compact()
-        return written
+        parts, slices = {_ROWS: rows, _INPUTS: inputs}, self._slices(keys)
+        if earlier := self._folders(_ROWS, slices):
+            stored = self._load(earlier, self.columns).select(*self.key)
+            parts[_REPLACED] = keys.restrict(stored, self.key, distinct=True)
+        few_days = self.hour in self.key and slices is not None and len(slices) <= FEW_DAYS
+        return self._commit(parts, gather=not few_days)
 
     def inputs(self, near: Selection | None = None) -> DataFrame:
         """The snapshots that have gone into the table, whether or not they left rows.
 
-        Days that the selection ``near`` does not cover may be left out.
+        Slices that the selection ``near`` does not cover may be left out.
         """
-        folders = self._folders(self._commits(), [_INPUTS], near and self._days(near))
-        return self._load(folders, SNAPSHOTS).select(*SNAPSHOT)
+        slices = near and (self._slices(near) if self._is_by_page else near.days)
+        return self._load(self._folders(_INPUTS, slices), SNAPSHOTS).select(*SNAPSHOT)
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit. Later reads no longer touch the earlier folders."""
-        parts = {_COMPACTED: self.read()}
-        if self._folders(self._commits(), [_INPUTS]):
-            parts[_INPUTS] = self.inputs().distinct()
-        self._commit(parts)
+    def compact(self, slices: Collection[str] | None = None) -> None:
+        """Rewrite some slices, or all. Later reads no longer touch their earlier folders."""
+        inputs = self._load(self._folders(_INPUTS, slices), SNAPSHOTS).select(*SNAPSHOT)
+        cleared = local_frame(self.spark, zip(slices or self._parts), schema(slice=TEXT))
+        self._commit({_ROWS: self._scan(slices), _INPUTS: inputs.distinct(), _CLEARED: cleared})
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._numbers(_SUCCESS))
-
-    @cached_property
-    def _root(self) -> Folder:
-        return Folder(self.spark, self.location)
+        self._catch_up()
+        return self._last_commit > 0
 
     @property
-    def _by_day(self) -> list[str]:
-        return [_DAY] if self.hour in self.key else []
-
-    def _scan(self, days: Collection[str] | None) -> DataFrame:
-        commits = self._commits()
-        rows = self._load(self._folders(commits, [_ROWS, _COMPACTED], days), self.columns)
-        if replacements := self._folders(commits, [_REPLACED], days):
+    def _is_by_page(self) -> bool:
+        return self.hour not in self.key and "url" in self.key[:1]
+
+    def _slices(self, keys: Selection) -> Collection[str] | None:
+        if self.hour in self.key:
+            return super()._slices(keys)
+        if keys.keys.columns[0] in self.key[:1]:
+            return {str(bucket % self.buckets) for bucket in keys.buckets}
+        return None
+
+    def _slice_of(self, part: str) -> Column:
+        if part == _CLEARED:
+            return F.col("slice")
+        if self.hour in self.key or part == _INPUTS and not self._is_by_page:
+            return day_column(self.hour)
+        return key_bucket(self.key[0], self.buckets).cast("string") if self.key else F.lit("all")
+
+    def _scan(self, slices: Collection[str] | None) -> DataFrame:
+        rows = self._load(self._folders(_ROWS, slices), self.columns)
+        if replacements := self._folders(_REPLACED, slices, catch_up=False):
             void = self._load(replacements, self.columns)
             same_key = [rows[column] == void[column] for column in self.key]
             rows = rows.join(void, [*same_key, rows.commit_no < void.commit_no], "left_anti")
         return rows.select(*self.columns.names)
 
-    def _commit(self, parts: dict[str, DataFrame], few_days: bool = False) -> DataFrame:
-        number = max(self._numbers(), default=0) + 1
-        tagged = [rows.withColumn("part", F.lit(name)) for name, rows in parts.items()]
+    def _commit(self, parts: dict[str, DataFrame | None], gather: bool = True) -> DataFrame:
+        kept = {_ROWS: self.columns.names, _INPUTS: SNAPSHOT, _REPLACED: self.key, _CLEARED: []}
+        tagged = [
+            rows.select(*kept[part], F.lit(part).alias("part"), self._slice_of(part).alias("slice"))
+            for part, rows in parts.items()
+            if rows is not None
+        ]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        if self._by_day:
-            rows = rows.withColumn(_DAY, _day_folder(self.hour))
-            if not few_days:
-                rows = rows.hint("rebalance", _DAY)
-            rows = rows.sortWithinPartitions("part", _DAY, *dict.fromkeys([self.hour, *self.key]))
-        else:
-            rows = rows.hint("rebalance")
-        rows.write.partitionBy("part", *self._by_day).parquet(self._root / f"commit_no={number}")
-        if number not in self._numbers(_SUCCESS):
+        order = sorted(self.key, key=lambda column: column != self.hour)
+        rows = rows.hint("rebalance", "slice") if gather else rows
+        writer = rows.sortWithinPartitions("part", "slice", *order).write
+        self._catch_up()
+        number = self._last_folder + 1
+        writer.partitionBy("part", "slice").parquet(self._root / f"commit_no={number}")
+
+        self._catch_up()
+        if self._last_commit != number:
             raise RuntimeError(f"the output committer left no {_SUCCESS} marker in {self.location}")
-        written = self._load(self._folders([number], [_ROWS]), self.columns)
-        return written.select(*self.columns.names)
-
-    def _numbers(self, holding: str = "") -> list[int]:
-        """The numbers of all commit folders, or of those ``holding`` an entry."""
-        found = self._root.glob(f"commit_no=*/{holding}")
-        return [int(path.partition("/")[0].partition("=")[2]) for path in found]
-
-    def _commits(self) -> list[int]:
-        """The finished commits, from the last compaction on."""
-        finished = self._numbers(_SUCCESS)
-        start = max(set(finished) & set(self._numbers(f"part={_COMPACTED}")), default=0)
-        return [number for number in finished if number >= start]
+        touched = {name: held for name, held in self._parts.items() if number in held}
+        written = [
+            self._folder(number, _ROWS, name)
+            for name, held in touched.items()
+            if _ROWS in held[number]
+        ]
+        scattered = [name for name, held in touched.items() if len(held) > self.compact_after]
+        if scattered and self.key:
+            self.compact(scattered)
+        return self._load(written, self.columns).select(*self.columns.names)
+
+    def _catch_up(self) -> None:
+        """Take note of the commits that have been finished since the last one known."""
+        with self._listing:
+            number = self._last_commit + 1
+            while self._root.glob(commit := f"commit_no={number}"):
+                if self._root.glob(f"{commit}/{_SUCCESS}"):
+                    found = defaultdict(list)
+                    for path in self._root.glob(f"{commit}/part=*/slice=*"):
+                        _, part, name = (step.partition("=")[2] for step in path.split("/"))
+                        found[name].append(part)
+                    for name, parts in found.items():
+                        earlier = {} if _CLEARED in parts else self._parts[name]
+                        self._parts[name] = earlier | {number: parts}
+                    self._last_commit = number
+                self._last_folder, number = number, number + 1
 
     def _folders(
-        self, commits: list[int], parts: list[str], days: Collection[str] | None = None
+        self, part: str, slices: Collection[str] | None = None, catch_up: bool = True
     ) -> list[str]:
-        levels = {"commit_no": map(str, commits), "part": parts}
-        if self._by_day and days is not None:
-            levels[_DAY] = days
-        pattern = "/".join(f"{name}={{{','.join(values)}}}" for name, values in levels.items())
-        return [self._root / path for path in self._root.glob(pattern)]
+        if catch_up:
+            self._catch_up()
+        return [
+            self._folder(number, part, name)
+            for name in (self._parts if slices is None else slices)
+            for number, parts in self._parts.get(name, {}).items()
+            if part in parts
+        ]
+
+    def _folder(self, commit: int, part: str, name: str) -> str:
+        return self._root / f"commit_no={commit}/part={part}/slice={name}"
 
     def _load(self, folders: list[str], columns: StructType) -> DataFrame:
-        stored = schema(columns, commit_no=NUMBER, part=TEXT, **dict.fromkeys(self._by_day, TEXT))
+        stored = schema(columns, commit_no=NUMBER, part=TEXT, slice=TEXT)
         if not folders:
             return local_frame(self.spark, [], stored)
         return self.spark.read.schema(stored).option("basePath", self.location).parquet(*folders)
@@ -216,7 +222,12 @@ class Table(PlainTable):
 
 def has_commits(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` holds a :class:`Table` and not ordinary Parquet."""
-    return bool(Folder(spark, location).glob("commit_no=*"))
+    return bool(Folder(spark, location).glob("commit_no=1"))
+
+
+def written_rows(location: str) -> str:
+    """A pattern for the folders of all rows ever written to a table, replaced since or not."""
+    return f"{location}/commit_no=*/part={_ROWS}"
 
 
 def open_table(spark: SparkSession, location: str, columns: StructType) -> PlainTable:
@@ -227,7 +238,3 @@ def open_table(spark: SparkSession, location: str, columns: StructType) -> Plain
 def scan_snapshot(spark: SparkSession, location: str, insert_time: str) -> DataFrame:
     """All attribute rows of one hour, from the store at ``location``."""
     return open_table(spark, location, STORED_ATTRIBUTES).read_hour(insert_time)
-
-
-def _day_folder(hour: str) -> Column:
-    return F.expr(f"IF({hour} RLIKE '{_DATED}', left({hour}, 8), '{_UNDATED}')")

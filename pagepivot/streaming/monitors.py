@@ -10,10 +10,11 @@ from pyspark.sql.types import BooleanType, DoubleType
 from pagepivot.functions.hours import hour_start, snapshot_hour
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.classify import RuleBook, classify, content_rows
-from pagepivot.operators.gates import latest_rows
+from pagepivot.operators.gates import latest_snapshot
 from pagepivot.runtime import materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, CLOCK, NUMBER, SNAPSHOT, SNAPSHOTS, TEXT, schema
-from pagepivot.sources.store import Table, select_keys
+from pagepivot.sources.selections import select_keys
+from pagepivot.sources.store import Table
 from pagepivot.streaming import feeds
 
 _ARRIVAL = schema(arrival_hour=TEXT, window_start=CLOCK)
@@ -30,9 +31,6 @@ CURRENT_LINKS = schema(
     url=TEXT, pivot_class=TEXT, link=TEXT, insert_time=TEXT, best_position=NUMBER
 )
 
-# Tables without day folders are read whole by every batch, so they are compacted this often.
-COMPACT_AFTER = 24
-
 
 class ArrivalVolumes:
     """Per hour of arrival: how many distinct rows came, from how many snapshots, how many late."""
@@ -57,13 +55,13 @@ class ArrivalVolumes:
         arrived = self._keys.append(attributes.distinct().withColumns(hours))
         touched = select_keys(arrived, self._keys.key, self._keys.hour)
         per_snapshot = (
-            touched.restrict(self._keys.read_days(touched).distinct(), self._keys.key)
+            touched.restrict(self._keys.read_near(touched), self._keys.key, distinct=True)
             .groupBy(*hours, *SNAPSHOT)
             .agg(F.count("*").alias("attribute_rows"))
         )
         self._snapshots.replace(touched, per_snapshot)
         per_hour = (
-            touched.restrict(self._snapshots.read_days(touched), self.table.key)
+            touched.restrict(self._snapshots.read_near(touched), self.table.key)
             .groupBy(*hours)
             .agg(
                 F.sum("attribute_rows").alias("attribute_rows"),
@@ -95,7 +93,7 @@ class ErrorRates:
         """Recount the snapshots that one batch of read and ``failed`` paths touches."""
         touched = select_keys(self._paths.append(paths.distinct()))
         rates = (
-            touched.restrict(self._paths.read_days(touched).distinct())
+            touched.restrict(self._paths.read_near(touched), distinct=True)
             .groupBy(*SNAPSHOT)
             .agg(
                 F.count_if(~F.col("failed")).alias("read_paths"),
@@ -109,9 +107,11 @@ class ErrorRates:
 class RegionAlerts:
     """One alert per page and region that no rule names."""
 
-    def __init__(self, spark: SparkSession, output: str, rules: DataFrame):
+    def __init__(
+        self, spark: SparkSession, output: str, rules: DataFrame, buckets: int = Table.buckets
+    ):
         location, key = f"{output}/region_alerts", ["url", "group_lv1"]
-        self.table = Table(spark, location, REGION_ALERTS, key, compact_after=COMPACT_AFTER)
+        self.table = Table(spark, location, REGION_ALERTS, key, buckets=buckets)
         self._book = RuleBook(rules)
         self._progress = f"{output}/_alert_progress"
 
@@ -138,9 +138,9 @@ class RegionAlerts:
 class CurrentLinks:
     """The links of each page's newest reported snapshot."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = Table.buckets):
         location = f"{output}/current_links"
-        self._table = Table(spark, location, CURRENT_LINKS, ["url"], compact_after=COMPACT_AFTER)
+        self._table = Table(spark, location, CURRENT_LINKS, ["url"], buckets=buckets)
         self._progress = f"{output}/_link_progress"
 
     def start(self, report: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -160,7 +160,7 @@ class CurrentLinks:
         best = together.groupBy(*SNAPSHOT, "pivot_class", "link").agg(
             F.min("best_position").alias("best_position")
         )
-        self._table.replace(pages, latest_rows(best, among=together))
+        self._table.replace(pages, best.join(materialize(latest_snapshot(together)), SNAPSHOT))
 
     def read(self) -> DataFrame:
         """The links as of the last batch."""

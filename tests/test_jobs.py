@@ -1,6 +1,7 @@
 """The jobs end to end on one page, and when they are stopped, repeated or fed out of order."""
 
 import json
+import shutil
 
 import pytest
 
@@ -93,13 +94,13 @@ def shop(spark, tmp_path):
 
 
 def test_a_second_run_adds_nothing(shop):
-    shop.run()
+    assert tuples(shop.run().counts) == [(SHOP, HOUR, 38, 1, len(shop_page.REPORT), 1, 3, 2)]
     shop.assert_complete()
     files = files_under(shop.output)
     shop.run()
     again = shop.report_job().run_incremental()
     assert tuples(again.rows) == tuples(again.counts) == []
-    assert tuples(again.refused) == [(SHOP, HOUR)]
+    assert tuples(again.refused) == [(SHOP, HOUR, "already_loaded")]
     with pytest.raises(SnapshotRefused, match="already loaded"):
         shop.report_job().run_incremental(strict=True)
     assert files_under(shop.output) == files
@@ -134,7 +135,7 @@ def test_a_later_capture_revises_its_hour_even_across_a_stop(shop, monkeypatch):
     older = capture(3, shop_page.HTML.replace("More", "Older"), minute=1)
     shop.deliver(older, capture(4, shop_page.HTML.replace("More", "Newer"), minute=50))
     shop.run_until("report", monkeypatch)
-    assert tuples(shop.run().where("href = ''"), "text") == [("Newer||",)]
+    assert tuples(shop.run().report.where("href = ''"), "text") == [("Newer||",)]
 
 
 def test_asking_for_an_hour_too_early_does_not_block_it(spark, shop):
@@ -143,11 +144,40 @@ def test_asking_for_an_hour_too_early_does_not_block_it(spark, shop):
         wanted = frame(spark, SNAPSHOTS, [{"url": SHOP, "insert_time": "202401010500"}])
         return shop.report_job().load(wanted)
 
-    assert crawl_and_load().refused.count() == 1
+    assert tuples(crawl_and_load().refused, "reason") == [("no_data",)]
     shop.deliver(capture(3, hour=5))
     assert tuples(crawl_and_load().rows, *POSITION, "href", "text") == shop_page.REPORT
 
 
+def test_a_lowered_minimum_admits_a_refused_capture(spark, shop):
+    run_crawl(spark, shop.captures, shop.profiles, shop.output)
+    assert tuples(shop.crawled.refused.read(), "capture_id") == [(1,), (2,)]
+    shop.run()
+    shop.assert_complete()
+
+
+def test_the_report_stream_follows_the_crawl_stream_and_exports_each_hour(shop):
+    report = {"menu_class": "menu", "link_marker": "link", "export_folder": f"{shop.folder}/csv"}
+    settings = shop.folder / "settings.json"
+    settings.write_text(json.dumps({"crawl": {"min_rows": 10}, "report": report}))
+    (inbox := shop.folder / "inbox").mkdir()
+    shared = [f"--output={shop.output}", f"--settings={settings}"]
+
+    def deliver_and_stream(name):
+        shutil.copy(shop.captures, inbox / name)
+        cli.main(["stream-crawl", f"--captures={inbox}", f"--profiles={shop.profiles}", *shared])
+        store = f"--store={shop.output}/attributes"
+        cli.main(["stream-report", store, f"--rules={shop.rules}", *shared])
+
+    deliver_and_stream("first.parquet")
+    shop.assert_complete()
+    shop.deliver(capture(3, hour=5))
+    deliver_and_stream("second.parquet")
+    assert shop.reported.report.read().count() == 2 * len(shop_page.REPORT)
+    hours = sorted(path.parent.name for path in files_under(shop.folder / "csv"))
+    assert hours == [HOUR] * 2 + ["202401010500"] * 2
+
+
 def test_a_reload_applies_new_rules_to_the_report_and_its_logs(spark, shop):
     shop.run()
     (shop.folder / "rules.csv").write_text("div[5],,news")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pagepivot import runtime
 from pagepivot.catalog import all_queries
-from pagepivot.operators.classify import RuleBook, classify, split_branches
-from pagepivot.operators.sections import main_rows
-from pagepivot.sources.inputs import read_input
-from pagepivot.sources.store import select_keys
-from tests.support import plan_of
+from pagepivot.plans.report import ReportJob
+from pagepivot.sources import selections
+from pagepivot.sources.inputs import input_path, read_input
+from pagepivot.sources.selections import select_keys
+from pagepivot.sources.store import Table
+from tests.support import assert_same_rows, plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -63,19 +64,29 @@ def test_a_branch_collapses_repeats_and_then_shuffles_once_by_snapshot(plan, nam
     assert re.search(r"PushedFilters: \[\w", text)
 
 
-def test_a_selection_applies_at_the_scan_or_else_after_repeats_collapse(spark, odd_rows):
+@pytest.mark.parametrize("is_committed", [False, True])
+def test_a_load_scans_its_hours_once_and_narrows_them_before_the_shuffle(
+    spark, odd_rows, tmp_path, monkeypatch, is_committed
+):
     attributes = read_input(spark, odd_rows, "page_attributes")
-    book, snapshots = RuleBook(read_input(spark, odd_rows, "class_rules")), select_keys(attributes)
-
-    def planned():
-        main = split_branches(classify(attributes, book)).main
-        return plan_of(main_rows(snapshots.restrict(main)))
-
-    few = planned()
-    assert few.rindex("HashAggregate") < few.index("BroadcastHashJoin")
-    with runtime.configured(spark, NO_BROADCASTS):
-        many = planned()
-    assert many.index("SortMergeJoin") < many.index("HashAggregate")
+    store = f"{tmp_path}/store" if is_committed else input_path(odd_rows, "page_attributes")
+    if is_committed:
+        Table(spark, store, attributes.schema).append(attributes)
+    job = ReportJob.at(spark, store, input_path(odd_rows, "class_rules"), f"{tmp_path}/out")
+    chosen = select_keys(attributes.where("insert_time = '202403100100'").limit(1))
+
+    with runtime.configured(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "999"}):
+        few = job.content(chosen)
+        monkeypatch.setattr(selections, "BROADCAST_BYTES", 0)
+        many = job.content(chosen)
+        for text in plan_of(few), plan_of(many):
+            [scan] = [line for line in text.splitlines() if "FileScan" in line and "value" in line]
+            assert re.search(r"PushedFilters: .*EqualTo\(insert_time,202403100100\)", scan)
+            assert "Exchange" not in text[text.index("BroadcastHashJoin") : text.index(scan)]
+    assert not few.isEmpty()
+    assert_same_rows(few, many)
+    with job.prepare(chosen) as batch:
+        assert not any("page_attributes" in f or store in f for f in batch.ignored.inputFiles())
 
 
 def test_a_join_of_written_tables_splits_a_hot_key(spark):

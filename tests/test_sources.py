@@ -1,18 +1,29 @@
 """Files and the database: what is really written, and what happens to what is wrong."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pagepivot import cli
 from pagepivot.plans.attribute_store import fan_out, ingest_attribute_dump
-from pagepivot.schemas import CAPTURES, PUBLISHED_REPORT, REPORT
+from pagepivot.schemas import ATTRIBUTES, CAPTURES, PUBLISHED_REPORT, REPORT
 from pagepivot.sources import csv_files, html_files, rule_files
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import input_path, read_input
+from pagepivot.sources.store import open_table
 from tests.shop_page import capture
-from tests.support import HOUR, assert_same_rows, frame, tuples, write_tables
+from tests.support import (
+    HOUR,
+    assert_same_rows,
+    attribute,
+    files_under,
+    frame,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -49,9 +60,9 @@ def test_pages_can_come_from_html_files(spark, tmp_path):
     assert html_files.write_html_files(captures, saved) == 1
     assert Path(saved, HOUR, "7.html").read_bytes() == html.encode()
 
-    listing = write_tables(tmp_path, page_captures=[capture(7, None)])
+    listing = write_tables(tmp_path, page_captures=[capture(n, None) for n in (7, 9)])
     pages = html_files.read_pages(spark, input_path(listing, "page_captures"), saved)
-    assert_same_rows(pages, captures.where("capture_id = 7"))
+    assert_same_rows(pages, captures.where("capture_id != 8"))
     with pytest.raises(FileExistsError):
         html_files.write_html_files(captures, saved)
 
@@ -88,14 +99,51 @@ def test_an_export_has_one_sorted_file_per_snapshot_and_branch(report, tmp_path)
     assert lines[1] == [HOUR, "banner", "", "10", "", '茶, "tea"\r\n\\', "a"]
 
 
-def test_fan_out_stores_every_row_once(spark, odd_rows, tmp_path):
-    attributes = read_input(spark, odd_rows, "page_attributes")
-    summary = fan_out(attributes, read_input(spark, odd_rows, "page_profiles"), f"{tmp_path}/out")
-    stored = sum(count for (count,) in tuples(summary, "row_count"))
-    unrouted = spark.read.parquet(f"{tmp_path}/out/unrouted").count()
+def test_a_null_character_before_a_quote_survives_csv(spark, tmp_path):
+    value = 'a\0"b'
+    attributes = frame(spark, ATTRIBUTES, [attribute("p", "text", value)])
+    csv_files.write_attribute_dump(attributes, f"{tmp_path}/dump")
+    assert tuples(csv_files.read_attribute_dump(spark, f"{tmp_path}/dump"), "value") == [(value,)]
+    report = frame(spark, REPORT, [{"url": "a", "insert_time": HOUR, "key_gp2": 1, "text": value}])
+    csv_files.export_csv(report.limit(0), report, f"{tmp_path}/export")
+    assert tuples(csv_files.read_csv_export(spark, f"{tmp_path}/export"), "text") == [(value,)]
+
+
+def test_fan_out_stores_every_row_once_however_often_it_runs(spark, odd_rows, tmp_path):
+    attributes, output = read_input(spark, odd_rows, "page_attributes"), f"{tmp_path}/out"
+    profiles = read_input(spark, odd_rows, "page_profiles")
+    fan_out(attributes.where("insert_time < '202403100100'"), profiles, output)
+    store, kinds = input_path(odd_rows, "page_attributes"), input_path(odd_rows, "page_profiles")
+    cli.main(["split-store", f"--store={store}", f"--profiles={kinds}", f"--output={output}"])
+    files = files_under(output)
+
+    stored = sum(count for (count,) in tuples(fan_out(attributes, profiles, output), "row_count"))
+    unrouted = open_table(spark, f"{output}/unrouted", attributes.schema).read().count()
     assert unrouted and stored + unrouted == attributes.distinct().count()
-    assert spark.read.parquet(f"{tmp_path}/out/table=home/profile=3").columns == ["value", "url"]
-    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert spark.read.parquet(f"{output}/table=home/profile=3/commit_no=2").columns[:2] == [
+        "value",
+        "url",
+    ]
+    assert files_under(output) == files and [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_a_publication_that_stops_midway_leaves_whole_snapshots(spark, database, monkeypatch):
+    rows = [{"insert_time": f"20240101{hour:02}00", "key_gp2": n} for hour in range(12) for n in (1, 2)]
+    report = frame(spark, REPORT, rows, url="a", pivot_class="banner")
+    database.snapshots_per_commit, execute = 4, database._execute
+
+    def fail_on_the_last_commit(statement):
+        if '"commit" = 2' in statement:
+            raise ConnectionError
+        execute(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(database, "_execute", fail_on_the_last_commit)
+        database.publish(report)
+    sizes = Counter(tuples(database.read(), "insert_time"))
+    assert 0 < len(sizes) < 12 and set(sizes.values()) == {2}
+    database.publish(report)
+    assert_same_rows(database.read(), report)
 
 
 def test_publishing_adds_only_new_snapshots(database, report):

@@ -1,17 +1,28 @@
 """Committed tables: what readers see after appends, replacements, failures and compaction."""
 
+import re
+import shutil
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from pagepivot.plans.receipts import CountMismatch, read_back
 from pagepivot.schemas import SNAPSHOTS, STORED_ATTRIBUTES, TEXT, schema
-from pagepivot.sources.store import PlainTable, Table, open_table, scan_snapshot, select_keys
+from pagepivot.sources.files import Folder
+from pagepivot.sources.selections import select_keys
+from pagepivot.sources.store import PlainTable, Table, open_table, scan_snapshot
 from tests.support import attribute, files_under, frame, tuples, write_tables
 
 NOTES = schema(SNAPSHOTS, note=TEXT)
 MONDAY, TUESDAY = "202401010900", "202401020900"
 
 
+def folders_of(rows):
+    """The commit and slice of each folder that a frame reads."""
+    return {re.search(r"commit_no=(\d+)/.*slice=(\w+)", path).groups() for path in rows.inputFiles()}
+
+
 @pytest.fixture
 def notes(spark):
     return lambda *rows: frame(spark, NOTES, [dict(zip(NOTES.names, row)) for row in rows])
@@ -52,8 +63,9 @@ def test_files_without_a_marker_are_passed_over(table, notes, tmp_path):
     before = tuples(table.read())
     table.replace(select_keys(notes(("b", MONDAY))), notes(("b", MONDAY, "half done")))
     (tmp_path / "commit_no=2" / "_SUCCESS").unlink()
-    table.append(notes(("c", MONDAY, "later")))
-    assert tuples(table.read()) == [*before, ("c", MONDAY, "later")]
+    next_run = Table(table.spark, table.location, NOTES)
+    next_run.append(notes(("c", MONDAY, "later")))
+    assert tuples(next_run.read()) == [*before, ("c", MONDAY, "later")]
 
 
 def test_a_selection_opens_only_its_days(table, notes):
@@ -62,14 +74,47 @@ def test_a_selection_opens_only_its_days(table, notes):
     assert not any("=20240101" in path for path in rows.inputFiles())
 
 
-def test_compaction_keeps_rows_and_inputs(table, notes):
+def test_compaction_keeps_rows_and_inputs_and_leaves_other_days_alone(table, notes):
     table.compact_after = 2
     for note in "2", "3":
         keys = select_keys(notes(("a", MONDAY)))
         table.replace(keys, notes(("a", MONDAY, note)), inputs=keys.keys)
     assert tuples(table.read()) == [("a", MONDAY, "3"), ("a", TUESDAY, ""), ("b", MONDAY, None)]
     assert tuples(table.inputs()) == [("a", MONDAY)]
-    assert all("commit_no=4" in path for path in table.read().inputFiles())
+    assert folders_of(table.read()) == {("4", "20240101"), ("1", "20240102")}
+    table.compact()
+    assert folders_of(table.read()) == {("5", "20240101"), ("5", "20240102")}
+
+
+def test_a_batch_lists_and_opens_no_more_in_an_old_table(table, notes, tmp_path, monkeypatch):
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *args: listed.append(glob(*args)) or listed[-1])
+
+    def cost_after(commits, hour):
+        for number in range(len(list(tmp_path.iterdir())), commits):
+            shutil.copytree(tmp_path / "commit_no=1", tmp_path / f"commit_no={number + 1}")
+        table.exists()
+        listed.clear()
+        keys = select_keys(notes(("a", hour)))
+        table.replace(keys, notes(("a", hour, "new")))
+        return len(table.read_near(keys).inputFiles()), len(listed), sum(map(len, listed))
+
+    assert cost_after(5, "202402010000") == cost_after(500, "202402020000")
+
+
+def test_keys_without_an_hour_open_only_their_buckets(spark, tmp_path, notes):
+    table = Table(spark, str(tmp_path), NOTES, ["url"], buckets=4)
+    table.append(notes(*((str(page), MONDAY, "old") for page in range(40))))
+    page = select_keys(notes(("7",)), ["url"])
+    table.replace(page, notes(("7", TUESDAY, "new")))
+    assert len({bucket for _, bucket in folders_of(table.read_near(page))}) == 1
+    assert tuples(table.read(page)) == [("7", TUESDAY, "new")] and table.read().count() == 40
+
+
+def test_counts_that_differ_from_what_was_written_are_an_error(table, notes):
+    written = table.append(notes(("b", MONDAY, "beside an old row")))
+    with pytest.raises(CountMismatch, match="'notes': 2, 'sent_notes': 1"):
+        read_back(select_keys(written), {"notes": table}, {"notes": written})
 
 
 def test_scan_snapshot_reads_either_kind_of_store(spark, tmp_path):
