@@ -7,6 +7,7 @@ from pagepivot.functions.hours import day_of
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.classify import blank_nulls
 from pagepivot.operators.graphs import connected_components
+from pagepivot.operators.skew import lookup, salted_join
 from pagepivot.operators.timeline import compare_snapshots, timeline
 from pagepivot.runtime import materialize
 from pagepivot.schemas import POSITION, REPORT, SNAPSHOT
@@ -124,7 +125,8 @@ def campaign_groups(promotions: DataFrame) -> DataFrame:
         .distinct()
     )
     anchors = materialize(labelled.groupBy("label").agg(F.min("link").alias("anchor")))
-    components = connected_components(labelled.join(anchors, "label").select("link", "anchor"))
+    ties = lookup(labelled, anchors, ["label"], "link").select("link", "anchor")
+    components = connected_components(ties)
     members = materialize(
         labelled.selectExpr("link", "0 AS labels")
         .union(anchors.selectExpr("anchor", "1"))
@@ -136,6 +138,6 @@ def campaign_groups(promotions: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_link").agg(
         F.count("*").alias("group_links"), F.sum("labels").alias("group_labels")
     )
-    return members.join(materialize(sizes), "group_link").select(
+    return salted_join(members, sizes, ["group_link"], "link").select(
         "link", "group_link", "group_links", "group_labels"
     )

@@ -15,6 +15,7 @@ from pagepivot.operators.classify import RuleBook, classify, classify_exact
 from pagepivot.operators.gates import latest_rows
 from pagepivot.operators.timeline import timeline
 from pagepivot.operators.windows import per_snapshot
+from pagepivot.operators.running import running_total
 from pagepivot.runtime import materialize
 from pagepivot.schemas import SNAPSHOT
 
@@ -40,13 +41,10 @@ def propose_rules(
     in_force = book.table("exact").groupBy("group_lv1").agg(F.max("rule_no").alias("rule_no"))
     disputed = in_force.join(votes, "group_lv1").drop("group_lv1")
     existing = book.rules.join(disputed, "rule_no", "left")
-    # New rules need numbers that are unique and come last; they need not be consecutive.
-    next_number = (book.rules.agg(F.max("rule_no")).first()[0] or 0) + 1
-    additions = materialize(
-        votes.where(carried)
-        .join(in_force, "group_lv1", "left_anti")
-        .orderBy("group_lv1")
-        .withColumn("rule_no", F.monotonically_increasing_id() + next_number)
+    last_number = book.rules.agg(F.max("rule_no")).first()[0] or 0
+    unnamed = votes.where(carried).join(in_force, "group_lv1", "left_anti")
+    additions = running_total(unnamed, ["group_lv1"], F.lit(1), materialize).withColumn(
+        "rule_no", F.col("running") + last_number
     )
     return existing.unionByName(additions, allowMissingColumns=True).selectExpr(
         "rule_no",

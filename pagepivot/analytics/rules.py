@@ -18,6 +18,7 @@ from pagepivot.operators.classify import (
     substring_matches,
 )
 from pagepivot.operators.gates import latest_snapshot, snapshots_of
+from pagepivot.operators.skew import bloom_join, lookup
 from pagepivot.runtime import local_frame, materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, NUMBER, SNAPSHOT, TEXT, schema
 from pagepivot.sources.rule_files import parse_rule_files, usable_rules
@@ -77,7 +78,7 @@ def rule_coverage(attributes: DataFrame, book: RuleBook) -> DataFrame:
         .agg(F.collect_list("rule_no").alias("rules"), F.max(precedence)["rule_no"].alias("winner"))
     )
     totals = (
-        places.join(verdicts, ["xpath", "group_lv1"])
+        lookup(places, verdicts, ["xpath", "group_lv1"], "url")
         .withColumn("rule_no", F.explode("rules"))
         .groupBy("rule_no")
         .agg(
@@ -105,7 +106,7 @@ def rule_change_impact(
     """
     place = ["xpath", "group_lv1", "datatype"]
     content = content_rows(attributes)
-    rows = content.select(*SNAPSHOT, *place).distinct()
+    rows = content.select(*SNAPSHOT, *place)
     places = materialize(content.select(*place, F.lit("").alias("group_lv2")).distinct())
     lines = parse_rule_files(drafts.select("draft_no", "content"))
 
@@ -123,9 +124,9 @@ def rule_change_impact(
             .join(verdicts(book, "old"), place)
             .where("old_branch != new_branch OR old_class != new_class")
         )
+        affected = bloom_join(rows, changes.select(*place), "left_semi").distinct()
         return (
-            rows.join(changes, place, "left_semi")
-            .join(changes, place)
+            lookup(affected, changes, place, F.struct(*SNAPSHOT))
             .groupBy(*_CHANGE.names, *SNAPSHOT)
             .agg(F.count("*").alias("attribute_rows"))
             .groupBy(*_CHANGE.names)

@@ -1,8 +1,7 @@
 """Graph traversals as loops of joins and aggregations.
 
-Each step is written to the shared folder. That keeps plans short, survives lost executors, and
-leaves plain tables on both sides of every join, which is the shape in which adaptive execution
-splits the partitions of a node with very many edges.
+Each step is written to the shared folder, which keeps plans short and survives lost executors.
+Where the edges of one node could crowd a task, the join is salted.
 """
 
 from functools import reduce
@@ -11,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepivot.operators.skew import lookup
 from pagepivot.runtime import cached, materialize
 
 # This often, a search sets aside the nodes that it has reached and drops the edges into them, so
@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     pairs = materialize(pairs.where("high != low").distinct())
-    while True:
+    most = pairs.count()
+    while most:
         ends = pairs.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         downward = materialize(
             ends.groupBy("node")
@@ -59,18 +60,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("smallest < node")
         )
         if downward.where("degree > 1").isEmpty():
-            return pairs.toDF("node", "component")
+            break
+        lowest = downward.withColumnRenamed("node", "low")
         large_star = materialize(
-            pairs.join(downward.withColumnRenamed("node", "low"), "low", "left").selectExpr(
+            lookup(pairs, lowest, ["low"], "high", "left", most).selectExpr(
                 "high", "coalesce(smallest, low) AS low"
             )
         )
-        smallest = materialize(large_star.groupBy("high").agg(F.min("low").alias("smallest")))
+        smallest = large_star.groupBy("high").agg(F.min("low").alias("smallest"))
         pairs = materialize(
-            large_star.join(smallest, "high")
+            lookup(large_star.distinct(), smallest, ["high"], "low", at_most=most)
             .selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
             .distinct()
         )
+    return pairs.toDF("node", "component")
 
 
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -95,7 +98,8 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
             recent = recent.union(frontier)
         else:
             settled.append(materialize(recent.hint("rebalance")))
-            edges = materialize(edges.join(settled[-1], F.expr("target = node"), "left_anti"))
+            reached = settled[-1].selectExpr("node AS target")
+            edges = materialize(lookup(edges, reached, ["target"], "source", "left_anti"))
             recent = frontier
 
 
@@ -123,11 +127,12 @@ def page_rank(
     )
     total = max(nodes.count(), 1)
     linking = materialize(nodes.where("out_links > 0"))
+    sources, targets = linking.withColumnRenamed("node", "source"), linking.selectExpr("node target")
     salts = f"ceil(out_links / {edges_per_salt})"
-    salted = edges.join(linking.withColumnRenamed("node", "source"), "source").selectExpr(
+    salted = lookup(edges, sources, ["source"], "target", at_most=total).selectExpr(
         "source", f"pmod(xxhash64(target), {salts}) AS salt", "target"
     )
-    inner = salted.join(linking.selectExpr("node AS target"), "target", "left_semi")
+    inner = lookup(salted, targets, ["target"], "source", "left_semi", total)
 
     def advance(scores: DataFrame, along: DataFrame, receivers: DataFrame) -> DataFrame:
         held = scores.agg(F.sum("score")).first()[0] or 0.0
