@@ -46,10 +46,15 @@ def build_session(name: str = "pagepivot", options: dict[str, str] | None = None
     """A session with the settings that suit the jobs. None of them is needed for right results."""
     builder = SparkSession.builder.appName(name).config(map=_START_SETTINGS | (options or {}))
     spark = builder.getOrCreate()
-    for setting, value in _DEFAULT_SETTINGS.items():
+    set_defaults(spark, _DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those session ``settings`` that neither the cluster nor the caller has set."""
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
-    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
