@@ -8,6 +8,7 @@ sample of the queries to reach a target recall against brute force.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, log2
 
 import numpy as np
@@ -30,7 +31,10 @@ TILE_VALUES = 1 << 21
 # Partial results of one query are first merged in at most this many groups.
 MERGE_FAN_IN = 256
 
-_HASHED_AT_ONCE = 512
+# About this many probes, and components of vectors, are computed at a time.
+BLOCK_VALUES = 1 << 19
+
+_VISITS = "array<struct<cell: long, probed: array<long>>>"
 _FOUND = "query_id long, share long, found array<struct<distance: double, vec_id: long>>"
 
 
@@ -69,6 +73,13 @@ class CrossPolytopeHash:
         columns = np.ascontiguousarray(unit.T)
         return np.stack([self._probe(columns, table, count) for table in range(self.tables)], 1)
 
+    def probes_in_blocks(self, vectors: pa.Array, count: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """:meth:`probes` for a bounded number of rows at a time, and which rows those are."""
+        step = max(BLOCK_VALUES // (self.tables * max(count, self.width)), 1)
+        for start in range(0, len(vectors), step):
+            rows = slice(start, start + step)
+            yield rows, self.probes(_matrix(vectors[rows], self.width), count)
+
     def _probe(self, columns: np.ndarray, table: int, count: int) -> np.ndarray:
         size = columns.shape[1]
         codes, fits = np.full((size, 1), table), np.zeros((size, 1), np.float32)
@@ -117,7 +128,7 @@ class NeighbourIndex:
 
         @F.arrow_udf("array<long>")
         def buckets(vectors: pa.Array) -> pa.Array:
-            codes = [hasher.probes(block, 1) for block in _blocks(vectors, hasher.width)]
+            codes = [own for _, own in hasher.probes_in_blocks(vectors, 1)]
             return lists(tables * np.arange(len(vectors) + 1), np.concatenate(codes).ravel())
 
         rows = materialize(
@@ -160,11 +171,11 @@ class NeighbourIndex:
             return 1
         asked = np.searchsorted(sample["query_id"].to_numpy(), truth["query_id"].to_numpy())
         wanted = truth["buckets"].combine_chunks().flatten().to_numpy().reshape(len(truth), -1, 1)
-        vectors = _matrix(sample["vector"], self.hasher.width)
         count = 64
         while True:
             needed = np.full(len(truth), np.inf)
-            for query, sequence in enumerate(self.hasher.probes(vectors, count)):
+            blocks = self.hasher.probes_in_blocks(sample["vector"], count)
+            for query, sequence in enumerate(chain.from_iterable(block for _, block in blocks)):
                 met = (wanted[asked == query] == sequence).any(axis=1)
                 needed[asked == query] = np.where(met.any(axis=1), met.argmax(axis=1) + 1, np.inf)
             enough = np.sort(needed)[ceil(recall * len(needed)) - 1]
@@ -194,10 +205,10 @@ class NeighbourIndex:
     def _probe(self, queries: DataFrame, k: int, probes: int, keep: Keep) -> DataFrame:
         hasher, cell_buckets = self.hasher, min(CELL_BUCKETS, self.hasher.buckets)
 
-        @F.arrow_udf("array<struct<cell: long, probed: array<long>>>")
-        def itinerary(vectors: pa.Array) -> pa.Array:
-            blocks = _blocks(vectors, hasher.width)
-            return pa.concat_arrays([_by_cell(hasher.probes(b, probes), cell_buckets) for b in blocks])
+        def itineraries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, buckets in hasher.probes_in_blocks(batch["vector"], probes):
+                    yield batch[rows].append_column("visits", _by_cell(buckets, cell_buckets))
 
         def rerank(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
             share = key[1].as_py() % MERGE_FAN_IN
@@ -205,11 +216,13 @@ class NeighbourIndex:
 
         held = self.rows.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
         held = held.withColumn("cell", F.expr(f"bucket DIV {cell_buckets}"))
-        asking = keep(queries.withColumn("visits", itinerary("vector")))
+        planned = queries.withColumn("visits", F.lit(None).cast(_VISITS)).schema
+        asking = keep(queries.mapInArrow(itineraries, planned))
         asking = asking.select("query_id", "vector", F.inline("visits"))
         tile = "cell", "row_part", "query_part"
         held, asking = _split_crowded(held, asking, max(TILE_VALUES // hasher.width, 1), keep)
-        return _merge(held.groupBy(*tile).cogroup(asking.groupBy(*tile)).applyInArrow(rerank, _FOUND), k)
+        tiles = held.groupBy(*tile).cogroup(asking.groupBy(*tile))
+        return _merge(tiles.applyInArrow(rerank, _FOUND), k)
 
 
 def nearest_neighbours(
@@ -252,11 +265,6 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _blocks(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for start in range(0, len(vectors), _HASHED_AT_ONCE):
-        yield _matrix(vectors.slice(start, _HASHED_AT_ONCE), width)
-
-
 def _by_cell(probes: np.ndarray, cell_buckets: int) -> pa.Array:
     """Each query's probes, gathered by the ``cell`` that they fall into."""
     buckets = np.sort(probes.reshape(len(probes), -1), axis=1)
@@ -351,7 +359,8 @@ def _merge(partial: DataFrame, k: int) -> DataFrame:
     def best(rows: DataFrame, *key: str) -> DataFrame:
         ordered = F.sort_array(F.flatten(F.collect_list("found"))).alias("ordered")
         distinct = "filter(ordered, (entry, i) -> i = 0 OR entry.vec_id != ordered[i - 1].vec_id)"
-        return rows.groupBy(*key).agg(ordered).selectExpr(*key, f"slice({distinct}, 1, {k}) AS found")
+        found = f"slice({distinct}, 1, {k}) AS found"
+        return rows.groupBy(*key).agg(ordered).selectExpr(*key, found)
 
     return best(best(partial, "query_id", "share"), "query_id")
 
