@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.operators.skew import unused_name
+from pagepivot.operators.skew import rows_among, rows_outside, salted_join, unused_name
+
+# The decisions about one row are dealt out over many tasks if there are more than this many.
+CROWD = 10_000
 
 
 def column(name: str) -> Column:
@@ -25,10 +28,22 @@ def attach(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each of ``decisions``, the one of ``rows`` that its ``row_key`` names, and its values.
 
     This is the one step that moves the wide rows, and copies of a row collapse before they move. A
-    column of ``rows`` gives way to one of the same name in ``decisions``.
+    column of ``rows`` gives way to one of the same name in ``decisions``, no two of which are equal.
     """
     key = unused_name(rows, "row_key")
     added = [name for name in decisions.columns if name != "row_key"]
     kept = [column(name) for name in rows.columns if name.lower() not in added]
-    keyed = rows.select(*kept, row_key(rows).alias(key)).dropDuplicates([key])
-    return keyed.join(decisions.withColumnRenamed("row_key", key), key).select(*kept, *added)
+    keyed = rows.select(*kept, row_key(rows).alias(key))
+    decisions = decisions.withColumnRenamed("row_key", key)
+    crowded = decisions.groupBy(key).count().where(F.col("count") > CROWD).select(key)
+    if not (count := crowded.count()):
+        return keyed.dropDuplicates([key]).join(decisions, key).select(*kept, *added)
+
+    usual = keyed.dropDuplicates([key]).join(rows_outside(decisions, crowded, count), key)
+    repeated = salted_join(
+        rows_among(decisions, crowded, count),
+        rows_among(keyed, crowded, count).dropDuplicates([key]),
+        [key],
+        F.struct(*added),
+    )
+    return usual.unionByName(repeated).select(*kept, *added)

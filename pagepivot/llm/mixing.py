@@ -15,7 +15,7 @@ from pagepivot.functions.constants import constant
 from pagepivot.llm.expressions import WORD
 from pagepivot.llm.frames import attach, row_key
 from pagepivot.operators.running import running_total
-from pagepivot.operators.skew import lookup
+from pagepivot.operators.skew import lookup, unused_name
 from pagepivot.runtime import Keep, materialize, working_tables
 
 # Takes a table of each ``source`` and its ``source_size``, and adds a ``weight``.
@@ -75,13 +75,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows are separate documents. Equal finish times go by source. Other columns only enter the
     digest, no rows give no rows, and the result does not depend on how the input is split.
     """
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     with working_tables(docs.sparkSession) as keep:
         sized = keep(
             docs.select(
                 "doc_id",
                 # Unlike null itself, a struct that holds null is equal to itself in a join.
                 F.struct("source").alias("queue"),
-                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                words.cast("long").alias("size"),
                 row_key(docs).alias("row_key"),
                 F.monotonically_increasing_id().alias("row_id"),
             )
@@ -109,8 +110,10 @@ def mix_documents(docs: DataFrame, recipe: Recipe, with_places: bool = True) ->
 
     ``with_places`` adds, or replaces, ``epoch`` and ``mix_offset``, which gives the training order.
     """
-    picks = plan_mix(docs, recipe).select("row_key", F.inline("picks"))
-    return attach(docs, picks if with_places else picks.select("row_key"))
+    pick = unused_name(docs, "pick")
+    mixed = attach(docs, plan_mix(docs, recipe).select("row_key", F.explode("picks").alias(pick)))
+    places = {name: F.col(pick)[name] for name in ("epoch", "mix_offset") if with_places}
+    return mixed.withColumns(places).drop(pick)
 
 
 def _targets(sized: DataFrame, recipe: Recipe, keep: Keep) -> tuple[DataFrame, float]:
@@ -144,11 +147,8 @@ def _schedule(queued: DataFrame, budget: float, recipe: Recipe, keep: Keep) -> D
         .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "row_key"))
         .drop("row_key")
     )
-    timed = keep(
-        running_total(offers, ["epoch", "draw", "row_id"], F.col("size"), keep, ["queue"]).selectExpr(
-            "running / target AS finish", "queue", "size", "row_id", "epoch"
-        )
-    )
+    given = running_total(offers, ["epoch", "draw", "row_id"], F.col("size"), keep, ["queue"])
+    timed = keep(given.selectExpr("running / target AS finish", "queue", "size", "row_id", "epoch"))
     pick = F.struct("epoch", (F.col("running") - F.col("size")).alias("mix_offset"))
     return (
         running_total(timed, ["finish", "queue", "row_id"], F.col("size"), keep)
