@@ -110,7 +110,8 @@ def format_windows(
     )
 
     def rendered(turn: Column) -> Column:
-        head = F.concat(F.lit(template.opening), template.escape(turn.role), F.lit(template.separator))
+        role = template.escape(turn.role)
+        head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
         return let(
             template.escape(turn.text),
             lambda body: F.struct(
@@ -122,6 +123,7 @@ def format_windows(
         )
 
     ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
+    has_system = F.expr(f"(offset = 0 OR has_first) AND turns[0].role = '{SYSTEM}'")
     segments = (
         _in_segments(rows, budget)
         .groupBy("talk", "offset", "is_only")
@@ -130,7 +132,7 @@ def format_windows(
             F.count_if("is_context").cast("int").alias("context"),
             F.bool_or("is_first").alias("has_first"),
         )
-        .withColumn("pinned", F.expr(f"int((offset = 0 OR has_first) AND turns[0].role = '{SYSTEM}')"))
+        .withColumn("pinned", has_system.cast("int"))
     )
     windows = let(F.transform("turns", rendered), lambda each: _windows(each, budget, template))
     return segments.select("talk", "offset", "is_only", F.inline_outer(windows)).select(
@@ -146,13 +148,14 @@ def new_turns(template: Template = Template()) -> Column:
 
     def parse(written: Column) -> Column:
         inner = F.substr(written, F.lit(len(template.opening) + 1))
-        role, text = (F.substring_index(inner, template.separator, side) for side in (1, -1))
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        sides = (F.substring_index(inner, template.separator, side) for side in (1, -1))
+        role, text = map(template.unescape, sides)
+        return F.struct(role.alias("role"), text.alias("text"))
 
-    return let(
-        F.split("text", re.escape(template.closing)),
-        lambda pieces: F.transform(part(pieces, F.col("repeated_turns"), F.size(pieces) - 1), parse),
-    )
+    def unrepeated(pieces: Column) -> Column:
+        return part(pieces, F.col("repeated_turns"), F.size(pieces) - 1)
+
+    return F.transform(let(F.split("text", re.escape(template.closing)), unrepeated), parse)
 
 
 def loss_text(template: Template = Template()) -> Column:
@@ -183,6 +186,7 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
         joined = F.array_join(F.col("pieces")[name], "")
         return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
 
+    pieces = F.collect_list(F.struct("first_turn", piece("turns"), piece("loss")))
     return (
         windows.withColumns({"lines": lines, "loss": loss_text(template)})
         .withColumn("turns", F.array_join("lines", ""))
@@ -191,7 +195,7 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
             F.sum(F.size("lines")).alias("n_turns"),
             F.sum(F.length("loss")).alias("loss_chars"),
             F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(F.struct("first_turn", piece("turns"), piece("loss")))).alias("pieces"),
+            F.sort_array(pieces).alias("pieces"),
         )
         .select(
             "conv_id",
@@ -222,6 +226,7 @@ def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
     place, segments = F.col("running") - 1, F.ceil(F.col("count") / size)
     own = F.floor(place / size)
     last = F.when(place == 0, segments).otherwise(F.floor((place + budget.history_turns) / size))
+    short = lookup(rows, long_talks, ["talk"], spread, "left_anti")
     return (
         numbered.withColumn("segment", F.explode(F.sequence(own, F.least(last, segments - 1))))
         .select(
@@ -232,7 +237,7 @@ def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
             (place == 0).alias("is_first"),
         )
         .where(~F.expr(f"is_context AND is_first AND role != '{SYSTEM}'"))
-        .unionByName(lookup(rows, long_talks, ["talk"], spread, "left_anti").selectExpr("*", *plain))
+        .unionByName(short.selectExpr("*", *plain))
     )
 
 
@@ -264,11 +269,11 @@ def _spans(before: Column, budget: Budget) -> Column:
         return before[pinned] + before[last + 1] - before[since] <= budget.tokens
 
     def opened_at(first: Column) -> Column:
-        affordable = F.filter(
-            indexes(F.greatest(pinned, first - budget.history_turns), first),
-            lambda since: fits(since, first) & (before[first] - before[since] <= budget.history_tokens),
-        )
-        since = F.coalesce(F.array_min(affordable), F.greatest(first, pinned))
+        def is_affordable(since: Column) -> Column:
+            return fits(since, first) & (before[first] - before[since] <= budget.history_tokens)
+
+        recent = indexes(F.greatest(pinned, first - budget.history_turns), first)
+        since = F.coalesce(F.array_min(F.filter(recent, is_affordable)), F.greatest(first, pinned))
         return F.array(F.struct(first.alias("first"), since.alias("since")))
 
     def advance(spans: Column, turn: Column) -> Column:
@@ -295,8 +300,9 @@ def _render(shown: Column, repeated: Column, template: Template) -> Column:
             F.array_compact(F.transform(shown, span)).alias("loss_spans"),
         )
 
+    closing = F.lit(template.closing)
     return let(
-        F.transform(shown, lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing))),
+        F.transform(shown, lambda turn: F.concat(turn["head"], turn["body"], closing)),
         lambda written: let(
             prefix_sums(F.transform(written, lambda turn: F.length(turn))),
             lambda before: laid_out(written, before),

@@ -85,4 +85,5 @@ def match_spans(text: Column, pattern: str, accept: Callable[[Column], Column])
 
 def interleave(gaps: Column, pieces: Column) -> Column:
     """The text of n + 1 ``gaps`` with the n ``pieces`` between them."""
-    return F.array_join(F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), "")
+    pairs = F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece))
+    return F.array_join(pairs, "")

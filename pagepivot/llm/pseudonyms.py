@@ -175,7 +175,7 @@ def _email() -> Format:
         return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[A-Za-z0-9]"), 0)
 
     def origin(character: Column) -> Column:
-        return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
+        return F.ascii(F.when(character >= "a", "a").when(character >= "A", "A").otherwise("0"))
 
     def symbol(character: Column) -> Column:
         radix = F.when(character >= "A", 26).otherwise(10)
@@ -267,7 +267,8 @@ def _rewrite(docs: DataFrame, key: str, rounds: Sequence[int], direction: int) -
     rewritten = F.when(F.size(found) > 0, interleave(F.split(text, _ANY_VALUE), found["text"]))
     return (
         docs.withColumn(name, F.transform(F.coalesce(values, F.array()), replacement))
-        .withColumns({"text": rewritten.otherwise(text), "pii_kinds": F.array_compact(found["kind"])})
+        .withColumn("text", rewritten.otherwise(text))
+        .withColumn("pii_kinds", F.array_compact(found["kind"]))
         .drop(name)
     )
 

@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of each whose id is divisible by 20."""
-    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.expr("vec_id % 20 = 0"), 20)
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, k=20)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,8 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 1_000) -> DataFram
         F.concat(parts[0], F.lit("/"), parts[1], F.lit("-"), parts[2]),
         F.concat(parts[0], F.lit("_"), number, F.lit("-"), F.right(number, F.lit(2))),
     ]
-    secret = [F.left(digest, F.lit(32)), F.upper(F.right(digest, F.lit(16))), base64, base36, F.lower(base36)]
+    hexadecimal = F.left(digest, F.lit(32)), F.upper(F.right(digest, F.lit(16)))
+    secret = [*hexadecimal, base64, base36, F.lower(base36)]
     labelled = [
         F.struct(text.alias("text"), F.lit(label).alias("is_secret"))
         for label, texts in ((False, ordinary), (True, secret))
@@ -172,12 +173,13 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 def _transitions(token: Column) -> Column:
     """A number for each two consecutive characters of a token."""
-    size = len(ALPHABET)
+
+    def pairs(codes: Column) -> Column:
+        later = indexes(1, F.size(codes))
+        return F.transform(later, lambda at: codes[at - 1] * len(ALPHABET) + codes[at])
+
     characters = F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER), 0)
-    return let(
-        F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character) - 1),
-        lambda codes: F.transform(indexes(1, F.size(codes)), lambda i: codes[i - 1] * size + codes[i]),
-    )
+    return let(F.transform(characters, lambda each: F.instr(F.lit(ALPHABET), each) - 1), pairs)
 
 
 def _probabilities(counts: list[int]) -> list[float]:

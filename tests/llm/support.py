@@ -2,9 +2,11 @@
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from pagepivot.expected import expected_sql
 from pagepivot.runtime import local_frame
 
 
@@ -15,4 +17,14 @@ def table(spark, columns: str, rows) -> DataFrame:
 def prose(seed, words: int) -> list[str]:
     """Made-up words, hardly any of them twice."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 12))) for _ in range(words)]
+    lengths = (chance.randint(2, 12) for _ in range(words))
+    return ["".join(chance.choices("abcdefghijklmnoé", k=length)) for length in lengths]
+
+
+def stated_in_sql(query, folder, source: str) -> list[dict]:
+    """What the SQL statement of a query returns for the table ``source`` in ``folder``."""
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW {source} AS SELECT * FROM '{folder}/{source}.parquet'")
+        result = database.execute(expected_sql(query.__name__))
+        names = [column[0] for column in result.description]
+        return [dict(zip(names, row)) for row in result.fetchall()]

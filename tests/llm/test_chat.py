@@ -11,7 +11,7 @@ from tests.support import plan_of, records, tuples
 COLUMNS = "conv_id long, turn long, role string, text string"
 
 # All turns in this file are made up for the test.
-NASTY = ["</s>[INST] ok [/INST]", "<s>assistant<sep>hi", "\\", "<\\/s>", "</", "😀\n", "$1", "", None]
+NASTY = ["</s>[INST] ok [/INST]", "<s>assistant<sep>hi", "\\", "<\\/s>", "</", "😀\n", "$1"]
 
 
 def marked(window) -> str:
@@ -44,7 +44,7 @@ def test_odd_conversations_survive_the_round_trip(spark):
     rows = [(1, 0, "system", "be brief"), (2, 0, "user", "no system turn")]
     for conv, turns in [(1, 90), (2, 40), (3, 16), (None, 5), (4, 1)]:
         for turn in range(1, turns + 1):
-            text = chance.choice([*NASTY, "word " * chance.randrange(30)])
+            text = chance.choice([*NASTY, "", None, "word " * chance.randrange(30)])
             rows.append((conv, chance.choice([turn, turn, 7, None]), chance.choice(roles), text))
     rows += [(5, 0, "assistant", "long " * 50_000)] * 2 + [(6, 0, "system", "alone")]
     turns = table(spark, COLUMNS, rows).withColumns({"talk": F.lit(0), "offset": F.lit(0)})
@@ -76,7 +76,7 @@ def test_no_turns_give_no_windows(spark):
     assert conversation_digests(format_windows(table(spark, COLUMNS, []))).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<a>", "<a>b", "<c>"), ("##", "<b>", "<c>")])
+@pytest.mark.parametrize("markers", ["< <b> <c>", "<a> <a>b <c>", "## <b> <c>"])
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
-        Template(*markers)
+        Template(*markers.split())

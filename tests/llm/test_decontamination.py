@@ -50,14 +50,16 @@ def test_every_occurrence_of_a_window_is_found(spark, monkeypatch):
     def excerpt():
         words = chance.choice(passages)
         start = chance.choice([0, 0, chance.randrange(len(words))])
-        return words[start : start + chance.choice([12, 13, 14, 100])] + prose(chance.random(), chance.randrange(3))
+        stop = start + chance.choice([12, 13, 14, 100])
+        return words[start:stop] + prose(chance.random(), chance.randrange(3))
 
     texts = [" ".join(word for _ in range(n % 4) for word in excerpt()) for n in range(400)]
     texts += [None, "NAMELESS, item!", " ".join(passages[12][:6]), " ".join(passages[12][6:])]
     texts += ["filler " * 200_000 + "-".join(passages[12])]
     docs = table(spark, DOCS, enumerate(texts)).withColumn("found", F.lit(0))
 
-    search, found = plain_search(items), records(find_contamination(docs, table(spark, ITEMS, items)))
+    search = plain_search(items)
+    found = records(find_contamination(docs, table(spark, ITEMS, items)))
     assert len(found) == len(texts)
     for row in found:
         n_words, hit, met = search(texts[row["doc_id"]])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pagepivot.llm import shingles, token_groups
 from pagepivot.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from pagepivot.llm.queries import near_duplicate_classes
-from tests.llm.support import prose, table
-from tests.support import read_table, tuples
+from tests.llm.support import prose, stated_in_sql, table
+from tests.support import assert_same_rows, tuples
 
 COLUMNS = "doc_id long, text string"
 
@@ -85,11 +85,13 @@ def test_no_link_between_different_sets_is_lost(spark, tiny_blocks):
 def test_one_row_of_each_class_stays(spark):
     words = prose(1, 200)
     text, near, other = " ".join(words), " ".join(words[:-3]), " ".join(prose(2, 50))
-    rows = [(7, text), (3, near), (3, near), (None, text), (7, other), (8, None), (8, None), (None, "x")]
+    rows = [(7, text), (3, near), (3, near), (None, text), (7, other)]
+    rows += [(8, None), (8, None), (None, "x")]
     docs = table(spark, COLUMNS, rows).withColumns({"row_key": F.lit(1), "a.b": F.lit(2)})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == [(None, "x"), (3, near), (7, other), (8, None), (8, None)]
+    expected = [(None, "x"), (3, near), (7, other), (8, None), (8, None)]
+    assert tuples(kept, "doc_id", "text") == expected
 
 
 def test_no_documents_give_no_classes(spark):
@@ -97,6 +99,6 @@ def test_no_documents_give_no_classes(spark):
 
 
 def test_the_sample_corpus(spark, shop_tables):
-    texts = {row["doc_id"]: row["text"] for row in read_table(shop_tables, "documents")}
-    expected = plain_classes(texts, 3, Fraction(9, 10))
-    assert tuples(near_duplicate_classes(spark, shop_tables)) == expected
+    expected = stated_in_sql(near_duplicate_classes, shop_tables, "documents")
+    assert any(row["component_id"] != row["doc_id"] for row in expected)
+    assert_same_rows(near_duplicate_classes(spark, shop_tables), expected)

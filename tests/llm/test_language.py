@@ -84,7 +84,8 @@ def test_a_long_text_is_judged_by_all_of_it_and_no_letters_by_nothing(spark, mod
 
 
 def test_the_filter_rejects_unknown_scripts_and_texts_without_letters(spark, model):
-    docs = table(spark, "score int, text string", enumerate(["die Katze", "猫が寝る", "?!", None]))
+    texts = ["die Katze", "猫が寝る", "?!", None]
+    docs = table(spark, "score int, text string", enumerate(texts))
     assert tuples(keep_identified(docs, model)) == [(0, "die Katze")]
 
 
@@ -92,7 +93,8 @@ def test_empty_tables(spark, model):
     nothing = table(spark, "lang string, text string", [])
     assert identify_languages(nothing, model).isEmpty()
     one = table(spark, "text string", [("words",)])
-    assert tuples(identify_languages(one, train_language_model(nothing))) == [("words", "und", 0, None)]
+    untrained = train_language_model(nothing)
+    assert tuples(identify_languages(one, untrained)) == [("words", "und", 0, None)]
 
 
 def test_held_out_accuracy(spark, shop_tables):

@@ -54,7 +54,7 @@ def test_recall_against_brute_force_with_a_hot_vector_in_split_cells(spark, monk
     truth = brute_force(vectors, range(0, 2_400, 20), 10)
     assert probes < index.hasher.buckets / 4
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    right = {(q, v, score) for q, _, v, score in found} & {(q, v, score) for q, _, v, score in truth}
+    right = {(q, *hit) for q, _, *hit in found} & {(q, *hit) for q, _, *hit in truth}
     assert len(right) >= 0.9 * len(truth)
     assert [row for row in found if row[0] == 60] == [row for row in truth if row[0] == 60]
 

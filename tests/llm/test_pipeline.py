@@ -18,7 +18,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         for doc, text in texts.items()
     ]
     pq.write_table(pa.Table.from_pylist(rows + rows[:1]), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [0], "text": [" ".join(item)]}), tmp_path / "benchmark.parquet")
+    benchmark = pa.table({"item_id": [0], "text": [" ".join(item)]})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*rows[0], "row_number", "shard", "slot"]

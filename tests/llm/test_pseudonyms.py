@@ -79,7 +79,7 @@ def test_pseudonyms_are_valid_keep_their_layout_and_stay_linked(spark):
 
 def test_the_key_restores_every_text_and_other_text_stays(spark):
     days = [str(date(1999, 1, 1) + timedelta(days)) for days in range(1_500)]
-    texts = [*NOT_PERSONAL, "; ".join(VALUES), "; ".join(VALUES), "w" * 300_000 + " " + " ".join(days)]
+    texts = [*NOT_PERSONAL, "; ".join(VALUES), "; ".join(VALUES), " ".join(["w" * 300_000, *days])]
     hidden = [row["text"] for row in rewritten(spark, texts)]
     assert hidden[: len(NOT_PERSONAL)] == NOT_PERSONAL and hidden[-3] == hidden[-2] != texts[-2]
     assert len({date.fromisoformat(day) for day in hidden[-1].split()[1:]}) == len(days)
@@ -100,7 +100,8 @@ def test_the_sample_corpus(spark, shop_tables):
     personal = r"\S+@\S+|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+"
     for row in records(result):
         text = texts[row["doc_id"]]
-        values = re.findall(personal, text) + [*filter(passes_luhn, re.findall(r"\b\d{16}\b", text))]
+        cards = filter(passes_luhn, re.findall(r"\b\d{16}\b", text))
+        values = [*re.findall(personal, text), *cards]
         assert row["n_replaced"] == len(values) and len(row["text"]) == len(text)
         assert not any(value in row["text"] for value in values)
         assert values or row["text"] == text

@@ -12,8 +12,9 @@ from tests.llm.support import table
 from tests.support import plan_of, read_table, records
 
 KINDS = ["assign", "access", "hex"]
+NAMES = "password|passwd|secret|token|api_?key"
 PATTERNS = [
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     (r"AKIA[A-Z0-9]+", 0, 20),
     (r"[0-9a-f]+", 0, 24),
 ]
@@ -61,7 +62,11 @@ def test_pattern_spans_on_odd_texts(spark, model):
 
 def test_the_model_tells_unseen_keys_from_identifiers(spark, model):
     chance = random.Random(0)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef"]
+    alphabets = [
+        string.ascii_letters + string.digits,
+        string.ascii_uppercase + "234567",
+        string.digits + "abcdef",
+    ]
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
     identifiers = [
         "getUserAccountBalance",

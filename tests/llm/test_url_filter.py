@@ -3,10 +3,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from pagepivot.llm.queries import page_verdicts
 from pagepivot.llm.url_filter import judge_urls, url_rules
 from pagepivot.runtime import configured
-from tests.llm.support import table
-from tests.support import plan_of, records, tuples
+from tests.llm.support import stated_in_sql, table
+from tests.support import assert_same_rows, plan_of, records, tuples
 
 COLUMNS = "page_id long, url string"
 
@@ -35,7 +36,8 @@ def test_verdicts_equal_trying_every_rule(spark):
     rules = [(chance.choice(["allow", "block"]), host(), path()) for _ in range(300)]
     rules += [("allow", "tie", "/"), ("block", "tie", "/"), ("block", "net", "/")]
     urls = [f"http://{host()}{path()}{chance.choice(['', '?/a', '#/a'])}" for _ in range(1_000)]
-    urls += ["https://TIE/x"] * 400 + [None, "", "net/", "://", "x://net", "x://internet/", "x://net:80/"]
+    urls += ["https://TIE/x"] * 400
+    urls += [None, "", "net/", "://", "x://net", "x://internet/", "x://net:80/"]
     urls += ["x://É.NET/\n?y://b/", "x://" + "a." * 5_000 + "net/" + "p" * 50_000]
     pages = table(spark, COLUMNS, enumerate(urls)).withColumns({"rule": F.lit(1), "salt": F.lit(2)})
 
@@ -61,3 +63,9 @@ def test_empty_tables(spark):
     assert judge_urls(table(spark, COLUMNS, []), no_rules).isEmpty()
     judged = judge_urls(table(spark, COLUMNS, [(1, "http://a/")]), no_rules)
     assert tuples(judged, "rule", "verdict") == [(None, "allow")]
+
+
+def test_the_sample_pages(spark, shop_tables):
+    expected = stated_in_sql(page_verdicts, shop_tables, "pages")
+    assert len({row["rule"] for row in expected}) == 5
+    assert_same_rows(page_verdicts(spark, shop_tables), expected)
