@@ -1,8 +1,11 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+Run them all with ``python corpus_pipeline.py --tables <folder> --output <new folder>``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepivot.llm.decontamination import drop_contaminated
@@ -11,7 +14,7 @@ from pagepivot.llm.language import keep_identified, train_language_model
 from pagepivot.llm.mixing import mix_documents
 from pagepivot.llm.queries import MIX, SHARDS, read_table
 from pagepivot.llm.sharding import assign_shards, in_slot_order
-from pagepivot.runtime import materialize, working_tables
+from pagepivot.runtime import Keep, build_session, materialize, working_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +53,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    with working_tables(spark) as keep:
+        return materialize(_through_all_stages(spark, sf_dir, keep))
+
+
+def main() -> None:
+    """Write a Parquet folder per shard, whose files in name order hold its slots in order."""
+    parser = ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("--tables", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with working_tables(spark) as keep:
+        shards = _through_all_stages(spark, args.tables, keep)
+        shards.write.partitionBy("shard").parquet(args.output)
+
+
+def _through_all_stages(spark: SparkSession, sf_dir: str, keep: Keep) -> DataFrame:
     *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with working_tables(spark) as keep:
-        for _, stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    for _, stage in earlier:
+        docs = keep(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
