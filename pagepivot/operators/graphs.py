@@ -127,7 +127,8 @@ def page_rank(
     )
     total = max(nodes.count(), 1)
     linking = materialize(nodes.where("out_links > 0"))
-    sources, targets = linking.withColumnRenamed("node", "source"), linking.selectExpr("node target")
+    sources = linking.withColumnRenamed("node", "source")
+    targets = linking.selectExpr("node AS target")
     salts = f"ceil(out_links / {edges_per_salt})"
     salted = lookup(edges, sources, ["source"], "target", at_most=total).selectExpr(
         "source", f"pmod(xxhash64(target), {salts}) AS salt", "target"

@@ -192,7 +192,8 @@ class ReportJob:
         log.info("%d of %d snapshots refused", wanted.count - pending.count, wanted.count)
         reasons = gates.snapshots_of(loaded).withColumn("reason", F.lit("already_loaded"))
         refused = wanted.keys.join(pending.keys, SNAPSHOT, "left_anti")
-        return self._run(pending, refused.join(reasons, SNAPSHOT, "left").fillna("no_data", "reason"))
+        explained = refused.join(reasons, SNAPSHOT, "left").fillna("no_data", "reason")
+        return self._run(pending, explained)
 
     def _run(self, snapshots: Selection, refused: DataFrame) -> ReportRun:
         written = self.refresh(snapshots)

@@ -128,7 +128,8 @@ def test_fan_out_stores_every_row_once_however_often_it_runs(spark, odd_rows, tm
 
 
 def test_a_publication_that_stops_midway_leaves_whole_snapshots(spark, database, monkeypatch):
-    rows = [{"insert_time": f"20240101{hour:02}00", "key_gp2": n} for hour in range(12) for n in (1, 2)]
+    hours = [f"20240101{hour:02}00" for hour in range(12)]
+    rows = [{"insert_time": hour, "key_gp2": position} for hour in hours for position in (1, 2)]
     report = frame(spark, REPORT, rows, url="a", pivot_class="banner")
     database.snapshots_per_commit, execute = 4, database._execute
 

@@ -20,7 +20,7 @@ MONDAY, TUESDAY = "202401010900", "202401020900"
 
 def folders_of(rows):
     """The commit and slice of each folder that a frame reads."""
-    return {re.search(r"commit_no=(\d+)/.*slice=(\w+)", path).groups() for path in rows.inputFiles()}
+    return set(re.findall(r"commit_no=(\d+)/.*slice=(\w+)", "\n".join(rows.inputFiles())))
 
 
 @pytest.fixture
