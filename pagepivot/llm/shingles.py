@@ -26,7 +26,7 @@ from pagepivot.llm.buffers import (
 WORD_BYTES = bytes(byte not in b" \t\n\x0b\x0c\r" for byte in range(256))
 
 # A signature has this many bands of this many min-hashes.
-BANDS, BAND_HASHES = 6, 3
+BANDS, BAND_HASHES = 8, 4
 
 # A task holds about this many tokens at a time: of one batch of sets, or of one range of tokens.
 TOKENS_AT_ONCE = 1 << 20

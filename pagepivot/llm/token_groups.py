@@ -6,22 +6,17 @@ the threshold are opened. How the groups are drawn affects the cost and never th
 """
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.operators.skew import if_small, rows_among, salted_join
+from pagepivot.operators.skew import if_small, lookup, rows_among, salted_join
 from pagepivot.runtime import Keep
 
 # A union is stored in slices, and a group is opened in blocks, of about so many tokens.
 SLICE_TOKENS = 1 << 15
 BLOCK_TOKENS = 1 << 16
 
-# If this many sets of one band are still on their own, they try another leader.
-CROWD = 64
-LEADER_TRIALS = 2
-
 _VISIT = ["set_id", "group", "other_group", "other_blocks"]
 
 
@@ -37,7 +32,7 @@ class TokenGroupMatrix:
     """
 
     def __init__(self, sets: DataFrame, count: int, threshold: Fraction, keep: Keep):
-        self._threshold, self._keep = threshold, keep
+        self._count, self._threshold, self._keep = count, threshold, keep
         self.members = keep(self._form_groups(sets))
         self._sets = sets.select("set_id", "tokens").join(if_small(self.members, count), "set_id")
         self._outgoing = keep(self._outgoing_sets())
@@ -47,8 +42,8 @@ class TokenGroupMatrix:
     def linked_groups(self) -> DataFrame:
         """Each ``group`` and ``other_group`` with a link between them.
 
-        One link settles a pair of groups. So a set stops at its first link in a block, and the
-        later blocks of a large group are opened only for pairs that its first did not settle.
+        One link settles a pair of groups. So a set stops at its first link in a block, and opens
+        more than one block of a large group only if its pair is not settled by then.
         """
         pair = ["group", "other_group"]
 
@@ -56,9 +51,11 @@ class TokenGroupMatrix:
             linking = self._open(visits.withColumn("block", block), self._outgoing, "left_semi")
             return linking.select(*pair).distinct()
 
-        links = self._keep(settled(self.qualifying, F.lit(0)))
+        first = "pmod(set_id, other_blocks)"
+        others = f"explode(array_remove(sequence(0, other_blocks - 1), {first}))"
+        links = self._keep(settled(self.qualifying, F.expr(first)))
         unsettled = self.qualifying.where("other_blocks > 1").join(links, pair, "left_anti")
-        return links.union(settled(unsettled, F.expr("explode(sequence(1, other_blocks - 1))")))
+        return links.union(settled(unsettled, F.expr(others)))
 
     def linked_sets(self) -> DataFrame:
         """Every link, once: ``set_id``, ``other_id``, their ``intersection`` and ``union``."""
@@ -84,37 +81,29 @@ class TokenGroupMatrix:
         The set of smallest rank in a band leads it, and a set follows the best leader that it links
         with. Any number of near copies thus become one connected group, at a comparison or two each.
         """
-        waiting = sets.select("set_id", "size", "rank", F.explode("bands").alias("band"))
-        trials = []
-        for least in [2] + [CROWD] * (LEADER_TRIALS - 1):
-            leaders = (
-                waiting.groupBy("band")
-                .agg(F.expr("min(struct(rank, set_id, size)) AS leader"), F.count("*").alias("sets"))
-                .where(F.col("sets") >= least)
-            )
-            offers = self._keep(
-                salted_join(waiting, leaders, ["band"], "set_id")
-                .where("set_id != leader.set_id")
-                .where(self._sizes_allow("size", "leader.size"))
-                .selectExpr("set_id", "leader.set_id AS other_id", "leader")
-                .distinct()
-            )
-            offered = offers.count()
-            if offered or not trials:
-                trials.append(self._keep(self._accept(sets, offers, offered)))
-            if offered < CROWD:
-                break
-            settled = trials[-1].select("set_id").union(offers.select("other_id"))
-            waiting = waiting.join(settled.distinct(), "set_id", "left_anti")
-
-        followers = reduce(DataFrame.union, trials)
-        followed = followers.selectExpr("leader AS set_id").distinct()
-        grouped = sets.join(followers.join(followed, "set_id", "left_anti"), "set_id", "left")
-        grouped = grouped.selectExpr("set_id", "size", "coalesce(leader, set_id) AS group")
+        banded = sets.select("set_id", "size", "rank", F.explode("bands").alias("band"))
+        leaders = (
+            banded.groupBy("band")
+            .agg(F.expr("min(struct(rank, set_id, size)) AS leader"), F.count("*").alias("sets"))
+            .where("sets > 1")
+        )
+        offers = self._keep(
+            lookup(banded, self._keep(leaders), ["band"], "set_id")
+            .where("set_id != leader.set_id")
+            .where(self._reaches(F.least("size", "leader.size"), F.greatest("size", "leader.size")))
+            .selectExpr("set_id", "leader.set_id AS other_id", "leader")
+            .distinct()
+        )
+        followers = self._keep(self._accept(sets, offers, offers.count()))
+        followed = if_small(followers.selectExpr("leader AS set_id").distinct(), self._count)
+        following = if_small(followers.join(followed, "set_id", "left_anti"), self._count)
+        grouped = sets.join(following, "set_id", "left").selectExpr(
+            "set_id", "size", "coalesce(leader, set_id) AS group"
+        )
         groups = grouped.groupBy("group").agg(
             F.count("*").alias("members"), F.ceil(F.sum("size") / BLOCK_TOKENS).alias("blocks")
         )
-        return salted_join(grouped, groups, ["group"], "set_id")
+        return lookup(grouped, groups, ["group"], "set_id", at_most=self._count)
 
     def _accept(self, sets: DataFrame, offers: DataFrame, offered: int) -> DataFrame:
         """The best ``leader`` on offer that each ``set_id`` links with."""
@@ -143,7 +132,7 @@ class TokenGroupMatrix:
             cells.join(shared, "token")
             .groupBy("set_id")
             .agg(F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"))
-            .join(self.members, "set_id")
+            .join(if_small(self.members, self._count), "set_id")
             .where(self._reaches(F.size("tokens"), F.col("size")))
         )
 
@@ -152,7 +141,7 @@ class TokenGroupMatrix:
         cells = self._outgoing.select("group", F.explode("tokens").alias("token")).distinct()
         sizes = cells.groupBy("group").agg(F.ceil(F.count("*") / SLICE_TOKENS).alias("slices"))
         return (
-            salted_join(self._outgoing, sizes, ["group"], "set_id")
+            lookup(self._outgoing, sizes, ["group"], "set_id", at_most=self._count)
             .withColumn("token", F.explode("tokens"))
             .groupBy(F.col("group").alias("other_group"), F.pmod("token", "slices").alias("slice"))
             .agg(F.collect_set("token").alias("other_tokens"))
@@ -162,8 +151,10 @@ class TokenGroupMatrix:
         """For each set, the groups whose bound is worth computing, read from the sparsest rows.
 
         Two linked sets have a rarest common token. From it on, each must still have enough tokens
-        for the link, which limits the size of partner that a token can ``reach``. Of two groups,
-        the smaller asks the larger.
+        for the link, which limits the size of partner that a token can ``reach``. The smaller set
+        of the two reaches at least its own size, so only such tokens enter the rows: copies that
+        are edited too much to link with each other never meet. Where both sets are in a row, the
+        smaller group asks the larger.
         """
         above, below = self._threshold.as_integer_ratio()
         left = F.col("shared") - F.col("place")
@@ -173,7 +164,8 @@ class TokenGroupMatrix:
             .where(self._reaches(left, F.col("size")))
             .withColumn("reach", F.floor(left * (above + below) / above) - F.col("size"))
         )
-        rows = probes.groupBy("token", F.col("group").alias("other_group")).agg(
+        listed = probes.where("reach >= size").withColumnRenamed("group", "other_group")
+        rows = listed.groupBy("token", "other_group").agg(
             F.max("members").alias("other_members"),
             F.max("blocks").alias("other_blocks"),
             F.min("size").alias("smallest"),
@@ -182,7 +174,8 @@ class TokenGroupMatrix:
         # With a written table on either side, adaptive execution can split a crowded token.
         return (
             probes.join(self._keep(rows), "token")
-            .where("members < other_members OR members = other_members AND group < other_group")
+            .where("reach < size OR (members, group) < (other_members, other_group)")
+            .where("group != other_group")
             .where("smallest <= reach AND size <= widest_reach")
             .select(*_VISIT)
             .distinct()
@@ -210,13 +203,11 @@ class TokenGroupMatrix:
         above, below = self._threshold.as_integer_ratio()
         return amount.cast("long") * below >= whole * above
 
-    def _sizes_allow(self, *sizes: str) -> Column:
-        return self._reaches(F.least(*sizes), F.greatest(*sizes))
-
     def _linked(self) -> Column:
         above, below = self._threshold.as_integer_ratio()
-        is_enough = _overlap() * (above + below) >= F.expr("size + other_size") * above
-        return self._sizes_allow("size", "other_size") & is_enough
+        needed = F.expr("size + other_size") * above
+        at_best = F.least(F.size("tokens"), F.size("other_tokens")).cast("long")
+        return (at_best * (above + below) >= needed) & (_overlap() * (above + below) >= needed)
 
 
 def _as_other(sets: DataFrame, *more: str) -> DataFrame:
