@@ -9,6 +9,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# Both the JVM and Python hold each batch of texts, several times over and outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Batches are worked off in slices that fit the processor's cache.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 10

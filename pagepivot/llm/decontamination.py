@@ -13,10 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepivot.llm.buffers import gram_hashes, lists, offsets_of, scramble, text_slices, word_hashes
+from pagepivot.llm.buffers import (
+    SMALL_BATCHES,
+    gram_hashes,
+    lists,
+    offsets_of,
+    scramble,
+    text_slices,
+    word_hashes,
+)
 from pagepivot.llm.frames import column, row_key
 from pagepivot.operators.skew import rows_outside, salted_join, unused_name
-from pagepivot.runtime import materialize, working_tables
+from pagepivot.runtime import materialize, set_defaults, working_tables
 
 # Words are runs of ASCII letters and digits and of anything outside ASCII.
 WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
@@ -109,6 +117,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
+    set_defaults(docs.sparkSession, SMALL_BATCHES)
     winnower = Winnower(window)
     with working_tables(docs.sparkSession) as keep:
         items = keep(

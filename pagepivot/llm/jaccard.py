@@ -15,12 +15,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepivot.llm.buffers import SMALL_BATCHES
 from pagepivot.llm.frames import column, row_key
 from pagepivot.llm.shingles import private_token_counts, set_contents, set_summary
 from pagepivot.llm.token_groups import TokenGroupMatrix
 from pagepivot.operators.graphs import connected_components
 from pagepivot.operators.skew import lookup, rows_among, rows_outside, unused_name
-from pagepivot.runtime import Keep, materialize, working_tables
+from pagepivot.runtime import Keep, materialize, set_defaults, working_tables
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -122,6 +123,7 @@ class _Search:
     def over(cls, docs: DataFrame, width: int, similarity: float, keep: Keep) -> "_Search":
         if width < 1 or not 0 < similarity <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0, at most 1")
+        set_defaults(docs.sparkSession, SMALL_BATCHES)
         threshold = Fraction(similarity).limit_denominator(1_000_000)
         docs = docs.select("doc_id", "text", _key(docs).alias("row_key"))
         rows = keep(

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepivot.functions.constants import constant
-from pagepivot.llm.buffers import SLICE_BYTES, SLICE_ROWS, run_starts, text_slices
-from pagepivot.runtime import bounded_rows
+from pagepivot.llm.buffers import SLICE_BYTES, SLICE_ROWS, SMALL_BATCHES, run_starts, text_slices
+from pagepivot.runtime import bounded_rows, set_defaults
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -105,6 +105,7 @@ def train_language_model(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    set_defaults(labelled.sparkSession, SMALL_BATCHES)
     usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
     sizes = bounded_rows(
         usable.groupBy("lang").agg(F.approx_count_distinct("text")), MAX_LANGUAGES
@@ -180,6 +181,7 @@ def keep_identified(
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.trees:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_VERDICT)
+    set_defaults(docs.sparkSession, SMALL_BATCHES)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_VERDICT)
