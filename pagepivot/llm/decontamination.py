@@ -149,7 +149,7 @@ def find_contamination(
             .selectExpr(
                 "doc_id",
                 "n_words",
-                "coalesce(aggregate(spans, 0L, (n, span) -> n + span.end - span.start), 0) AS n_hit",
+                "coalesce(aggregate(spans, 0L, (n, hit) -> n + hit.end - hit.start), 0) AS n_hit",
                 "coalesce(spans, array()) AS spans",
                 "coalesce(item_ids, array()) AS item_ids",
                 f"n_hit > 0 AND 100 * n_hit >= {hit_percent} * n_words AS contaminated",
@@ -165,7 +165,8 @@ def drop_contaminated(
     key = unused_name(docs, "row_key")
     found = find_contamination(docs, benchmark, window, hit_percent)
     dropped = found.where("contaminated").select(F.col("row_key").alias(key))
-    return rows_outside(docs.withColumn(key, _key(docs)), dropped).select(*map(column, docs.columns))
+    kept = rows_outside(docs.withColumn(key, _key(docs)), dropped)
+    return kept.select(*map(column, docs.columns))
 
 
 def _key(docs: DataFrame) -> Column:

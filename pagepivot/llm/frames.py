@@ -28,7 +28,7 @@ def attach(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each of ``decisions``, the one of ``rows`` that its ``row_key`` names, and its values.
 
     This is the one step that moves the wide rows, and copies of a row collapse before they move. A
-    column of ``rows`` gives way to one of the same name in ``decisions``, no two of which are equal.
+    column of ``rows`` gives way to its namesake in ``decisions``, no two of which are equal.
     """
     key = unused_name(rows, "row_key")
     added = [name for name in decisions.columns if name != "row_key"]

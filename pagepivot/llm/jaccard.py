@@ -24,7 +24,9 @@ from pagepivot.operators.skew import lookup, rows_among, rows_outside, unused_na
 from pagepivot.runtime import Keep, materialize, set_defaults, working_tables
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``), the class of documents that links reach.
 
     Gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the class), the digest
@@ -45,14 +47,13 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
         )
         heads = labelled.groupBy("label").agg(F.min("first").alias("head"))
         classes = lookup(labelled, heads, ["label"], "set_id", at_most=search.count)
-        alone = F.isnull("head")
         return materialize(
-            lookup(search.rows, classes, ["set_id"], "row_key", "left", search.count).select(
+            lookup(search.rows, classes, ["set_id"], "row_key", "left", search.count).selectExpr(
                 "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+                "size AS n_shingles",
+                "IF(head IS NULL, doc_id, head.doc_id) AS component_id",
                 "row_key",
-                (alone | (F.col("head.row_key") == F.col("row_key"))).alias("is_first"),
+                "head IS NULL OR head.row_key = row_key AS is_first",
             )
         )
 
@@ -83,7 +84,9 @@ def similar_pairs(
         return materialize(pairs), materialize(membership)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """One row of each class of :func:`similarity_classes`, with its columns unchanged.
 
     That is the row with the smallest id. Rows without words link with nothing and all stay.
@@ -112,7 +115,7 @@ def _key(docs: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class _Search:
-    """Every row's set, the ``first`` rows of the ``count`` sets that may have company, the matrix."""
+    """Every row's set, and the ``first`` row of the ``count`` sets that may have company."""
 
     rows: DataFrame
     firsts: DataFrame
@@ -136,7 +139,8 @@ class _Search:
             .agg(first.alias("first"), F.count("*").alias("copies"))
         )
         tokens, copies = distinct.agg(F.sum("size"), F.sum(F.col("copies") - 1)).first()
-        surplus = rows.where("size > 0").select("row_key").subtract(distinct.select("first.row_key"))
+        worded = rows.where("size > 0").select("row_key")
+        surplus = worded.subtract(distinct.select("first.row_key"))
         originals = rows_outside(docs, surplus, copies or 0)
         private = private_token_counts(originals, width, threshold, tokens or 0)
 

@@ -161,7 +161,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated rows each get their result, and columns with these three names are replaced.
     """
     verdict = _verdict(docs, model)
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    fields = "lang_pred", "score", "bits_per_byte"
+    return docs.withColumns({name: verdict[name] for name in fields})
 
 
 def keep_identified(

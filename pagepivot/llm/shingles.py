@@ -194,7 +194,7 @@ def _by_token_range(ids: np.ndarray, postings: np.ndarray, range_width: int) ->
 def _sole_owners(rows: pa.Table) -> pa.Table:
     """Per batch, the owner of each token of one range that no other batch has."""
     if rows["token_range"][0].as_py() < 0:
-        return pa.table({"batch": rows["batch"], "roster": rows["tokens"], "owners": rows["owners"]})
+        return rows.drop_columns("token_range").rename_columns({"tokens": "roster"})
     sent = rows["owners"].to_pylist()
     owners = np.frombuffer(b"".join(sent), np.uint16)
     tokens = np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint32)

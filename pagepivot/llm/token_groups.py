@@ -79,7 +79,7 @@ class TokenGroupMatrix:
         """Each set's ``group``, with the group's numbers of ``members`` and ``blocks``.
 
         The set of smallest rank in a band leads it, and a set follows the best leader that it links
-        with. Any number of near copies thus become one connected group, at a comparison or two each.
+        with. Any number of near copies become one connected group, at a comparison or two each.
         """
         banded = sets.select("set_id", "size", "rank", F.explode("bands").alias("band"))
         leaders = (

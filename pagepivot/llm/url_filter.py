@@ -1,9 +1,10 @@
 """Allow and block lists of any length for URLs, as a sort-merge range join.
 
-With its labels reversed, a host is a prefix of all its subdomains, as a path is of all below it. The
-strings with one prefix form an interval of the sort order, and such intervals nest. Rules and URLs
-are sorted together, and a sweep hands each URL the stack of rules that are open at its place: once
-for hosts, and once for the paths under each host of that stack. Spark's own functions do the work.
+With its labels reversed, a host is a prefix of all its subdomains, as a path is of all below it.
+The strings with one prefix form an interval of the sort order, and such intervals nest. Rules and
+URLs are sorted together, and a sweep hands each URL the stack of rules that are open at its place:
+once for hosts, and once for the paths under each host of that stack. Spark's own functions do all
+the work.
 """
 
 from collections.abc import Iterable
