@@ -185,18 +185,25 @@ class Table(PlainTable):
     def _catch_up(self) -> None:
         """Take note of the commits that have been finished since the last one known."""
         with self._listing:
+            if not self._last_folder:
+                numbers = (int(name.partition("=")[2]) for name in self._root.glob("commit_no=*"))
+                self._last_folder = max(numbers, default=0)
             number = self._last_commit + 1
-            while self._root.glob(commit := f"commit_no={number}"):
+            while self._root.glob(commit := f"commit_no={number}") or number < self._last_folder:
                 if self._root.glob(f"{commit}/{_SUCCESS}"):
-                    found = defaultdict(list)
-                    for path in self._root.glob(f"{commit}/part=*/slice=*"):
-                        _, part, name = (step.partition("=")[2] for step in path.split("/"))
-                        found[name].append(part)
-                    for name, parts in found.items():
-                        earlier = {} if _CLEARED in parts else self._parts[name]
-                        self._parts[name] = earlier | {number: parts}
-                    self._last_commit = number
-                self._last_folder, number = number, number + 1
+                    self._note(number)
+                self._last_folder, number = max(self._last_folder, number), number + 1
+
+    def _note(self, commit: int) -> None:
+        found = defaultdict(list)
+        for path in self._root.glob(f"commit_no={commit}/part=*/*"):
+            part, is_sliced, name = path.partition("/part=")[2].partition("/slice=")
+            if not is_sliced:
+                raise ValueError(f"{self._root / path} is not a slice of a table")
+            found[name].append(part)
+        for name, parts in found.items():
+            self._parts[name] = ({} if _CLEARED in parts else self._parts[name]) | {commit: parts}
+        self._last_commit = commit
 
     def _folders(
         self, part: str, slices: Collection[str] | None = None, catch_up: bool = True
@@ -222,7 +229,7 @@ class Table(PlainTable):
 
 def has_commits(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` holds a :class:`Table` and not ordinary Parquet."""
-    return bool(Folder(spark, location).glob("commit_no=1"))
+    return bool(Folder(spark, location).glob("commit_no=*"))
 
 
 def written_rows(location: str) -> str:

@@ -74,7 +74,7 @@ def test_a_selection_opens_only_its_days(table, notes):
     assert not any("=20240101" in path for path in rows.inputFiles())
 
 
-def test_compaction_keeps_rows_and_inputs_and_leaves_other_days_alone(table, notes):
+def test_compaction_keeps_rows_and_inputs_and_leaves_other_days_alone(table, notes, tmp_path):
     table.compact_after = 2
     for note in "2", "3":
         keys = select_keys(notes(("a", MONDAY)))
@@ -84,6 +84,8 @@ def test_compaction_keeps_rows_and_inputs_and_leaves_other_days_alone(table, not
     assert folders_of(table.read()) == {("4", "20240101"), ("1", "20240102")}
     table.compact()
     assert folders_of(table.read()) == {("5", "20240101"), ("5", "20240102")}
+    shutil.copytree(tmp_path / "commit_no=5", tmp_path / "copy" / "commit_no=5")
+    assert tuples(open_table(table.spark, f"{tmp_path}/copy", NOTES).read()) == tuples(table.read())
 
 
 def test_a_batch_lists_and_opens_no_more_in_an_old_table(table, notes, tmp_path, monkeypatch):
