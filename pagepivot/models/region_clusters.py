@@ -36,7 +36,8 @@ def cluster_unnamed_regions(
     ``cluster_pages`` say how much naming the cluster would cover; ``traits`` and ``sample_text``
     say what the region looks like.
     """
-    regions = materialize(_describe(classify(attributes, book).where("branch = 'unmatched'")))
+    unmatched = classify(attributes, book).where("branch = 'unmatched'")
+    regions = materialize(_generalize(materialize(_describe(unmatched))))
     cases = regions.groupBy("node", "structure", "content").agg(F.count("*").alias("weight"))
     components = connected_components(_alike(cases, min_structure, min_content))
     members = materialize(
@@ -59,7 +60,7 @@ def cluster_unnamed_regions(
 
 
 def _describe(unmatched: DataFrame) -> DataFrame:
-    """Each page's regions, as all their sightings show them, and a ``node`` id for that.
+    """Each page's regions, as all their sightings show them.
 
     The structure is every kind of element ever seen in the region. The content is the words and
     link targets of more than half of its sightings, which leaves out what rotates.
@@ -85,14 +86,32 @@ def _describe(unmatched: DataFrame) -> DataFrame:
     )
     lasting = """filter(collect_list(IF(is_structure, NULL, struct(trait, sightings))),
                         each -> each.trait IS NOT NULL AND 2 * each.sightings > max(sightings))"""
+    return seen.groupBy(*_REGION).agg(
+        F.max("last_seen").alias("last_seen"),
+        F.expr("sort_array(collect_list(IF(is_structure, trait, NULL))) AS structure"),
+        F.expr(f"sort_array({lasting}.trait) AS content"),
+        F.min("text").alias("sample_text"),
+    )
+
+
+def _generalize(regions: DataFrame) -> DataFrame:
+    """Keep each region's most widespread content, and give what is left a ``node`` id.
+
+    What other sites have too tells the kind of a region best. Failing that it is what other regions
+    have, and only then what the region has to itself.
+    """
+    site = F.substring_index("url", "/", 3).alias("site")
+    uses = regions.select(*_REGION, site, F.explode("content").alias("trait"))
+    reach = F.expr("int(min(site) < max(site)) + int(count(*) > 1) AS reach")
+    widest = "filter(collect_list(struct(trait, reach)), each -> each.reach = max(reach)).trait"
+    telling = (
+        salted_join(uses, uses.groupBy("trait").agg(reach), ["trait"], "url")
+        .groupBy(*_REGION)
+        .agg(F.expr(f"sort_array({widest}) AS telling"))
+    )
     return (
-        seen.groupBy(*_REGION)
-        .agg(
-            F.max("last_seen").alias("last_seen"),
-            F.expr("sort_array(collect_list(IF(is_structure, trait, NULL))) AS structure"),
-            F.expr(f"sort_array({lasting}.trait) AS content"),
-            F.min("text").alias("sample_text"),
-        )
+        regions.join(telling, _REGION, "left")
+        .withColumn("content", F.coalesce("telling", "content"))
         .withColumn("node", F.hex(set_digest(F.concat("structure", "content"))))
     )
 
