@@ -137,13 +137,13 @@ def dedupe_attributes(attributes: DataFrame) -> DataFrame:
     further captures, in any order, and gives the same rows as all of them at once.
     """
     newest = F.max(F.struct("captured_at", "capture_id", "stored_at", "value"))
-    return (
-        attributes.groupBy(*ATTRIBUTE_KEY)
-        .agg(newest.alias("newest"))
-        .select(*ATTRIBUTE_KEY, "newest.*")
-        .withColumns(path_groups("xpath"))
-        .select(*CRAWLED_ATTRIBUTES.names)
-    )
+    latest = attributes.groupBy(*ATTRIBUTE_KEY).agg(newest.alias("newest"))
+    return as_stored(latest.select(*ATTRIBUTE_KEY, "newest.*"))
+
+
+def as_stored(attributes: DataFrame) -> DataFrame:
+    """Extracted rows with the groups of their path, in the columns of the attribute table."""
+    return attributes.withColumns(path_groups("xpath")).select(*CRAWLED_ATTRIBUTES.names)
 
 
 def extract_pages(
@@ -177,7 +177,8 @@ def _copies(element: Column, settings: CrawlSettings) -> Column:
 
 def _datatypes(element: Column, settings: CrawlSettings) -> Column:
     """The attributes to read; null for an unreadable element. A wrapping link skips its markup."""
-    wanted = constant(dict(settings.attribute_spec), "map<string, array<string>>")[element["tag"]]
+    spec = {tag: list(dict.fromkeys(names)) for tag, names in settings.attribute_spec.items()}
+    wanted = constant(spec, "map<string, array<string>>")[element["tag"]]
     return F.when(
         element["values"].isNotNull(),
         F.when(_is_leaf(element), wanted).otherwise(F.array_remove(wanted, "innerHTML")),

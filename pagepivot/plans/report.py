@@ -134,7 +134,7 @@ class ReportJob:
         """The distinct, classified rows of ``snapshots``. Nothing else reads the store's values."""
         classified = classify(self.store.read_near(snapshots), self.book)
         rows = classified.select(*schemas.ATTRIBUTES.names, "class_name", "branch")
-        return snapshots.restrict(rows, distinct=True)
+        return snapshots.restrict(rows, distinct=self.store.repeats)
 
     @contextmanager
     def prepare(self, snapshots: Selection) -> Iterator[ReportBatch]:

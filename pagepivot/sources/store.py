@@ -37,13 +37,14 @@ _ROWS, _REPLACED, _INPUTS, _CLEARED = "rows", "replaced", "inputs", "cleared"
 
 @dataclass
 class PlainTable:
-    """Ordinary Parquet files, read like a :class:`Table`."""
+    """Ordinary Parquet files, read like a :class:`Table`. ``repeats``: may a row occur twice?"""
 
     spark: SparkSession
     location: str
     columns: StructType
     key: Sequence[str] = tuple(SNAPSHOT)
     hour: str = "insert_time"
+    repeats: bool = True
 
     def read(self, only: Selection | None = None) -> DataFrame:
         """The table's rows as of now: all of them, or ``only`` those of some keys."""
