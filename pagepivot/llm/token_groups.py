@@ -64,16 +64,19 @@ class TokenGroupMatrix:
             blocks = F.expr("explode(sequence(0, other_blocks - 1))")
             return self._open(visits.withColumn("block", blocks), sets, "inner")
 
-        at_home = self.members.where("members > 1").select("set_id", "group", "group", "blocks")
-        return (
-            opened(at_home.toDF(*_VISIT), self._sets)
-            .where("set_id < other_id")
-            .unionByName(opened(self.qualifying, self._outgoing))
-            .withColumn("intersection", _overlap())
-            .selectExpr(
-                "set_id", "other_id", "intersection", "size + other_size - intersection AS union"
+        def described(links: DataFrame) -> DataFrame:
+            return links.select(
+                F.least("set_id", "other_id").alias("set_id"),
+                F.greatest("set_id", "other_id").alias("other_id"),
+                _overlap().alias("intersection"),
+                (F.expr("size + other_size") - _overlap()).alias("union"),
             )
-        )
+
+        at_home = self.members.where("members > 1").select("set_id", "group", "group", "blocks")
+        within = opened(at_home.toDF(*_VISIT), self._sets).where("set_id < other_id")
+        # Two groups may visit each other.
+        between = described(opened(self.qualifying, self._outgoing)).distinct()
+        return described(within).union(between)
 
     def _form_groups(self, sets: DataFrame) -> DataFrame:
         """Each set's ``group``, with the group's numbers of ``members`` and ``blocks``.

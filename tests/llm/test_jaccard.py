@@ -82,6 +82,17 @@ def test_no_link_between_different_sets_is_lost(spark, tiny_blocks):
     assert tuples(pairs) == plain_links({doc: sets[doc] for doc in firsts.values()}, Fraction(4, 5))
 
 
+def test_a_link_that_is_found_from_both_sides_is_given_once(spark, monkeypatch):
+    # Signatures this long hardly ever agree, so that all links cross groups.
+    monkeypatch.setattr(shingles, "BANDS", 1)
+    monkeypatch.setattr(shingles, "BAND_HASHES", 200)
+    words = prose("shrinking", 130)
+    texts = {length: " ".join(words[:length]) for length in range(90, 130, 3)}
+    pairs, _ = similar_pairs(table(spark, COLUMNS, texts.items()), 3, 0.8)
+    sets = {doc: plain_set(text, 3) for doc, text in texts.items()}
+    assert tuples(pairs) == plain_links(sets, Fraction(4, 5))
+
+
 def test_one_row_of_each_class_stays(spark):
     words = prose(1, 200)
     text, near, other = " ".join(words), " ".join(words[:-3]), " ".join(prose(2, 50))
