@@ -183,13 +183,12 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.trees:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_VERDICT)
     set_defaults(docs.sparkSession, SMALL_BATCHES)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
-        names, verdicts = np.array(list(shared.value.trees), object), []
+        names, verdicts = np.array(list(model.trees), object), []
         for data, borders in text_slices(texts):
-            lengths, sizes = shared.value.code_lengths(data, borders), np.diff(borders)
+            lengths, sizes = model.code_lengths(data, borders), np.diff(borders)
             shortest = lengths.min(axis=1)
             fields = {
                 "lang_pred": np.where(sizes > 0, names[lengths.argmin(axis=1)], UNDETERMINED),
