@@ -114,6 +114,7 @@ class _Element:
     attributes: str | None
     start: int
     end: int | None
+    depth: int = 0
 
 
 def _parse(page: str) -> list[_Element]:
@@ -121,6 +122,7 @@ def _parse(page: str) -> list[_Element]:
     elements: list[_Element] = []
     opened: list[_Element] = []
     depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+    lists = [depths[tag] for tag in LIST_TAGS]
     around_body: set[str] = set()
 
     def close(depth: int, position: int) -> None:
@@ -141,9 +143,8 @@ def _parse(page: str) -> list[_Element]:
             close(0, token.start())
             elements = []
         elif tag:
-            nearest = depths[tag][-1]
-            if tag == "p" or tag == "li" and all(depths[each][-1] < nearest for each in LIST_TAGS):
-                close(nearest, token.start())
+            if tag == "p" or tag == "li" and depths[tag][-1] > max([each[-1] for each in lists]):
+                close(depths[tag][-1], token.start())
             element = _Element(tag, opened[-1] if opened else None, attributes, token.end(), None)
             elements.append(element)
             if tag in VOID_TAGS:
@@ -154,37 +155,31 @@ def _parse(page: str) -> list[_Element]:
     return elements
 
 
-@dataclass(slots=True)
-class _Step:
-    """A step of a path, the element that it leads to in the page as written, and its children."""
+def _leaves(page: str, dropped: Collection[str]) -> Iterator[tuple[str, tuple, tuple]]:
+    """The path, last step and step before of each leaf, as if ``dropped`` tags were not written.
 
-    tag: str
-    found: _Element | None
-    children: dict[str, int]
-
-
-def _leaves(page: str, dropped: Collection[str]) -> Iterator[tuple[str, _Step, _Step]]:
-    """The path, last step and step before of each leaf, as if ``dropped`` tags were not written."""
+    A step is a tag, and the element that it leads to in the page as written or else ``False``.
+    """
     elements = _parse(page)
     written: dict[tuple[_Element | None, str], list[_Element]] = defaultdict(list)
     for element in elements:
         written[element.parent, element.tag].append(element)
 
-    depths: dict[_Element | None, int] = {None: 0}
-    names, steps = [], [_Step("", None, {})]
+    names, steps, children = [], [("", None)], [{}]
     for element in elements:
-        tag, depth = element.tag, depths[element.parent]
-        depths[element] = depth + (tag not in dropped)
+        tag = element.tag
+        depth = element.depth = element.parent.depth if element.parent else 0
         if tag in dropped:
             continue
+        element.depth += 1
         if depth < len(names):
             yield "/".join(names), steps[-1], steps[-2]
-            del names[depth:], steps[depth + 1 :]
-        parent = steps[-1]
-        place = parent.children[tag] = parent.children.get(tag, 0) + 1
-        namesakes = written.get((parent.found, tag), ()) if parent.found or not depth else ()
+            del names[depth:], steps[depth + 1 :], children[depth + 1 :]
+        place = children[depth][tag] = children[depth].get(tag, 0) + 1
+        namesakes = written.get((steps[depth][1], tag), ())
         names.append(f"{tag}[{place}]" if place > 1 else tag)
-        steps.append(_Step(tag, namesakes[place - 1] if place <= len(namesakes) else None, {}))
+        steps.append((tag, place <= len(namesakes) and namesakes[place - 1]))
+        children.append({})
     if names:
         yield "/".join(names), steps[-1], steps[-2]
 
@@ -198,21 +193,18 @@ def _read_elements(
 ) -> list[tuple]:
     leaves, links = [], {}
     of_links = [name for name in wanted.get("a", ()) if name != "innerHTML"]
-    for path, leaf, parent in _leaves(page, dropped):
-        values = _values(page, url, leaf.found, wanted.get(leaf.tag, ()))
-        leaves.append((path, leaf.tag, None, values))
-        if parent.tag == "a":
+    for path, (tag, element), (parent_tag, parent) in _leaves(page, dropped):
+        leaves.append((path, tag, None, _values(page, url, element, wanted.get(tag, ()))))
+        if parent_tag == "a":
             link = path.rpartition("/")[0]
             if link not in links:
-                links[link] = link, "a", [], _values(page, url, parent.found, of_links)
-            links[link][2].append(leaf.tag)
+                links[link] = link, "a", [], _values(page, url, parent, of_links)
+            links[link][2].append(tag)
     return [*leaves, *links.values()]
 
 
-def _values(
-    page: str, url: str, element: _Element | None, names: Collection[str]
-) -> dict[str, str] | None:
-    if element is None:
+def _values(page: str, url: str, element: _Element | bool, names: Collection[str]) -> dict | None:
+    if not element:
         return None
     values = {}
     if "innerHTML" in names:
@@ -231,9 +223,9 @@ def _values(
 
 def _decode(text: str) -> str:
     """Replace entities. Eight digits already exceed Unicode, and thousands would not convert."""
-    if "&#" in text:
-        text = _LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text)
-    return unescape(text)
+    if "&" not in text:
+        return text
+    return unescape(_LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text))
 
 
 def _text(content: str) -> str:
