@@ -12,12 +12,13 @@ from pagepivot.operators.gates import pending_snapshots, snapshots_of
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.sections import main_rows
 from pagepivot.plans.attribute_store import fan_out, upsert_attributes
+from pagepivot.plans.compaction import compact_report, store_revisions
 from pagepivot.plans.crawl import run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.receipts import read_back
-from pagepivot.plans.recovery import recover_report
-from pagepivot.plans.report import ReportJob
+from pagepivot.plans.recovery import recover_report, repair_report
+from pagepivot.plans.report import ReportJob, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import scratch_folder
 from pagepivot.schemas import ATTRIBUTE_KEY, SNAPSHOT, STORED_ATTRIBUTES
@@ -99,6 +100,23 @@ def audit_log_replay(spark: SparkSession, folder: str) -> DataFrame:
     return recover_report(documents, scratch_folder(spark, "recovery"))
 
 
+def report_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The report without doubled rows, and with lost branches restored from audit documents."""
+    documents = read_input(spark, folder, "audit_documents")
+    return repair_report(_stored_history(spark, folder), documents, scratch_folder(spark, "repair"))
+
+
+def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after all revisions, stored in three batches, and a compaction."""
+    report, number = _stored_history(spark, folder), F.col("revision_id")
+    revisions = read_input(spark, folder, "report_revisions")
+    early, late = revisions.agg(F.percentile_approx(number, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    for batch in number <= early, (number > early) & (number <= late), number > late:
+        store_revisions(report, revisions.where(batch))
+    compact_report(report)
+    return report.read()
+
+
 def attribute_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The attribute store after the waiting rewrites, with what became of each key."""
     store = Table(spark, scratch_folder(spark, "attribute-store"), STORED_ATTRIBUTES)
@@ -144,6 +162,12 @@ def _job_with_history(spark: SparkSession, folder: str) -> ReportJob:
     return job
 
 
+def _stored_history(spark: SparkSession, folder: str) -> Table:
+    report = ReportTables(spark, scratch_folder(spark, "report")).report
+    report.append(read_input(spark, folder, "report_history"))
+    return report
+
+
 def _branches(job: ReportJob) -> Branches:
     return split_branches(classify(job.store.read(), job.book))
 

@@ -1,15 +1,19 @@
 """Rebuild lost report rows from the audit documents that failed runs left behind."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pagepivot.operators.audit import open_documents, replay_documents
-from pagepivot.runtime import cached, run_together
-from pagepivot.schemas import AUDIT_DOCUMENTS, REPORT, TEXT, schema
+from pagepivot.operators.classify import blank_nulls
+from pagepivot.runtime import cached, materialize, run_together
+from pagepivot.schemas import AUDIT_DOCUMENTS, REPORT, SNAPSHOT, SNAPSHOTS, TEXT, schema
 from pagepivot.settings import MENU_CLASS
 from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import Table
 
 UNREADABLE_DOCUMENTS = schema(AUDIT_DOCUMENTS, problem=TEXT)
+INCOMPLETE_SNAPSHOTS = schema(SNAPSHOTS, has_menu=BooleanType(), has_main=BooleanType())
 
 
 def recover_report(documents: DataFrame, output: str, menu_class: str = MENU_CLASS) -> DataFrame:
@@ -25,3 +29,39 @@ def recover_report(documents: DataFrame, output: str, menu_class: str = MENU_CLA
         ]
         run_together(spark, writes)
     return recovered.read()
+
+
+def repair_report(
+    report: Table, documents: DataFrame, output: str, menu_class: str = MENU_CLASS
+) -> DataFrame:
+    """Remove doubled rows and nulls from the report, and restore the branches that it lacks.
+
+    Only damaged snapshots are rewritten. Those that still lack a branch are listed under
+    ``output``. Returns the whole report as read back, with whether this run ``restored`` a row.
+    """
+    branch, is_menu = [*SNAPSHOT, "is_menu"], (F.col("pivot_class") == menu_class).alias("is_menu")
+    stored = report.read()
+    recovered = blank_nulls(recover_report(documents, output, menu_class)).distinct()
+    held = stored.select(*SNAPSHOT, is_menu).distinct()
+    additions = materialize(recovered.select("*", is_menu).join(held, branch, "left_anti"))
+    flawed = (
+        stored.groupBy(*REPORT.names)
+        .count()
+        .where("count > 1 OR group_lv2 IS NULL OR href IS NULL OR text IS NULL")
+    )
+    damaged = select_keys(flawed.select(*SNAPSHOT).union(additions.select(*SNAPSHOT)))
+    if damaged.count:
+        cleaned = damaged.restrict(blank_nulls(stored), distinct=True)
+        report.replace(damaged, cleaned.unionByName(additions.drop("is_menu")))
+
+    mended = report.read().select("*", is_menu)
+    seen = mended.select(*branch).union(documents.select(*SNAPSHOT, F.lit(None)))
+    branches = seen.groupBy(*SNAPSHOT).agg(
+        F.expr("count_if(is_menu) > 0 AS has_menu"), F.expr("count_if(NOT is_menu) > 0 AS has_main")
+    )
+    incomplete = Table(report.spark, f"{output}/incomplete_snapshots", INCOMPLETE_SNAPSHOTS)
+    incomplete.replace(select_keys(seen), branches.where("NOT (has_menu AND has_main)"))
+
+    restored = additions.select(*branch, F.lit(True).alias("restored")).distinct()
+    marked = mended.join(restored, branch, "left").fillna(False, "restored")
+    return marked.select(*REPORT.names, "restored")

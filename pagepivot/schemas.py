@@ -63,6 +63,9 @@ RULES = schema(schema(rule_no=NUMBER), RULE_FIELDS)
 RULE_DRAFTS = schema(draft_no=NUMBER, saved_at=CLOCK, content=TEXT)
 
 REPORT = schema(SNAPSHOTS, pivot_class=TEXT, group_lv2=TEXT, key_gp2=NUMBER, href=TEXT, text=TEXT)
+REPORT_REVISIONS = schema(
+    schema(revision_id=NUMBER), SNAPSHOTS, report_rows=ArrayType(REPORT[len(SNAPSHOT) :])
+)
 PUBLISHED_REPORT = schema(
     insert_time=TEXT,
     pivot_class=TEXT,

@@ -15,6 +15,7 @@ INPUT_SCHEMAS = {
     "pages": schemas.PAGES,
     "reload_requests": schemas.RELOAD_REQUESTS,
     "report_history": schemas.REPORT,
+    "report_revisions": schemas.REPORT_REVISIONS,
     "rule_drafts": schemas.RULE_DRAFTS,
 }
 

@@ -10,7 +10,7 @@ from pagepivot.runtime import scratch_folder
 from pagepivot.schemas import ATTRIBUTES, SNAPSHOT
 from pagepivot.sources.inputs import INPUT_SCHEMAS, read_input
 from pagepivot.streaming.feeds import read_feed, replay
-from pagepivot.streaming.loads import CrawlStream, ReportStream
+from pagepivot.streaming.loads import CrawlFollower, CrawlStream, ReportStream
 from pagepivot.streaming.monitors import ArrivalVolumes, CurrentLinks, ErrorRates, RegionAlerts
 
 # The rows of each table that reach a feed in one piece.
@@ -38,6 +38,18 @@ def stream_report_load(spark: SparkSession, folder: str) -> DataFrame:
     return job.tables.report.read()
 
 
+def stream_html_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The link report, kept by a stream that follows the tables of the crawl's stream."""
+    output, inbox = scratch_folder(spark, "chained-streams"), scratch_folder(spark, "inbox")
+    crawl = CrawlStream(spark, output, read_input(spark, folder, "page_profiles"))
+    follower = CrawlFollower(spark, output, output, read_input(spark, folder, "class_rules"))
+    captures = read_input(spark, folder, "page_captures")
+    for _ in replay(captures, inbox, _ARRIVE_TOGETHER["page_captures"]):
+        crawl.start(read_feed(spark, inbox, captures.schema)).awaitTermination()
+        follower.start().awaitTermination()
+    return follower.tables.report.read()
+
+
 def stream_arrival_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """How much arrived in the attribute store each hour, and how much of it was late."""
     job = ArrivalVolumes(spark, scratch_folder(spark, "arrival-volumes"))

@@ -94,7 +94,14 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         for xpath in dice.sample([*MENU_PATHS, *ENDINGS, *STRANGE_PATHS], 5)
     ]
     requests = [*dice.sample(snapshots + reported, 20), *[(url, None) for url in [*URLS, "gone"]]]
+    entry = {"pivot_class": "revised", "key_gp2": 1, "text": ""}
+    revisions = [
+        {"revision_id": number, "url": url, "insert_time": hour, "report_rows": rows}
+        for number, (url, hour) in enumerate((reported[:6] + snapshots[:1]) * 3)
+        for rows in [[None, [], [entry, None, entry], [entry | {"key_gp2": number}]][number % 4]]
+    ]
     return {
+        "report_revisions": revisions,
         "page_attributes": _with_repeats(dice, attributes),
         "attribute_rewrites": _with_repeats(dice, rewrites),
         "error_xpaths": _with_repeats(dice, errors),

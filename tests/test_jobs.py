@@ -12,7 +12,7 @@ from pagepivot.plans.attribute_store import upsert_attributes
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
-from pagepivot.plans.recovery import UNREADABLE_DOCUMENTS, recover_report
+from pagepivot.plans.recovery import UNREADABLE_DOCUMENTS, recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.schemas import (
@@ -23,6 +23,7 @@ from pagepivot.schemas import (
     SNAPSHOTS,
     STORED_ATTRIBUTES,
 )
+from pagepivot.settings import MENU_CLASS
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import input_path, read_input
 from pagepivot.sources.store import Table
@@ -268,3 +269,22 @@ def test_unreadable_audit_documents_are_quarantined(spark, odd_rows, tmp_path):
     quarantine = Table(spark, f"{tmp_path}/unreadable_documents", UNREADABLE_DOCUMENTS).read()
     problems = {problem for (problem,) in tuples(quarantine, "problem")}
     assert problems == {"malformed", "missing_column", "no_document"}
+
+
+def test_a_repair_restores_only_missing_branches_and_can_be_repeated(spark, odd_rows, tmp_path):
+    def branch(row):
+        return *row[:2], row[2] == MENU_CLASS
+
+    history = read_input(spark, odd_rows, "report_history")
+    documents = read_input(spark, odd_rows, "audit_documents")
+    report = Table(spark, f"{tmp_path}/report", REPORT)
+    report.append(history)
+    repaired = tuples(repair_report(report, documents, str(tmp_path)))
+
+    kept = set(tuples(history.fillna("")))
+    recovered = set(tuples(Table(spark, f"{tmp_path}/recovered_report", REPORT).read()))
+    added = {row for row in recovered if branch(row) not in set(map(branch, kept))}
+    assert added and len(kept) < history.count()
+    assert repaired == sorted((*row, row in added) for row in kept | added)
+    again = tuples(repair_report(report, documents, str(tmp_path)))
+    assert again == sorted((*row, False) for row in kept | added)

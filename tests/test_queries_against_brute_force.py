@@ -146,7 +146,7 @@ def test_extract_pages(result, crawled):
     assert_same_rows(result, crawled)
 
 
-@for_query("html_to_report")
+@for_query("html_to_report", "stream_html_to_report")
 def test_html_to_report(result, tables, crawled):
     expected = list(brute_force.report(crawled, read_table(tables, "class_rules")))
     assert expected
