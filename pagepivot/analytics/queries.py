@@ -1,7 +1,6 @@
 """The analyses as queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagepivot.analytics import health, layout, link_graph, menus, promotions, rules, sketches
 from pagepivot.analytics.rule_repair import propose_rules
@@ -95,9 +94,8 @@ def attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_links(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per reported link with its label, its position given as text like the rest of it."""
-    links = promotions.labelled_links(_report(spark, folder))
-    return links.withColumn("key_gp2", F.col("key_gp2").cast("string"))
+    """One row per reported link with its label."""
+    return promotions.labelled_links(_report(spark, folder))
 
 
 def link_changes(spark: SparkSession, folder: str) -> DataFrame:

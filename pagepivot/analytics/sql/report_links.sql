@@ -7,7 +7,7 @@ WITH blanked AS (
            list_filter(string_split(text, '||'), lambda entry: entry <> '') AS texts
     FROM blanked
 )
-SELECT url, insert_time, pivot_class, group_lv2, key_gp2::VARCHAR AS key_gp2, link_no,
+SELECT url, insert_time, pivot_class, group_lv2, key_gp2, link_no,
        links[link_no] AS link,
        IF(len(links) = len(texts), texts[link_no], coalesce(array_to_string(texts, ' '), '')) AS label
 FROM (SELECT *, generate_subscripts(links, 1) AS link_no FROM cells)
