@@ -16,6 +16,7 @@ from pagepivot.plans.attribute_store import fan_out
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
+from pagepivot.plans.profile_load import ProfileLoad
 from pagepivot.plans.recovery import recover_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
@@ -44,6 +45,8 @@ _OPTIONS = {
     "name": {"required": True, "help": "name of the query"},
     "html-folder": {"help": "read the markup from <hour>/<capture id>.html files in this folder"},
     "hour": {"help": "load this hour (yyyyMMddHH00) instead of each page's newest"},
+    "since": {"help": "first hour to load (yyyyMMddHH00)"},
+    "before": {"help": "first hour not to load (yyyyMMddHH00)"},
     "backfill": {"action": "store_true", "help": "load every snapshot that the report lacks"},
     "strict": {"action": "store_true", "help": "fail on a snapshot that is already loaded"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -79,6 +82,13 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _show("rows in the report", outcome.report)
 
 
+def run_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Store, report and export whole hours of captures, each kind of page under its own table."""
+    locations = args.profiles, args.rules, args.output
+    job = ProfileLoad(spark, *locations, args.crawl_settings, args.report_settings)
+    _show("snapshots loaded", job.run(args.captures, args.since, args.before))
+
+
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Compute requested snapshots anew under the given rules."""
     job = ReportJob.at(spark, args.store, args.rules, args.output, args.report_settings)
@@ -175,6 +185,7 @@ _COMMANDS = {
     crawl: ["captures", "profiles", "output", "html-folder", "settings"],
     report: ["store", "rules", "output", "hour", "backfill", "strict", "settings"],
     run: ["captures", "profiles", "rules", "output", "settings"],
+    run_profiles: ["captures", "profiles", "rules", "output", "since", "before", "settings"],
     reload: ["requests", "store", "rules", "output", "settings"],
     stream_crawl: ["captures", "profiles", "output", "every", "settings"],
     stream_report: ["store", "rules", "output", "every", "settings"],

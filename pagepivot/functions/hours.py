@@ -4,6 +4,8 @@ Stamps are clock time. Spark's ``date_format`` and ``date_trunc`` would pass the
 session's time zone and move the hour that daylight saving skips, so they are not used here.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def hour_start(moment: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
 
 
+def stamp_time(stamp: str) -> Column:
+    """The clock time at which an hour begins. Anything but ``yyyyMMddHH00`` is an error."""
+    if len(stamp) != 12 or not stamp.endswith("00"):
+        raise ValueError(f"an hour is written yyyyMMddHH00, not {stamp!r}")
+    return F.lit(str(datetime.strptime(stamp, "%Y%m%d%H%M"))).cast("timestamp_ntz")
+
+
 def hour_number(stamp: Column) -> Column:
     """Hours since 1970 by the plain calendar; null unless ``stamp`` names a real hour."""
     date = F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2))

@@ -12,6 +12,9 @@ from pagepivot.operators.sections import WALK_ORDER, main_rows
 from pagepivot.schemas import POSITION, REPORT, SNAPSHOT
 from pagepivot.settings import MENU_CLASS, ReportSettings
 
+# What the two branches are called in tables and file names.
+MENU_BRANCH, MAIN_BRANCH = "sub", "main"
+
 
 def joined_cell(condition: str, order: Sequence[str]) -> Column:
     """A group's values that meet ``condition``, in ``order``, each followed by the terminator."""
@@ -50,6 +53,13 @@ def union_report(menu: DataFrame, main: DataFrame, menu_class: str = MENU_CLASS)
     return pivot_menu(menu, menu_class).unionByName(pivot_main(main))
 
 
+def with_branch(menu_report: DataFrame, main_report: DataFrame) -> DataFrame:
+    """The rows of both reports with their ``branch``. A main section may have the menu's name."""
+    return menu_report.withColumn("branch", F.lit(MENU_BRANCH)).unionByName(
+        main_report.withColumn("branch", F.lit(MAIN_BRANCH))
+    )
+
+
 def link_report(
     attributes: DataFrame, rules: DataFrame, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:

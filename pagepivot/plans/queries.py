@@ -6,6 +6,7 @@ Each writes to a new folder of its own under the shared folder and returns what
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepivot.functions.hours import snapshot_hour
 from pagepivot.operators.audit import audit_documents
 from pagepivot.operators.classify import Branches, classify, split_branches
 from pagepivot.operators.gates import pending_snapshots, snapshots_of
@@ -16,6 +17,7 @@ from pagepivot.plans.compaction import compact_report, store_revisions
 from pagepivot.plans.crawl import run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
+from pagepivot.plans.profile_load import ProfileLoad
 from pagepivot.plans.receipts import read_back
 from pagepivot.plans.recovery import recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportTables
@@ -45,6 +47,17 @@ def html_to_report(spark: SparkSession, folder: str) -> DataFrame:
     ).report
 
 
+def profile_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What is stored, reported and exported of each snapshot by two runs, later hours first."""
+    profiles, rules = input_path(folder, "page_profiles"), input_path(folder, "class_rules")
+    job = ProfileLoad(spark, profiles, rules, scratch_folder(spark, "profile-load"))
+    halfway = snapshot_hour(F.percentile_approx("captured_at", 0.5))
+    hour = read_input(spark, folder, "page_captures").agg(halfway).first()[0]
+    job.run(input_path(folder, "page_captures"), since=hour)
+    job.run(input_path(folder, "page_captures"), before=hour)
+    return job.tables.accounts.read()
+
+
 def report_load_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the report gains from each page's newest snapshot."""
     return _job_with_history(spark, folder).run_incremental().rows

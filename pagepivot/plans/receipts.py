@@ -27,11 +27,18 @@ def read_back(
     Where ``written`` has rows under a table's name, the two must agree for every snapshot.
     """
     stored = {name: table.read_near(snapshots) for name, table in tables.items()}
+    return check_counts(snapshots, stored, written)
+
+
+def check_counts(
+    snapshots: Selection, stored: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
+) -> DataFrame:
+    """:func:`read_back` for ``stored`` rows that the caller has read, from tables or from files."""
     sent = {f"sent_{name}": rows for name, rows in written.items()}
     counts = materialize(counts_by_table(snapshots.keys, **stored, **sent))
     differs = F.expr(" OR ".join(["false", *(f"{name} != sent_{name}" for name in written)]))
-    wrong, *totals = counts.agg(F.max(F.when(differs, F.struct("*"))), *map(F.sum, tables)).first()
+    wrong, *totals = counts.agg(F.max(F.when(differs, F.struct("*"))), *map(F.sum, stored)).first()
     if wrong:
         raise CountMismatch(f"what was read back is not what was written: {wrong.asDict()}")
-    log.info("%d snapshots hold %s", snapshots.count, dict(zip(tables, totals)))
-    return counts.select(*SNAPSHOT, *tables)
+    log.info("%d snapshots hold %s", snapshots.count, dict(zip(stored, totals)))
+    return counts.select(*SNAPSHOT, *stored)

@@ -17,7 +17,7 @@ from pagepivot.operators import gates
 from pagepivot.operators.audit import MAIN_COLUMNS, MENU_COLUMNS, audit_documents
 from pagepivot.operators.classify import RuleBook, classify, split_branches
 from pagepivot.operators.menu import menu_rows
-from pagepivot.operators.pivot import union_report
+from pagepivot.operators.pivot import MENU_BRANCH, pivot_main, pivot_menu, with_branch
 from pagepivot.operators.sections import WALK_ORDER, main_rows
 from pagepivot.plans.receipts import read_back
 from pagepivot.runtime import cached, materialize, run_together, working_tables
@@ -137,8 +137,14 @@ class ReportJob:
         return snapshots.restrict(rows, distinct=self.store.repeats)
 
     @contextmanager
-    def prepare(self, snapshots: Selection) -> Iterator[ReportBatch]:
-        """Read the snapshots once, and hold the working rows, which both audit and report use."""
+    def prepare(
+        self, snapshots: Selection, audited: DataFrame | None = None
+    ) -> Iterator[ReportBatch]:
+        """Read the snapshots once, and hold the working rows, which both audit and report use.
+
+        All of them get audit documents, or else those in ``audited``, under their ``table_name``.
+        """
+        audited = snapshots.keys if audited is None else audited
         with working_tables(self.store.spark) as keep:
             branches = split_branches(keep(self.content(snapshots)), is_distinct=True)
             menu = menu_rows(branches.menu).select(*SNAPSHOT, *MENU_COLUMNS)
@@ -149,8 +155,8 @@ class ReportJob:
                     snapshots,
                     branches.unmatched,
                     branches.ignored,
-                    audit_documents(menu, main, snapshots.keys, self.settings),
-                    union_report(menu, main, self.settings.menu_class),
+                    audit_documents(menu, main, audited, self.settings),
+                    with_branch(pivot_menu(menu, self.settings.menu_class), pivot_main(main)),
                 )
 
     def write_logs(self, batch: ReportBatch) -> dict[str, DataFrame]:
@@ -166,7 +172,7 @@ class ReportJob:
     def write_report(self, batch: ReportBatch) -> DataFrame:
         """Write the report, which marks the snapshots as loaded, even those without rows."""
         if folder := self.settings.export_folder:
-            in_menu = F.col("pivot_class") == self.settings.menu_class
+            in_menu = F.col("branch") == MENU_BRANCH
             export_csv(batch.report.where(in_menu), batch.report.where(~in_menu), folder)
         return self.tables.report.replace(batch.snapshots, batch.report, batch.snapshots.keys)
 

@@ -1,10 +1,13 @@
 """CSV dumps of attribute rows and CSV exports of the report, with every value kept intact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepivot.functions.hours import hour_number
-from pagepivot.schemas import ATTRIBUTES, POSITION, PUBLISHED_REPORT, SNAPSHOT, TEXT, schema
+from pagepivot.operators.pivot import with_branch
+from pagepivot.operators.skew import rows_among
+from pagepivot.runtime import local_frame
+from pagepivot.schemas import ATTRIBUTES, POSITION, PUBLISHED_REPORT, REPORT, SNAPSHOT, TEXT, schema
 from pagepivot.settings import CrawlSettings
 from pagepivot.sources.files import write_files
 
@@ -21,6 +24,8 @@ DIALECT = {
 # A file whose values may hold line breaks cannot be split, so dumps are written in pieces.
 ROWS_PER_FILE = 500_000
 
+_RECORDS = schema(schema(branch=TEXT), REPORT)
+
 
 def write_attribute_dump(attributes: DataFrame, folder: str) -> None:
     """Write attribute rows as UTF-8 CSV files with a header."""
@@ -60,31 +65,61 @@ def export_csv(menu_report: DataFrame, main_report: DataFrame, folder: str) -> i
     The branches are called ``sub`` and ``main``. Hourly exports can share a folder: the files of
     earlier ones stay as they are. Returns the number of files that this export has.
     """
-    rows = menu_report.withColumn("branch", F.lit("sub")).unionByName(
-        main_report.withColumn("branch", F.lit("main"))
-    )
+    path = F.concat_ws("/", _hour_folder(), _file_name(*SNAPSHOT))
+    files = _file_contents(with_branch(menu_report, main_report))
+    return write_files(files.withColumn("path", path), folder)
+
+
+def files_by_table(report: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The ``path`` and ``content`` of a sorted file for each snapshot and ``branch`` of a report.
+
+    The path is ``<hour>/table=<name>/<digest>_<branch>.csv``, with the ``table_name`` that
+    ``snapshots`` gives. The digest covers the content, so a revision gets a file of its own.
+    """
+    table = F.concat(F.lit("table="), F.url_encode("table_name"))
+    path = F.concat_ws("/", _hour_folder(), table, _file_name("table_name", "content"))
+    return _file_contents(report).join(snapshots, SNAPSHOT).withColumn("path", path)
+
+
+def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The report rows in an export, with the ``branch`` that their file is named after."""
+    return _read_records(spark, [folder]).drop("file_name")
+
+
+def read_listed_files(files: DataFrame, folder: str) -> DataFrame:
+    """:func:`read_csv_export` for the files whose ``path`` is listed. No other hour is opened."""
+    spark = files.sparkSession
+    hours = files.agg(F.collect_set(F.substring_index("path", "/", 1))).first()[0]
+    if not hours:
+        return local_frame(spark, [], _RECORDS)
+    records = _read_records(spark, [f"{folder}/{hour}" for hour in hours])
+    listed = files.select(F.substring_index("path", "/", -1).alias("file_name"))
+    return rows_among(records, listed).drop("file_name")
+
+
+def _file_contents(report: DataFrame) -> DataFrame:
     header = ",".join(PUBLISHED_REPORT.names)
     records = F.expr(rf"listagg(record, '\n') WITHIN GROUP (ORDER BY {', '.join(POSITION)})")
-    stamp = F.col("insert_time")
-    path = F.format_string(
-        "%s/%s_%s.csv",
-        F.when(hour_number(stamp).isNotNull(), stamp).otherwise("undated"),
-        F.sha2(F.to_json(F.array(*SNAPSHOT)), 256),
-        "branch",
-    )
-    files = (
-        rows.withColumn("record", F.to_csv(F.struct(*PUBLISHED_REPORT.names), DIALECT))
+    return (
+        report.withColumn("record", F.to_csv(F.struct(*PUBLISHED_REPORT.names), DIALECT))
         .groupBy(*SNAPSHOT, "branch")
         .agg(F.concat(F.lit(header + "\n"), records, F.lit("\n")).alias("content"))
-        .withColumn("path", path)
     )
-    return write_files(files, folder)
 
 
-def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The report rows in an export, with the ``branch`` that their file is named after."""
+def _hour_folder() -> Column:
+    stamp = F.col("insert_time")
+    return F.when(hour_number(stamp).isNotNull(), stamp).otherwise("undated")
+
+
+def _file_name(*identity: str) -> Column:
+    return F.format_string("%s_%s.csv", F.sha2(F.to_json(F.array(*identity)), 256), "branch")
+
+
+def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
     rows = spark.read.options(**DIALECT).csv(
-        folder, PUBLISHED_REPORT, header=True, multiLine=True, recursiveFileLookup=True
+        folders, PUBLISHED_REPORT, header=True, multiLine=True, recursiveFileLookup=True
     )
-    branch = F.regexp_extract("_metadata.file_name", r"_([a-z]+)\.csv\z", 1)
-    return rows.select(branch.alias("branch"), *SNAPSHOT, *POSITION, "href", "text").fillna("")
+    named = rows.select("*", "_metadata.file_name")
+    branch = F.regexp_extract("file_name", r"_([a-z]+)\.csv\z", 1)
+    return named.withColumn("branch", branch).select(*_RECORDS.names, "file_name").fillna("")
