@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.plans.receipts import read_back
+from pagepivot.plans.receipts import check_counts
 from pagepivot.runtime import configured
 from pagepivot.schemas import SNAPSHOT
 from pagepivot.sources.selections import select_keys
@@ -32,16 +32,19 @@ def store_revisions(report: Table, revisions: DataFrame) -> None:
 def compact_report(report: Table, target_file_bytes: int = 128 * 2**20) -> Compaction:
     """Rewrite the current rows into files of about the target size, at least one per day.
 
-    The rewrite is one commit, so a stop leaves the report as it was. The old files are never
-    deleted here; once this returns, every snapshot's row count has been checked against them and
-    they may be expired.
+    The rewrite is one commit, which counts only after every snapshot's row count has been checked
+    against the old files. So a stop or a mismatch leaves the report as it was. The old files are
+    never deleted here; once this returns, they may be expired.
     """
     before = report.read()
+
+    def same_counts(rewritten: DataFrame) -> None:
+        snapshots = select_keys(before.union(rewritten))
+        check_counts(snapshots, {"report_rows": rewritten}, {"report_rows": before})
+
     file_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}
     with configured(report.spark, file_size):
-        report.compact()
-    after = report.read()
-    read_back(select_keys(before.union(after)), {"report_rows": report}, {"report_rows": before})
-    outcome = Compaction(len(before.inputFiles()), len(after.inputFiles()))
+        report.compact(check=same_counts)
+    outcome = Compaction(len(before.inputFiles()), len(report.read().inputFiles()))
     log.info("compacted %s from %d files to %d", report.location, *outcome)
     return outcome

@@ -32,6 +32,10 @@ class Folder:
         """Make the folder unless it is there."""
         self._system.mkdirs(self._path(self.location))
 
+    def mark(self, name: str) -> None:
+        """Add an empty file ``name``."""
+        self._system.create(self._path(self / name), False).close()
+
     def move(self, name: str, target: "Folder") -> None:
         """Move the entry ``name`` into ``target``, in one step where the file system can."""
         if not self._system.rename(self._path(self / name), self._path(target / name)):

@@ -13,7 +13,7 @@ while the same table is being written. A table takes one writer at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from threading import Lock
@@ -31,6 +31,9 @@ from pagepivot.sources.selections import Selection, day_column, day_of_hour, key
 # is shuffled first, which gathers each slice into few files and splits one that is too large.
 FEW_DAYS = 7
 
+# Is shown the rows of a commit as read back, and raises to keep the commit from counting.
+Check = Callable[[DataFrame], object]
+
 _SUCCESS = "_SUCCESS"
 _ROWS, _REPLACED, _INPUTS, _CLEARED = "rows", "replaced", "inputs", "cleared"
 
@@ -117,11 +120,12 @@ class Table(PlainTable):
         slices = near and (self._slices(near) if self._is_by_page else near.days)
         return self._load(self._folders(_INPUTS, slices), SNAPSHOTS).select(*SNAPSHOT)
 
-    def compact(self, slices: Collection[str] | None = None) -> None:
+    def compact(self, slices: Collection[str] | None = None, check: Check | None = None) -> None:
         """Rewrite some slices, or all. Later reads no longer touch their earlier folders."""
         inputs = self._load(self._folders(_INPUTS, slices), SNAPSHOTS).select(*SNAPSHOT)
         cleared = local_frame(self.spark, zip(slices or self._parts), schema(slice=TEXT))
-        self._commit({_ROWS: self._scan(slices), _INPUTS: inputs.distinct(), _CLEARED: cleared})
+        parts = {_ROWS: self._scan(slices), _INPUTS: inputs.distinct(), _CLEARED: cleared}
+        self._commit(parts, check=check)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -154,7 +158,9 @@ class Table(PlainTable):
             rows = rows.join(void, [*same_key, rows.commit_no < void.commit_no], "left_anti")
         return rows.select(*self.columns.names)
 
-    def _commit(self, parts: dict[str, DataFrame | None], gather: bool = True) -> DataFrame:
+    def _commit(
+        self, parts: dict[str, DataFrame | None], gather: bool = True, check: Check | None = None
+    ) -> DataFrame:
         kept = {_ROWS: self.columns.names, _INPUTS: SNAPSHOT, _REPLACED: self.key, _CLEARED: []}
         tagged = [
             rows.select(*kept[part], F.lit(part).alias("part"), self._slice_of(part).alias("slice"))
@@ -167,7 +173,12 @@ class Table(PlainTable):
         writer = rows.sortWithinPartitions("part", "slice", *order).write
         self._catch_up()
         number = self._last_folder + 1
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", check is None)
         writer.partitionBy("part", "slice").parquet(self._root / f"commit_no={number}")
+        if check:
+            draft = self._load([self._root / f"commit_no={number}"], self.columns)
+            check(draft.where(F.col("part") == _ROWS).select(*self.columns.names))
+            self._root.mark(f"commit_no={number}/{_SUCCESS}")
 
         self._catch_up()
         if self._last_commit != number:
