@@ -63,6 +63,12 @@ def rule_repair_proposal(spark: SparkSession, folder: str) -> DataFrame:
     return propose_rules(_attributes(spark, folder), _book(spark, folder))
 
 
+def redesign_rule_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule file that fits the crawls made since a redesign, traced from the stored history."""
+    crawls = _attributes(spark, folder).union(read_input(spark, folder, "redesign_attributes"))
+    return propose_rules(crawls, _book(spark, folder))
+
+
 def static_region_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """How rarely each region changes, to find those worth ignoring."""
     return rules.static_regions(_attributes(spark, folder), _book(spark, folder))

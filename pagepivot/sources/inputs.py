@@ -13,6 +13,7 @@ INPUT_SCHEMAS = {
     "page_captures": schemas.CAPTURES,
     "page_profiles": schemas.PROFILES,
     "pages": schemas.PAGES,
+    "redesign_attributes": schemas.STORED_ATTRIBUTES,
     "reload_requests": schemas.RELOAD_REQUESTS,
     "report_history": schemas.REPORT,
     "report_revisions": schemas.REPORT_REVISIONS,

@@ -2,10 +2,12 @@
 
 import pytest
 
-from pagepivot.analytics.queries import rule_repair_proposal
+from pagepivot.analytics.queries import redesign_rule_proposal, rule_repair_proposal
 from pagepivot.analytics.rule_repair import propose_rules
 from pagepivot.operators.classify import RuleBook, classify
+from pagepivot.operators.gates import latest_rows
 from pagepivot.schemas import ATTRIBUTES, RULES
+from pagepivot.sources.inputs import read_input
 from tests.support import attribute, frame, read_table, records, rule_rows, tuples
 
 OLD_LAYOUT = {"div[1]": "hero", "div[2]": "deals", "footer": "Ignore"}
@@ -77,3 +79,17 @@ def test_a_proposal_holds_every_rule_once(spark, tables):
     assert {row["rule_no"]: row["previous_class"] for row in existing} == {
         rule["rule_no"]: rule["class_name"] or "" for rule in read_table(tables, "class_rules")
     }
+
+
+def test_proposed_rules_give_redesigned_links_their_old_classes_back(spark, shop_tables):
+    def classes(table, rules):
+        links = read_input(spark, shop_tables, table).where("datatype = 'href'")
+        named = classify(latest_rows(links, among=links), RuleBook(rules)).where("branch != 'menu'")
+        return set(tuples(named.selectExpr("url", "substring_index(value, '?', 1)", "class_name")))
+
+    in_force = read_input(spark, shop_tables, "class_rules")
+    proposed = redesign_rule_proposal(spark, shop_tables)
+    stale, mended = (classes("redesign_attributes", rules) for rules in (in_force, proposed))
+    surviving = {link[:2] for link in stale}
+    known = {link for link in classes("page_attributes", in_force) if link[:2] in surviving}
+    assert len(known - mended) < len(known - stale) / 2
