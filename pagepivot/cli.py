@@ -16,7 +16,7 @@ from pagepivot.plans.attribute_store import fan_out
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
-from pagepivot.plans.profile_load import ProfileLoad
+from pagepivot.plans.profile_load import ProfileLoad, ProfileTables
 from pagepivot.plans.recovery import recover_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
@@ -25,7 +25,7 @@ from pagepivot.settings import CrawlSettings, ReportSettings
 from pagepivot.sources.csv_files import export_csv
 from pagepivot.sources.database import ReportDatabase
 from pagepivot.sources.rule_files import read_class_rules
-from pagepivot.sources.store import has_commits, open_table
+from pagepivot.sources.store import Table, has_commits, open_table
 from pagepivot.streaming.feeds import read_feed, read_writes
 from pagepivot.streaming.loads import CrawlFollower, CrawlStream, ReportStream
 from pagepivot.streaming.monitors import ArrivalVolumes, ErrorRates, RegionAlerts
@@ -165,9 +165,12 @@ def split_store(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the crawl, report and history tables so that each is read from one commit."""
+    jobs = [CrawlTables(spark, args.output), ReportTables(spark, args.output)]
+    # The job by profile has tables of the same names, with other columns and keys.
+    if (by_profile := ProfileTables(spark, args.output)).unrouted.exists():
+        jobs = [by_profile]
     tables = [
-        *vars(CrawlTables(spark, args.output)).values(),
-        *vars(ReportTables(spark, args.output)).values(),
+        *(table for job in jobs for table in vars(job).values() if isinstance(table, Table)),
         history_table(spark, f"{args.output}/slot_history"),
         catalog_table(spark, f"{args.output}/link_catalog"),
     ]
