@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepivot.operators.skew import lookup
-from pagepivot.runtime import cached, materialize
+from pagepivot.runtime import Keep, cached, materialize, working_tables
 
 # This often, a search sets aside the nodes that it has reached and drops the edges into them, so
 # that the long tail of a deep site costs only what is left of the graph.
@@ -21,23 +21,24 @@ LEVELS_PER_PRUNING = 6
 EDGES_PER_SALT = 100_000
 
 
-def follow_to_roots(forest: DataFrame) -> DataFrame:
+def follow_to_roots(forest: DataFrame, keep_result: Keep = materialize) -> DataFrame:
     """For each ``node`` that has a ``parent``, the ``root`` of its tree and the ``steps`` to it.
 
     Every pass doubles the distance covered, so a chain of length n takes about log2(n) of them.
     """
-    reach = materialize(forest.selectExpr("node", "parent AS root", "1L AS steps", "true AS open"))
-    while not reach.where("open").isEmpty():
-        onward = reach.toDF("root", "beyond", "more", "still_open")
-        reach = materialize(
-            reach.join(onward, "root", "left").selectExpr(
+    with working_tables(forest.sparkSession) as keep:
+        reach = keep(forest.selectExpr("node", "parent AS root", "1L AS steps", "true AS open"))
+        nodes = reach.count()
+        while not reach.where("open").isEmpty():
+            onward = reach.toDF("root", "beyond", "more", "still_open")
+            moved = lookup(reach.where("open"), onward, ["root"], "node", "left", nodes).selectExpr(
                 "node",
                 "coalesce(beyond, root) AS root",
                 "steps + coalesce(more, 0) AS steps",
                 "coalesce(still_open, false) AS open",
             )
-        )
-    return reach.drop("open")
+            reach = keep(moved.union(reach.where("NOT open")).hint("rebalance"))
+        return keep_result(reach.drop("open"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
