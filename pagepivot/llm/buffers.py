@@ -56,6 +56,12 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def binaries(borders: np.ndarray, values: np.ndarray) -> pa.Array:
+    """An Arrow column of the bytes of ``values`` between each two borders, without a copy."""
+    buffers = [*pa.array(borders * values.itemsize, pa.int32()).buffers(), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of a few whole texts at a time, and the texts' borders. Null is empty."""
     texts = texts.cast(pa.large_binary())
