@@ -1,5 +1,6 @@
 """Building blocks for operators that run on Spark's own functions alone."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case, and all other letters as they are."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
+
+
 def indexes(start: Column | int, stop: Column) -> Column:
     """The integers from ``start`` up to but not including ``stop``; none if ``stop`` is less."""
     start = F.lit(start)
