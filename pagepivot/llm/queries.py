@@ -1,22 +1,30 @@
 """Each operator with its production settings, applied to a whole table in a folder of tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepivot.llm import secrets
+from pagepivot.llm.chat import conversation_digests, format_windows
 from pagepivot.llm.decontamination import find_contamination
 from pagepivot.llm.jaccard import similarity_classes
 from pagepivot.llm.language import identify_languages, train_language_model
 from pagepivot.llm.mixing import Recipe, plan_mix, repeating_weights
 from pagepivot.llm.neighbours import nearest_neighbours
+from pagepivot.llm.packing import document_pieces, pack_pieces
+from pagepivot.llm.periods import find_runs
 from pagepivot.llm.pseudonyms import pseudonymize
 from pagepivot.llm.sharding import assign_shards
+from pagepivot.llm.spelling import group_variants, word_occurrences
 from pagepivot.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
 from pagepivot.sources.inputs import input_path
 
 MIX = Recipe(repeating_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+SEQUENCE_TOKENS = 4_096
+TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 URL_RULES = (
     (BLOCK, "net", "/"),
     (ALLOW, "example.net", "/en/"),
@@ -85,6 +93,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each conversation, read back from the training windows that it is cut into."""
+    return conversation_digests(format_windows(read_table(spark, folder, "conversations")))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of the shuffled corpus: each document's size, checksum, shard and slot.
 
@@ -131,3 +144,42 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.size("pii_kinds").cast("long").alias("n_replaced"),
         F.array_join("pii_kinds", ",").alias("kinds"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """A manifest of the packed corpus: each piece's checksum, its sequence and its offset there.
+
+    ``tokenizers`` is the folder of the tokenizer's file; by default ``TOKENIZER_DIR`` names it.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = read_table(spark, folder, "documents")
+    pieces = document_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's words, each with the commoner spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_table(spark, folder, "documents")))
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document repeats itself: see :func:`run_report`."""
+    return run_report(read_table(spark, folder, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of the runs and the rest."""
+    ranked = "transform(runs, run -> struct(-run.length, run.start, run.period, run))"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", F.expr(f"array_min({ranked}).run"))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
