@@ -20,7 +20,7 @@ from pagepivot.plans.profile_load import ProfileLoad, ProfileTables
 from pagepivot.plans.recovery import recover_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
-from pagepivot.runtime import build_session
+from pagepivot.runtime import build_session, scratch_scope
 from pagepivot.settings import CrawlSettings, ReportSettings
 from pagepivot.sources.csv_files import export_csv
 from pagepivot.sources.database import ReportDatabase
@@ -228,8 +228,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pagepivot").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.command(build_session(), args)
+        with scratch_scope(spark):
+            args.command(spark, args)
     except SnapshotRefused as refusal:
         raise SystemExit(f"refused: {refusal}") from None
 

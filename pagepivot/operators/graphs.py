@@ -1,7 +1,8 @@
 """Graph traversals as loops of joins and aggregations.
 
 Each step is written to the shared folder, which keeps plans short and survives lost executors.
-Where the edges of one node could crowd a task, the join is salted.
+The steps are removed when the traversal ends. Where the edges of one node could crowd a task, the
+join is salted.
 """
 
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepivot.operators.skew import lookup
-from pagepivot.runtime import Keep, cached, materialize, working_tables
+from pagepivot.runtime import Keep, cached, leaves_only_its_result, materialize, working_tables
 
 # This often, a search sets aside the nodes that it has reached and drops the edges into them, so
 # that the long tail of a deep site costs only what is left of the graph.
@@ -41,6 +42,7 @@ def follow_to_roots(forest: DataFrame, keep_result: Keep = materialize) -> DataF
         return keep_result(reach.drop("open"))
 
 
+@leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the two-column ``edges`` with the smallest node of its ``component``.
 
@@ -77,6 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return pairs.toDF("node", "component")
 
 
+@leaves_only_its_result
 def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Search breadth first from all ``starts`` at once, along ``source`` to ``target`` edges.
 
@@ -104,6 +107,7 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
             recent = frontier
 
 
+@leaves_only_its_result
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.gates import pending_snapshots
-from pagepivot.runtime import materialize
+from pagepivot.runtime import materialize, scratch_scope
 from pagepivot.schemas import NUMBER, SNAPSHOT, TEXT, schema
 from pagepivot.sources.selections import Selection, select_keys
 from pagepivot.sources.store import Table
@@ -32,12 +32,13 @@ def merge_into_catalog(catalog: Table, report: DataFrame) -> None:
     The catalog records which snapshots it has counted in the write that counts them, so one that
     is delivered again is passed over. Only the links of new snapshots are rewritten.
     """
-    offered = select_keys(report)
-    fresh = select_keys(pending_snapshots(offered.keys, catalog.inputs(offered)))
-    if fresh.count:
-        additions = materialize(_combine(_sightings(report, fresh)))
-        links = select_keys(additions, catalog.key)
-        catalog.replace(links, _combine(additions.unionByName(catalog.read(links))), fresh.keys)
+    with scratch_scope(catalog.spark):
+        offered = select_keys(report)
+        fresh = select_keys(pending_snapshots(offered.keys, catalog.inputs(offered)))
+        if fresh.count:
+            additions = materialize(_combine(_sightings(report, fresh)))
+            links = select_keys(additions, catalog.key)
+            catalog.replace(links, _combine(additions.unionByName(catalog.read(links))), fresh.keys)
 
 
 def _sightings(report: DataFrame, snapshots: Selection) -> DataFrame:

@@ -1,14 +1,16 @@
 """What a load leaves behind as proof: row counts read back from the tables that it wrote."""
 
 import logging
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepivot.operators.gates import counts_by_table
-from pagepivot.runtime import materialize
-from pagepivot.schemas import SNAPSHOT
+from pagepivot.runtime import local_frame, scratch_folder, write_table
+from pagepivot.schemas import NUMBER, SNAPSHOT, SNAPSHOTS, schema
 from pagepivot.sources.selections import Selection
 from pagepivot.sources.store import PlainTable
 
@@ -19,23 +21,39 @@ class CountMismatch(RuntimeError):
     """A table holds more or fewer rows of a snapshot than a load has just written to it."""
 
 
+def new_receipt(output: str, job: str) -> str:
+    """Where one run of a ``job`` can leave its row counts, beside the tables under ``output``."""
+    return f"{output}/receipts/{job}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def read_back(
-    snapshots: Selection, tables: Mapping[str, PlainTable], written: Mapping[str, DataFrame]
+    snapshots: Selection,
+    tables: Mapping[str, PlainTable],
+    written: Mapping[str, DataFrame],
+    receipt: str | None = None,
 ) -> DataFrame:
     """For each of ``snapshots``, the number of rows that each of the named ``tables`` holds now.
 
-    Where ``written`` has rows under a table's name, the two must agree for every snapshot.
+    Where ``written`` has rows under a table's name, the two must agree for every snapshot. The
+    counts are stored at the location ``receipt`` if there are any, or else as scratch.
     """
     stored = {name: table.read_near(snapshots) for name, table in tables.items()}
-    return check_counts(snapshots, stored, written)
+    return check_counts(snapshots, stored, written, receipt)
 
 
 def check_counts(
-    snapshots: Selection, stored: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
+    snapshots: Selection,
+    stored: Mapping[str, DataFrame],
+    written: Mapping[str, DataFrame],
+    receipt: str | None = None,
 ) -> DataFrame:
     """:func:`read_back` for ``stored`` rows that the caller has read, from tables or from files."""
+    spark = snapshots.keys.sparkSession
+    if not snapshots.count:
+        return local_frame(spark, [], schema(SNAPSHOTS, **dict.fromkeys(stored, NUMBER)))
     sent = {f"sent_{name}": rows for name, rows in written.items()}
-    counts = materialize(counts_by_table(snapshots.keys, **stored, **sent))
+    counts = counts_by_table(snapshots.keys, **stored, **sent)
+    counts = write_table(counts, receipt or scratch_folder(spark, "counts"))
     differs = F.expr(" OR ".join(["false", *(f"{name} != sent_{name}" for name in written)]))
     wrong, *totals = counts.agg(F.max(F.when(differs, F.struct("*"))), *map(F.sum, stored)).first()
     if wrong:

@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from pagepivot.operators.audit import open_documents, replay_documents
 from pagepivot.operators.classify import blank_nulls
-from pagepivot.runtime import cached, materialize, run_together
+from pagepivot.runtime import cached, materialize, run_together, scratch_scope
 from pagepivot.schemas import AUDIT_DOCUMENTS, REPORT, SNAPSHOT, SNAPSHOTS, TEXT, schema
 from pagepivot.settings import MENU_CLASS
 from pagepivot.sources.selections import select_keys
@@ -21,8 +21,8 @@ def recover_report(documents: DataFrame, output: str, menu_class: str = MENU_CLA
     spark = documents.sparkSession
     recovered = Table(spark, f"{output}/recovered_report", REPORT)
     quarantine = Table(spark, f"{output}/unreadable_documents", UNREADABLE_DOCUMENTS)
-    snapshots = select_keys(documents)
-    with cached(open_documents(documents)) as opened:
+    with scratch_scope(spark), cached(open_documents(documents)) as opened:
+        snapshots = select_keys(documents)
         writes = [
             lambda: recovered.replace(snapshots, replay_documents(opened, menu_class)),
             lambda: quarantine.replace(snapshots, opened.where("problem IS NOT NULL")),

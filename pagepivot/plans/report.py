@@ -1,7 +1,8 @@
 """The report job: stored attribute rows become the link report and its three logs.
 
 Every write replaces whole snapshots, and the report is written last, both branches at once. A
-snapshot thus counts as loaded only when all of it is, and any run can be repeated.
+snapshot thus counts as loaded only when all of it is, and any run can be repeated. A run leaves a
+receipt of its row counts beside the tables, and no scratch.
 """
 
 import logging
@@ -19,8 +20,8 @@ from pagepivot.operators.classify import RuleBook, classify, split_branches
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.pivot import MENU_BRANCH, pivot_main, pivot_menu, with_branch
 from pagepivot.operators.sections import WALK_ORDER, main_rows
-from pagepivot.plans.receipts import read_back
-from pagepivot.runtime import cached, materialize, run_together, working_tables
+from pagepivot.plans.receipts import new_receipt, read_back
+from pagepivot.runtime import cached, materialize, run_together, scratch_scope, working_tables
 from pagepivot.schemas import SNAPSHOT
 from pagepivot.settings import ReportSettings
 from pagepivot.sources.csv_files import export_csv
@@ -35,6 +36,7 @@ class ReportTables:
     """The tables that the report job keeps under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
         self.report = Table(spark, f"{location}/report", schemas.REPORT)
         self.unmatched_log = Table(spark, f"{location}/unmatched_log", schemas.UNMATCHED_LOG)
         self.ignore_log = Table(spark, f"{location}/ignore_log", schemas.IGNORE_LOG)
@@ -98,30 +100,29 @@ class ReportJob:
     def run_incremental(self, latest_only: bool = True, strict: bool = False) -> ReportRun:
         """Load each page's newest snapshot, or else every snapshot, unless it is loaded."""
         stored = gates.snapshots_of(self.store.read())
-        wanted = select_keys(gates.latest_snapshot(stored) if latest_only else stored)
-        return self._load(wanted, wanted.keys, strict)
+        wanted = gates.latest_snapshot(stored) if latest_only else stored
+        return self._load(wanted, strict, all_stored=True)
 
     def load(self, snapshots: DataFrame, strict: bool = False) -> ReportRun:
         """Load the given snapshots, and refuse those that are loaded already or have no data.
 
         If ``strict``, a refusal is an error and nothing is written.
         """
-        wanted = select_keys(snapshots)
-        stored = gates.require_snapshot(wanted.keys, self.store.read_near(wanted), strict)
-        return self._load(wanted, stored, strict)
+        return self._load(gates.snapshots_of(snapshots), strict, all_stored=False)
 
     def reload(self, requests: DataFrame) -> ReportRun:
         """Compute the requested snapshots anew, loaded or not. Those without data are set aside."""
-        stored = materialize(gates.snapshots_of(self.store.read()))
-        found = stored.withColumn("has_data", F.lit(True))
-        resolved = materialize(
-            gates.resolve_requests(requests, stored).join(found, SNAPSHOT, "left")
-        )
-        answered = select_keys(resolved, ["request_id"])
-        unanswerable = resolved.where("has_data IS NULL")
-        refused = self.tables.refused_requests.replace(answered, unanswerable)
-        snapshots = select_keys(resolved.where("has_data"))
-        return self._run(snapshots, refused.withColumn("reason", F.lit("no_data")))
+        with scratch_scope(self.store.spark):
+            stored = materialize(gates.snapshots_of(self.store.read()))
+            found = stored.withColumn("has_data", F.lit(True))
+            resolved = materialize(
+                gates.resolve_requests(requests, stored).join(found, SNAPSHOT, "left")
+            )
+            answered = select_keys(resolved, ["request_id"])
+            unanswerable = resolved.where("has_data IS NULL")
+            refused = self.tables.refused_requests.replace(answered, unanswerable)
+            rows, counts = self._run(select_keys(resolved.where("has_data")))
+        return ReportRun(rows, counts, refused.withColumn("reason", F.lit("no_data")))
 
     def refresh(self, snapshots: Selection) -> dict[str, DataFrame]:
         """Bring all tables up to date for ``snapshots``; return the rows written to each."""
@@ -189,18 +190,24 @@ class ReportJob:
             "ignored_rows": self.tables.ignore_log,
             "audit_rows": self.tables.audit_log,
         }
-        return read_back(snapshots, others | own, written)
+        receipt = new_receipt(self.tables.location, "report")
+        return read_back(snapshots, others | own, written, receipt)
 
-    def _load(self, wanted: Selection, stored: DataFrame, strict: bool) -> ReportRun:
+    def _load(self, wanted: DataFrame, strict: bool, all_stored: bool) -> ReportRun:
         report = self.tables.report
-        loaded = report.read_near(wanted).select(*SNAPSHOT).unionByName(report.inputs(wanted))
-        pending = select_keys(gates.pending_snapshots(stored, loaded, strict))
-        log.info("%d of %d snapshots refused", wanted.count - pending.count, wanted.count)
+        with scratch_scope(self.store.spark):
+            asked = select_keys(wanted)
+            stored = asked.keys
+            if not all_stored:
+                stored = gates.require_snapshot(stored, self.store.read_near(asked), strict)
+            loaded = report.read_near(asked).select(*SNAPSHOT).unionByName(report.inputs(asked))
+            pending = select_keys(gates.pending_snapshots(stored, loaded, strict))
+            log.info("%d of %d snapshots refused", asked.count - pending.count, asked.count)
+            rows, counts = self._run(pending)
         reasons = gates.snapshots_of(loaded).withColumn("reason", F.lit("already_loaded"))
-        refused = wanted.keys.join(pending.keys, SNAPSHOT, "left_anti")
-        explained = refused.join(reasons, SNAPSHOT, "left").fillna("no_data", "reason")
-        return self._run(pending, explained)
+        refused = wanted.join(counts, SNAPSHOT, "left_anti").join(reasons, SNAPSHOT, "left")
+        return ReportRun(rows, counts, refused.fillna("no_data", "reason"))
 
-    def _run(self, snapshots: Selection, refused: DataFrame) -> ReportRun:
+    def _run(self, snapshots: Selection) -> tuple[DataFrame, DataFrame]:
         written = self.refresh(snapshots)
-        return ReportRun(written["report_rows"], self.counts(snapshots, written), refused)
+        return written["report_rows"], self.counts(snapshots, written)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagepivot.operators.classify import blank_nulls
 from pagepivot.operators.gates import pending_snapshots
 from pagepivot.operators.windows import so_far
-from pagepivot.runtime import materialize
+from pagepivot.runtime import materialize, scratch_scope
 from pagepivot.schemas import NUMBER, POSITION, SNAPSHOT, TEXT, schema
 from pagepivot.sources.selections import Selection, select_keys
 from pagepivot.sources.store import Table
@@ -36,14 +36,15 @@ def history_table(spark: SparkSession, location: str, buckets: int = Table.bucke
 
 def merge_into_history(history: Table, report: DataFrame) -> None:
     """Add whole snapshots of the report to the history, in any order, skipping known ones."""
-    offered = select_keys(report)
-    known = history.inputs(offered)
-    fresh = select_keys(pending_snapshots(offered.keys, known))
-    if fresh.count:
-        hours = materialize(_merged_hours(known, fresh.keys))
-        reached = materialize(_reached_versions(history.read_near(fresh), hours))
-        pieces = _cut(reached, hours).unionByName(_new_versions(report, fresh, hours))
-        history.replace(select_keys(reached, history.key), _join_up(pieces), fresh.keys)
+    with scratch_scope(history.spark):
+        offered = select_keys(report)
+        known = history.inputs(offered)
+        fresh = select_keys(pending_snapshots(offered.keys, known))
+        if fresh.count:
+            hours = materialize(_merged_hours(known, fresh.keys))
+            reached = materialize(_reached_versions(history.read_near(fresh), hours))
+            pieces = _cut(reached, hours).unionByName(_new_versions(report, fresh, hours))
+            history.replace(select_keys(reached, history.key), _join_up(pieces), fresh.keys)
 
 
 def _merged_hours(known: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -40,6 +42,7 @@ _DEFAULT_SETTINGS = {
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.RLock()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(name: str = "pagepivot", options: dict[str, str] | None = None) -> SparkSession:
@@ -77,27 +80,55 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location inside the shared folder."""
-    return f"{shared_folder(spark)}/pagepivot/{purpose}-{uuid.uuid4().hex}"
+    """An unused location inside the shared folder, and inside the current :func:`scratch_scope`."""
+    parent = _SCOPE.get() or f"{shared_folder(spark)}/pagepivot"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch of a run or batch in a new folder, which is removed however it ends.
+
+    No frame that is used after the block may read a table that was materialized inside it.
+    """
+    with new_folder(spark, scratch_folder(spark, "run")) as folder:
+        outer = _SCOPE.set(folder.location)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
+def leaves_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a step from frame to frame a scratch scope of its own, and write its result outside."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        result = scratch_folder(rows.sparkSession, "step")
+        with scratch_scope(rows.sparkSession):
+            return write_table(step(rows, *args, **options), result)
+
+    return run
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to a scratch folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint it also
     gives the planner the table's true size, so estimates do not compound in a loop.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function like :func:`materialize` whose tables are removed when the block ends."""
     with new_folder(spark, scratch_folder(spark, "work")) as folder:
-        yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
+        yield lambda rows: write_table(rows, folder / uuid.uuid4().hex)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new ``folder``, and read them back."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -146,5 +177,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side; return their results once all have ended."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [outcome.result() for outcome in running]
