@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from pagepivot import schemas
 from pagepivot.catalog import all_queries
-from pagepivot.operators.gates import SnapshotRefused, latest_rows, snapshots_of
+from pagepivot.operators.gates import SnapshotRefused, latest_snapshot, snapshots_of
 from pagepivot.plans.attribute_store import fan_out
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
+from pagepivot.plans.export import sync_export
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.profile_load import ProfileLoad, ProfileTables
 from pagepivot.plans.recovery import recover_report
@@ -22,7 +23,6 @@ from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import build_session, scratch_scope
 from pagepivot.settings import CrawlSettings, ReportSettings
-from pagepivot.sources.csv_files import export_csv
 from pagepivot.sources.database import ReportDatabase
 from pagepivot.sources.rule_files import read_class_rules
 from pagepivot.sources.store import Table, has_commits, open_table
@@ -48,6 +48,7 @@ _OPTIONS = {
     "since": {"help": "first hour to load (yyyyMMddHH00)"},
     "before": {"help": "first hour not to load (yyyyMMddHH00)"},
     "backfill": {"action": "store_true", "help": "load every snapshot that the report lacks"},
+    "all": {"action": "store_true", "help": "export every snapshot, not only each page's newest"},
     "strict": {"action": "store_true", "help": "fail on a snapshot that is already loaded"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "settings": {"help": "JSON file with 'crawl', 'report' and 'database' settings"},
@@ -149,11 +150,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write each page's newest report as CSV files."""
-    stored = open_table(spark, args.report, schemas.REPORT).read()
-    rows = latest_rows(stored, among=stored)
-    in_menu = rows.pivot_class == args.report_settings.menu_class
-    print(export_csv(rows.where(in_menu), rows.where(~in_menu), args.output), "files written")
+    """Write each page's newest report as CSV files, and bring earlier files up to date."""
+    rows = open_table(spark, args.report, schemas.REPORT).read()
+    wanted = None if args.all else latest_snapshot(rows)
+    menu_class = args.report_settings.menu_class
+    _show("snapshots exported", sync_export(rows, args.output, wanted, menu_class))
 
 
 def split_store(spark: SparkSession, args: Namespace) -> None:
@@ -196,7 +197,7 @@ _COMMANDS = {
     history: ["report", "output"],
     recover: ["documents", "output", "settings"],
     publish: ["report", "jdbc-url", "settings"],
-    export: ["report", "output", "settings"],
+    export: ["report", "output", "all", "settings"],
     split_store: ["store", "profiles", "output"],
     compact: ["output"],
     query: ["name", "tables", "output"],

@@ -4,11 +4,9 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pagepivot.plans.receipts import check_counts
 from pagepivot.runtime import configured
-from pagepivot.schemas import SNAPSHOT
 from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import Table
 
@@ -22,13 +20,6 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def store_revisions(report: Table, revisions: DataFrame) -> None:
-    """Replace each revised snapshot by the ``report_rows`` of its greatest ``revision_id``."""
-    latest = revisions.groupBy(*SNAPSHOT).agg(F.max_by("report_rows", "revision_id").alias("rows"))
-    rows = latest.select(*SNAPSHOT, F.inline(F.array_compact("rows")))
-    report.replace(select_keys(revisions), rows)
-
-
 def compact_report(report: Table, target_file_bytes: int = 128 * 2**20) -> Compaction:
     """Rewrite the current rows into files of about the target size, at least one per day.
 

@@ -13,17 +13,20 @@ from pagepivot.operators.gates import pending_snapshots, snapshots_of
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.sections import main_rows
 from pagepivot.plans.attribute_store import fan_out, upsert_attributes
-from pagepivot.plans.compaction import compact_report, store_revisions
+from pagepivot.plans.compaction import compact_report
 from pagepivot.plans.crawl import run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
+from pagepivot.plans.export import export_drift, refresh_export
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.profile_load import ProfileLoad
 from pagepivot.plans.receipts import read_back
 from pagepivot.plans.recovery import recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportTables
+from pagepivot.plans.revisions import revised_rows, store_revisions
 from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import scratch_folder
 from pagepivot.schemas import ATTRIBUTE_KEY, SNAPSHOT, STORED_ATTRIBUTES
+from pagepivot.sources.csv_files import read_csv_export
 from pagepivot.sources.inputs import input_path, read_input
 from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import Table
@@ -121,15 +124,30 @@ def report_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The report after all revisions, stored in three batches, and a compaction."""
-    report, number = _stored_history(spark, folder), F.col("revision_id")
-    revisions = read_input(spark, folder, "report_revisions")
-    early, late = revisions.agg(F.percentile_approx(number, [1 / 3, 2 / 3])).first()[0] or (0, 0)
-    for batch in number <= early, (number > early) & (number <= late), number > late:
-        store_revisions(report, revisions.where(batch))
+    report = _stored_history(spark, folder)
+    for revisions in _revision_batches(spark, folder):
+        store_revisions(report, revisions)
     compact_report(report)
     return report.read()
 
 
+def report_export_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of an export of the whole report, after three runs have applied all revisions."""
+    exported, history = scratch_folder(spark, "export"), read_input(spark, folder, "report_history")
+    refresh_export(history, history, exported)
+    for revisions in _revision_batches(spark, folder):
+        refresh_export(revised_rows(revisions), revisions, exported)
+    return read_csv_export(spark, exported)
+
+
+def report_export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots whose files are stale if the report is exported first and revised later."""
+    report, exported = _stored_history(spark, folder), scratch_folder(spark, "export")
+    refresh_export(report.read(), report.read(), exported)
+    store_revisions(report, read_input(spark, folder, "report_revisions"))
+    return export_drift(report.read(), exported)
+
+
 def attribute_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The attribute store after the waiting rewrites, with what became of each key."""
     store = Table(spark, scratch_folder(spark, "attribute-store"), STORED_ATTRIBUTES)
@@ -181,6 +199,14 @@ def _stored_history(spark: SparkSession, folder: str) -> Table:
     return report
 
 
+def _revision_batches(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """All revisions, in three batches of about equal size that follow their numbers."""
+    revisions, number = read_input(spark, folder, "report_revisions"), F.col("revision_id")
+    early, late = revisions.agg(F.percentile_approx(number, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    batches = number <= early, (number > early) & (number <= late), number > late
+    return [revisions.where(batch) for batch in batches]
+
+
 def _branches(job: ReportJob) -> Branches:
     return split_branches(classify(job.store.read(), job.book))
 

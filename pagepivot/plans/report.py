@@ -18,13 +18,13 @@ from pagepivot.operators import gates
 from pagepivot.operators.audit import MAIN_COLUMNS, MENU_COLUMNS, audit_documents
 from pagepivot.operators.classify import RuleBook, classify, split_branches
 from pagepivot.operators.menu import menu_rows
-from pagepivot.operators.pivot import MENU_BRANCH, pivot_main, pivot_menu, with_branch
+from pagepivot.operators.pivot import pivot_main, pivot_menu, with_branch
 from pagepivot.operators.sections import WALK_ORDER, main_rows
 from pagepivot.plans.receipts import new_receipt, read_back
 from pagepivot.runtime import cached, materialize, run_together, scratch_scope, working_tables
 from pagepivot.schemas import SNAPSHOT
 from pagepivot.settings import ReportSettings
-from pagepivot.sources.csv_files import export_csv
+from pagepivot.sources.csv_files import export_snapshots
 from pagepivot.sources.rule_files import read_class_rules
 from pagepivot.sources.selections import Selection, select_keys
 from pagepivot.sources.store import PlainTable, Table, open_table
@@ -173,8 +173,7 @@ class ReportJob:
     def write_report(self, batch: ReportBatch) -> DataFrame:
         """Write the report, which marks the snapshots as loaded, even those without rows."""
         if folder := self.settings.export_folder:
-            in_menu = F.col("branch") == MENU_BRANCH
-            export_csv(batch.report.where(in_menu), batch.report.where(~in_menu), folder)
+            export_snapshots(batch.report, batch.snapshots.keys, folder)
         return self.tables.report.replace(batch.snapshots, batch.report, batch.snapshots.keys)
 
     def counts(

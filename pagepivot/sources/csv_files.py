@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepivot.functions.hours import hour_number
-from pagepivot.operators.pivot import with_branch
+from pagepivot.operators.pivot import MAIN_BRANCH, MENU_BRANCH, with_branch
 from pagepivot.operators.skew import rows_among
 from pagepivot.runtime import local_frame
 from pagepivot.schemas import ATTRIBUTES, POSITION, PUBLISHED_REPORT, REPORT, SNAPSHOT, TEXT, schema
 from pagepivot.settings import CrawlSettings
-from pagepivot.sources.files import write_files
+from pagepivot.sources.files import Folder, write_files
 
 # RFC 4180 quoting. The line end is fixed because detecting it rewrites line breaks inside values.
 DIALECT = {
@@ -62,27 +62,54 @@ def read_attribute_dump(
 def export_csv(menu_report: DataFrame, main_report: DataFrame, folder: str) -> int:
     """Write one sorted file per snapshot and branch, ``<hour>/<digest>_<branch>.csv``.
 
-    The branches are called ``sub`` and ``main``. Hourly exports can share a folder: the files of
-    earlier ones stay as they are. Returns the number of files that this export has.
+    The branches are called ``sub`` and ``main``. Exports can share a folder: a snapshot that is
+    exported again has both its files replaced, and all others stay as they are. Returns the number
+    of files with rows that this export has.
     """
-    path = F.concat_ws("/", _hour_folder(), _file_name(*SNAPSHOT))
-    files = _file_contents(with_branch(menu_report, main_report))
-    return write_files(files.withColumn("path", path), folder)
+    report = with_branch(menu_report, main_report)
+    return export_snapshots(report, report.select(*SNAPSHOT).distinct(), folder)
 
 
-def files_by_table(report: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The ``path`` and ``content`` of a sorted file for each snapshot and ``branch`` of a report.
+def export_snapshots(report: DataFrame, snapshots: DataFrame, folder: str) -> int:
+    """Make the files of ``snapshots`` hold the rows, if any, that ``report`` has by ``branch``."""
+    return replace_files(report.withColumn("path", file_path()), files_of(snapshots), folder)
 
-    The path is ``<hour>/table=<name>/<digest>_<branch>.csv``, with the ``table_name`` that
-    ``snapshots`` gives. The digest covers the content, so a revision gets a file of its own.
+
+def replace_files(rows: DataFrame, outdated: DataFrame, folder: str) -> int:
+    """Write report rows to the files that their ``path`` names, each replaced wholly or not at all.
+
+    A ``path`` of ``outdated`` that gets no rows is left with its header, if that file exists. Rows
+    stream from a sort into their files, so a file may be larger than a task's memory.
     """
-    table = F.concat(F.lit("table="), F.url_encode("table_name"))
-    path = F.concat_ws("/", _hour_folder(), table, _file_name("table_name", "content"))
-    return _file_contents(report).join(snapshots, SNAPSHOT).withColumn("path", path)
+    record = F.concat(F.to_csv(F.struct(*PUBLISHED_REPORT.names), DIALECT), F.lit("\n"))
+    lines = (
+        rows.select("path", *POSITION, record.alias("content"))
+        .unionByName(outdated.select("path"), allowMissingColumns=True)
+        .repartition("path")
+        .sortWithinPartitions("path", *POSITION, "content")
+    )
+    return write_files(lines, folder, header=",".join(PUBLISHED_REPORT.names) + "\n")
+
+
+def file_path(by_table: bool = False) -> Column:
+    """The file of a snapshot's ``branch``, if need be in a folder for its ``table_name``."""
+    stamp = F.col("insert_time")
+    hour = F.when(hour_number(stamp).isNotNull(), stamp).otherwise("undated")
+    table = [F.concat(F.lit("table="), F.url_encode("table_name"))] if by_table else []
+    name = F.concat(F.sha2(F.to_json(F.array(*SNAPSHOT)), 256), F.lit("_"), "branch", F.lit(".csv"))
+    return F.concat_ws("/", hour, *table, name)
+
+
+def files_of(snapshots: DataFrame) -> DataFrame:
+    """The ``path`` of both files that each of ``snapshots`` can have."""
+    both = snapshots.withColumn("branch", F.explode(F.lit([MENU_BRANCH, MAIN_BRANCH])))
+    return both.select(file_path().alias("path"))
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The report rows in an export, with the ``branch`` that their file is named after."""
+    if not Folder(spark, folder).glob("*"):
+        return local_frame(spark, [], _RECORDS)
     return _read_records(spark, [folder]).drop("file_name")
 
 
@@ -90,32 +117,13 @@ def read_listed_files(files: DataFrame, folder: str) -> DataFrame:
     """:func:`read_csv_export` for the files whose ``path`` is listed. No other hour is opened."""
     spark = files.sparkSession
     hours = files.agg(F.collect_set(F.substring_index("path", "/", 1))).first()[0]
-    if not hours:
+    if not (hours := set(hours).intersection(Folder(spark, folder).glob("*"))):
         return local_frame(spark, [], _RECORDS)
     records = _read_records(spark, [f"{folder}/{hour}" for hour in hours])
     listed = files.select(F.substring_index("path", "/", -1).alias("file_name"))
     return rows_among(records, listed).drop("file_name")
 
 
-def _file_contents(report: DataFrame) -> DataFrame:
-    header = ",".join(PUBLISHED_REPORT.names)
-    records = F.expr(rf"listagg(record, '\n') WITHIN GROUP (ORDER BY {', '.join(POSITION)})")
-    return (
-        report.withColumn("record", F.to_csv(F.struct(*PUBLISHED_REPORT.names), DIALECT))
-        .groupBy(*SNAPSHOT, "branch")
-        .agg(F.concat(F.lit(header + "\n"), records, F.lit("\n")).alias("content"))
-    )
-
-
-def _hour_folder() -> Column:
-    stamp = F.col("insert_time")
-    return F.when(hour_number(stamp).isNotNull(), stamp).otherwise("undated")
-
-
-def _file_name(*identity: str) -> Column:
-    return F.format_string("%s_%s.csv", F.sha2(F.to_json(F.array(*identity)), 256), "branch")
-
-
 def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
     rows = spark.read.options(**DIALECT).csv(
         folders, PUBLISHED_REPORT, header=True, multiLine=True, recursiveFileLookup=True

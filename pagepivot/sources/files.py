@@ -2,8 +2,9 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -56,31 +57,43 @@ def new_folder(spark: SparkSession, location: str) -> Iterator[Folder]:
         system.delete(path, True)
 
 
-def write_files(files: DataFrame, location: str) -> int:
-    """Write each row's ``content`` as a UTF-8 file at its relative ``path``; return how many.
+def write_files(pieces: DataFrame, location: str, header: str = "") -> int:
+    """Write the ``content`` of consecutive rows with one relative ``path`` as a UTF-8 file.
 
-    Spark's writers cannot name their files, so the tasks write them. A file gets its name only
-    when it is complete, which makes a repeated or lost task harmless. A file that is there
-    already is left as it is, and counts.
+    Spark's writers cannot name their files, so the tasks write them, piece by piece. A file gets
+    its name, and takes the place of an earlier version, only when it is complete. That makes a
+    repeated or lost task harmless. Where a path has only null content, an earlier version is
+    reduced to the ``header``, and no new file is made. Returns the number of files with content.
     """
-    folder = Folder(files.sparkSession, location)
+    folder = Folder(pieces.sparkSession, location)
     folder.create()
     address = quote(folder.location.replace("s3a:", "s3:", 1), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(address)
-        for batch in batches:
-            for path, content in zip(*batch.to_pydict().values()):
-                target = f"{root}/{path}"
-                if system.get_file_info(target).is_file:
-                    continue
-                parent = posixpath.dirname(target)
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                system.create_dir(parent)
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content)
+        (system, root), filled = fs.FileSystem.from_uri(address), 0
+
+        def publish(target: str, contents: Iterable[bytes]) -> None:
+            parent = posixpath.dirname(target)
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            system.create_dir(parent)
+            try:
+                with system.open_output_stream(draft, buffer_size=2**16) as stream:
+                    stream.writelines(chain([header.encode()], contents))
                 system.move(draft, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = files.select("path", F.col("content").cast("binary")).mapInArrow(write, "files long")
+            except BaseException:
+                with suppress(OSError):
+                    system.delete_file(draft)
+                raise
+
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, own in groupby(rows, key=lambda row: row[0]):
+            contents = (content for _, content in own if content is not None)
+            if (first := next(contents, None)) is not None:
+                publish(f"{root}/{path}", chain([first], contents))
+                filled += 1
+            elif system.get_file_info(f"{root}/{path}").is_file:
+                publish(f"{root}/{path}", [])
+        yield pa.record_batch({"files": [filled]})
+
+    written = pieces.select("path", F.col("content").cast("binary")).mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0
