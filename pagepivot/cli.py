@@ -18,6 +18,7 @@ from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.export import sync_export
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.profile_load import ProfileLoad, ProfileTables
+from pagepivot.plans.profile_merge import ProfileMerge
 from pagepivot.plans.recovery import recover_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
@@ -158,12 +159,19 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def split_store(spark: SparkSession, args: Namespace) -> None:
-    """Add the store's new snapshots to a table per page profile."""
+    """Add the store's new rows to a table per page profile."""
     attributes = open_table(spark, args.store, schemas.STORED_ATTRIBUTES).read()
     profiles = spark.read.schema(schemas.PROFILES).parquet(args.profiles)
     _show("profile tables", fan_out(attributes, profiles, args.output))
 
 
+def merge_store(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery of attribute rows into a table per page profile; the last write wins."""
+    delivery = open_table(spark, args.store, schemas.STORED_ATTRIBUTES).read()
+    profiles = spark.read.schema(schemas.PROFILES).parquet(args.profiles)
+    _show("snapshots merged", ProfileMerge(profiles, args.output).merge(delivery))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the crawl, report and history tables so that each is read from one commit."""
     jobs = [CrawlTables(spark, args.output), ReportTables(spark, args.output)]
@@ -199,6 +207,7 @@ _COMMANDS = {
     publish: ["report", "jdbc-url", "settings"],
     export: ["report", "output", "all", "settings"],
     split_store: ["store", "profiles", "output"],
+    merge_store: ["store", "profiles", "output"],
     compact: ["output"],
     query: ["name", "tables", "output"],
 }

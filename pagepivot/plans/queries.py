@@ -19,6 +19,7 @@ from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.export import export_drift, refresh_export
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.profile_load import ProfileLoad
+from pagepivot.plans.profile_merge import ProfileMerge
 from pagepivot.plans.receipts import read_back
 from pagepivot.plans.recovery import recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportTables
@@ -165,6 +166,16 @@ def profile_table_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return fan_out(attributes, profiles, scratch_folder(spark, "profile-tables"))
 
 
+def profile_store_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles' tables after the store and its rewrites have come in three mixed deliveries."""
+    job = ProfileMerge(read_input(spark, folder, "page_profiles"), scratch_folder(spark, "merged"))
+    rows = read_input(spark, folder, "page_attributes")
+    rows = rows.union(read_input(spark, folder, "attribute_rewrites"))
+    for delivery in range(3):
+        job.merge(rows.where(F.pmod(F.xxhash64("xpath", "stored_at"), 3) == delivery))
+    return job.read()
+
+
 def slot_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The history of every report position, merged from two batches that interleave in time."""
     history = history_table(spark, scratch_folder(spark, "slot-history"))

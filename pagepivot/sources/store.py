@@ -82,11 +82,12 @@ class Table(PlainTable):
 
     A batch costs the same however old the table is: commits are listed once and then remembered, a
     read opens only the slices of its keys, and a slice is rewritten once it is spread over more
-    than ``compact_after`` commits.
+    than ``compact_after`` commits. ``input_columns`` say what is recorded of a commit's inputs.
     """
 
     compact_after: int = 24
     buckets: int = 16
+    input_columns: StructType = SNAPSHOTS
 
     def __post_init__(self):
         self._root = Folder(self.spark, self.location)
@@ -118,11 +119,11 @@ class Table(PlainTable):
         Slices that the selection ``near`` does not cover may be left out.
         """
         slices = near and (self._slices(near) if self._is_by_page else near.days)
-        return self._load(self._folders(_INPUTS, slices), SNAPSHOTS).select(*SNAPSHOT)
+        return self._inputs(slices)
 
     def compact(self, slices: Collection[str] | None = None, check: Check | None = None) -> None:
         """Rewrite some slices, or all. Later reads no longer touch their earlier folders."""
-        inputs = self._load(self._folders(_INPUTS, slices), SNAPSHOTS).select(*SNAPSHOT)
+        inputs = self._inputs(slices)
         cleared = local_frame(self.spark, zip(slices or self._parts), schema(slice=TEXT))
         parts = {_ROWS: self._scan(slices), _INPUTS: inputs.distinct(), _CLEARED: cleared}
         self._commit(parts, check=check)
@@ -158,10 +159,15 @@ class Table(PlainTable):
             rows = rows.join(void, [*same_key, rows.commit_no < void.commit_no], "left_anti")
         return rows.select(*self.columns.names)
 
+    def _inputs(self, slices: Collection[str] | None) -> DataFrame:
+        recorded = self._load(self._folders(_INPUTS, slices), self.input_columns)
+        return recorded.select(*self.input_columns.names)
+
     def _commit(
         self, parts: dict[str, DataFrame | None], gather: bool = True, check: Check | None = None
     ) -> DataFrame:
-        kept = {_ROWS: self.columns.names, _INPUTS: SNAPSHOT, _REPLACED: self.key, _CLEARED: []}
+        kept = {_ROWS: self.columns.names, _INPUTS: self.input_columns.names, _REPLACED: self.key}
+        kept[_CLEARED] = []
         tagged = [
             rows.select(*kept[part], F.lit(part).alias("part"), self._slice_of(part).alias("slice"))
             for part, rows in parts.items()
