@@ -13,13 +13,14 @@ from pagepivot import schemas
 from pagepivot.catalog import all_queries
 from pagepivot.operators.gates import SnapshotRefused, latest_snapshot, snapshots_of
 from pagepivot.plans.attribute_store import fan_out
+from pagepivot.plans.compaction import TARGET_FILE_BYTES, compact_report
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
 from pagepivot.plans.export import sync_export
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.profile_load import ProfileLoad, ProfileTables
 from pagepivot.plans.profile_merge import ProfileMerge
-from pagepivot.plans.recovery import recover_report
+from pagepivot.plans.recovery import recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
 from pagepivot.runtime import build_session, scratch_scope
@@ -51,6 +52,7 @@ _OPTIONS = {
     "backfill": {"action": "store_true", "help": "load every snapshot that the report lacks"},
     "all": {"action": "store_true", "help": "export every snapshot, not only each page's newest"},
     "strict": {"action": "store_true", "help": "fail on a snapshot that is already loaded"},
+    "file-mb": {"type": int, "default": TARGET_FILE_BYTES // 2**20, "help": "target file size"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "settings": {"help": "JSON file with 'crawl', 'report' and 'database' settings"},
 }
@@ -143,6 +145,16 @@ def recover(spark: SparkSession, args: Namespace) -> None:
     _show("rows rebuilt", recover_report(documents, args.output, args.report_settings.menu_class))
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Remove the report's doubled rows, and restore its missing branches from audit documents."""
+    table = ReportTables(spark, args.output).report
+    if ProfileTables(spark, args.output).unrouted.exists() or not table.exists():
+        raise SystemExit(f"{args.output} is not a folder that the report job has written to")
+    documents = open_table(spark, args.documents, schemas.AUDIT_DOCUMENTS).read()
+    mended = repair_report(table, documents, args.output, args.report_settings.menu_class)
+    _show("rows restored", mended.where("restored"))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Append the report's new snapshots to a relational database."""
     database = ReportDatabase(spark, args.jdbc_url, **args.database_settings)
@@ -173,7 +185,7 @@ def merge_store(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the crawl, report and history tables so that each is read from one commit."""
+    """Rewrite the crawl, report and history tables into few files, and list what they supersede."""
     jobs = [CrawlTables(spark, args.output), ReportTables(spark, args.output)]
     # The job by profile has tables of the same names, with other columns and keys.
     if (by_profile := ProfileTables(spark, args.output)).unrouted.exists():
@@ -185,7 +197,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     ]
     for table in tables:
         if table.exists():
-            table.compact()
+            before, after, superseded = compact_report(table, args.file_mb * 2**20)
+            print(f"{table.location} had {before} data files and has {after}")
+            for folder in superseded:
+                print("superseded:", folder)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -204,11 +219,12 @@ _COMMANDS = {
     monitor: ["store", "errors", "rules", "output", "every"],
     history: ["report", "output"],
     recover: ["documents", "output", "settings"],
+    repair: ["documents", "output", "settings"],
     publish: ["report", "jdbc-url", "settings"],
     export: ["report", "output", "all", "settings"],
     split_store: ["store", "profiles", "output"],
     merge_store: ["store", "profiles", "output"],
-    compact: ["output"],
+    compact: ["output", "file-mb"],
     query: ["name", "tables", "output"],
 }
 

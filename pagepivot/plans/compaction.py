@@ -1,41 +1,61 @@
-"""Upkeep of a long-lived report: storing revised snapshots, and rewriting it into few files."""
+"""Upkeep of a long-lived table: rewriting it into few files, and giving up the old ones."""
 
 import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pagepivot.plans.receipts import check_counts
+from pagepivot.plans.receipts import CountMismatch
 from pagepivot.runtime import configured
-from pagepivot.sources.selections import select_keys
+from pagepivot.sources.files import Folder
 from pagepivot.sources.store import Table
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 log = logging.getLogger(__name__)
 
 
 class Compaction(NamedTuple):
-    """How many files a read of the whole table opened before, and opens now."""
+    """The data files in a table's folder, and the ``superseded`` folders that are still there."""
 
     files_before: int
     files_after: int
+    superseded: list[str]
 
 
-def compact_report(report: Table, target_file_bytes: int = 128 * 2**20) -> Compaction:
-    """Rewrite the current rows into files of about the target size, at least one per day.
+def compact_report(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Rewrite the report, or another table, into files of about the target size.
 
-    The rewrite is one commit, which counts only after every snapshot's row count has been checked
-    against the old files. So a stop or a mismatch leaves the report as it was. The old files are
-    never deleted here; once this returns, they may be expired.
-    """
-    before = report.read()
+    Only days or buckets that have changed since their last compaction are rewritten, into at least
+    one file each. That is one commit, which counts only after each key's number of rows and their
+    checksum have been compared with the old files. So a stop or a mismatch leaves the rows as they
+    were.
 
-    def same_counts(rewritten: DataFrame) -> None:
-        snapshots = select_keys(before.union(rewritten))
-        check_counts(snapshots, {"report_rows": rewritten}, {"report_rows": before})
+    Then the old files that were written through ``table`` are removed. Those of earlier runs are
+    not this run's to remove: no read opens them any more, and they are listed for the table's
+    owner.
+    """
 
-    file_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}
-    with configured(report.spark, file_size):
-        report.compact(check=same_counts)
-    outcome = Compaction(len(before.inputFiles()), len(report.read().inputFiles()))
-    log.info("compacted %s from %d files to %d", report.location, *outcome)
+    def files() -> int:
+        return len(Folder(table.spark, table.location).glob("commit_no=*/part=*/*/*.parquet"))
+
+    before = files()
+    if slices := table.changed_slices():
+        file_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}
+        with configured(table.spark, file_size):
+            table.compact(slices, lambda old, new: _require_same_rows(old, new, table))
+    superseded = table.expire()
+    outcome = Compaction(before, files(), superseded)
+    log.info("compacted %s from %d files to %d", table.location, *outcome[:2])
     return outcome
+
+
+def _require_same_rows(old: DataFrame, new: DataFrame, table: Table) -> None:
+    checksum = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(28)")
+    sides = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+    changes = sides.groupBy(*table.key).agg(
+        F.sum("sign").alias("rows_gained"), F.sum(checksum * F.col("sign")).alias("difference")
+    )
+    if wrong := changes.where("rows_gained != 0 OR difference != 0").first():
+        raise CountMismatch(f"compaction would change {table.location}: {wrong.asDict()}")

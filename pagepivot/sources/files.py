@@ -20,6 +20,7 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._system.makeQualified(self._path(location)).toString()
+        self._reserved: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -37,6 +38,18 @@ class Folder:
         """Add an empty file ``name``."""
         self._system.create(self._path(self / name), False).close()
 
+    def reserve(self, name: str) -> str:
+        """The location for a new entry ``name``, which must not be there yet."""
+        if self._system.exists(self._path(self / name)):
+            raise FileExistsError(self / name)
+        self._reserved.add(name)
+        return self / name
+
+    def discard(self, path: str) -> bool:
+        """Remove ``path`` only if it lies in an entry that this object reserved; say if it did."""
+        is_own = path.partition("/")[0] in self._reserved
+        return is_own and self._system.delete(self._path(self / path), True)
+
     def move(self, name: str, target: "Folder") -> None:
         """Move the entry ``name`` into ``target``, in one step where the file system can."""
         if not self._system.rename(self._path(self / name), self._path(target / name)):

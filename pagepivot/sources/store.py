@@ -7,9 +7,9 @@ Each change is a single Spark write into a new folder, and counts once Spark has
     <table>/commit_no=7/part=replaced/slice=20241228/...  keys whose earlier rows are void
     <table>/commit_no=7/_SUCCESS
 
-No file is ever overwritten or deleted. A run that dies leaves a folder that readers pass over,
-and a frame keeps seeing the commits that it was made from, so lost partitions can be recomputed
-while the same table is being written. A table takes one writer at a time.
+No file is ever overwritten, and only :meth:`Table.expire` removes any. A run that dies leaves a
+folder that readers pass over, and a frame keeps seeing the commits that it was made from, so lost
+partitions can be recomputed while the same table is being written. A table takes one writer.
 """
 
 from collections import defaultdict
@@ -31,8 +31,8 @@ from pagepivot.sources.selections import Selection, day_column, day_of_hour, key
 # is shuffled first, which gathers each slice into few files and splits one that is too large.
 FEW_DAYS = 7
 
-# Is shown the rows of a commit as read back, and raises to keep the commit from counting.
-Check = Callable[[DataFrame], object]
+# Is shown some slices' rows before and after a rewrite, and raises to keep that from counting.
+Check = Callable[[DataFrame, DataFrame], object]
 
 _SUCCESS = "_SUCCESS"
 _ROWS, _REPLACED, _INPUTS, _CLEARED = "rows", "replaced", "inputs", "cleared"
@@ -123,10 +123,33 @@ class Table(PlainTable):
 
     def compact(self, slices: Collection[str] | None = None, check: Check | None = None) -> None:
         """Rewrite some slices, or all. Later reads no longer touch their earlier folders."""
-        inputs = self._inputs(slices)
-        cleared = local_frame(self.spark, zip(slices or self._parts), schema(slice=TEXT))
-        parts = {_ROWS: self._scan(slices), _INPUTS: inputs.distinct(), _CLEARED: cleared}
-        self._commit(parts, check=check)
+        parts = {_ROWS: self._scan(slices), _INPUTS: self._inputs(slices).distinct()}
+        self._commit(parts, cleared=list(slices or self._parts), check=check)
+
+    def changed_slices(self) -> list[str]:
+        """The slices that have been written to since they were last compacted."""
+        self._catch_up()
+        return [name for name, held in self._parts.items() if _CLEARED not in held[max(held)]]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this object wrote, and list those that others did.
+
+        No read from now on opens either kind, so a stop midway changes nothing. A frame that was
+        made before their compaction may, and must not be used again. Commit folders stay, even if
+        empty.
+        """
+        self._catch_up()
+        superseded = [
+            path
+            for path in self._root.glob("commit_no=*/part=*/slice=*")
+            for commit, _, name in [[step.partition("=")[2] for step in path.split("/")]]
+            if int(commit) < self._last_commit and int(commit) not in self._parts.get(name, ())
+        ]
+        left = [self._root / path for path in superseded if not self._root.discard(path)]
+        for commit in set(range(self._last_commit)).difference(*self._parts.values()):
+            for path in self._root.glob(f"commit_no={commit}/*"):
+                self._root.discard(path)
+        return left
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -145,8 +168,6 @@ class Table(PlainTable):
         return None
 
     def _slice_of(self, part: str) -> Column:
-        if part == _CLEARED:
-            return F.col("slice")
         if self.hour in self.key or part == _INPUTS and not self._is_by_page:
             return day_column(self.hour)
         return key_bucket(self.key[0], self.buckets).cast("string") if self.key else F.lit("all")
@@ -164,10 +185,13 @@ class Table(PlainTable):
         return recorded.select(*self.input_columns.names)
 
     def _commit(
-        self, parts: dict[str, DataFrame | None], gather: bool = True, check: Check | None = None
+        self,
+        parts: dict[str, DataFrame | None],
+        gather: bool = True,
+        cleared: Collection[str] = (),
+        check: Check | None = None,
     ) -> DataFrame:
         kept = {_ROWS: self.columns.names, _INPUTS: self.input_columns.names, _REPLACED: self.key}
-        kept[_CLEARED] = []
         tagged = [
             rows.select(*kept[part], F.lit(part).alias("part"), self._slice_of(part).alias("slice"))
             for part, rows in parts.items()
@@ -179,12 +203,16 @@ class Table(PlainTable):
         writer = rows.sortWithinPartitions("part", "slice", *order).write
         self._catch_up()
         number = self._last_folder + 1
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", check is None)
-        writer.partitionBy("part", "slice").parquet(self._root / f"commit_no={number}")
-        if check:
-            draft = self._load([self._root / f"commit_no={number}"], self.columns)
-            check(draft.where(F.col("part") == _ROWS).select(*self.columns.names))
-            self._root.mark(f"commit_no={number}/{_SUCCESS}")
+        commit = f"commit_no={number}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not cleared)
+        writer.partitionBy("part", "slice").parquet(self._root.reserve(commit))
+        if cleared:
+            if check:
+                draft = self._load([self._root / commit], self.columns).where(f"part = '{_ROWS}'")
+                check(self._scan(cleared), draft.select(*self.columns.names))
+            for name in cleared:
+                self._root.mark(f"{commit}/part={_CLEARED}/slice={name}/_CLEARED")
+            self._root.mark(f"{commit}/{_SUCCESS}")
 
         self._catch_up()
         if self._last_commit != number:

@@ -26,6 +26,7 @@ from pagepivot.schemas import (
 from pagepivot.settings import MENU_CLASS
 from pagepivot.sources.database import ReportDatabase, embedded_database
 from pagepivot.sources.inputs import input_path, read_input
+from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import Table
 from tests import shop_page
 from tests.shop_page import CRAWL_SETTINGS, REPORT_SETTINGS, capture
@@ -212,6 +213,11 @@ def test_the_command_line_runs_the_jobs(spark, shop, capsys):
     assert catalog_table(spark, f"{shop.output}/link_catalog").read().count() == 6
     run("recover", documents=f"{shop.output}/audit_log", output=shop.output)
     assert "7 rows rebuilt" in capsys.readouterr().out
+    menu = shop.reported.report.read().where("pivot_class = 'menu'")
+    shop.reported.report.replace(select_keys(menu), menu.union(menu))
+    run("repair", documents=f"{shop.output}/audit_log", output=shop.output)
+    assert "4 rows restored" in capsys.readouterr().out
+    shop.assert_complete()
 
     database = embedded_database(spark)
     run("publish", report=f"{shop.output}/report", jdbc_url=database)
