@@ -65,6 +65,27 @@ def prefix_sums(amounts: Column) -> Column:
     )
 
 
+def running_fold(
+    values: Column, initial: Column, step: Callable[[Column, Column], Column]
+) -> Column:
+    """The n + 1 states of a fold over an array, taken in blocks as in :func:`prefix_sums`."""
+
+    def append(states: Column, value: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), value)))
+
+    def in_blocks(bound: Column) -> Column:
+        width = F.greatest(F.sqrt(F.size(bound)).cast("int"), F.lit(32))
+
+        def extend(states: Column, start: Column) -> Column:
+            block = F.aggregate(F.slice(bound, start, width), F.slice(states, -1, 1), append)
+            return F.concat(states, part(block, 1, F.size(block)))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), width)
+        return F.aggregate(starts, F.array(initial), extend)
+
+    return let(values, in_blocks)
+
+
 def match_spans(text: Column, pattern: str, accept: Callable[[Column], Column]) -> Column:
     """The ``start`` and ``end`` of those leftmost, non-overlapping matches that ``accept`` takes.
 

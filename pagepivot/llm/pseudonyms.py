@@ -1,9 +1,12 @@
 """Format-preserving pseudonyms for personal data, by a keyed Feistel network.
 
-A value that passes its format's validity test is written as a row of symbols, each with its own
-radix. The network permutes such rows, and the result is written back in the value's layout. So a
-pseudonym is valid and as long as its value, equal values get equal pseudonyms in every document and
-layout, and different values never collide. Spark's own functions do all the work.
+Every place where a value of some format could start is a candidate, also inside another one. The
+candidates are validated, and only then are the leftmost valid ones chosen that do not overlap.
+
+A chosen value is written as a row of symbols, each with its own radix. The network permutes such
+rows, and the result is written back in the value's layout. So a pseudonym is valid and as long as
+its value, equal values get equal pseudonyms in every document and layout, and different values
+never collide. Spark's own functions do all the work.
 
 Whoever has the key can restore the values. It enters query plans as a literal, so guard plans and
 event logs like the key.
@@ -11,31 +14,43 @@ event logs like the key.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from itertools import groupby
+from unicodedata import ucd_3_2_0
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.llm.expressions import interleave, let
+from pagepivot.functions.constants import constant
+from pagepivot.llm.expressions import interleave, let, part, running_fold
 from pagepivot.operators.skew import unused_name
 
 ROUNDS = 10
 
-# Dates are permuted among the 17 * 4,297 days from 1900 to 2099.
-FIRST_DAY = "1900-01-01"
-DAY_RADICES = 17, 4_297
+FIRST_YEAR, YEARS = 1900, 200
 
-_BEFORE_NUMBER = r"(?<![A-Za-z0-9])(?<![0-9][./-])"
-_AFTER_NUMBER = r"(?![A-Za-z0-9])(?![.-][0-9])"
-_MAILBOX_CHARACTER = r"[\p{L}0-9._%+-]"
+# Scripts that put no space between words: Thai, the kana, and Han.
+_UNSPACED_BLOCKS = (0xE00, 0xE7F), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x2FA1D)
+_UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in _UNSPACED_BLOCKS)
+_UNSPACED_LETTER = rf"[{_UNSPACED}&&[\p{{L}}\p{{M}}]]"
+_MAILBOX_CHARACTER = rf"[0-9._%+\-\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_MAILBOX_SYMBOL = r"[\p{L}\p{M}0-9]"
 _YEAR = r"(?:19|20)\d\d"
 
 
 @dataclass(frozen=True)
 class Format:
-    """One kind of value: how it looks, whether it is valid, and how it turns into symbols.
-
-    ``read`` gives an array of ``symbol`` and ``radix``. ``write`` takes the value and new symbols.
+    """One kind of value.
+
+    Attributes:
+        kind: Its name. Formats of one kind share their permutation.
+        pattern: How a value looks.
+        read: Turns a value into an array of ``symbol`` and ``radix``. A symbol of radix 1 stays.
+        write: Takes a value and new symbols, and gives the new value.
+        is_valid: The test that a value must pass.
+        joiners: Signs that make a value part of a longer number if a digit stands beyond them.
+        not_before: Characters that must not follow a value.
+        invalid_rows: At least the number of rows of symbols that give no valid value.
     """
 
     kind: str
@@ -43,7 +58,15 @@ class Format:
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
-    after: str = _AFTER_NUMBER
+    joiners: str = "."
+    not_before: str = "A-Za-z0-9@"
+    invalid_rows: int = 0
+
+    @property
+    def standing_alone(self) -> str:
+        """The pattern of a number, where it is not part of a longer one."""
+        joiner = f"[{self.joiners}]"
+        return rf"(?<!\d{joiner})(?:{self.pattern})(?![{self.not_before}]|{joiner}\d)"
 
 
 def _symbol(value: Column, radix: Column | int) -> Column:
@@ -62,8 +85,8 @@ def _with_digits(value: Column, digits: Column) -> Column:
     return interleave(F.split(value, "[0-9]"), digits.cast("array<string>"))
 
 
-def _decimal_symbols(digits: Column) -> Column:
-    return F.transform(digits, lambda digit: _symbol(digit, 10))
+def _decimal_symbols(digits: Column, stays: Callable[[Column], Column]) -> Column:
+    return F.transform(digits, lambda digit, at: _symbol(digit, F.when(stays(at), 1).otherwise(10)))
 
 
 def _luhn_remainder(digits: Column) -> Column:
@@ -75,33 +98,65 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _card() -> Format:
-    """Keeps the first digit, which names the network, and computes the check digit anew."""
+    """Keeps the two digits that name the network, and the Luhn remainder of each four digits.
+
+    So a pseudonym also leaves valid or invalid any number that shares some groups with it. No
+    network's cards begin with 20, so such a group is taken for a year.
+    """
+
+    def ends_group(at: Column, digits: Column) -> Column:
+        return (F.size(digits) - at) % 4 == 1
+
+    def read(digits: Column) -> Column:
+        blanked = F.transform(digits, lambda n, at: F.when(ends_group(at, digits), 0).otherwise(n))
+        return _decimal_symbols(blanked, lambda at: (at < 2) | ends_group(at, digits))
 
     def write(value: Column, symbols: Column) -> Column:
-        body = F.concat(F.slice(_digits(value), 1, 1), symbols)
-        check = (10 - _luhn_remainder(F.concat(body, F.lit([0])))) % 10
-        return _with_digits(value, F.concat(body, F.array(check)))
+        def balanced(digit: Column, at: Column) -> Column:
+            old, new = (
+                _luhn_remainder(part(digits, F.greatest(at - 3, F.lit(0)), at + 1))
+                for digits in (_digits(value), symbols)
+            )
+            return F.when(ends_group(at, symbols), F.pmod(old - new, 10)).otherwise(digit)
+
+        return _with_digits(value, F.transform(symbols, balanced))
 
     return Format(
         "card",
-        r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
-        lambda value: _decimal_symbols(F.slice(_digits(value), 2, F.size(_digits(value)) - 2)),
+        r"[2-6]\d{12,18}|(?!20)[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
+        lambda value: let(_digits(value), read),
         write,
         lambda value: _luhn_remainder(_digits(value)) == 0,
     )
 
 
-def _phone(pattern: str, kept: Callable[[Column], Column]) -> Format:
-    """Keeps the leading digits that name the country; ``kept`` says how many of all digits."""
+def _north_american_phone() -> Format:
+    """Permutes the ten national digits, with or without the country's 1 before them."""
 
-    def read(digits: Column) -> Column:
-        return _decimal_symbols(F.slice(digits, kept(F.size(digits)) + 1, F.size(digits)))
+    def read(value: Column) -> Column:
+        return F.transform(F.slice(_digits(value), -10, 10), lambda digit: _symbol(digit, 10))
 
     def write(value: Column, symbols: Column) -> Column:
-        country = F.slice(_digits(value), 1, kept(F.size(_digits(value))))
+        country = part(_digits(value), 0, F.size(_digits(value)) - 10)
         return _with_digits(value, F.concat(country, symbols))
 
-    return Format("phone", pattern, lambda value: read(_digits(value)), write)
+    pattern = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+    return Format("phone", pattern, read, write, joiners=".-")
+
+
+def _international_phone() -> Format:
+    """Keeps the first two digits. A number ends at the first space after its usual length.
+
+    That is ten digits for Denmark, Norway and Singapore, and eleven or a few more elsewhere.
+    """
+    usual = r"(?:4[57]|65)(?:[ .-]?\d){8}|[2-9](?:[ .-]?\d){10}"
+    return Format(
+        "phone",
+        rf"\+(?:{usual})(?:[.-]?\d){{0,4}}|\+[2-9](?:[ .-]?\d){{7,9}}",
+        lambda value: _decimal_symbols(_digits(value), lambda at: at < 2),
+        _with_digits,
+        joiners=".-",
+    )
 
 
 def _social_security_number() -> Format:
@@ -145,76 +200,105 @@ def _ip_address() -> Format:
     )
 
 
-def _date(pattern: str, layout: str) -> Format:
-    """``layout`` orders the fields ``yyyy``, ``MM`` and ``dd``. A time may follow, and stays."""
-    rows, columns = DAY_RADICES
+def _date(pattern: str, layout: Callable[[Column], Column], joiners: str = ".") -> Format:
+    """``layout`` orders a value's ``yyyy``, ``MM`` and ``dd``. A time may follow, and stays.
 
-    def day(value: Column) -> Column:
-        fields = (F.substring(value, layout.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
-        return F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(FIRST_DAY))
+    A day up to the 12th goes to another such day, so a pseudonym is read in its value's order.
+    """
+    names = "yyyy", "MM", "dd"
+
+    def fields(value: Column) -> list[Column]:
+        return [F.substr(value, F.instr(layout(value), name), F.lit(len(name))) for name in names]
+
+    def first_day(value: Column) -> Column:
+        return F.when(fields(value)[2] > "12", 13).otherwise(1)
 
     def read(value: Column) -> Column:
-        number = day(value)
-        return F.array(_symbol(F.floor(number / columns), rows), _symbol(number % columns, columns))
+        year, month, day = (field.cast("int") for field in fields(value))
+        days = F.when(day > 12, 31 - 12).otherwise(12)
+        return F.array(
+            _symbol(year - FIRST_YEAR, YEARS),
+            _symbol((day - first_day(value)) * 12 + month - 1, days * 12),
+        )
 
-    def write(_: Column, symbols: Column) -> Column:
-        number = (symbols[0] * columns + symbols[1]).cast("int")
-        groups = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        written = F.date_add(F.lit(FIRST_DAY), number).cast("string")
-        return F.regexp_replace(written, "(.+)-(.+)-(.+)", groups)
+    def write(value: Column, symbols: Column) -> Column:
+        year, month = symbols[0] + FIRST_YEAR, symbols[1] % 12 + 1
+        written, day = layout(value), F.floor(symbols[1] / 12) + first_day(value)
+        for name, field in zip(names, (year, month, day)):
+            written = F.replace(written, F.lit(name), F.format_string("%02d", field))
+        return written
 
-    return Format(
-        "date", pattern, read, write, lambda value: day(value).isNotNull(), r"(?![.-]?[0-9])"
-    )
+    def is_valid(value: Column) -> Column:
+        return F.concat_ws("-", *fields(value)).try_cast("date").isNotNull()
 
+    return Format("date", pattern, read, write, is_valid, joiners, "0-9@", (12 * 31 - 365) * YEARS)
 
-def _email() -> Format:
-    """Permutes the ASCII letters and digits before the ``@``, and keeps their case."""
 
-    def characters(value: Column) -> Column:
-        return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[A-Za-z0-9]"), 0)
+def _slashed_layout(value: Column) -> Column:
+    return F.when(F.left(value, F.lit(2)) > "12", "dd/MM/yyyy").otherwise("MM/dd/yyyy")
+
 
-    def origin(character: Column) -> Column:
-        return F.ascii(F.when(character >= "a", "a").when(character >= "A", "A").otherwise("0"))
+@cache
+def _alphabets() -> list[dict]:
+    """The runs of consecutive letters, marks or digits of one Unicode category, such as a to z.
 
-    def symbol(character: Column) -> Column:
-        radix = F.when(character >= "A", 26).otherwise(10)
-        return _symbol(F.ascii(character) - origin(character), radix)
+    They come from a frozen version of Unicode, so that pseudonyms stay the same for good.
+    """
+    runs = groupby(range(0x30000), lambda point: ucd_3_2_0.category(chr(point)))
+    points = (list(run) for category, run in runs if category.startswith(("L", "M", "Nd")))
+    return [{"first": run[0], "size": len(run)} for run in points if len(run) > 1]
+
+
+def _email() -> Format:
+    """Permutes the letters and digits before the ``@``, each within its alphabet and case."""
+
+    def points(value: Column) -> Column:
+        found = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(_MAILBOX_SYMBOL), 0)
+        return F.transform(found, lambda character: F.ascii(character))
+
+    def symbol(point: Column) -> Column:
+        runs = constant(_alphabets(), "array<struct<first: int, size: int>>")
+        runs = F.when(point < 128, F.slice(runs, 1, 3)).otherwise(runs)
+        own = F.filter(runs, lambda run: point.between(run.first, run.first + run["size"] - 1))
+        placed = F.transform(own, lambda run: _symbol(point - run.first, run["size"]))
+        return F.coalesce(F.get(placed, 0), _symbol(point, 1))
 
     def write(value: Column, symbols: Column) -> Column:
-        gaps = F.split(F.substring_index(value, "@", 1), "[A-Za-z0-9]")
-        letters = F.zip_with(characters(value), symbols, lambda old, new: F.char(origin(old) + new))
-        return F.concat(interleave(gaps, letters), F.lit("@"), F.substring_index(value, "@", -1))
+        def letter(old: Column, new: Column) -> Column:
+            point = old - symbol(old).symbol + new
+            return F.decode(F.unhex(F.format_string("%08x", point)), "UTF-32")
+
+        gaps = F.split(F.substring_index(value, "@", 1), _MAILBOX_SYMBOL)
+        mailbox = interleave(gaps, F.zip_with(points(value), symbols, letter))
+        return F.concat(mailbox, F.lit("@"), F.substring_index(value, "@", -1))
 
+    spaced, unspaced = (f"(?<!{each}){each}++" for each in (_MAILBOX_CHARACTER, _UNSPACED_LETTER))
     return Format(
         "email",
-        rf"{_MAILBOX_CHARACTER}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}",
-        lambda value: F.transform(characters(value), symbol),
+        rf"(?:{spaced}|{unspaced}\d{{0,4}}+)@[\p{{L}}0-9.-]+?\.\p{{L}}{{2}}",
+        lambda value: F.transform(points(value), symbol),
         write,
-        lambda value: F.size(characters(value)) > 0,
+        lambda value: F.size(points(value)) > 0,
     )
 
 
 EMAIL = _email()
 NUMBERS = (
     _card(),
-    _phone(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}",
-        lambda digits: digits - 10,
-    ),
-    _phone(r"\+[2-9](?:[ .-]?\d){7,14}", lambda _: F.lit(2)),
+    _north_american_phone(),
+    _international_phone(),
     _social_security_number(),
     _ip_address(),
-    _date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
-    _date(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
-    _date(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
+    _date(rf"{_YEAR}-\d\d-\d\d", lambda _: F.lit("yyyy-MM-dd")),
+    _date(rf"\d\d\.\d\d\.{_YEAR}", lambda _: F.lit("dd.MM.yyyy")),
+    _date(rf"\d\d/\d\d/{_YEAR}", _slashed_layout, joiners="/"),
 )
 FORMATS = (EMAIL, *NUMBERS)
 
-_ANY_VALUE = (
-    rf"(?<!{_MAILBOX_CHARACTER}){EMAIL.pattern}|(?=[0-9+(]){_BEFORE_NUMBER}(?:"
-    + "|".join(f"(?:{each.pattern}){each.after}" for each in NUMBERS)
-    + ")"
+# Matches without taking up any text, so that candidates may overlap.
+_CANDIDATE = (
+    f"(?=({EMAIL.pattern}|(?=[0-9+(])(?<![A-Za-z0-9])"
+    f"(?:{'|'.join(each.standing_alone for each in NUMBERS)})))"
 )
 
 
@@ -226,6 +310,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     addresses. A value that fails its test stays, like all other text. As in any permutation, a
     value may be its own pseudonym, with a chance of one in the number of values of its format.
 
+    A candidate that fails hides no value that overlaps it; of two valid ones the earlier is taken.
+    Both ends of a range are values. A date with slashes has its month first unless that cannot be.
+
     Texts of any length are treated whole. A null text stays null and an empty one empty, both with
     no kinds. Repeated rows get equal results, and a column named ``pii_kinds`` is replaced.
     """
@@ -233,7 +320,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo :func:`pseudonymize`, given its key."""
+    """Undo :func:`pseudonymize`, given its key.
+
+    This can err only where a value shared digits with an invalid candidate of another layout.
+    """
     return _rewrite(docs, key, range(ROUNDS)[::-1], -1)
 
 
@@ -241,38 +331,86 @@ def _rewrite(docs: DataFrame, key: str, rounds: Sequence[int], direction: int) -
     if not key:
         raise ValueError("the key must not be empty")
 
-    def change(value: Column, number: Column) -> Column:
+    def pseudonym(candidate: Column) -> Column:
         def pick(result: Callable[[Format], Column]) -> Column:
-            cases = [(number == n, result(each)) for n, each in enumerate(FORMATS)]
-            return reduce(lambda chain, case: chain.when(*case), cases, F)
+            return _by_format(candidate.number, result)
 
-        kind = pick(lambda each: F.lit(each.kind))
-        symbols = let(
-            pick(lambda each: each.read(value)),
-            lambda row: _feistel(row, F.concat_ws("|", F.lit(key), kind), rounds, direction),
-        )
-        written = let(symbols, lambda new: pick(lambda each: each.write(value, new)))
-        return F.when(
-            pick(lambda each: each.is_valid(value)),
-            F.struct(written.alias("text"), kind.alias("kind")),
-        ).otherwise(F.struct(value.alias("text"), F.lit(None).cast("string").alias("kind")))
+        def permuted(value: Column) -> Column:
+            secret = F.concat_ws("|", F.lit(key), candidate.kind)
+            row = pick(lambda each: each.read(value))
+            symbols = let(row, lambda row: _feistel(row, secret, rounds, direction))
+            return let(symbols, lambda new: pick(lambda each: each.write(value, new)))
 
-    def replacement(value: Column) -> Column:
-        fits = F.array(*(value.rlike(f"^(?:{each.pattern})$") for each in FORMATS))
-        return let(F.array_position(fits, True) - 1, lambda number: change(value, number))
+        def judged(value: Column) -> Column:
+            is_valid = pick(lambda each: each.is_valid(value))
+            return F.struct(value.alias("value"), is_valid.alias("ok"))
+
+        def walk(state: Column, _: Column) -> Column:
+            return F.when(state.ok, state).otherwise(let(permuted(state.value), judged))
+
+        # The network is applied until the result is valid. It meets no invalid row twice.
+        steps = pick(lambda each: F.sequence(F.lit(0), F.lit(each.invalid_rows)))
+        start = F.struct(candidate.value.alias("value"), F.lit(False).alias("ok"))
+        return F.aggregate(steps, start, walk).value
 
     text, name = F.col("text"), unused_name(docs, "replacements")
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0))
-    found = F.col(name)
-    rewritten = F.when(F.size(found) > 0, interleave(F.split(text, _ANY_VALUE), found["text"]))
+    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 1))
+    pieces = let(values, lambda some: F.when(F.size(some) > 0, _edited(text, some, pseudonym)))
     return (
-        docs.withColumn(name, F.transform(F.coalesce(values, F.array()), replacement))
-        .withColumn("text", rewritten.otherwise(text))
-        .withColumn("pii_kinds", F.array_compact(found["kind"]))
+        docs.withColumn(name, pieces)
+        .withColumn("text", F.coalesce(F.array_join(F.col(name)["text"], ""), text))
+        .withColumn("pii_kinds", F.coalesce(F.array_compact(F.col(name)["kind"]), F.array()))
         .drop(name)
     )
 
 
+def _edited(text: Column, values: Column, pseudonym: Callable[[Column], Column]) -> Column:
+    """The new ``text`` in pieces, each with the ``kind`` of the pseudonym that it starts with."""
+
+    def candidate(value: Column, piece: Column) -> Column:
+        fits = F.array(*(value.rlike(f"^(?:{each.pattern})$") for each in FORMATS))
+        return let(
+            F.array_position(fits, True) - 1,
+            lambda number: F.struct(
+                value.alias("value"),
+                piece.alias("piece"),
+                number.alias("number"),
+                _by_format(number, lambda f: F.when(f.is_valid(value), f.kind)).alias("kind"),
+            ),
+        )
+
+    def is_chosen(covered: Column, each: Column) -> Column:
+        return (covered <= 0) & each.kind.isNotNull()
+
+    def reach(covered: Column, each: Column) -> Column:
+        """How far from the start of a candidate's piece the text belongs to a chosen value."""
+        return F.when(is_chosen(covered, each), F.length(each.value)).otherwise(covered)
+
+    def edit(covered: Column, each: Column) -> Column:
+        chosen = is_chosen(covered, each)
+        rest = F.substr(each.piece, F.greatest(reach(covered, each), F.lit(0)) + 1)
+        written = F.concat_ws("", F.when(chosen, pseudonym(each)), rest)
+        return F.struct(written.alias("text"), F.when(chosen, each.kind).alias("kind"))
+
+    def choose(candidates: Column) -> Column:
+        covered = running_fold(
+            candidates, F.lit(0), lambda before, each: reach(before, each) - F.length(each.piece)
+        )
+        return F.zip_with(F.slice(covered, 1, F.size(candidates)), candidates, edit)
+
+    def located(pieces: Column) -> Column:
+        pieces = F.concat(F.array(F.substr(pieces[0], F.lit(2))), part(pieces, 1, F.size(pieces)))
+        return F.zip_with(F.array_prepend(values, None), pieces, candidate)
+
+    # With a blank in front, there is a piece before the first candidate even at the very start.
+    return let(let(F.split(F.concat(F.lit(" "), text), _CANDIDATE), located), choose)
+
+
+def _by_format(number: Column, result: Callable[[Format], Column]) -> Column:
+    cases = [(number == n, result(each)) for n, each in enumerate(FORMATS)]
+    return reduce(lambda chain, case: chain.when(*case), cases, F)
+
+
 def _feistel(row: Column, secret: Column, rounds: Sequence[int], direction: int) -> Column:
     """Each round adds a keyed digest of every second symbol to the others, each in its radix."""
 
@@ -284,7 +422,7 @@ def _feistel(row: Column, secret: Column, rounds: Sequence[int], direction: int)
             def shift(symbol: Column, place: Column) -> Column:
                 radix = row[place]["radix"]
                 moved = F.pmod(symbol + direction * F.pmod(F.xxhash64(digest, place), radix), radix)
-                return F.when((place + number) % 2 == 0, moved).otherwise(symbol)
+                return F.when(((place + number) % 2 == 0) & (radix > 1), moved).otherwise(symbol)
 
             return F.transform(symbols, shift)
 

@@ -3,8 +3,10 @@
 import random
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from pagepivot.expected import expected_sql
 from pagepivot.runtime import local_frame
@@ -21,6 +23,15 @@ def prose(seed, words: int) -> list[str]:
     return ["".join(chance.choices("abcdefghijklmnoé", k=length)) for length in lengths]
 
 
+def spark_hash(*values) -> int:
+    """Spark's ``xxhash64`` of strings, 32-bit integers and NumPy's 64-bit ones."""
+    digest = 42
+    for value in values:
+        value = np.int32(value) if isinstance(value, int) else value
+        digest = xxh64_intdigest(value.encode() if isinstance(value, str) else value.data, digest)
+    return digest - (digest >> 63 << 64)
+
+
 def stated_in_sql(query, folder, source: str) -> list[dict]:
     """What the SQL statement of a query returns for the table ``source`` in ``folder``."""
     with duckdb.connect() as database:

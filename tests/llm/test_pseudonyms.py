@@ -1,5 +1,8 @@
+import random
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from ipaddress import IPv4Address
 
 import pytest
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagepivot.llm.pseudonyms import pseudonymize, restore
 from pagepivot.llm.queries import pseudonymized_documents
-from tests.llm.support import table
+from tests.llm.support import spark_hash, table
 from tests.support import plan_of, read_table, records
 
 COLUMNS = "n int, text string"
@@ -87,19 +90,95 @@ def test_the_key_restores_every_text_and_other_text_stays(spark):
     assert rewritten(spark, texts[-2:-1], "another key")[0]["text"] != hidden[-2]
 
 
+def test_a_value_gets_one_pseudonym_whatever_stands_beside_it(spark):
+    cases = [
+        ("exp 2027 {}", "4111 1111 1111 1111"),
+        ("exp 2022 {} 2027", "4242 4242 4242 4242"),
+        ("no. 3001-{}", "4111-1111-1111-1111"),
+        ("{} {}", "4242 4242 4242 4242", "5555 5555 5555 4444"),
+        ("{} 24 hours", "+44 20 7946 0958"),
+        ("{} 24 {} 7 days", "+33 1 23 45 67 89", "+45 32 12 34 56"),
+        ("{}-{}", "10.1.2.3", "10.1.2.9"),
+        ("{}/{}", "2024-01-05", "2024-02-29"),
+        ("{}-{}", "25/12/1980", "01/02/1981"),
+        ("{} {}", "10.0.0.1", "202-555-0143"),
+        ("{}，请联系{}或{}", "张伟@example.com", "jane@example.com", "иван@пример.рф"),
+    ]
+    values = [value for _, *some in cases for value in some]
+    texts = [layout.format(*some) for layout, *some in cases]
+    hidden = [row["text"] for row in rewritten(spark, values + texts)]
+    alone = dict(zip(values, hidden))
+    assert all(new != value and len(new) == len(value) for value, new in alone.items())
+    assert hidden[len(values) :] == [text.format(*map(alone.get, some)) for text, *some in cases]
+    assert [row["text"] for row in rewritten(spark, hidden, rewrite=restore)] == values + texts
+
+
+def plain_feistel(kind, symbols, radices) -> list[int]:
+    symbols = list(symbols)
+    for number in range(10):
+        message = ["key", kind, number, len(symbols), *symbols[1 - number % 2 :: 2]]
+        digest = sha256("|".join(map(str, message)).encode()).hexdigest()
+        for place in range(number % 2, len(symbols), 2):
+            if radices[place] > 1:
+                symbols[place] = (symbols[place] + spark_hash(digest, place)) % radices[place]
+    return symbols
+
+
+def plain_card(groups) -> list[str]:
+    radices = [1, 1, 10, 1, *[10, 10, 10, 1] * 3]
+    blanked = map(int, "".join(f"{group[:3]}0" for group in groups))
+    new = "".join(map(str, plain_feistel("card", blanked, radices)))
+    complements = [next(f"000{n}" for n in range(10) if passes_luhn(f"{g}000{n}")) for g in groups]
+    return [
+        next(group for n in range(10) if passes_luhn((group := f"{new[at : at + 3]}{n}") + rest))
+        for at, rest in zip(range(0, 16, 4), complements)
+    ]
+
+
+def plain_date(day: date) -> date:
+    first, days = (13, 19) if day.day > 12 else (1, 12)
+    symbols = day.year - 1900, (day.day - first) * 12 + day.month - 1
+    while True:
+        year, rest = symbols = plain_feistel("date", symbols, [200, 12 * days])
+        with suppress(ValueError):
+            return date(1900 + year, rest % 12 + 1, rest // 12 + first)
+
+
+def test_overlapping_cards_and_dates_equal_plain_python(spark):
+    chance = random.Random(0)
+    groups = [str(chance.randrange(3_000, 7_000)) for _ in range(3_000)]
+    expected, at = [], 0
+    while at < len(groups):
+        window = groups[at : at + 4]
+        is_card = len(window) == 4 and passes_luhn("".join(window))
+        expected += plain_card(window) if is_card else window[:1]
+        at = len(expected)
+    days = [date(1979, 12, 1) + timedelta(n) for n in range(400)]
+
+    def written(some):
+        return " ".join(f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}" for day in some)
+
+    texts = [" ".join(groups), written(days)]
+    hidden = [row["text"] for row in rewritten(spark, texts)]
+    assert hidden == [" ".join(expected), written(map(plain_date, days))]
+    assert [row["text"] for row in rewritten(spark, hidden, rewrite=restore)] == texts
+
+
 def test_no_rows_and_no_key(spark):
     assert rewritten(spark, []) == []
     with pytest.raises(ValueError):
         rewritten(spark, [], key="")
 
 
-def test_the_sample_corpus(spark, shop_tables):
-    texts = {row["doc_id"]: row["text"] for row in read_table(shop_tables, "documents")}
-    result = pseudonymized_documents(spark, shop_tables)
-    assert "Python" not in plan_of(result)
+def test_the_corpus(spark, corpus, caplog):
+    texts = {row["doc_id"]: row["text"] for row in read_table(corpus, "documents")}
+    result = pseudonymized_documents(spark, corpus)
+    assert "Python" not in plan_of(result) and "anyone can undo" in caplog.text
     personal = r"\S+@\S+|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+"
     for row in records(result):
-        text = texts[row["doc_id"]]
+        if (text := texts[row["doc_id"]]) is None:
+            assert (row["text"], row["n_replaced"]) == (None, 0)
+            continue
         cards = filter(passes_luhn, re.findall(r"\b\d{16}\b", text))
         values = [*re.findall(personal, text), *cards]
         assert row["n_replaced"] == len(values) and len(row["text"]) == len(text)
