@@ -99,7 +99,10 @@ def word_hashes(
         chunks = eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]
         return scramble(chunks + left.view(np.uint64) * _GOLDEN)
 
-    hashes = chunk_hashes(starts, lengths)
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), SLICE_BYTES):
+        some = slice(first, first + SLICE_BYTES)
+        hashes[some] = chunk_hashes(starts[some], lengths[some])
     long = np.flatnonzero(lengths > 8)
     more = (lengths[long] - 1) // 8
     skipped = 8 * ranges(np.ones_like(more), more)

@@ -1,157 +1,86 @@
-"""Finding benchmark text in training documents by winnowing (Schleimer et al., 2003).
+"""Finding benchmark text in training documents by winnowing.
 
-Of every few consecutive k-grams, the one with the smallest hash is a fingerprint. Two texts that
-share a window of words therefore share a fingerprint inside it. Fingerprints of documents and of
-benchmark items are joined, and each hit is extended over the words that agree around it.
+Two texts that share a window of words share its fingerprint. Documents are winnowed where they are
+read, hits on the benchmark's fingerprints are extended to whole windows, and those are joined with
+the benchmark's distinct windows. Each meets one row at most, however many items share a phrase. The
+items are looked up last, once for all documents that hit the same ones.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepivot.llm.buffers import (
-    SMALL_BATCHES,
-    gram_hashes,
-    lists,
-    offsets_of,
-    scramble,
-    text_slices,
-    word_hashes,
-)
+from pagepivot.llm.buffers import SMALL_BATCHES, offsets_of, text_slices, word_hashes
 from pagepivot.llm.frames import column, row_key
-from pagepivot.operators.skew import rows_outside, salted_join, unused_name
-from pagepivot.runtime import materialize, set_defaults, working_tables
+from pagepivot.llm.winnowing import Sieve, winnow
+from pagepivot.operators.skew import lookup, rows_outside, salted_join, unused_name
+from pagepivot.runtime import Keep, materialize, set_defaults, working_tables
+from pagepivot.schemas import NUMBER, schema
 
 # Words are runs of ASCII letters and digits and of anything outside ASCII.
 WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
-# The filter over the benchmark's fingerprints has at most this many 64-bit cells: 16 MB.
+# The filter over the benchmark's hashes has at most this many 64-bit cells: 16 MB.
 MAX_FILTER_CELLS = 1 << 21
 
-# The benchmark's fingerprints, of about 250 bytes each, are broadcast up to this many.
-BROADCAST_FINGERPRINTS = 50_000
-
-_FINGERPRINTS = (
-    "n_words long, marks array<struct<fingerprint: long, word_no: long, context: array<long>>>"
-)
-
-
-@dataclass(frozen=True)
-class Winnower:
-    """Picks fingerprints such that any ``window`` words that two texts share hold a common one."""
-
-    window: int
-
-    def guarantee(self, words: int) -> int:
-        """The span that must not be missed of an item so long. Short items share a few lengths."""
-        return self.window if words >= self.window else (1 << int(words).bit_length()) >> 1
-
-    def column(
-        self,
-        text: str,
-        guarantees: Sequence[int] | None = None,
-        is_wanted: Callable[[np.ndarray], np.ndarray] | None = None,
-    ) -> Column:
-        """A text's ``n_words`` and ``marks``: its fingerprints, each with the words around it.
-
-        A document is winnowed for each of ``guarantees``. Without them the text is a benchmark
-        item, and is winnowed for its own.
-        """
-
-        @F.arrow_udf(_FINGERPRINTS)
-        def winnow(texts: pa.Array) -> pa.Array:
-            words = (word_hashes(*piece, WORD_BYTES) for piece in text_slices(texts))
-            return pa.concat_arrays([self._marks(*each, guarantees, is_wanted) for each in words])
-
-        return winnow(text)
-
-    def _marks(self, words, borders, guarantees, is_wanted) -> pa.Array:
-        counts = np.diff(borders)
-        text_of = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        is_item = guarantees is None
-        own = np.array([self.guarantee(count) for count in counts]) if is_item else None
-
-        places, prints = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for span in np.unique(own[own > 0]).tolist() if is_item else guarantees:
-            at, found = _minimal_grams(words, text_of, span)
-            chosen = own[text_of[at]] == span if is_item else is_wanted(found)
-            places.append(at[chosen])
-            prints.append(found[chosen])
-        at = np.concatenate(places)
-        in_order = np.argsort(at, kind="stable")
-        at, found = at[in_order], np.concatenate(prints)[in_order]
-
-        # Beyond its text, a context is filled with a value that the other side does not use.
-        text = text_of[at]
-        around = at[:, None] + np.arange(1 - self.window, self.window)
-        inside = (around >= borders[text, None]) & (around < borders[text + 1, None])
-        context = np.where(inside, words[around * inside], np.uint64(is_item))
-        marks = {
-            "fingerprint": found.view(np.int64),
-            "word_no": at - borders[text],
-            "context": lists(np.arange(len(at) + 1) * around.shape[1], context.ravel()),
-        }
-        per_text = offsets_of(np.bincount(text, minlength=len(counts)))
-        marks = lists(per_text, pa.record_batch(marks).to_struct_array())
-        return pa.record_batch({"n_words": counts, "marks": marks}).to_struct_array()
+# Turns a sorted array of item ids into named columns.
+Describe = Callable[[Column], dict[str, Column]]
+
+_WINDOW = ["fingerprint", "digest"]
+_PLACED_WINDOW = dict.fromkeys(["start", "end", *_WINDOW], NUMBER)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_percent: int = 5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    hit_percent: int = 5,
+    describe_items: Describe = lambda ids: {"item_ids": ids},
 ) -> DataFrame:
     """Where each document (``doc_id``, ``text``) repeats a benchmark item (``item_id``, ``text``).
 
     A window is ``window`` consecutive words of an item, or the whole of a shorter item. Every
     occurrence of a window is found, in texts of any length; A-Z match a-z. Each row of ``docs``
     gives ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), ``spans`` (those words'
-    ``start`` and exclusive ``end``, merged), ``item_ids`` (sorted), ``contaminated`` (some words
-    are hit, and at least ``hit_percent`` of them) and the digest ``row_key`` of its id and text.
+    ``start`` and exclusive ``end``, merged), ``item_ids`` (sorted) or whatever else
+    ``describe_items`` makes of them, ``contaminated`` (some words are hit, and at least
+    ``hit_percent`` of them) and the digest ``row_key`` of its id and text.
 
     Null texts have no words, and an item without words matches nothing. An item without an id hits
     words but is not listed; repeated items count once. Repeated or null document ids are judged
-    row by row. Other columns are ignored, and either table may be empty.
+    row by row. Other columns are ignored, and either table may be empty. Unless it is set, the
+    session's Arrow batch size is lowered to 4 MB.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     set_defaults(docs.sparkSession, SMALL_BATCHES)
-    winnower = Winnower(window)
+    no_items = describe_items(F.array().cast(f"array<{dict(benchmark.dtypes)['item_id']}>"))
     with working_tables(docs.sparkSession) as keep:
-        items = keep(
-            benchmark.select("item_id", winnower.column("text").alias("found"))
-            .select(
-                "item_id",
-                F.least("found.n_words", F.lit(window)).alias("needed"),
-                F.inline("found.marks"),
-            )
-            .selectExpr("fingerprint", "context AS item_context", "needed", "item_id")
-            .distinct()
-        )
-        count, lengths = items.agg(F.count("*"), F.collect_set("needed")).first()
-        guarantees = sorted({winnower.guarantee(length) for length in lengths})
-        found = winnower.column("text", guarantees, _fingerprint_filter(items, count))
-        scanned = keep(
-            docs.select("doc_id", _key(docs).alias("row_key"), found.alias("found")).select(
-                "doc_id", "row_key", "found.*"
-            )
-        )
-        marks = scanned.select("row_key", F.inline("marks"))
-        if count <= BROADCAST_FINGERPRINTS:
-            hits = marks.join(F.broadcast(items), "fingerprint")
-        else:
-            hits = salted_join(marks, items, ["fingerprint"], "row_key")
+        items = keep(_item_windows(benchmark, window).distinct())
+        owners = F.bit_xor(F.xxhash64("item_id")).alias("owners")
+        windows = keep(items.groupBy(*_WINDOW, "length").agg(owners))
+        count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
+        scanned = keep(_scan(docs, lengths, window, _bloom_filter(windows, count)))
+        hits = lookup(scanned.where("n_words IS NULL"), windows, _WINDOW, "row_key", at_most=count)
+        found = keep(_merge(hits.select("row_key", "start", "end", "owners").distinct()))
+        if no_items:
+            lists = _item_lists(found, items, windows, keep)
+            described = lists.withColumns(describe_items(F.col("ids"))).drop("ids")
+            found = salted_join(found, keep(described), ["company"], "row_key")
         return materialize(
-            scanned.drop("marks")
-            .join(keep(_merge(_extend(hits, window))), "row_key", "left")
+            scanned.where("n_words IS NOT NULL")
+            .select("doc_id", "row_key", "n_words")
+            .join(found, "row_key", "left")
+            .withColumns({name: F.coalesce(name, empty) for name, empty in no_items.items()})
             .selectExpr(
                 "doc_id",
                 "n_words",
                 "coalesce(aggregate(spans, 0L, (n, hit) -> n + hit.end - hit.start), 0) AS n_hit",
                 "coalesce(spans, array()) AS spans",
-                "coalesce(item_ids, array()) AS item_ids",
+                *no_items,
                 f"n_hit > 0 AND 100 * n_hit >= {hit_percent} * n_words AS contaminated",
                 "row_key",
             )
@@ -163,7 +92,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`find_contamination` does not call contaminated."""
     key = unused_name(docs, "row_key")
-    found = find_contamination(docs, benchmark, window, hit_percent)
+    found = find_contamination(docs, benchmark, window, hit_percent, lambda _: {})
     dropped = found.where("contaminated").select(F.col("row_key").alias(key))
     kept = rows_outside(docs.withColumn(key, _key(docs)), dropped)
     return kept.select(*map(column, docs.columns))
@@ -173,66 +102,93 @@ def _key(docs: DataFrame) -> Column:
     return row_key(docs, "doc_id", "text")
 
 
-def _minimal_grams(
-    words: np.ndarray, text_of: np.ndarray, span: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The place and fingerprint of each k-gram that is smallest within some ``span`` words."""
-    width = span // 2 + 1
-    grams = gram_hashes(words, width)
-    windows = max(len(words) - span + 1, 0)
-    shifts = [slice(shift, shift + windows) for shift in range(span - width + 1)]
-    smallest = grams[:windows].copy()
-    for shift in shifts:
-        np.minimum(smallest, grams[shift], out=smallest)
-    in_one_text = text_of[:windows] == text_of[span - 1 :]
-    chosen = np.zeros(len(grams), bool)
-    for shift in shifts:
-        chosen[shift] |= (grams[shift] == smallest) & in_one_text
-    at = np.flatnonzero(chosen)
-    return at, scramble(grams[at] + np.uint64(span))
-
-
-def _fingerprint_filter(items: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A Bloom filter of bounded size, so that only likely hits leave the scan of the corpus."""
-    cells = np.zeros(min(1 << (4 * count).bit_length(), MAX_FILTER_CELLS), np.uint64)
+def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A few rows at a time without their ``text``, its word hashes, and the rows' borders."""
+    for batch in batches:
+        rows = batch.drop_columns("text")
+        for data, borders in text_slices(batch["text"]):
+            yield rows[: len(borders) - 1], *word_hashes(data, borders, WORD_BYTES)
+            rows = rows[len(borders) - 1 :]
+
+
+def _beside(rows: pa.RecordBatch, windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each of ``windows`` after the row of its text."""
+    rows, windows = rows.take(windows["text"]), windows.drop_columns("text")
+    return pa.record_batch(rows.columns + windows.columns, rows.column_names + windows.column_names)
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Every window of every item, with its ``length``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, borders in _worded(batches):
+            counts = np.diff(borders)
+            lengths = np.minimum(counts, window)
+            rows = rows.append_column("length", pa.array(lengths))
+            for length in set(lengths.tolist()) - {0}:
+                own = lengths == length
+                texts = words[np.repeat(own, counts)], offsets_of(counts[own])
+                for windows in winnow(*texts, [length], window):
+                    yield _beside(rows.filter(own), windows)
+
+    items = benchmark.select("item_id", "text")
+    columns = schema(items.schema[:1], length=NUMBER, **_PLACED_WINDOW)
+    return items.mapInArrow(cut, columns).drop("start", "end")
+
+
+def _scan(docs: DataFrame, lengths: Collection[int], window: int, sieve: Sieve) -> DataFrame:
+    """For each document a row with ``n_words``, and one without for each window that may hit."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, borders in _worded(batches):
+            blank = pa.nulls(len(rows), pa.int64())
+            counted = {"text": np.arange(len(rows)), "n_words": np.diff(borders)}
+            yield _beside(rows, pa.record_batch(counted | dict.fromkeys(_PLACED_WINDOW, blank)))
+            for windows in winnow(words, borders, lengths, window, sieve):
+                yield _beside(rows.append_column("n_words", blank), windows)
+
+    keyed = docs.select("doc_id", _key(docs).alias("row_key"), "text")
+    return keyed.mapInArrow(scan, schema(keyed.schema[:2], n_words=NUMBER, **_PLACED_WINDOW))
+
+
+def _bloom_filter(windows: DataFrame, count: int) -> Sieve:
+    """A filter of bounded size, so that only likely hits leave the scan of the corpus."""
+    cells = np.zeros(min(1 << count.bit_length() + 1, MAX_FILTER_CELLS), np.uint64)
     bit_sources = (46, 52, 58)
-    bits = (f"shiftleft(1L, int(shiftright(fingerprint, {at}) & 63))" for at in bit_sources)
+    bits = (f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in bit_sources)
     filled = (
-        items.groupBy(F.col("fingerprint").bitwiseAND(len(cells) - 1))
+        windows.select(F.explode(F.array(*_WINDOW)).alias("hash"))
+        .groupBy(F.col("hash").bitwiseAND(len(cells) - 1))
         .agg(F.bit_or(F.expr(" | ".join(bits))))
         .toArrow()
     )
     cells[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
-    shared = items.sparkSession.sparkContext.broadcast(cells)
+    shared = windows.sparkSession.sparkContext.broadcast(cells)
 
-    def might_hold(fingerprints: np.ndarray) -> np.ndarray:
-        cell = shared.value[fingerprints & np.uint64(len(shared.value) - 1)]
-        held = [cell >> (fingerprints >> at & 63) & 1 for at in bit_sources]
-        return np.logical_and.reduce(held)
+    def might_hold(hashes: np.ndarray) -> np.ndarray:
+        cell = shared.value[hashes & np.uint64(len(shared.value) - 1)]
+        return np.logical_and.reduce([cell >> (hashes >> at & 63) & 1 for at in bit_sources])
 
     return might_hold
 
 
-def _extend(hits: DataFrame, window: int) -> DataFrame:
-    """Grow each hit over the words that agree; keep the spans that hold a whole window."""
-
-    def agreeing(flags: Column) -> Column:
-        return F.array_position(F.concat(flags, F.array(F.lit(False))), False) - 1
-
-    same = F.zip_with("context", "item_context", lambda ours, theirs: ours == theirs)
-    before = agreeing(F.reverse(F.slice("same", 1, window - 1)))
-    onward = agreeing(F.slice("same", window, window))
+def _item_lists(found: DataFrame, items: DataFrame, windows: DataFrame, keep: Keep) -> DataFrame:
+    """The sorted item ``ids`` of each ``company``. One window stands for all with its owners."""
+    examples = windows.groupBy("owners").agg(F.min("digest").alias("digest"))
+    members = keep(salted_join(items, examples, ["digest"], "item_id").select("owners", "item_id"))
+    wanted = found.select("company", F.explode("owner_sets").alias("owners")).distinct()
     return (
-        hits.withColumn("same", same)
-        .withColumns({"start": F.col("word_no") - before, "end": F.col("word_no") + onward})
-        .where("`end` - start >= needed")
-        .groupBy("row_key", "start", "end")
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        lookup(wanted, members, ["owners"], "company")
+        .groupBy("company")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
     )
 
 
 def _merge(spans: DataFrame) -> DataFrame:
-    """Each document's ``item_ids``, and its ``spans`` with those that touch made one."""
+    """Each document's ``spans``, with those that touch made one, and whose windows it hits.
+
+    ``owner_sets`` has a digest of each window's items, and ``company`` is a digest of them all.
+    """
     earlier = (
         Window.partitionBy("row_key")
         .orderBy("start", "end")
@@ -247,7 +203,8 @@ def _merge(spans: DataFrame) -> DataFrame:
         .agg(
             starts.alias("start"),
             F.concat(ends, F.array(F.max("end"))).alias("end"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.sort_array(F.collect_set("owners")).alias("owner_sets"),
         )
-        .select("row_key", F.arrays_zip("start", "end").alias("spans"), "item_ids")
+        .select("row_key", F.arrays_zip("start", "end").alias("spans"), "owner_sets")
+        .withColumn("company", F.xxhash64("owner_sets"))
     )

@@ -1,5 +1,6 @@
 """Each operator with its production settings, applied to a whole table in a folder of tables."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,8 @@ URL_RULES = (
 PSEUDONYM_KEY_SETTING = "spark.pagepivot.pseudonyms.secret"
 DEMONSTRATION_KEY = "demonstration"
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` with all its columns."""
@@ -120,23 +123,20 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 13 words of a benchmark item, and of which items."""
-    found = find_contamination(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
-    )
-    items = F.sort_array(F.col("item_ids").cast("array<string>"))
-    return found.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        "contaminated",
-    )
+
+    def digest(ids: Column) -> dict[str, Column]:
+        listed = F.array_join(F.sort_array(ids.cast("array<string>")), ",")
+        return {"n_items": F.size(ids).cast("long"), "items_sha256": F.sha2(listed, 256)}
+
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, describe_items=digest).drop("spans", "row_key")
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and what was replaced."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        log.warning("anyone can undo these pseudonyms; set %s", PSEUDONYM_KEY_SETTING)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonymize(docs, key).select(
         "doc_id",

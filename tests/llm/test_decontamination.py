@@ -3,11 +3,14 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pagepivot.llm import decontamination
+from pagepivot.llm import decontamination, winnowing
 from pagepivot.llm.decontamination import drop_contaminated, find_contamination
 from pagepivot.llm.queries import benchmark_contamination
+from pagepivot.operators import skew
 from tests.llm.support import prose, table
 from tests.support import read_table, records, tuples
 
@@ -40,7 +43,9 @@ def plain_search(items):
 
 
 def test_every_occurrence_of_a_window_is_found(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BROADCAST_FINGERPRINTS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(winnowing, "STRETCH_WORDS", 500)
+    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", 8)
     chance = random.Random(0)
     passages = [prose(length, length) for length in [*range(1, 16), 40, 60]]
     passages += [["la"] * 20, ["ab", "cd"] * 9, passages[-1][20:50]]
@@ -77,6 +82,27 @@ def test_the_filter_judges_rows_and_the_bound_counts(spark):
     assert tuples(kept) == [(None, None, 0), (1, below, 0), (1, below, 0)]
 
 
+@pytest.mark.parametrize("phrase_words, n_hit, n_items", [(11, 0, 0), (13, 13, 3_000)])
+def test_a_phrase_in_every_item_and_document_is_joined_once_per_document(
+    spark, monkeypatch, phrase_words, n_hit, n_items
+):
+    joined, merge = [], decontamination._merge
+    monkeypatch.setattr(decontamination, "_merge", lambda h: joined.append(h.count()) or merge(h))
+    phrase = " ".join(prose("phrase", phrase_words))
+    docs, items = ([(n, f"{side}{n} {phrase} {side}{n}") for n in range(3_000)] for side in "di")
+    tables = table(spark, DOCS, docs), table(spark, ITEMS, items)
+    found = find_contamination(*tables, describe_items=lambda ids: {"n_items": F.size(ids)})
+    assert tuples(found, "n_hit", "n_items") == [(n_hit, n_items)] * 3_000
+    assert joined == [n_items]
+
+
+def test_a_long_repetitive_text_gives_a_few_rows_per_stretch():
+    words = np.tile(np.uint64([7, 8]), 2 * winnowing.STRETCH_WORDS)
+    batches = list(winnowing.winnow(words, np.array([0, len(words)]), [13], 13))
+    assert list(map(len, batches)) == [2] * 4
+    assert max(batches[-1]["end"].to_pylist()) == len(words)
+
+
 def test_empty_tables(spark):
     some = [(1, "a few words")]
     assert find_contamination(table(spark, DOCS, []), table(spark, ITEMS, some)).isEmpty()
@@ -84,13 +110,13 @@ def test_empty_tables(spark):
     assert tuples(found, "n_words", "n_hit", "contaminated") == [(3, 0, False)]
 
 
-def test_the_sample_corpus(spark, shop_tables):
-    search = plain_search(tuple(row.values()) for row in read_table(shop_tables, "benchmark"))
+def test_the_corpus(spark, corpus):
+    search = plain_search(tuple(row.values()) for row in read_table(corpus, "benchmark"))
     expected = []
-    for row in read_table(shop_tables, "documents"):
+    for row in read_table(corpus, "documents"):
         n_words, hit, met = search(row["text"])
         digest = sha256(",".join(sorted(map(str, met))).encode()).hexdigest()
         contaminated = bool(hit) and 20 * len(hit) >= n_words
         expected.append((row["doc_id"], n_words, len(hit), len(met), digest, contaminated))
     assert any(row[-1] for row in expected)
-    assert tuples(benchmark_contamination(spark, shop_tables)) == sorted(expected)
+    assert tuples(benchmark_contamination(spark, corpus)) == sorted(expected)
