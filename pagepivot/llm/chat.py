@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagepivot.llm.expressions import indexes, let, part, prefix_sums
 from pagepivot.operators.running import running_total
 from pagepivot.operators.skew import lookup
-from pagepivot.runtime import materialize, working_tables
+from pagepivot.runtime import Keep, materialize, working_tables
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -68,8 +68,8 @@ class Template:
 class Budget:
     """A window has at most ``tokens``, and repeats at most so many turns and tokens of history.
 
-    A conversation is planned ``segment_turns`` turns at a time, so that one of any length is spread
-    over many tasks. The first turn of a segment starts a window.
+    A conversation is planned about ``segment_turns`` turns at a time, so that one of any length is
+    spread over many tasks. The windows do not depend on that number.
     """
 
     tokens: int = 1_024
@@ -81,6 +81,16 @@ class Budget:
         if not 0 <= self.history_turns < self.segment_turns:
             raise ValueError("a segment must be longer than the history")
 
+    @property
+    def most_new_turns(self) -> int:
+        """A bound on the turns that a window shows for the first time."""
+        return self.tokens // TOKENS_AROUND_A_TURN + 2
+
+    @property
+    def block_turns(self) -> int:
+        """The length of the blocks of a long conversation, in each of which a window starts."""
+        return max(self.segment_turns, self.most_new_turns)
+
 
 def format_windows(
     turns: DataFrame,
@@ -125,7 +135,7 @@ def format_windows(
     ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
     has_system = F.expr(f"(offset = 0 OR has_first) AND turns[0].role = '{SYSTEM}'")
     segments = (
-        _in_segments(rows, budget)
+        _in_segments(rows, budget, count_tokens(template.escape(F.col("text"))))
         .groupBy("talk", "offset", "is_only")
         .agg(
             ordered.alias("turns"),
@@ -209,38 +219,85 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     )
 
 
-def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn with the ``offset`` of its segment, and again where a later one needs it."""
-    size = budget.segment_turns
+def _in_segments(rows: DataFrame, budget: Budget, text_tokens: Column) -> DataFrame:
+    """Each turn with the ``offset`` of its segment, and again where a later one needs it.
+
+    A segment reaches from the first window border in one block of turns to that in the next.
+    """
+    size = budget.block_turns
     plain = "0L AS offset", "true AS is_only", "false AS is_context", "false AS is_first"
     long_talks = materialize(rows.groupBy("talk").count().where(F.col("count") > size))
-    if long_talks.isEmpty():
+    talks, longest = long_talks.agg(F.count("*"), F.max("count")).first()
+    if not talks:
         return rows.selectExpr("*", *plain)
 
-    spread = F.xxhash64("turn", "text")
+    spread, place = F.xxhash64("turn", "text"), F.col("place")
+    is_pinned = F.expr(f"place = 0 AND role = '{SYSTEM}'")
+    first = F.greatest(F.floor((place - budget.most_new_turns) / size), F.lit(0))
+    last = F.when(~is_pinned, F.floor((place + budget.history_turns) / size))
+    blocks = F.sequence(first, F.least(last, F.ceil(F.col("count") / size) - 1))
     with working_tables(rows.sparkSession) as keep:
-        crowded = lookup(rows, long_talks, ["talk"], spread)
+        crowded = lookup(rows, long_talks, ["talk"], spread, at_most=talks)
         crowded = keep(crowded.withColumn("copy", F.monotonically_increasing_id()))
         order = ["unnumbered", "turn", "role", "text", "copy"]
-        numbered = materialize(running_total(crowded, order, F.lit(1), keep, ["talk"]))
-    place, segments = F.col("running") - 1, F.ceil(F.col("count") / size)
-    own = F.floor(place / size)
-    last = F.when(place == 0, segments).otherwise(F.floor((place + budget.history_turns) / size))
-    short = lookup(rows, long_talks, ["talk"], spread, "left_anti")
+        numbered = running_total(crowded, order, F.lit(1), keep, ["talk"]).withColumns(
+            {"place": F.col("running") - 1, "tokens": text_tokens + TOKENS_AROUND_A_TURN}
+        )
+        near = materialize(numbered).withColumns({"block": F.explode(blocks), "pins": is_pinned})
+        segments = materialize(_follow(_crossings(near, budget), (longest - 1) // size, keep))
+    short = lookup(rows, long_talks, ["talk"], spread, "left_anti", talks)
     return (
-        numbered.withColumn("segment", F.explode(F.sequence(own, F.least(last, segments - 1))))
+        near.join(segments, ["talk", "block"])
+        .where(f"pins OR place >= offset - {budget.history_turns}")
+        .where("stop IS NULL OR place < stop")
+        .selectExpr(*rows.columns, "offset", "false", "place < offset", "place = 0")
+        .toDF(*rows.columns, "offset", "is_only", "is_context", "is_first")
+        .unionByName(short.selectExpr("*", *plain))
+    )
+
+
+def _crossings(near: DataFrame, budget: Budget) -> DataFrame:
+    """For each ``offset`` that could be a block's first border, the next block's: its ``stop``."""
+    turns, before, own = F.col("turns"), F.col("before"), F.col("own")
+    start, end = ((F.col("block") + step) * budget.block_turns for step in (0, 1))
+    reach = F.when(start > 0, budget.most_new_turns).otherwise(1)
+    entries = F.filter(
+        indexes(own, F.least(own + reach, F.size(turns))),
+        lambda entry: before[entry] - before[own] <= budget.tokens,
+    )
+    borders = F.transform(_spans(before, budget), lambda span: turns[span["first"]]["place"])
+    return (
+        near.groupBy("talk", "block")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "tokens"))).alias("turns"),
+            F.count_if("pins").cast("int").alias("pinned"),
+        )
+        .withColumn("before", prefix_sums(turns["tokens"]))
+        .withColumn("own", (F.array_position(turns["place"], start) - 1).cast("int"))
+        .withColumn("context", F.explode(entries))
         .select(
-            *rows.columns,
-            (F.col("segment") * size).alias("offset"),
-            F.lit(False).alias("is_only"),
-            (F.col("segment") > own).alias("is_context"),
-            (place == 0).alias("is_first"),
+            "talk",
+            "block",
+            turns[F.col("context")]["place"].alias("offset"),
+            F.array_min(F.filter(borders, lambda border: border >= end)).alias("stop"),
         )
-        .where(~F.expr(f"is_context AND is_first AND role != '{SYSTEM}'"))
-        .unionByName(short.selectExpr("*", *plain))
     )
 
 
+def _follow(crossings: DataFrame, hops: int, keep: Keep) -> DataFrame:
+    """The crossings that lead on from each conversation's start. A pass doubles their number."""
+    known = keep(crossings.selectExpr("*", "stop AS ahead", "offset = 0 AS is_taken"))
+    for _ in range(hops.bit_length()):
+        onward = known.selectExpr("talk", "offset AS ahead", "ahead AS further")
+        arrivals = known.where("is_taken").selectExpr("talk", "ahead AS offset", "true AS is_met")
+        known = keep(
+            known.join(onward, ["talk", "ahead"], "left")
+            .join(arrivals, ["talk", "offset"], "left")
+            .selectExpr(*crossings.columns, "further AS ahead", "is_taken OR is_met AS is_taken")
+        )
+    return known.where("is_taken").select(*crossings.columns)
+
+
 def _windows(turns: Column, budget: Budget, template: Template) -> Column:
     """The windows of a segment, whose first ``context`` turns an earlier segment has shown."""
     pinned, context = F.col("pinned"), F.col("context")

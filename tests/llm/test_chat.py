@@ -1,12 +1,14 @@
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagepivot.llm.chat import Budget, Template, conversation_digests, format_windows
+from pagepivot.llm.queries import formatted_conversations
 from tests.llm.support import table
-from tests.support import plan_of, records, tuples
+from tests.support import plan_of, read_table, records, tuples
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 
@@ -72,6 +74,49 @@ def test_odd_conversations_survive_the_round_trip(spark):
     assert tuples(conversation_digests(windows).drop("n_windows")) == expected
 
 
+def plain_windows(tokens, pinned, budget) -> list[tuple]:
+    """Each window's first new turn and its tokens, one turn at a time."""
+    windows, first, fixed = [], 0, sum(tokens[:pinned])
+    while first < len(tokens):
+        since, oldest = max(first, pinned), max(pinned, first - budget.history_turns)
+        stop, room = since + 1, min(budget.history_tokens, budget.tokens - fixed - tokens[first])
+        while since > oldest and sum(tokens[since - 1 : first]) <= room:
+            since -= 1
+        while stop < len(tokens) and fixed + sum(tokens[since : stop + 1]) <= budget.tokens:
+            stop += 1
+        windows.append((first, fixed + sum(tokens[since:stop])))
+        first = stop
+    return windows
+
+
+@pytest.mark.parametrize("segment_turns", [5, 100, 10_000])
+def test_windows_are_those_of_one_pass_whatever_the_segments(spark, segment_turns):
+    chance, rows, expected = random.Random(0), [], []
+    budget = Budget(tokens=60, history_tokens=20, segment_turns=segment_turns)
+    talks = {None: (1, 300, [0, 3, 9, 70]), 1: (0, 201, [0]), 2: (1, 103, [0, 1]), 3: (1, 18, [99])}
+    for conv, (pinned, turns, sizes) in talks.items():
+        texts = ["x" * chance.choice(sizes) for _ in range(turns)]
+        rows += [(conv, n, "system" if n < pinned else "user", x) for n, x in enumerate(texts)]
+        tokens = [len(text) + 4 for text in texts]
+        expected += [(conv, *window) for window in plain_windows(tokens, pinned, budget)]
+    windows = format_windows(table(spark, COLUMNS, rows), budget, count_tokens=F.length)
+    assert tuples(windows, "conv_id", "first_turn", "n_tokens") == expected
+
+
+def test_the_conversations(spark, corpus):
+    talks = defaultdict(list)
+    for conv, _, role, text in tuples(read_table(corpus, "conversations")):
+        talks[conv].append((role or "", text or ""))
+    expected = []
+    for conv, turns in talks.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected.append((conv, len(turns), of_lines, len(loss), of_loss))
+    found = formatted_conversations(spark, corpus)
+    assert tuples(found.drop("formatted_chars", "n_windows")) == expected
+
+
 def test_no_turns_give_no_windows(spark):
     assert conversation_digests(format_windows(table(spark, COLUMNS, []))).isEmpty()
 
