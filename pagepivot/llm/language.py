@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.constants import constant
 from pagepivot.llm.buffers import SLICE_BYTES, SLICE_ROWS, SMALL_BATCHES, run_starts, text_slices
+from pagepivot.operators.skew import unused_name
 from pagepivot.runtime import bounded_rows, set_defaults
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 
 # A node of a tree is a context and the symbol after it, packed into one integer, newest symbol
 # lowest. A symbol is a byte plus one, or the padding before a text, and so is never zero.
@@ -95,23 +95,24 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, order: int = 4, texts_per_language: int = 2_000, max_nodes: int = 1_000_000
+    labelled: DataFrame, order: int = 4, texts_per_language: int = 2_000, max_languages: int = 1_000
 ) -> LanguageModel:
     """Count byte contexts of up to ``order`` bytes in the ``text`` of each ``lang``.
 
     The sample is at most ``texts_per_language`` distinct whole texts of a language, chosen by their
-    hash. The languages share ``max_nodes`` evenly, and each keeps its most frequent nodes. Rows
-    without a language or with a null or empty text teach nothing; no rows give an empty model.
+    hash. That alone bounds the model: every context of the sample is kept, so a language's tree
+    does not depend on the other languages. More than ``max_languages`` are an error, since ``lang``
+    then hardly holds languages. Rows without a language or with a null or empty text teach nothing;
+    no rows give an empty model. Unless it is set, the session's Arrow batch size is lowered to 4
+    MB.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     set_defaults(labelled.sparkSession, SMALL_BATCHES)
     usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
-    sizes = bounded_rows(
-        usable.groupBy("lang").agg(F.approx_count_distinct("text")), MAX_LANGUAGES
-    )
+    sizes = bounded_rows(usable.groupBy("lang").agg(F.approx_count_distinct("text")), max_languages)
     if sizes is None:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+        raise ValueError(f"more than {max_languages} languages")
     languages = sorted(name for name, _ in sizes)
 
     # Thinning first keeps the window over one language near twice the size of its sample.
@@ -133,14 +134,10 @@ def train_language_model(
                     language = np.full(len(nodes), number)
                     yield pa.record_batch({"language": language, "node": nodes, "seen": counts})
 
-    # A suffix is never rarer than its node and is the smaller number, so it is always kept too.
-    by_frequency = Window.partitionBy("language").orderBy(F.desc("seen"), "node")
     counted = (
         sample.mapInArrow(count_nodes, "language long, node long, seen long")
         .groupBy("language", "node")
         .agg(F.sum("seen").alias("seen"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= max(max_nodes // max(len(languages), 1), 1))
         .toArrow()
     )
     language, node, seen = (counted[name].to_numpy() for name in ("language", "node", "seen"))
@@ -166,17 +163,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 8.0,
+    label: str | None = None,
 ) -> DataFrame:
-    """The documents that are in one of the model's languages, with their columns unchanged.
+    """The documents that are in one of the model's languages, which goes to the column ``label``.
 
-    Rejected are texts that get ``und``, texts on which the languages are too close to call, and
-    texts that even the best language cannot compress, as with an unknown script.
+    Rejected are texts that are null or have no letter, texts on which the languages are too close
+    to call, and texts that even the best language cannot compress, as with an unknown script. An
+    empty model has no grounds for the last two, and labels every text with a letter ``und``. All
+    other columns are unchanged.
     """
-    verdict = _verdict(docs, model)
-    return docs.where(
-        (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
-    )
+    name = unused_name(docs, "verdict")
+    verdict = F.col(name)
+    is_clear = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
+    # Behind a generator the verdict is computed once, for both the filter and the label.
+    judged = docs.withColumn(name, F.explode(F.array(_verdict(docs, model))))
+    kept = judged.where(is_clear if model.trees else _has_letter())
+    return kept.withColumns({label: verdict["lang_pred"]} if label else {}).drop(name)
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
@@ -198,7 +208,7 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
             verdicts.append(pa.record_batch(fields).to_struct_array())
         return pa.concat_arrays(verdicts)
 
-    return judge(F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
+    return judge(F.when(_has_letter(), F.col("text")))
 
 
 def _deepest_nodes(

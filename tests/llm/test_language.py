@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagepivot.llm.language import identify_languages, keep_identified, train_language_model
 from pagepivot.llm.queries import document_languages
-from tests.llm.support import table
+from tests.llm.support import prose, table
 from tests.support import read_table, records, tuples
 
 ORDER = 3
@@ -89,6 +89,19 @@ def test_the_filter_rejects_unknown_scripts_and_texts_without_letters(spark, mod
     assert tuples(keep_identified(docs, model)) == [(0, "die Katze")]
 
 
+def test_a_language_is_coded_alike_however_many_others_there_are(spark):
+    rows = [(f"lang{n:02}", " ".join(prose(n, 6_000))) for n in range(40)]
+    alone, among = (
+        train_language_model(table(spark, "lang string, text string", rows[:n])) for n in (1, 40)
+    )
+    assert sum(len(tree.nodes) for tree in among.trees.values()) > 2_000_000
+    data = np.frombuffer(rows[0][1].encode(), np.uint8)
+    first, second = (m.code_lengths(data, np.array([0, len(data)]))[0, 0] for m in (alone, among))
+    assert first == second
+    with pytest.raises(ValueError, match="more than 39"):
+        train_language_model(table(spark, "lang string, text string", rows), max_languages=39)
+
+
 def test_empty_tables(spark, model):
     nothing = table(spark, "lang string, text string", [])
     assert identify_languages(nothing, model).isEmpty()
@@ -103,3 +116,11 @@ def test_held_out_accuracy(spark, shop_tables):
     assert all(row["held_out"] == (crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]
     assert len(found) == len(truth) and sum(right) >= 0.97 * len(right)
+
+
+def test_the_odd_corpus(spark, odd_corpus):
+    expected = [
+        (row["doc_id"], *(("en", 1) if any(map(str.isalpha, row["text"] or "")) else ("und", 0)))
+        for row in read_table(odd_corpus, "documents")
+    ]
+    assert tuples(document_languages(spark, odd_corpus), "doc_id", "lang_pred", "score") == expected
