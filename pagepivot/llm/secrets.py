@@ -34,8 +34,6 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # letter pair which the samples lack is not taken for randomness.
 CLASS_WEIGHT = 0.4
 
-_TOKENS_PER_DOCUMENT = 50
-
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -82,9 +80,14 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(log2(r / o) for r, o in zip(random, ordinary)))
 
 
-def labelled_samples(docs: DataFrame, sample_documents: int = 1_000) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, sample_documents: int = 1_000, triples_per_document: int = 50
+) -> DataFrame:
     """Training samples for a corpus that has none, from at most ``sample_documents`` of its texts.
 
+    Each text gives triples of words from all over it: ``triples_per_document`` or up to twice as
+    many, or all if it has fewer. Together the two parameters bound the sample.
+
     Ordinary samples are the texts' words, and identifiers, paths and numbers formed from them in
     the usual styles. Secret samples are digests of those words in the encodings that keys come in.
     """
@@ -93,7 +96,7 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 1_000) -> DataFram
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z0-9])[a-z]{2,}+(?![0-9])"), 0)
 
     def triples(found: Column) -> Column:
-        step = F.greatest(F.size(found) / _TOKENS_PER_DOCUMENT, F.lit(1)).cast("int")
+        step = F.greatest(F.size(found) / triples_per_document, F.lit(1)).cast("int")
         starts = indexes(0, F.ceil((F.size(found) - 2) / step).cast("int"))
         return F.transform(starts, lambda start: F.slice(found, start * step + 1, 3))
 

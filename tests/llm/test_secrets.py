@@ -2,6 +2,8 @@ import random
 import re
 import string
 from hashlib import sha256
+from itertools import pairwise
+from math import log2
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,31 @@ def scan(spark, model, texts) -> list[list[tuple]]:
     return [[tuple(span.values()) for span in row["secrets"]] for row in found]
 
 
+def plain_bits(token, lessons) -> float:
+    """The log2 likelihood of a token's transitions, under the smoothed chain of some strings."""
+    classes = string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"
+    class_of = {character: members for members in classes for character in members}
+    seen = [pair for text in lessons for pair in pairwise(filter(class_of.get, text))]
+    bits = 0.0
+    for first, second in pairwise(token):
+        after_class = [class_of[b] for a, b in seen if a in class_of[first]]
+        after = [b for a, b in seen if a == first]
+        members = class_of[second]
+        coarse = (after_class.count(members) + 1) / (len(after_class) + 4) / len(members)
+        bits += log2(0.4 * coarse + 0.6 * (after.count(second) + coarse) / (len(after) + 1))
+    return bits
+
+
+def test_the_ratio_is_that_of_two_plain_chains(spark):
+    secret, ordinary = ["x9Qz7/Lk2", "Zq8+x9Q"] * 2, ["user_name", "getUserName2", "café-au lait"]
+    rows = [(text, text in secret) for text in secret + ordinary] + [(None, True), ("abc", None)]
+    model = train_randomness_model(table(spark, "text string, is_secret boolean", rows))
+    tokens = ["x9Qz", "user_Name", "unseen-0/Z", "a", ""]
+    found = table(spark, "text string", zip(tokens)).select(model.log_ratio(F.col("text")))
+    expected = [plain_bits(token, secret) - plain_bits(token, ordinary) for token in tokens]
+    assert [ratio for (ratio,) in found.collect()] == pytest.approx(expected)
+
+
 def test_pattern_spans_on_odd_texts(spark, model):
     for text, spans in zip(TEXTS, scan(spark, model, TEXTS), strict=True):
         assert [span for span in spans if span[0] in KINDS] == plain_spans(text)
@@ -89,12 +116,13 @@ def test_empty_tables(spark):
     assert scan(spark, untrained, ["q8ZrT1vXk3LmP0aWc9Hy"]) == [[]]
 
 
-def test_the_sample_corpus(spark, shop_tables):
-    texts = {row["doc_id"]: row["text"] for row in read_table(shop_tables, "documents")}
-    result = document_secrets(spark, shop_tables)
+def test_the_corpus(spark, corpus, odd_corpus):
+    texts = {row["doc_id"]: row["text"] for row in read_table(corpus, "documents")}
+    result = document_secrets(spark, corpus)
     assert "Python" not in plan_of(result)
     found = records(result)
-    assert len(found) == len(texts) and any(row["n_random"] for row in found)
+    assert len(found) == len(texts)
+    assert any(row["n_random"] for row in found) == (corpus != odd_corpus)
     for row in found:
         spans = plain_spans(texts[row["doc_id"]])
         listed = ",".join(":".join(map(str, span)) for span in spans)
