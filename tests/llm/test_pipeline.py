@@ -2,10 +2,15 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose
-from tests.support import records
+from tests.llm.support import prose, table
+from tests.support import plan_of, records, tuples
+
+COLUMNS = "doc_id long, text string, lang string, source string, shard string, verdict string"
+SHORT, OTHER, LONG = (" ".join(prose(seed, n)) for seed, n in enumerate([50, 60, 100_000]))
+ODD_DOCS = [(1, None), (2, ""), (3, SHORT), (3, SHORT), (None, OTHER), (4, LONG)]
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -28,3 +33,43 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert Counter(row["doc_id"] for row in found) == {doc: 2 - doc % 2 for doc in clean}
     assert all(row["text"] == texts[row["doc_id"]] and row["size"] == "extra" for row in found)
     assert sorted(row["slot"] * 40 + row["shard"] for row in found) == list(range(90))
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("jaccard_join", [None, 1, 2, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("source_mixing", [None, 3, 3, 4]),
+        ("sharding", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, odd_corpus, name, kept):
+    docs = table(spark, COLUMNS, [(*row, None, None, "mine", "mine") for row in ODD_DOCS])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus)
+    found = records(result)
+    assert set(tuples(found, "doc_id", "text")) <= set(ODD_DOCS)
+    assert {row["verdict"] for row in found} == {"mine"}
+    most = Counter(kept * 2 if name == "source_mixing" else kept)
+    assert Counter(kept) <= Counter(row["doc_id"] for row in found) <= most
+    if name == "sharding":
+        assert tuples(found, "shard", "slot") == [(shard, 0) for shard in range(6)]
+    else:
+        assert result.dtypes == docs.dtypes
+
+
+@pytest.mark.parametrize("labels, languages", [("ab", "abab"), ([None] * 2, ["und"] * 4)])
+def test_the_language_reaches_the_output_with_or_without_labels(spark, labels, languages):
+    texts = ["the cat sleeps on the roof", "die Katze schläft", "the roof", "die Katze"]
+    rows = zip(range(4), texts, [*labels, None, None])
+    docs = table(spark, "n int, text string, lang string", rows)
+    found = corpus_pipeline.known_languages(spark, docs, "unused")
+    assert tuples(found, "n", "lang") == list(enumerate(languages))
+    assert plan_of(found).count("ArrowEvalPython") <= 1
+
+
+def test_no_documents_give_no_shards(spark, odd_corpus, tmp_path):
+    for name in "documents.parquet", "benchmark.parquet":
+        pq.write_table(pq.read_table(f"{odd_corpus}/{name}")[:0], tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
