@@ -1,6 +1,7 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+All of them treat texts of any length whole, carry extra columns along, and give no rows for none.
 Run them all with ``python corpus_pipeline.py --tables <folder> --output <new folder>``.
 """
 
@@ -18,27 +19,47 @@ from pagepivot.runtime import Keep, build_session, materialize, working_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that documents are labelled with; drop texts that are in none."""
-    return keep_identified(docs, train_language_model(docs))
+    """Learn the languages that documents are labelled with, and set ``lang`` to each text's own.
+
+    Texts in none of them go, as do null texts and texts without a letter. If no document has a
+    label, the others all stay, as ``und``. A tie goes to the smaller name, and repeated rows stay
+    repeated.
+    """
+    return keep_identified(docs, train_language_model(docs), label="lang")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that links at 80 % similarity over five-word shingles."""
+    """Keep one document of each group that links at 80 % similarity over five-word shingles.
+
+    That is the one with the smallest id, null last, and one copy of a repeated row. Exactly 80 %
+    links. Null and blank texts link with nothing, and all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark."""
+    """Drop documents of which a twentieth or more repeats the benchmark.
+
+    Rows are judged one by one, whatever their id. Null and blank texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the training mix takes it: never, once or twice."""
+    """Give each document as often as the training mix takes it: never, once or twice.
+
+    Null is a source like any other, and repeated rows are separate documents. Null and blank texts
+    are never taken. Documents that are due at the same time go by source.
+    """
     return mix_documents(docs, MIX, with_places=False)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the documents into shards, and lay them out by shard and slot."""
+    """Shuffle the documents into shards, and lay them out by shard and slot.
+
+    Every row gets a slot of its own, repeated or not and whatever is null in it; equal ids are
+    ordered by the rows' digests. Columns named ``row_number``, ``shard`` or ``slot`` are replaced.
+    """
     return in_slot_order(assign_shards(docs, SHARDS))
 
 
