@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.gates import pending_snapshots
-from pagepivot.runtime import materialize, scratch_scope
+from pagepivot.runtime import scratch_scope
 from pagepivot.schemas import NUMBER, SNAPSHOT, TEXT, schema
+from pagepivot.sources.folding import FoldedTable
 from pagepivot.sources.selections import Selection, select_keys
 from pagepivot.sources.store import Table
 
@@ -21,24 +22,22 @@ CATALOG = schema(
 )
 
 
-def catalog_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> Table:
+def catalog_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> FoldedTable:
     """The catalog stored at ``location``, in so many hash ``buckets`` of links."""
-    return Table(spark, location, CATALOG, ["link"], buckets=buckets)
+    return FoldedTable(spark, location, CATALOG, ["link"], buckets=buckets, fold=_combine)
 
 
-def merge_into_catalog(catalog: Table, report: DataFrame) -> None:
+def merge_into_catalog(catalog: FoldedTable, report: DataFrame) -> None:
     """Add whole snapshots of the report to the catalog, in any order.
 
     The catalog records which snapshots it has counted in the write that counts them, so one that
-    is delivered again is passed over. Only the links of new snapshots are rewritten.
+    is delivered again is passed over. No stored link is read or rewritten.
     """
     with scratch_scope(catalog.spark):
         offered = select_keys(report)
         fresh = select_keys(pending_snapshots(offered.keys, catalog.inputs(offered)))
         if fresh.count:
-            additions = materialize(_combine(_sightings(report, fresh)))
-            links = select_keys(additions, catalog.key)
-            catalog.replace(links, _combine(additions.unionByName(catalog.read(links))), fresh.keys)
+            catalog.merge(_sightings(report, fresh), fresh.keys)
 
 
 def _sightings(report: DataFrame, snapshots: Selection) -> DataFrame:

@@ -11,8 +11,8 @@ from pagepivot.functions.hours import hour_start, snapshot_hour
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.classify import RuleBook, classify, content_rows
 from pagepivot.operators.gates import latest_snapshot
-from pagepivot.runtime import materialize
 from pagepivot.schemas import ATTRIBUTE_KEY, CLOCK, NUMBER, SNAPSHOT, SNAPSHOTS, TEXT, schema
+from pagepivot.sources.folding import FoldedTable
 from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import Table
 from pagepivot.streaming import feeds
@@ -111,7 +111,9 @@ class RegionAlerts:
         self, spark: SparkSession, output: str, rules: DataFrame, buckets: int = Table.buckets
     ):
         location, key = f"{output}/region_alerts", ["url", "group_lv1"]
-        self.table = Table(spark, location, REGION_ALERTS, key, buckets=buckets)
+        self.table = FoldedTable(
+            spark, location, REGION_ALERTS, key, buckets=buckets, fold=self._widest
+        )
         self._book = RuleBook(rules)
         self._progress = f"{output}/_alert_progress"
 
@@ -123,9 +125,7 @@ class RegionAlerts:
         """Raise the alerts that one batch calls for, and widen the span of those it sees again."""
         sightings = classify(attributes, self._book).where("branch = 'unmatched'")
         spans = sightings.select(*self.table.key, "insert_time", "insert_time", "stored_at")
-        raised = materialize(self._widest(spans.toDF(*REGION_ALERTS.names)))
-        regions = select_keys(raised, self.table.key)
-        self.table.replace(regions, self._widest(raised.unionByName(self.table.read(regions))))
+        self.table.merge(spans.toDF(*REGION_ALERTS.names))
 
     def _widest(self, alerts: DataFrame) -> DataFrame:
         return alerts.groupBy(*self.table.key).agg(
@@ -140,7 +140,9 @@ class CurrentLinks:
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = Table.buckets):
         location = f"{output}/current_links"
-        self._table = Table(spark, location, CURRENT_LINKS, ["url"], buckets=buckets)
+        self._table = FoldedTable(
+            spark, location, CURRENT_LINKS, ["url"], buckets=buckets, fold=self._newest
+        )
         self._progress = f"{output}/_link_progress"
 
     def start(self, report: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -155,13 +157,15 @@ class CurrentLinks:
         links = report.withColumns(
             {"link": F.explode_outer(cell_entries("href")), "best_position": F.col("key_gp2")}
         )
-        pages = select_keys(report, ["url"])
-        together = self._table.read(pages).union(links.select(*CURRENT_LINKS.names))
-        best = together.groupBy(*SNAPSHOT, "pivot_class", "link").agg(
-            F.min("best_position").alias("best_position")
-        )
-        self._table.replace(pages, best.join(materialize(latest_snapshot(together)), SNAPSHOT))
+        self._table.merge(links.select(*CURRENT_LINKS.names))
 
     def read(self) -> DataFrame:
         """The links as of the last batch."""
         return self._table.read().where("link IS NOT NULL")
+
+    @staticmethod
+    def _newest(links: DataFrame) -> DataFrame:
+        best = links.groupBy(*SNAPSHOT, "pivot_class", "link").agg(
+            F.min("best_position").alias("best_position")
+        )
+        return best.join(latest_snapshot(links), SNAPSHOT)

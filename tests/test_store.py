@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagepivot.plans.receipts import CountMismatch, read_back
 from pagepivot.schemas import SNAPSHOTS, STORED_ATTRIBUTES, TEXT, schema
 from pagepivot.sources.files import Folder
+from pagepivot.sources.folding import FoldedTable
 from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import PlainTable, Table, open_table, scan_snapshot
 from tests.support import attribute, files_under, frame, tuples, write_tables
@@ -113,6 +114,21 @@ def test_keys_without_an_hour_open_only_their_buckets(spark, tmp_path, notes):
     assert tuples(table.read(page)) == [("7", TUESDAY, "new")] and table.read().count() == 40
 
 
+def test_a_merge_into_a_folded_table_reads_none_of_it(spark, tmp_path, notes, monkeypatch):
+    def latest(rows):
+        return rows.groupBy("url").agg(F.max("insert_time"), F.max("note")).toDF(*NOTES.names)
+
+    table = FoldedTable(spark, str(tmp_path), NOTES, ["url"], fold=latest)
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_folders")
+        table.merge(notes(("a", TUESDAY, "1"), ("a", MONDAY, "2"), ("b", MONDAY, None)))
+        table.merge(notes(("a", MONDAY, "3"), ("c", MONDAY, "")))
+    expected = [("a", TUESDAY, "3"), ("b", MONDAY, None), ("c", MONDAY, "")]
+    assert tuples(table.read()) == expected
+    table.compact()
+    assert tuples(spark.read.parquet(*table.read().inputFiles())) == expected
+
+
 def test_counts_that_differ_from_what_was_written_are_an_error(table, notes):
     written = table.append(notes(("b", MONDAY, "beside an old row")))
     with pytest.raises(CountMismatch, match="'notes': 2, 'sent_notes': 1"):
