@@ -2,8 +2,8 @@
 
 A region is described by two sets, its ``structure`` and its ``content``. Regions that agree in both
 are one case from the start. Cases that land in the same MinHash bucket are compared with that
-bucket's commonest cases; those left over get leaders of their own, until none is left. The matches
-are chained into clusters.
+bucket's commonest cases. The commonest of those that match none lead the next round, in which the
+whole bucket takes part again, until none is left over. The matches are chained into clusters.
 """
 
 from functools import reduce
@@ -131,18 +131,21 @@ def _alike(cases: DataFrame, min_structure: float, min_content: float) -> DataFr
         return reaches("structure", leader, min_structure) & reaches("content", leader, min_content)
 
     commonest = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-    waiting, rounds = materialize(cases.withColumn("bucket", F.explode(_buckets()))), []
-    while not (rounds and waiting.isEmpty()):
+    bucketed = cases.withColumns({"bucket": F.explode(_buckets()), "is_led": F.lit(False)})
+    bucketed, rounds = materialize(bucketed), []
+    while not (rounds and bucketed.where("NOT is_led").isEmpty()):
         leaders = (
-            waiting.withColumn("place", F.row_number().over(commonest))
+            bucketed.where("NOT is_led")
+            .withColumn("place", F.row_number().over(commonest))
             .where(F.col("place") <= LEADERS_PER_ROUND)
             .groupBy("bucket")
             .agg(F.collect_list(F.struct("node", "structure", "content")).alias("leaders"))
         )
-        tried = salted_join(waiting, leaders, ["bucket"], "node")
+        tried = salted_join(bucketed, leaders, ["bucket"], "node")
         matched = F.filter("leaders", matches)["node"].alias("matched")
-        rounds.append(materialize(tried.select(*waiting.columns, matched)))
-        waiting = rounds[-1].where("size(matched) = 0").drop("matched")
+        rounds.append(materialize(tried.select(*bucketed.columns, matched)))
+        is_led = F.expr("is_led OR size(matched) > 0")
+        bucketed = rounds[-1].withColumn("is_led", is_led).drop("matched")
     return reduce(DataFrame.union, rounds).select("node", F.explode("matched").alias("leader"))
 
 

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import mean, median
 
 import pytest
@@ -188,6 +189,16 @@ def test_clusters_go_by_lasting_content_and_leftovers_find_each_other(spark, mon
     assert sorted(clusters.values()) == ["ab", "cd", "ef"]
 
 
+def test_a_leftover_also_meets_the_cases_that_already_have_a_leader(spark, monkeypatch):
+    monkeypatch.setattr(region_clusters, "LEADERS_PER_ROUND", 1)
+    monkeypatch.setattr(region_clusters, "_buckets", lambda: F.array(F.lit(0)))
+    texts = ["We use cookies", "We use cookies", "Use cookies for ads", "Pay for ads"]
+    rows = [attribute("div/p", "text", text, str(page)) for page, text in enumerate(texts)]
+    no_rules = RuleBook(frame(spark, RULES, []))
+    clustered = cluster_unnamed_regions(frame(spark, ATTRIBUTES, rows), no_rules)
+    assert tuples(clustered, "cluster_regions") == [(4,)] * 4
+
+
 def test_clusters_recover_planted_kinds_wherever_they_lie(spark):
     kinds = {
         "gallery": [
@@ -232,3 +243,19 @@ def test_every_unnamed_region_is_in_one_cluster(result, tables):
     )
     sizes = Counter(row["cluster_id"] for row in result)
     assert all(row["cluster_regions"] == sizes[row["cluster_id"]] for row in result)
+
+
+@for_query("unmatched_region_clusters")
+def test_nine_in_ten_matching_cases_share_a_cluster(result, tables):
+    def sets(traits):
+        content = {trait for trait in traits if trait.startswith(("says ", "links to "))}
+        return set(traits) - content, content
+
+    def match(ours, theirs):
+        kinds = zip(ours, theirs, (0.6, 0.3))
+        return all(len(a & b) >= least * len(a | b) for a, b, least in kinds)
+
+    cases = dict(tuples(result, "traits", "cluster_id"))
+    cases = [(sets(traits.split("; ")), cluster) for traits, cluster in cases.items()]
+    together = [a == b for (ours, a), (theirs, b) in combinations(cases, 2) if match(ours, theirs)]
+    assert together and sum(together) >= 0.9 * len(together)
