@@ -1,13 +1,16 @@
-"""Approximate nearest neighbours by cross-polytope hashing (Andoni et al., 2015).
+"""Approximate nearest neighbours by inner product, with two levels of cross-polytope hashing.
 
-A vector is rotated by rounds of random signs and fast Hadamard transforms, and hashed to the signed
-axis nearest to it. A query probes its most likely buckets in several tables, and what they hold is
-ranked by exact inner product. How many buckets it probes is measured, not guessed: enough for a
-sample of the queries to reach a target recall against brute force.
+Coarse hashes deal the rows into cells that a task can hold, and route each query to its likeliest
+cells. There it probes several fine tables, and the rows that any of them offers are scored exactly,
+each once. Hashes see only directions, so rows are also banded by norm: short vectors are seldom
+among the nearest, and are candidates only in the first few probes.
+
+How far to go is measured, not guessed: far enough for a sample of the queries to reach a target
+recall against brute force.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from math import ceil, log2
 
@@ -16,102 +19,71 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.llm.buffers import lists, offsets_of, ranges, run_starts
+from pagepivot.llm.buffers import lists, offsets_of, ranges
+from pagepivot.llm.polytopes import CrossPolytopeHash, as_matrix
 from pagepivot.operators.skew import lookup
 from pagepivot.runtime import Keep, materialize, working_tables
 
-ROTATION_ROUNDS = 3
-
-# Consecutive buckets form a cell, and a query travels once to each cell that it probes.
-CELL_BUCKETS = 512
-
 # A task holds about this many components of indexed vectors, and of queries, at a time.
 TILE_VALUES = 1 << 21
 
 # Partial results of one query are first merged in at most this many groups.
 MERGE_FAN_IN = 256
 
-# About this many probes, and components of vectors, are computed at a time.
-BLOCK_VALUES = 1 << 19
+# The norms of one band differ by less than a tenth.
+BANDS_PER_DOUBLING = 8
+
+# Of the neighbours that a search may miss, routing may lose this share.
+ROUTING_LOSS = 1 / 3
 
-_VISITS = "array<struct<cell: long, probed: array<long>>>"
-_FOUND = "query_id long, share long, found array<struct<distance: double, vec_id: long>>"
+_FOUND = (
+    "query_id long, share long, products long, found array<struct<distance: double, vec_id: long>>"
+)
 
 
 @dataclass(frozen=True)
-class CrossPolytopeHash:
-    """The hash functions of all tables. Bucket numbers run on from one table to the next."""
+class Effort:
+    """How far a search goes.
+
+    Attributes:
+        routes: The coarse hashes used. Each row is sent to one cell for each.
+        cells: The cells that a query visits for each route.
+        probes: The buckets that it probes in a cell, taking the fine tables in turn.
+        band_probes: Pairs of a norm band and more probes, which hold from that band upward.
+    """
 
-    signs: np.ndarray
-    axes: tuple[int, ...]
+    routes: int = 1
+    cells: int = 1
+    probes: int = 1
+    band_probes: tuple[tuple[int, int], ...] = ()
 
-    @classmethod
-    def draw(cls, dimensions: int, bits: int, tables: int, seed: int) -> "CrossPolytopeHash":
-        """Functions with ``2**bits`` buckets each. The last polytope may use only some axes."""
-        width = 1 << max(dimensions - 1, 1).bit_length()
-        whole, rest = divmod(bits, width.bit_length())
-        axes = (width,) * whole + ((1 << rest - 1,) if rest else ())
-        shape = tables, len(axes), ROTATION_ROUNDS, width, 1
-        return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), shape), axes)
-
-    @property
-    def tables(self) -> int:
-        return len(self.signs)
-
-    @property
-    def width(self) -> int:
-        return self.signs.shape[3]
-
-    @property
-    def buckets(self) -> int:
-        """The number of buckets in one table."""
-        return int(np.prod([2 * used for used in self.axes]))
-
-    def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector and table, its ``count`` most likely buckets, its own first."""
-        unit = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
-        columns = np.ascontiguousarray(unit.T)
-        return np.stack([self._probe(columns, table, count) for table in range(self.tables)], 1)
-
-    def probes_in_blocks(self, vectors: pa.Array, count: int) -> Iterator[tuple[slice, np.ndarray]]:
-        """:meth:`probes` for a bounded number of rows at a time, and which rows those are."""
-        step = max(BLOCK_VALUES // (self.tables * max(count, self.width)), 1)
-        for start in range(0, len(vectors), step):
-            rows = slice(start, start + step)
-            yield rows, self.probes(_matrix(vectors[rows], self.width), count)
-
-    def _probe(self, columns: np.ndarray, table: int, count: int) -> np.ndarray:
-        size = columns.shape[1]
-        codes, fits = np.full((size, 1), table), np.zeros((size, 1), np.float32)
-        for signs, used in zip(self.signs[table], self.axes):
-            rotated = columns
-            for flips in signs:
-                rotated = hadamard(rotated * flips)
-            toward = np.concatenate([rotated[:used], -rotated[:used]]).T
-            corners = _largest(toward, count)
-            # The i-th best prefix with the j-th best corner is beaten by i * j - 1 others.
-            ranks = np.outer(np.arange(codes.shape[1]) + 1, np.arange(corners.shape[1]) + 1)
-            prefix, corner = np.nonzero(ranks <= count)
-            fits = fits[:, prefix] + np.take_along_axis(toward, corners, 1)[:, corner]
-            codes = codes[:, prefix] * 2 * used + corners[:, corner]
-            best = _largest(fits, count)
-            fits, codes = np.take_along_axis(fits, best, 1), np.take_along_axis(codes, best, 1)
-        return codes
+    def probes_for(self, bands: np.ndarray) -> np.ndarray:
+        """Within how many probes a row of each of ``bands`` becomes a candidate."""
+        probes = np.full(len(bands), self.probes)
+        for band, more in self.band_probes:
+            np.maximum(probes, more, out=probes, where=bands >= band)
+        return probes
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A written table of each ``vec_id``, its ``vector`` and its ``buckets``, and its hash."""
+    """A written table of each ``vec_id``, its ``vector``, ``band``, ``cells`` and ``buckets``."""
 
     rows: DataFrame
     size: int
+    router: CrossPolytopeHash
     hasher: CrossPolytopeHash
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, tables: int = 16, bucket_rows: int = 32, seed: int = 0
+        cls,
+        embeddings: DataFrame,
+        tables: int = 16,
+        bucket_rows: int = 4,
+        cell_rows: int = 1 << 14,
+        seed: int = 0,
     ) -> "NeighbourIndex":
-        """Hash every ``embedding`` into ``tables`` tables with about ``bucket_rows`` per bucket.
+        """Hash every ``embedding`` to cells and buckets of about so many rows, ``tables`` times.
 
         Rows take no part if the id is null, or the vector is null, empty, zero or holds a null or
         non-finite value. Shorter vectors are filled up with zeros. Of rows with one ``vec_id``, the
@@ -122,66 +94,94 @@ class NeighbourIndex:
         usable = embeddings.where(
             F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0)
         )
-        count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        bits = max(round(log2(max(count, 1) / bucket_rows)), 0)
-        hasher = CrossPolytopeHash.draw(dimensions or 1, bits, tables, seed)
-
-        @F.arrow_udf("array<long>")
-        def buckets(vectors: pa.Array) -> pa.Array:
-            codes = [own for _, own in hasher.probes_in_blocks(vectors, 1)]
-            return lists(tables * np.arange(len(vectors) + 1), np.concatenate(codes).ravel())
+        facts = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        count, dimensions = (fact or 1 for fact in facts)
+        coarse = max(ceil(log2(count / min(cell_rows, TILE_VALUES / 2 / dimensions))), 0)
+        fine = max(round(log2(count / bucket_rows)) - coarse, 0)
+        router = CrossPolytopeHash.draw(dimensions, coarse, tables if coarse else 1, 2 * seed + 1)
+        hasher = CrossPolytopeHash.draw(dimensions, fine, tables, 2 * seed)
+
+        @F.arrow_udf("band long, cells array<long>, buckets array<long>")
+        def place(vectors: pa.Array) -> pa.Array:
+            places = {
+                "band": _bands(as_matrix(vectors, hasher.width)),
+                "cells": _probe_lists(router, vectors, 1),
+                "buckets": _probe_lists(hasher, vectors, 1),
+            }
+            return pa.record_batch(places).to_struct_array()
 
         rows = materialize(
             usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
             .agg(F.min("embedding").alias("vector"))
-            .withColumn("buckets", buckets("vector"))
+            .withColumn("place", place("vector"))
+            .select("vec_id", "vector", "place.*")
         )
-        return cls(rows, rows.count(), hasher)
+        return cls(rows, rows.count(), router, hasher)
 
-    def search(self, is_query: Column, k: int, probes: int) -> DataFrame:
+    def search(self, is_query: Column, k: int, effort: Effort) -> DataFrame:
         """The ``k`` nearest rows found for each row that ``is_query``, other than itself.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
-        precision. Ties go to the smaller id. A query that finds too few rows in ``probes`` buckets
-        per table probes more, until it has ``k`` or all that there are.
+        precision. Ties go to the smaller id. A query that finds too few rows with this ``effort``
+        goes further, until it has ``k`` or all that there are.
         """
         with working_tables(self.rows.sparkSession) as keep:
             queries, results = self._queries(is_query), None
             while True:
-                found = keep(self._probe(queries, k, probes, keep))
+                found = keep(self._probe(queries, k, effort, keep))
                 complete = found.where(F.size("found") == min(k, self.size - 1))
                 results = complete if results is None else results.union(complete)
                 queries = keep(queries.join(complete, "query_id", "left_anti"))
-                if probes >= self.hasher.buckets or queries.isEmpty():
+                all_buckets = effort.probes >= self.hasher.tables * self.hasher.buckets
+                if all_buckets and effort.cells >= self.router.buckets or queries.isEmpty():
                     return materialize(_ranked(results))
-                probes *= 8
+                effort = replace(effort, cells=8 * effort.cells, probes=8 * effort.probes)
+
+    def products(self, is_query: Column, effort: Effort) -> int:
+        """How many inner products the queries compute with this ``effort``."""
+        with working_tables(self.rows.sparkSession) as keep:
+            found = self._probe(self._queries(is_query), 1, effort, keep)
+            return found.agg(F.sum("products")).first()[0] or 0
 
     def exact_search(self, is_query: Column, k: int, sample_queries: int = 200) -> DataFrame:
         """As :meth:`search`, by brute force, for at most ``sample_queries`` chosen by hash."""
         return self._exact(self._sample(is_query, sample_queries), k)
 
-    def probes_for_recall(
+    def effort_for_recall(
         self, is_query: Column, k: int, recall: float = 0.97, sample_queries: int = 200
-    ) -> int:
-        """The fewest probes per table at which a sample of the queries reaches ``recall``."""
+    ) -> Effort:
+        """The effort with which at most ``sample_queries``, chosen by hash, reach ``recall``.
+
+        It has the number of routes at which the fewest vectors move. A band's probes grow with the
+        share of its rows that turn out to be neighbours.
+        """
         sample = self._sample(is_query, sample_queries)
         truth = F.broadcast(self._exact(sample, k).select("query_id", "vec_id"))
-        truth = self.rows.join(truth, "vec_id").select("query_id", "buckets").toArrow()
+        truth = self.rows.drop("vector").join(truth, "vec_id").toArrow()
         if not len(truth):
-            return 1
-        asked = np.searchsorted(sample["query_id"].to_numpy(), truth["query_id"].to_numpy())
-        wanted = truth["buckets"].combine_chunks().flatten().to_numpy().reshape(len(truth), -1, 1)
-        count = 64
-        while True:
-            needed = np.full(len(truth), np.inf)
-            blocks = self.hasher.probes_in_blocks(sample["vector"], count)
-            for query, sequence in enumerate(chain.from_iterable(block for _, block in blocks)):
-                met = (wanted[asked == query] == sequence).any(axis=1)
-                needed[asked == query] = np.where(met.any(axis=1), met.argmax(axis=1) + 1, np.inf)
-            enough = np.sort(needed)[ceil(recall * len(needed)) - 1]
-            if enough <= count:
-                return int(enough)
-            count *= 4
+            return Effort()
+
+        def enough(costs: np.ndarray, share: float) -> np.ndarray:
+            return np.sort(costs, axis=0)[ceil(share * len(costs)) - 1]
+
+        count, cells = 16, [np.inf]
+        while np.isinf(cells[-1]):
+            visits = _probes_needed(self.router, sample, truth, "cells", count := 4 * count)
+            visits = np.minimum.accumulate(visits, axis=1)
+            cells = enough(visits, 1 - ROUTING_LOSS * (1 - recall))
+        census = self.rows.groupBy("band").agg(F.count("*"), F.count_if(is_query)).collect()
+        all_bands, sizes, queries = np.array(sorted(census)).T
+        route = np.argmin((np.arange(len(cells)) + 1) * (self.size + queries.sum() * cells))
+
+        probes = _probes_needed(self.hasher, sample, truth, "buckets", self.hasher.buckets)
+        probes = ((probes - 1) * self.hasher.tables + np.arange(self.hasher.tables)).min(axis=1) + 1
+        band = np.searchsorted(all_bands, truth["band"].to_numpy())
+        price = probes * sizes[band] / np.bincount(band)[band]
+        price[visits[:, route] > cells[route]] = np.inf
+        paid = price <= enough(price, recall)
+        steps = ((all_bands[b], probes[paid & (band == b)].max()) for b in np.unique(band[paid]))
+        steps = tuple((int(band), int(more)) for band, more in steps)
+        return Effort(int(route) + 1, int(cells[route]), band_probes=steps)
 
     def _queries(self, is_query: Column) -> DataFrame:
         return self.rows.where(is_query).selectExpr("vec_id AS query_id", "vector")
@@ -192,33 +192,35 @@ class NeighbourIndex:
 
     def _exact(self, sample: pa.Table, k: int) -> DataFrame:
         width = self.hasher.width
-        query_ids, queries = sample["query_id"].to_numpy(), _matrix(sample["vector"], width)
+        query_ids, queries = sample["query_id"].to_numpy(), as_matrix(sample["vector"], width)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)
+                ids, vectors = batch["vec_id"].to_numpy(), as_matrix(batch["vector"], width)
                 best = [_nearest(*query, ids, vectors, k) for query in zip(query_ids, queries)]
                 yield _as_found(query_ids, ids[0] % MERGE_FAN_IN, best)
 
         return _ranked(_merge(self.rows.select("vec_id", "vector").mapInArrow(scan, _FOUND), k))
 
-    def _probe(self, queries: DataFrame, k: int, probes: int, keep: Keep) -> DataFrame:
-        hasher, cell_buckets = self.hasher, min(CELL_BUCKETS, self.hasher.buckets)
+    def _probe(self, queries: DataFrame, k: int, effort: Effort, keep: Keep) -> DataFrame:
+        router, hasher = replace(self.router, signs=self.router.signs[: effort.routes]), self.hasher
 
-        def itineraries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows, buckets in hasher.probes_in_blocks(batch["vector"], probes):
-                    yield batch[rows].append_column("visits", _by_cell(buckets, cell_buckets))
+        @F.arrow_udf("array<long>")
+        def itinerary(vectors: pa.Array) -> pa.Array:
+            return _probe_lists(router, vectors, effort.cells)
 
         def rerank(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
-            share = key[1].as_py() % MERGE_FAN_IN
-            return pa.Table.from_batches([_rerank(held, asking, hasher.width, k, share)])
-
-        held = self.rows.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
-        held = held.withColumn("cell", F.expr(f"bucket DIV {cell_buckets}"))
-        planned = queries.withColumn("visits", F.lit(None).cast(_VISITS)).schema
-        asking = keep(queries.mapInArrow(itineraries, planned))
-        asking = asking.select("query_id", "vector", F.inline("visits"))
+            cell, row_part, _ = (part.as_py() for part in key)
+            asking = asking if len(held) else asking[:0]
+            earlier = replace(router, signs=router.signs[: cell // router.buckets])
+            best = list(_search_cell(held, asking, earlier, hasher, effort, k))
+            share = (cell + row_part) % MERGE_FAN_IN
+            return pa.Table.from_batches([_as_found(asking["query_id"].to_numpy(), share, best)])
+
+        held = self.rows.withColumn("cells", F.slice("cells", 1, effort.routes))
+        held = held.withColumn("cell", F.explode("cells"))
+        asking = keep(queries.withColumn("cells", itinerary("vector")))
+        asking = asking.select("query_id", "vector", F.explode("cells").alias("cell"))
         tile = "cell", "row_part", "query_part"
         held, asking = _split_crowded(held, asking, max(TILE_VALUES // hasher.width, 1), keep)
         tiles = held.groupBy(*tile).cogroup(asking.groupBy(*tile))
@@ -236,44 +238,35 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     index = NeighbourIndex.build(embeddings)
-    return index.search(is_query, k, index.probes_for_recall(is_query, k, recall))
+    return index.search(is_query, k, index.effort_for_recall(is_query, k, recall))
 
 
-def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal Walsh-Hadamard transform of each column, in n log n steps."""
-    width, half = len(columns), 1
-    columns = columns * width**-0.5
-    while half < width:
-        pairs = columns.reshape(width // (2 * half), 2, -1)
-        pairs[:, 0], pairs[:, 1] = pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]
-        half *= 2
-    return columns
+def _bands(vectors: np.ndarray) -> np.ndarray:
+    scales = np.abs(vectors).max(axis=1)
+    doublings = np.log2(scales) + np.log2(np.linalg.norm(vectors / scales[:, None], axis=1))
+    return np.rint(BANDS_PER_DOUBLING * doublings).astype(np.int64)
 
 
-def _largest(values: np.ndarray, count: int) -> np.ndarray:
-    if count == 1:
-        return values.argmax(axis=1, keepdims=True)
-    return np.argsort(-values, axis=1, kind="stable")[:, :count]
+def _probe_lists(hasher: CrossPolytopeHash, vectors: pa.Array, count: int) -> pa.Array:
+    probes = np.concatenate([block for _, block in hasher.probes_in_blocks(vectors, count)])
+    return lists(probes[0].size * np.arange(len(vectors) + 1), probes.ravel())
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy()
-    return matrix
+def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
-def _by_cell(probes: np.ndarray, cell_buckets: int) -> pa.Array:
-    """Each query's probes, gathered by the ``cell`` that they fall into."""
-    buckets = np.sort(probes.reshape(len(probes), -1), axis=1)
-    cells = buckets // cell_buckets
-    opens = run_starts(cells.ravel()).reshape(cells.shape)
-    opens[:, 0] = True
-    probed = lists(np.append(np.flatnonzero(opens), opens.size), buckets.ravel())
-    visits = pa.record_batch({"cell": cells[opens], "probed": probed}).to_struct_array()
-    return lists(offsets_of(opens.sum(axis=1)), visits)
+def _probes_needed(
+    hasher: CrossPolytopeHash, sample: pa.Table, truth: pa.Table, codes: str, count: int
+) -> np.ndarray:
+    """The probes after which each true neighbour (row) is met in each table (column)."""
+    wanted, askers = _codes(truth[codes]), truth["query_id"].to_numpy()
+    needed = np.empty(wanted.shape)
+    blocks = (block for _, block in hasher.probes_in_blocks(sample["vector"], count))
+    for query_id, sequence in zip(sample["query_id"].to_numpy(), chain.from_iterable(blocks)):
+        met = wanted[askers == query_id, :, None] == sequence
+        needed[askers == query_id] = np.where(met.any(axis=2), met.argmax(axis=2) + 1, np.inf)
+    return needed
 
 
 def _split_crowded(
@@ -306,32 +299,47 @@ def _split_crowded(
     )
 
 
-def _rerank(held: pa.Table, asking: pa.Table, width: int, k: int, share: int) -> pa.RecordBatch:
-    """For each query of a tile, the nearest of the rows in the buckets that it probes."""
-    held = held.sort_by("bucket")
-    ids, buckets = held["vec_id"].to_numpy(), held["bucket"].to_numpy()
-    vectors, query_ids = _matrix(held["vector"], width), asking["query_id"].to_numpy()
-    probed = asking["probed"].combine_chunks()
-    borders, probed = offsets_of(probed.value_lengths().to_numpy()), probed.flatten().to_numpy()
-    starts = np.searchsorted(buckets, probed)
-    counts = np.searchsorted(buckets, probed, "right") - starts
-    best = []
-    for number, query in enumerate(_matrix(asking["vector"], width)):
-        own = slice(borders[number], borders[number + 1])
-        rows = ranges(starts[own], counts[own])
-        best.append(_nearest(query_ids[number], query, ids[rows], vectors[rows], k))
-    return _as_found(query_ids, share, best)
+def _search_cell(
+    held: pa.Table,
+    asking: pa.Table,
+    earlier: CrossPolytopeHash,
+    hasher: CrossPolytopeHash,
+    effort: Effort,
+    k: int,
+) -> Iterator[tuple]:
+    """Each query's :func:`_nearest` candidates, without rows that ``earlier`` routes offer."""
+    if not len(asking):
+        return
+    ids, vectors = held["vec_id"].to_numpy(), as_matrix(held["vector"], hasher.width)
+    homes, buckets = _codes(held["cells"])[:, : earlier.tables], _codes(held["buckets"]).ravel()
+    listed = np.argsort(buckets) // hasher.tables
+    sizes = np.bincount(buckets, minlength=hasher.tables * hasher.buckets)
+    starts, allowed = offsets_of(sizes), effort.probes_for(held["band"].to_numpy())[listed]
+    per_table = ceil(allowed.max() / hasher.tables)
+    for rows, block in hasher.probes_in_blocks(asking["vector"], per_table):
+        queries = as_matrix(asking["vector"][rows], hasher.width)
+        visited = earlier.probes(queries, effort.cells) if earlier.tables else None
+        ranks = np.arange(block[0].size)
+        for number, query_id in enumerate(asking["query_id"][rows].to_numpy()):
+            probed = block[number].T.ravel()
+            at = ranges(starts[probed], sizes[probed])
+            is_met = np.zeros(len(ids), bool)
+            is_met[listed[at[np.repeat(ranks, sizes[probed]) < allowed[at]]]] = True
+            met = np.flatnonzero(is_met)
+            if earlier.tables:
+                met = met[~np.isin(homes[met], visited[number]).any(axis=1)]
+            yield _nearest(query_id, queries[number], ids[met], vectors.take(met, axis=0), k)
 
 
 def _nearest(
     query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The negated inner products and the ids of the ``k`` nearest rows.
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The negated inner products and the ids of the ``k`` nearest rows, and how many were scored.
 
     A fast product picks the finalists. Their score is then summed from left to right, so that it
     is the same in every task and equal vectors tie exactly.
     """
-    if len(ids) > k + 1:
+    if (products := len(ids)) > k + 1:
         rough = vectors @ query
         cut = np.partition(rough, -k - 1)[-k - 1] - 1e-9 * np.abs(rough).max()
         finalists = ~(rough < cut)
@@ -339,18 +347,24 @@ def _nearest(
     distances = -np.cumsum(vectors * query, axis=1)[:, -1]
     order = np.lexsort((ids, distances))
     order = order[ids[order] != query_id][:k]
-    return distances[order], ids[order]
+    return distances[order], ids[order], products
 
 
 def _as_found(query_ids: np.ndarray, share: int, best: list[tuple]) -> pa.RecordBatch:
+    distances, ids, products = zip(*best) if best else ((), (), ())
     entries = {
-        "distance": np.concatenate([np.empty(0), *(distances for distances, _ in best)]),
-        "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for _, ids in best)]),
+        "distance": np.concatenate([np.empty(0), *distances]),
+        "vec_id": np.concatenate([np.empty(0, np.int64), *ids]),
     }
-    borders = offsets_of([len(ids) for _, ids in best])
-    found = lists(borders, pa.record_batch(entries).to_struct_array())
-    shares = np.full(len(best), share)
-    return pa.record_batch({"query_id": query_ids, "share": shares, "found": found})
+    borders = offsets_of([len(some) for some in ids])
+    return pa.record_batch(
+        {
+            "query_id": query_ids,
+            "share": np.full(len(best), share),
+            "products": np.array(products, np.int64),
+            "found": lists(borders, pa.record_batch(entries).to_struct_array()),
+        }
+    )
 
 
 def _merge(partial: DataFrame, k: int) -> DataFrame:
@@ -360,7 +374,8 @@ def _merge(partial: DataFrame, k: int) -> DataFrame:
         ordered = F.sort_array(F.flatten(F.collect_list("found"))).alias("ordered")
         distinct = "filter(ordered, (entry, i) -> i = 0 OR entry.vec_id != ordered[i - 1].vec_id)"
         found = f"slice({distinct}, 1, {k}) AS found"
-        return rows.groupBy(*key).agg(ordered).selectExpr(*key, found)
+        merged = rows.groupBy(*key).agg(ordered, F.sum("products").alias("products"))
+        return merged.selectExpr(*key, "products", found)
 
     return best(best(partial, "query_id", "share"), "query_id")
 

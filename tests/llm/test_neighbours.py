@@ -3,9 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagepivot.llm import neighbours
-from pagepivot.llm.neighbours import CrossPolytopeHash, NeighbourIndex, hadamard, nearest_neighbours
+from pagepivot.llm.neighbours import Effort, NeighbourIndex, nearest_neighbours
+from pagepivot.llm.polytopes import CrossPolytopeHash, hadamard
+from pagepivot.llm.queries import embedding_neighbours
 from tests.llm.support import table
-from tests.support import tuples
+from tests.support import read_table, tuples
 
 COLUMNS = "vec_id long, embedding array<float>"
 
@@ -40,7 +42,6 @@ def test_probes_start_at_the_own_bucket_and_reach_every_bucket_once():
 
 
 def test_recall_against_brute_force_with_a_hot_vector_in_split_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_VALUES", 32 * 64)
     chance = np.random.default_rng(0)
     points = (chance.normal(size=(2_400, 24)) * chance.uniform(0.8, 1.2, (2_400, 1))).astype("f4")
     points[::3] = points[0]
@@ -48,24 +49,61 @@ def test_recall_against_brute_force_with_a_hot_vector_in_split_cells(spark, monk
     is_query = F.expr("vec_id % 20 = 0")
 
     index = NeighbourIndex.build(table(spark, COLUMNS, vectors.items()), tables=8, bucket_rows=8)
-    probes = index.probes_for_recall(is_query, 10, sample_queries=40)
-    found = tuples(index.search(is_query, 10, probes))
+    monkeypatch.setattr(neighbours, "TILE_VALUES", 32 * 64)
+    effort = index.effort_for_recall(is_query, 10, sample_queries=40)
+    found = tuples(index.search(is_query, 10, effort))
 
     truth = brute_force(vectors, range(0, 2_400, 20), 10)
-    assert probes < index.hasher.buckets / 4
+    probes = effort.probes_for(np.ravel(tuples(index.rows.select("band"))))
+    assert probes.mean() / index.hasher.tables < index.hasher.buckets / 4
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     right = {(q, *hit) for q, _, *hit in found} & {(q, *hit) for q, _, *hit in truth}
     assert len(right) >= 0.9 * len(truth)
     assert [row for row in found if row[0] == 60] == [row for row in truth if row[0] == 60]
 
 
+def test_a_pair_is_scored_once_however_many_routes_and_tables_offer_it(spark):
+    points = np.random.default_rng(0).normal(size=(300, 8)).astype("f4").tolist()
+    embeddings = table(spark, COLUMNS, enumerate(points))
+    index = NeighbourIndex.build(embeddings, tables=4, bucket_rows=4, cell_rows=40)
+    everything = Effort(routes=4, cells=index.router.buckets, probes=index.hasher.buckets)
+    assert index.products(F.expr("vec_id < 10"), everything) == 10 * 300
+
+
+@pytest.mark.parametrize("spread, share_of_brute_force", [(0, 0.5), (0.5, 0.2)])
+def test_held_out_recall_and_work_at_equal_and_uneven_norms(spark, spread, share_of_brute_force):
+    chance = np.random.default_rng(1)
+    points = chance.normal(size=(8_000, 32))
+    points *= chance.lognormal(0, spread, (8_000, 1)) / np.linalg.norm(points, axis=1)[:, None]
+    index = NeighbourIndex.build(table(spark, COLUMNS, enumerate(points.tolist())), cell_rows=500)
+    is_query = F.expr("vec_id < 100")
+    effort = index.effort_for_recall(~is_query, 20)
+
+    scores = points[:100] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = {(query, row) for query, own in enumerate(scores) for row in np.argsort(own)[-20:]}
+    found = tuples(index.search(is_query, 20, effort), "query_id", "vec_id")
+    assert len(truth.intersection(found)) >= 0.9 * len(truth)
+    assert index.products(is_query, effort) < share_of_brute_force * scores.size
+
+
+def test_the_embeddings(spark, corpus):
+    rows = ((row["vec_id"], row["embedding"]) for row in read_table(corpus, "embeddings"))
+    vectors = {n: vector for n, vector in rows if vector and np.abs(np.float64(vector)).sum() > 0}
+    truth = brute_force(vectors, sorted(n for n in vectors if n % 20 == 0), 20)
+    found = tuples(embedding_neighbours(spark, corpus), "query_id", "rank", "vec_id", "score")
+    assert [row[:2] for row in found] == [row[:2] for row in truth]
+    right = {(q, *hit) for q, _, *hit in found} & {(q, *hit) for q, _, *hit in truth}
+    assert len(right) >= 0.9 * len(truth)
+
+
 def test_odd_vectors_take_no_part_and_short_results_are_widened(spark):
     usable = {n: [float(n % 3 - 1), 1.0, n / 4] for n in range(12)} | {20: [2.0], 21: [2.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*usable.items(), (3, usable[3]), (None, [1.0]), *enumerate(odd, 40)]
     embeddings = table(spark, COLUMNS, rows).withColumns({"vector": F.lit(1), "score": F.lit("x")})
-    index = NeighbourIndex.build(embeddings, tables=1, bucket_rows=2)
-    found = index.search(F.expr("vec_id % 20 = 0"), k=20, probes=1)
+    index = NeighbourIndex.build(embeddings, tables=1, bucket_rows=2, cell_rows=4)
+    found = index.search(F.expr("vec_id % 20 = 0"), k=20, effort=Effort())
     assert tuples(found) == brute_force(usable, [0, 20], 20)
 
 
