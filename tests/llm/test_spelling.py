@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ COLUMNS = "doc_id long, text string"
 
 
 def one_edit_apart(a, b) -> bool:
+    if abs(len(a) - len(b)) > 1:
+        return False
     a, b = sorted((a, b), key=len)
     at = next((n for n, letter in enumerate(a) if letter != b[n]), len(a))
     return a != b and b[at + 1 :] == a[at + (len(a) == len(b)) :]
@@ -24,7 +27,14 @@ def one_edit_apart(a, b) -> bool:
 
 def plain_variants(counts: Counter, min_length=5, min_count=3) -> list[tuple]:
     words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
-    near = {word: [other for other in words if one_edit_apart(word, other)] for word in words}
+    # One edit cannot touch both ends of a word.
+    half, alike, near = min_length // 2, defaultdict(set), defaultdict(set)
+    for word in words:
+        for end in ("start", word[:half]), ("end", word[len(word) - half :]):
+            for other in filter(partial(one_edit_apart, word), alike[end]):
+                near[word].add(other)
+                near[other].add(word)
+            alike[end].add(word)
     best = {word: min(near[word], key=lambda w: (-words[w], w)) for word in words if near[word]}
     forms = {word: form for word, form in best.items() if words[form] >= 2 * words[word]}
 
