@@ -6,7 +6,8 @@ its only shingle. A null text, or one without words, has an empty set and links
 documents link if their intersection is at least ``threshold`` times their union; equality counts.
 
 Documents with equal sets are searched once. Sets with too many tokens of their own to link with
-anything are set aside, and the rest go through :mod:`pagepivot.llm.token_groups`.
+anything are set aside, and the rest go through :mod:`pagepivot.llm.token_groups`. Unless it is set,
+the session's Arrow batch size is lowered to 4 MB.
 """
 
 from dataclasses import dataclass

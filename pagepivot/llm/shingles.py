@@ -127,7 +127,8 @@ def private_token_counts(
     """
     share = sqrt(1 - threshold)
     followed = max(int(share * 2 ** (64 - _OWNER_BITS)), 1)
-    range_width = ceil(followed / max(ceil(total_tokens * share / TOKENS_AT_ONCE), 1))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_width = ceil(followed / max(ceil(total_tokens * share / TOKENS_AT_ONCE), tasks))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (sets for batch in batches for sets in shingle_sets(batch["text"], width))

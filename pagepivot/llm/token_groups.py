@@ -17,6 +17,13 @@ from pagepivot.runtime import Keep
 SLICE_TOKENS = 1 << 15
 BLOCK_TOKENS = 1 << 16
 
+# A join deals out the holders of one token in shares of about this many.
+CROWD = 50_000
+
+# The tokens that exactly the same sets hold form a passage. A sketch has a bit for each passage of
+# at least so many tokens, and a set tests so many of its longest passages against it.
+SKETCH_WORDS, SKETCHED_TOKENS, TESTED_PASSAGES = 4, 4, 8
+
 _VISIT = ["set_id", "group", "other_group", "other_blocks"]
 
 
@@ -35,9 +42,14 @@ class TokenGroupMatrix:
         self._count, self._threshold, self._keep = count, threshold, keep
         self.members = keep(self._form_groups(sets))
         self._sets = sets.select("set_id", "tokens").join(if_small(self.members, count), "set_id")
-        self._outgoing = keep(self._outgoing_sets())
+        shared = keep(self._shared_tokens())
+        salts = F.ceil(F.col("holders") / CROWD).alias("salts")
+        self._crowded = shared.where(F.col("holders") > CROWD).select("token", salts)
+        self._crowded_count = self._crowded.count()
+        self._outgoing = keep(self._outgoing_sets(shared))
         self.unions = keep(self._unions())
-        self.qualifying = keep(self._bound(keep(self._nominate())))
+        self.nominated = keep(self._nominate())
+        self.qualifying = keep(self._bound(self.nominated))
 
     def linked_groups(self) -> DataFrame:
         """Each ``group`` and ``other_group`` with a link between them.
@@ -119,26 +131,55 @@ class TokenGroupMatrix:
             .agg(F.min("leader")["set_id"].alias("leader"))
         )
 
-    def _outgoing_sets(self) -> DataFrame:
+    def _shared_tokens(self) -> DataFrame:
+        """The tokens of several groups, with the number of ``holders`` and a digest of them."""
+        return (
+            self._sets.select("set_id", "group", F.explode("tokens").alias("token"))
+            .groupBy("token")
+            .agg(
+                F.count("*").alias("holders"),
+                F.bit_xor("set_id").alias("passage"),
+                F.expr("min(group) < max(group) AS is_shared"),
+            )
+            .where("is_shared")
+        )
+
+    def _outgoing_sets(self, shared: DataFrame) -> DataFrame:
         """The members that share enough with other groups to link with one of them.
 
         A token that one group has to itself adds to no overlap between groups, so only the others
-        are left in ``tokens``, the rarest first.
+        are left in ``tokens``, the rarest first. There each of the ``passages`` lies in one piece,
+        with a first ``token``, its ``place`` and a ``length``.
         """
-        cells = self._sets.select("set_id", "group", F.explode("tokens").alias("token"))
-        shared = self._keep(
-            cells.groupBy("token")
-            .agg(F.count("*").alias("holders"), F.expr("min(group) < max(group) AS is_shared"))
-            .where("is_shared")
-        )
+        cells = self._sets.select("set_id", F.explode("tokens").alias("token"))
+        borders = """filter(sequence(0, size(held)),
+                            at -> NOT get(held, at).passage <=> get(held, at - 1).passage)"""
+        passages = """transform(slice(borders, 1, size(borders) - 1), (at, number) -> struct(
+            borders[number + 1] - at AS length, held[at].token AS token, at AS place))"""
         return (
-            cells.join(shared, "token")
+            self._join_by_token(cells, shared)
             .groupBy("set_id")
-            .agg(F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"))
+            .agg(F.expr("sort_array(collect_list(struct(holders, passage, token))) AS held"))
             .join(if_small(self.members, self._count), "set_id")
-            .where(self._reaches(F.size("tokens"), F.col("size")))
+            .where(self._reaches(F.size("held"), F.col("size")))
+            .withColumn("borders", F.expr(borders))
+            .withColumns({"tokens": F.col("held.token"), "passages": F.expr(passages)})
+            .drop("held", "borders")
         )
 
+    def _join_by_token(self, holdings: DataFrame, table: DataFrame) -> DataFrame:
+        """Join rows of sets with a ``table``, whose rows are copied to each share of a crowd."""
+        if not self._crowded_count:
+            return holdings.join(table, "token")
+
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            spread = F.struct(*rows.columns)
+            marked = lookup(rows, self._crowded, ["token"], spread, "left", self._crowded_count)
+            return marked.fillna(1, "salts").withColumn("salt", F.expr(salt)).drop("salts")
+
+        copies = salted(table, "explode(sequence(0, salts - 1))")
+        return salted(holdings, "pmod(set_id, salts)").join(copies, ["token", "salt"])
+
     def _unions(self) -> DataFrame:
         """The matrix by columns: the ``other_tokens`` of each ``other_group``, in slices."""
         cells = self._outgoing.select("group", F.explode("tokens").alias("token")).distinct()
@@ -158,12 +199,18 @@ class TokenGroupMatrix:
         of the two reaches at least its own size, so only such tokens enter the rows: copies that
         are edited too much to link with each other never meet. Where both sets are in a row, the
         smaller group asks the larger.
+
+        The rarest common token begins a passage, so boilerplate of any length makes one row. And a
+        set nominates no group whose sketch lacks too much of it, before any array of tokens moves.
         """
         above, below = self._threshold.as_integer_ratio()
         left = F.col("shared") - F.col("place")
+        long = F.filter("passages", lambda passage: passage.length >= SKETCHED_TOKENS)
         probes = (
             self._outgoing.withColumn("shared", F.size("tokens").cast("long"))
-            .select("*", F.posexplode("tokens").alias("place", "token"))
+            .withColumn("sketch", _sketch(long))
+            .withColumn("longest", F.slice(F.sort_array(long, asc=False), 1, TESTED_PASSAGES))
+            .select("*", F.inline("passages"))
             .where(self._reaches(left, F.col("size")))
             .withColumn("reach", F.floor(left * (above + below) / above) - F.col("size"))
         )
@@ -173,13 +220,15 @@ class TokenGroupMatrix:
             F.max("blocks").alias("other_blocks"),
             F.min("size").alias("smallest"),
             F.max("reach").alias("widest_reach"),
+            F.array([F.bit_or(F.get("sketch", n)) for n in range(SKETCH_WORDS)]).alias("offered"),
         )
-        # With a written table on either side, adaptive execution can split a crowded token.
+        lacking = sum(_lacking(F.get("longest", n), "offered") for n in range(TESTED_PASSAGES))
         return (
-            probes.join(self._keep(rows), "token")
+            self._join_by_token(probes.drop("tokens", "passages", "sketch"), self._keep(rows))
             .where("reach < size OR (members, group) < (other_members, other_group)")
             .where("group != other_group")
             .where("smallest <= reach AND size <= widest_reach")
+            .where(self._reaches(F.col("shared") - lacking, F.col("size")))
             .select(*_VISIT)
             .distinct()
         )
@@ -218,5 +267,26 @@ def _as_other(sets: DataFrame, *more: str) -> DataFrame:
     return sets.selectExpr(*renamed, *more)
 
 
+def _sketch_bit(passage: Column) -> tuple[Column, Column]:
+    """Which word of a sketch stands for a passage, and which bit of it."""
+    place = F.shiftright(passage.token, 32).bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return F.pmod(passage.token, SKETCH_WORDS).cast("int"), mask
+
+
+def _sketch(passages: Column) -> Column:
+    def add(sketch: Column, passage: Column) -> Column:
+        word, mask = _sketch_bit(passage)
+        return F.transform(sketch, lambda bits, n: bits.bitwiseOR(mask * (n == word).cast("long")))
+
+    return F.aggregate(passages, F.array_repeat(F.lit(0).cast("long"), SKETCH_WORDS), add)
+
+
+def _lacking(passage: Column, sketch: str) -> Column:
+    """The length of a passage if the sketch shows that it is absent, else 0."""
+    word, mask = _sketch_bit(passage)
+    return F.when(F.get(sketch, word).bitwiseAND(mask) == 0, passage.length).otherwise(0)
+
+
 def _overlap() -> Column:
     return F.size(F.array_intersect("tokens", "other_tokens")).cast("long")

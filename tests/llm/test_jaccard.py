@@ -62,14 +62,34 @@ def awkward_texts() -> dict:
 def tiny_blocks(monkeypatch):
     monkeypatch.setattr(token_groups, "BLOCK_TOKENS", 1_000)
     monkeypatch.setattr(token_groups, "SLICE_TOKENS", 50)
+    monkeypatch.setattr(token_groups, "CROWD", 50)
     monkeypatch.setattr(shingles, "TOKENS_AT_ONCE", 2_000)
 
 
-def test_classes_equal_brute_force(spark, tiny_blocks):
+@pytest.mark.parametrize("tenths", [8, 9])
+def test_classes_equal_brute_force(spark, tiny_blocks, tenths):
     texts = awkward_texts()
     docs = table(spark, COLUMNS, texts.items()).withColumns({"size": F.lit(0), "set_id": F.lit(0)})
-    found = tuples(similarity_classes(docs, 3, 0.8), "doc_id", "n_shingles", "component_id")
-    assert found == plain_classes(texts, 3, Fraction(4, 5))
+    found = tuples(similarity_classes(docs, 3, tenths / 10), "doc_id", "n_shingles", "component_id")
+    assert found == plain_classes(texts, 3, Fraction(tenths, 10))
+
+
+def test_texts_made_of_boilerplate_nominate_few_groups(spark, monkeypatch):
+    def counted_bound(matrix, visits, bound=token_groups.TokenGroupMatrix._bound):
+        assert visits.count() < len(texts) / 2
+        return bound(matrix, visits)
+
+    monkeypatch.setattr(token_groups.TokenGroupMatrix, "_bound", counted_bound)
+    monkeypatch.setattr(shingles, "BANDS", 1)
+    monkeypatch.setattr(shingles, "BAND_HASHES", 200)
+    chance, paragraphs = random.Random(0), [" ".join(prose(n, 25)) for n in range(40)]
+    chosen = [chance.sample(paragraphs, 6) for _ in range(700)]
+    chosen += [some[::-1] for some in chosen[:10]] + [some[:-1] for some in chosen[10:20]]
+    texts = dict(enumerate(map(" ".join, chosen)))
+    found = similarity_classes(table(spark, COLUMNS, texts.items()), 3, 0.8)
+    expected = plain_classes(texts, 3, Fraction(4, 5))
+    assert tuples(found, "doc_id", "n_shingles", "component_id") == expected
+    assert sum(doc != component for doc, _, component in expected) >= 20
 
 
 def test_no_link_between_different_sets_is_lost(spark, tiny_blocks):
@@ -109,7 +129,7 @@ def test_no_documents_give_no_classes(spark):
     assert similarity_classes(table(spark, COLUMNS, [])).isEmpty()
 
 
-def test_the_sample_corpus(spark, shop_tables):
-    expected = stated_in_sql(near_duplicate_classes, shop_tables, "documents")
+def test_the_corpus(spark, corpus):
+    expected = stated_in_sql(near_duplicate_classes, corpus, "documents")
     assert any(row["component_id"] != row["doc_id"] for row in expected)
-    assert_same_rows(near_duplicate_classes(spark, shop_tables), expected)
+    assert_same_rows(near_duplicate_classes(spark, corpus), expected)
