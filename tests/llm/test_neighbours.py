@@ -66,7 +66,7 @@ def test_a_pair_is_scored_once_however_many_routes_and_tables_offer_it(spark):
     points = np.random.default_rng(0).normal(size=(300, 8)).astype("f4").tolist()
     embeddings = table(spark, COLUMNS, enumerate(points))
     index = NeighbourIndex.build(embeddings, tables=4, bucket_rows=4, cell_rows=40)
-    everything = Effort(routes=4, cells=index.router.buckets, probes=index.hasher.buckets)
+    everything = Effort(routes=4, cells=index.router.buckets, probes=4 * index.hasher.buckets)
     assert index.products(F.expr("vec_id < 10"), everything) == 10 * 300
 
 
