@@ -7,13 +7,14 @@ small too. Pieces then take the planned slots by their rank among the pieces of
 
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +38,11 @@ class Slots(NamedTuple):
     each: int
     offset: int
 
+    @property
+    def last_rank(self) -> int:
+        """The rank, among the pieces of this length, of the last one that goes here."""
+        return self.first_rank + self.sequences * self.each - 1
+
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut what is longer than ``capacity``.
@@ -92,6 +98,23 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def rank_blocks(plan: Iterable[Slots]) -> tuple[dict[int, int], list[tuple[int, Slots]]]:
+    """Cut each length's ranks into blocks: their width by length, and each block's plan entries.
+
+    A length gets about as many blocks as it has entries, so the list is at most twice as long as
+    the plan. A piece then meets a few entries on average, even if its length fills the gaps of
+    thousands of lots.
+    """
+    widths, listed = {}, []
+    for length, of_length in groupby(plan, lambda slots: slots.length):
+        entries = list(of_length)
+        widths[length] = width = entries[-1].last_rank // len(entries) + 1
+        for slots in entries:
+            blocks = range(slots.first_rank // width, slots.last_rank // width + 1)
+            listed += [(block, slots) for block in blocks]
+    return widths, listed
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece``, ``length``).
 
@@ -110,14 +133,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
         histogram = dict(stored.groupBy(fitting).count().collect())
         if None in histogram:
             raise ValueError(f"{histogram[None]} pieces do not have 1 to {capacity} tokens")
-        columns = StructType.fromDDL(", ".join(f"{name} long" for name in Slots._fields))
-        plan = local_frame(spark, plan_slots(histogram, capacity), columns)
+        widths, listed = rank_blocks(plan_slots(histogram, capacity))
+        entries = ((block, *slots) for block, slots in listed)
 
         draw = F.xxhash64(F.lit(seed), "doc_id", "piece")
         queue = stored.select("length", draw, row_id).toDF("length", "draw", "row_id")
         places = (
             running_total(queue, ["draw", "row_id"], F.lit(1), keep, ["length"])
-            .join(F.broadcast(plan), "length")
+            .join(_plan_table(spark, widths.items(), "length", "width"), "length")
+            .withColumn("block", F.expr("(running - 1) DIV width"))
+            .join(_plan_table(spark, entries, "block", *Slots._fields), ["length", "block"])
             .withColumn("slot", F.expr("running - 1 - first_rank"))
             .where("slot >= 0 AND slot < sequences * each")
             .selectExpr(
@@ -148,6 +173,12 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _plan_table(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
+    """Numbers of the plan, marked for broadcast: the capacity alone bounds how many they are."""
+    columns = StructType.fromDDL(", ".join(f"{name} long" for name in names))
+    return F.broadcast(local_frame(spark, rows, columns))
+
+
 def _require_room(capacity: int) -> None:
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")

@@ -16,7 +16,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from pagepivot.llm import tokenizing
 from pagepivot.llm.buffers import text_slices
-from pagepivot.llm.packing import document_pieces, pack_pieces, packed_sequences, plan_slots
+from pagepivot.llm.packing import (
+    document_pieces,
+    pack_pieces,
+    packed_sequences,
+    plan_slots,
+    rank_blocks,
+)
 from pagepivot.llm.queries import packed_documents
 from tests.llm.support import prose, table
 from tests.support import assert_same_rows, read_table, records, tuples
@@ -105,6 +111,17 @@ def test_the_plan_for_trillions_of_pieces_is_small():
     assert len(plan_slots(histogram, 4_096)) <= 2 * 4_096 * (log2(4_096) + 2)
 
 
+def test_a_hot_length_that_fills_thousands_of_lots_meets_few_plan_entries():
+    histogram = dict.fromkeys(range(2_049, 4_096), 1_000) | {1: 10**10}
+    plan = plan_slots(histogram, 4_096)
+    widths, listed = rank_blocks(plan)
+    assert sum(slots.length == 1 for slots in plan) > 2_000
+    assert len(listed) <= 2 * len(plan)
+    assert sum(widths[slots.length] for _, slots in listed) <= 3 * sum(histogram.values())
+    ends = [(slots, rank) for slots in plan for rank in (slots.first_rank, slots.last_rank)]
+    assert {(rank // widths[slots.length], slots) for slots, rank in ends} <= set(listed)
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     rows = [(n, " ".join(prose(n, n % 23))) for n in range(200)] + [(7, "same again")] * 100
     rows += [(None, "no id"), (300, None), (301, " \n"), (302, "a " * 63), (303, "a " * 64)]
