@@ -2,7 +2,8 @@
 
 A merge never goes back to the report. It cuts the stored versions where new snapshots fall into
 them, adds the new snapshots' rows as versions one snapshot long, and joins up what fits together.
-That treats the next hour and a snapshot that is years late alike.
+That treats the next hour and a snapshot that is years late alike. Versions that ended before the
+batch's first day are not read, and versions that come out as they were are not written.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pagepivot.runtime import materialize, scratch_scope
 from pagepivot.schemas import NUMBER, POSITION, SNAPSHOT, TEXT, schema
 from pagepivot.sources.selections import Selection, select_keys
 from pagepivot.sources.store import Table
+from pagepivot.sources.versions import VersionTable
 
 SLOT = ["url", *POSITION]
 SLOT_HISTORY = schema(
@@ -29,26 +31,31 @@ SLOT_HISTORY = schema(
 )
 
 
-def history_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> Table:
-    """The slot history stored at ``location``, in so many hash ``buckets`` of pages."""
-    return Table(spark, location, SLOT_HISTORY, [*SLOT, "valid_from"], buckets=buckets)
+def history_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> VersionTable:
+    """The slot history stored at ``location``, its open versions in so many ``buckets``."""
+    return VersionTable(spark, location, SLOT_HISTORY, SLOT, buckets)
 
 
-def merge_into_history(history: Table, report: DataFrame) -> None:
+def merge_into_history(history: VersionTable, report: DataFrame) -> None:
     """Add whole snapshots of the report to the history, in any order, skipping known ones."""
     with scratch_scope(history.spark):
         offered = select_keys(report)
-        known = history.inputs(offered)
-        fresh = select_keys(pending_snapshots(offered.keys, known))
-        if fresh.count:
-            hours = materialize(_merged_hours(known, fresh.keys))
-            reached = materialize(_reached_versions(history.read_near(fresh), hours))
-            pieces = _cut(reached, hours).unionByName(_new_versions(report, fresh, hours))
-            history.replace(select_keys(reached, history.key), _join_up(pieces), fresh.keys)
+        fresh = select_keys(pending_snapshots(offered.keys, history.inputs(offered)))
+        if not fresh.count:
+            return
+        stored = history.within_reach(fresh)
+        # Of the hours before the batch, only those at which one of these versions began matter.
+        known = history.inputs_since(fresh).union(stored.select("url", "valid_from")).distinct()
+        hours = materialize(_merged_hours(known, fresh.keys))
+        reached = materialize(_reached_versions(stored, hours))
+        pieces = _cut(reached, hours).unionByName(_new_versions(report, fresh, hours))
+        changes = materialize(_differences(reached, _join_up(pieces)))
+        withdrawn, added = changes.where("shelf IS NOT NULL"), changes.where("shelf IS NULL")
+        history.revise(withdrawn, added, fresh.keys)
 
 
 def _merged_hours(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """All hours of the pages that get new ones, numbered by *stretch*.
+    """The known and the new hours of the pages that get new ones, numbered by *stretch*.
 
     A stretch is a run of known hours together with the new hours that follow it. The known hour
     after those ``resumes`` with the next stretch.
@@ -65,7 +72,6 @@ def _merged_hours(known: DataFrame, fresh: DataFrame) -> DataFrame:
                 "resumes": ~F.col("is_new") & F.lag("is_new", default=False).over(in_order),
             }
         )
-        .where("last_new IS NOT NULL")
         .withColumns(
             {
                 "stretch": F.count_if("resumes").over(so_far(in_order)),
@@ -89,7 +95,7 @@ def _reached_versions(versions: DataFrame, hours: DataFrame) -> DataFrame:
         versions.join(starts, ["url", "valid_from"])
         .join(ends, ["url", "valid_to"], "left")
         .where("resumes OR IF(valid_to IS NULL, valid_from < last_new, stretch < end_stretch)")
-        .select(*SLOT_HISTORY.names, F.expr(spanned).alias("spanned"))
+        .select(*SLOT_HISTORY.names, "shelf", F.expr(spanned).alias("spanned"))
     )
 
 
@@ -132,3 +138,13 @@ def _join_up(pieces: DataFrame) -> DataFrame:
             F.max_by("valid_to", "valid_from").alias("valid_to"),
         )
     )
+
+
+def _differences(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The versions that only one side has. Those that are ``stored`` have a ``shelf``."""
+    return (
+        stored.unionByName(merged, allowMissingColumns=True)
+        .groupBy(*SLOT_HISTORY.names)
+        .agg(F.max("shelf").alias("shelf"), F.count("*").alias("sides"))
+        .where("sides = 1")
+    )

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from pagepivot.sources.selections import Selection, bucket_count, bucket_name
 from pagepivot.sources.store import Table
 
 
@@ -15,6 +16,8 @@ class FoldedTable(Table):
     A batch is folded on its own and appended, so it costs the same however large the table is.
     Reads fold the batches together, and a compaction stores that result. The fold must give the
     same whichever parts have been folded before, and combine only rows with one first key column.
+
+    The number of ``buckets`` may be changed at any time. A compaction moves rows to the new ones.
     """
 
     fold: Callable[[DataFrame], DataFrame] = field(kw_only=True)
@@ -23,5 +26,15 @@ class FoldedTable(Table):
         """Insert the keys of ``rows`` that are new, and update those that are known."""
         self.append(self.fold(rows), inputs)
 
+    def _slices(self, keys: Selection) -> Collection[str] | None:
+        if self.hour in self.key or keys.keys.columns[0] not in self.key[:1]:
+            return super()._slices(keys)
+        self._catch_up()
+        unnumbered = (name for name in self._parts if not bucket_count(name))
+        return keys.named_buckets(self._parts).union(unnumbered)
+
+    def _bucket(self) -> Column:
+        return bucket_name(self.key[0], self.buckets)
+
     def _scan(self, slices: Collection[str] | None) -> DataFrame:
         return self.fold(super()._scan(slices)).select(*self.columns.names)

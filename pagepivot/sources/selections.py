@@ -1,7 +1,7 @@
 """The keys that a run works on, and how a large table is narrowed to them before any shuffle."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ LISTED_HOURS = 1_000
 
 # Keys without an hour fall into this many hash buckets, which a table may merge.
 KEY_BUCKETS = 4_096
+_OUT_OF = "-of-"
 
 # Malformed hours share one day, so the calendar bounds the number of days.
 _DATED = "^(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9]"
@@ -47,6 +48,16 @@ class Selection:
             return rows.where(F.col(self.hour).isin(self.hours))
         return rows.where(F.col(self.hour).between(self.first_hour, self.last_hour))
 
+    def later_days(self, names: Iterable[str]) -> list[str]:
+        """Those of the slices' ``names`` that are days and may hold the first hour or a later."""
+        days = [name for name in names if self.count and is_day(name)]
+        return [day for day in days if day == _UNDATED or day >= self.first_hour[:8]]
+
+    def named_buckets(self, names: Iterable[str]) -> set[str]:
+        """The keys' :func:`bucket_name`, under each number of buckets that ``names`` show."""
+        counts = set(filter(None, map(bucket_count, names)))
+        return {f"{bucket % count}{_OUT_OF}{count}" for count in counts for bucket in self.buckets}
+
     def restrict(
         self, rows: DataFrame, key: Sequence[str] = SNAPSHOT, distinct: bool = False
     ) -> DataFrame:
@@ -93,6 +104,23 @@ def key_bucket(column: str, buckets: int = KEY_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
+def bucket_name(column: str, buckets: int) -> Column:
+    """A key's bucket, as in ``3-of-16``. Such a name stays true when the number is changed."""
+    if buckets < 1 or KEY_BUCKETS % buckets:
+        raise ValueError(f"the number of buckets must be a power of two up to {KEY_BUCKETS}")
+    return F.concat(key_bucket(column, buckets).cast("string"), F.lit(f"{_OUT_OF}{buckets}"))
+
+
+def bucket_count(name: str) -> int:
+    """The number of buckets that a :func:`bucket_name` states; 0 for any other name."""
+    return int(name.partition(_OUT_OF)[2] or 0)
+
+
+def is_day(name: str) -> bool:
+    """Whether :func:`day_column` can give ``name``."""
+    return day_of_hour(name) == name
+
+
 def day_column(hour: str) -> Column:
     """The day of each value in the column ``hour``."""
     return F.expr(f"IF({hour} RLIKE '{_DATED}', left({hour}, 8), '{_UNDATED}')")

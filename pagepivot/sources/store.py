@@ -95,9 +95,11 @@ class Table(PlainTable):
         self._last_commit = self._last_folder = 0
         self._listing = Lock()
 
-    def append(self, rows: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
-        """Add ``rows``, and return them as read back. ``inputs`` is as for :meth:`replace`."""
-        return self._commit({_ROWS: rows, _INPUTS: inputs})
+    def append(
+        self, rows: DataFrame, inputs: DataFrame | None = None, voided: DataFrame | None = None
+    ) -> DataFrame:
+        """Like :meth:`replace`, but reads nothing: only the keys in ``voided`` lose their rows."""
+        return self._commit({_ROWS: rows, _INPUTS: inputs, _REPLACED: voided})
 
     def replace(
         self, keys: Selection, rows: DataFrame, inputs: DataFrame | None = None
@@ -170,7 +172,10 @@ class Table(PlainTable):
     def _slice_of(self, part: str) -> Column:
         if self.hour in self.key or part == _INPUTS and not self._is_by_page:
             return day_column(self.hour)
-        return key_bucket(self.key[0], self.buckets).cast("string") if self.key else F.lit("all")
+        return self._bucket() if self.key else F.lit("all")
+
+    def _bucket(self) -> Column:
+        return key_bucket(self.key[0], self.buckets).cast("string")
 
     def _scan(self, slices: Collection[str] | None) -> DataFrame:
         rows = self._load(self._folders(_ROWS, slices), self.columns)
