@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -140,6 +141,23 @@ def test_a_later_capture_revises_its_hour_even_across_a_stop(shop, monkeypatch):
     assert tuples(shop.run().report.where("href = ''"), "text") == [("Newer||",)]
 
 
+def test_a_run_looks_only_at_the_days_crawled_since_the_last_one(spark, shop, monkeypatch):
+    shop.run()
+    shop.deliver(capture(3) | {"captured_at": datetime(2024, 1, 2)})
+    run_crawl(spark, shop.captures, shop.profiles, shop.output, CRAWL_SETTINGS)
+    shop.deliver()
+    unreported, looked_at = CrawlTables.unreported, []
+
+    def noting(tables, verdicts):
+        looked_at.append(tuples(verdicts, "capture_id"))
+        return unreported(tables, verdicts)
+
+    monkeypatch.setattr(CrawlTables, "unreported", noting)
+    assert tuples(shop.run().counts, "insert_time") == [("202401020000",)]
+    assert shop.run().report.count() == 2 * len(shop_page.REPORT)
+    assert looked_at == [[(3,)], []]
+
+
 def test_asking_for_an_hour_too_early_does_not_block_it(spark, shop):
     def crawl_and_load():
         run_crawl(spark, shop.captures, shop.profiles, shop.output, CRAWL_SETTINGS)
