@@ -87,16 +87,17 @@ def nearest_start(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("source", "target").distinct())
     frontier = materialize(starts.selectExpr("node", "0L AS depth", "node AS start"))
-    settled, recent = [], frontier
+    settled, recent, breadth = [], frontier, frontier.count()
     for depth in count(1):
+        sources = frontier.withColumnRenamed("node", "source")
         frontier = materialize(
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
+            lookup(edges, sources, ["source"], "target", at_most=breadth)
             .groupBy("target")
             .agg(F.min("start").alias("start"))
             .selectExpr("target AS node", f"{depth}L AS depth", "start")
             .join(recent, "node", "left_anti")
         )
-        if frontier.isEmpty():
+        if not (breadth := frontier.count()):
             return reduce(DataFrame.union, settled, recent)
         if depth % LEVELS_PER_PRUNING:
             recent = recent.union(frontier)

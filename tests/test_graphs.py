@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from pagepivot.operators import graphs
+from pagepivot.operators import graphs, skew
 from pagepivot.runtime import local_frame
 from pagepivot.schemas import NUMBER, schema
 from tests.support import tuples
@@ -45,6 +45,13 @@ def test_search_prefers_the_shorter_route_and_then_the_smaller_start(spark):
     ]
 
 
+def test_a_search_too_broad_to_broadcast_passes_through_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    edges = local_frame(spark, [(0, 1), *((1, spoke) for spoke in range(300))], EDGES)
+    found = graphs.nearest_start(local_frame(spark, [(0,)], NODES), edges)
+    assert tuples(found) == [(node, min(node, 2), 0) for node in range(300)]
+
+
 def test_salting_a_hub_does_not_change_its_scores(spark):
     pairs = [*((0, spoke) for spoke in range(1, 30)), *((spoke, 0) for spoke in range(1, 20))]
     graph = local_frame(spark, [(50,)], NODES), local_frame(spark, pairs, EDGES)
