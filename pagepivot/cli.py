@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pagepivot import schemas
 from pagepivot.catalog import all_queries
 from pagepivot.operators.gates import SnapshotRefused, latest_snapshot, snapshots_of
-from pagepivot.plans.attribute_store import fan_out
+from pagepivot.plans.attribute_store import fan_out, stored_profile_tables
 from pagepivot.plans.compaction import TARGET_FILE_BYTES, compact_report
 from pagepivot.plans.crawl import CrawlTables, run_crawl
 from pagepivot.plans.end_to_end import crawl_and_report
@@ -20,6 +20,7 @@ from pagepivot.plans.export import sync_export
 from pagepivot.plans.link_catalog import catalog_table, merge_into_catalog
 from pagepivot.plans.profile_load import ProfileLoad, ProfileTables
 from pagepivot.plans.profile_merge import ProfileMerge
+from pagepivot.plans.publication import publish_with_logs
 from pagepivot.plans.recovery import recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportRun, ReportTables
 from pagepivot.plans.slot_history import history_table, merge_into_history
@@ -53,6 +54,8 @@ _OPTIONS = {
     "all": {"action": "store_true", "help": "export every snapshot, not only each page's newest"},
     "strict": {"action": "store_true", "help": "fail on a snapshot that is already loaded"},
     "file-mb": {"type": int, "default": TARGET_FILE_BYTES // 2**20, "help": "target file size"},
+    "buckets": {"type": int, "default": Table.buckets, "help": "hash buckets, a power of two"},
+    "logs": {"help": "the report job's output folder, to publish its two logs as well"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "settings": {"help": "JSON file with 'crawl', 'report' and 'database' settings"},
 }
@@ -126,7 +129,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     running = [
         ArrivalVolumes(spark, args.output).start(attributes, args.every),
         ErrorRates(spark, args.output).start(attributes, errors, args.every),
-        RegionAlerts(spark, args.output, rules).start(attributes, args.every),
+        RegionAlerts(spark, args.output, rules, args.buckets).start(attributes, args.every),
     ]
     while running:
         running = [stream for stream in running if not stream.awaitTermination(1)]
@@ -135,8 +138,8 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 def history(spark: SparkSession, args: Namespace) -> None:
     """Merge the report's new snapshots into the slot history and the link catalog."""
     rows = open_table(spark, args.report, schemas.REPORT).read()
-    merge_into_history(history_table(spark, f"{args.output}/slot_history"), rows)
-    merge_into_catalog(catalog_table(spark, f"{args.output}/link_catalog"), rows)
+    merge_into_history(history_table(spark, f"{args.output}/slot_history", args.buckets), rows)
+    merge_into_catalog(catalog_table(spark, f"{args.output}/link_catalog", args.buckets), rows)
 
 
 def recover(spark: SparkSession, args: Namespace) -> None:
@@ -156,10 +159,16 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Append the report's new snapshots to a relational database."""
+    """Append the report's new snapshots, and if asked its logs', to a relational database."""
     database = ReportDatabase(spark, args.jdbc_url, **args.database_settings)
     rows = open_table(spark, args.report, schemas.REPORT).read()
-    _show("snapshots published", database.publish(rows))
+    if args.logs is None:
+        _show("snapshots published", database.publish(rows))
+        return
+    logs = ReportTables(spark, args.logs)
+    if not (logs.unmatched_log.exists() and logs.ignore_log.exists()):
+        raise SystemExit(f"{args.logs} is not a folder that the report job has written to")
+    _show("snapshots published", publish_with_logs(rows, logs, database))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -185,15 +194,16 @@ def merge_store(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the crawl, report and history tables into few files, and list what they supersede."""
+    """Rewrite the tables of an output folder into few files, and list what they supersede."""
     jobs = [CrawlTables(spark, args.output), ReportTables(spark, args.output)]
     # The job by profile has tables of the same names, with other columns and keys.
     if (by_profile := ProfileTables(spark, args.output)).unrouted.exists():
         jobs = [by_profile]
     tables = [
         *(table for job in jobs for table in vars(job).values() if isinstance(table, Table)),
+        *stored_profile_tables(spark, args.output),
         history_table(spark, f"{args.output}/slot_history"),
-        catalog_table(spark, f"{args.output}/link_catalog"),
+        catalog_table(spark, f"{args.output}/link_catalog", args.buckets),
     ]
     for table in tables:
         if table.exists():
@@ -216,15 +226,15 @@ _COMMANDS = {
     reload: ["requests", "store", "rules", "output", "settings"],
     stream_crawl: ["captures", "profiles", "output", "every", "settings"],
     stream_report: ["store", "rules", "output", "every", "settings"],
-    monitor: ["store", "errors", "rules", "output", "every"],
-    history: ["report", "output"],
+    monitor: ["store", "errors", "rules", "output", "every", "buckets"],
+    history: ["report", "output", "buckets"],
     recover: ["documents", "output", "settings"],
     repair: ["documents", "output", "settings"],
-    publish: ["report", "jdbc-url", "settings"],
+    publish: ["report", "jdbc-url", "logs", "settings"],
     export: ["report", "output", "all", "settings"],
     split_store: ["store", "profiles", "output"],
     merge_store: ["store", "profiles", "output"],
-    compact: ["output", "file-mb"],
+    compact: ["output", "file-mb", "buckets"],
     query: ["name", "tables", "output"],
 }
 

@@ -3,14 +3,25 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagepivot import cli
 from pagepivot.plans.attribute_store import fan_out
-from pagepivot.plans.profile_merge import ProfileMerge
+from pagepivot.plans.profile_merge import MergedTable, ProfileMerge
 from pagepivot.schemas import PROFILES, STORED_ATTRIBUTES, TEXT, schema
 from pagepivot.sources.inputs import input_path
+from pagepivot.sources.selections import select_keys
 from pagepivot.sources.store import Table
-from tests.support import HOUR, SHOP, attribute, files_under, frame, tuples, write_tables
+from tests.support import (
+    HOUR,
+    SHOP,
+    assert_same_rows,
+    attribute,
+    files_under,
+    frame,
+    tuples,
+    write_tables,
+)
 
 ELSEWHERE, NEXT_DAY, LATER = "https://other.example/", "202401020000", datetime(2024, 2, 1)
 
@@ -37,6 +48,25 @@ def test_the_fan_out_takes_the_late_piece_of_a_snapshot_even_without_keys(spark,
         assert tuples(table.read()) == [(value,)] * 2
 
 
+def test_a_compacted_fan_out_still_knows_the_rows_it_was_given(spark, rows, tmp_path, capsys):
+    profiles = frame(spark, PROFILES, only_profile("value"), table_name="home page")
+    delivery = rows(attribute("p", "text", "tea"))
+    fan_out(delivery, profiles, str(tmp_path))
+    cli.main(["compact", f"--output={tmp_path}"])
+    assert "table=home%20page/profile=1 had" in capsys.readouterr().out
+    assert tuples(fan_out(delivery, profiles, str(tmp_path)), "row_count") == [(1,)]
+
+
+def test_compaction_keeps_every_column_of_a_merged_table(spark, rows, tmp_path):
+    table = MergedTable(spark, f"{tmp_path}/table=a/profile=1", ["group_lv2"]).table
+    for value in "old", "new":
+        written = rows(attribute("p", "text", value)).withColumn("tie_group_lv1", F.lit("z"))
+        table.replace(select_keys(written), written)
+    cli.main(["compact", f"--output={tmp_path}"])
+    assert_same_rows(table.read(), written.select(*table.columns.names))
+    assert all("commit_no=3" in file for file in table.read().inputFiles())
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_the_same_rows_win_in_either_order_even_by_an_unlisted_column(spark, rows, tmp_path, order):
     winners = [
