@@ -62,8 +62,11 @@ def binaries(borders: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The UTF-8 bytes of a few whole texts at a time, and the texts' borders. Null is empty."""
+def text_slices(texts: pa.Array, scale: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of a few whole texts at a time, and the texts' borders. Null is empty.
+
+    A slice may have ``scale`` times the usual bytes and rows.
+    """
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = texts.fill_null(b"")
@@ -72,8 +75,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(byte_buffer or b"", np.uint8)
     first = 0
     while first < len(texts):
-        fitting = np.searchsorted(borders, borders[first] + SLICE_BYTES, "right") - 1
-        stop = min(max(fitting, first + 1), first + SLICE_ROWS)
+        fitting = np.searchsorted(borders, borders[first] + scale * SLICE_BYTES, "right") - 1
+        stop = min(max(fitting, first + 1), first + scale * SLICE_ROWS)
         yield data[borders[first] : borders[stop]], borders[first : stop + 1] - borders[first]
         first = stop
 

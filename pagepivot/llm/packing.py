@@ -8,7 +8,7 @@ small too. Pieces then take the planned slots by their rank among the pieces of
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import batched, groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ from pagepivot.runtime import local_frame, materialize, set_defaults, working_ta
 
 _PIECES = "piece int, start long, length long, ids binary"
 
+# Each slice of texts is matched against all the words that its worker knows, so slices are large.
+_BATCHES_AT_ONCE, _SLICE_SCALE = 4, 20
+
 
 class Slots(NamedTuple):
     """Room for ``each`` pieces of one ``length``, from ``offset`` on, in consecutive sequences."""
@@ -65,9 +68,9 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
         if "encoder" not in shared.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in batches:
+        for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
             names = batch["doc_id"]
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], _SLICE_SCALE):
                 ids, borders = shared.value["encoder"].encode(*texts)
                 sizes = np.diff(borders) + 1
                 yield _as_pieces(names, np.insert(ids, borders[1:], end_id), sizes, capacity)

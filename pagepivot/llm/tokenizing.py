@@ -5,15 +5,19 @@ where no token can span the cut, and only the chunks that a worker has not met y
 library.
 """
 
-from itertools import batched, islice
+from collections.abc import Iterable
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
-from pagepivot.llm.buffers import binaries, offsets_of
+from pagepivot.llm.buffers import binaries, lists, offsets_of
 
-# A worker remembers the ids of at most so many chunks, of at most so many bytes each.
+# A worker remembers the ids of the first so many chunks that it meets, the frequent ones among
+# them, if they have at most so many bytes.
 REMEMBERED_CHUNKS = 600_000
 REMEMBERED_BYTES = 48
 
@@ -22,6 +26,18 @@ REMEMBERED_BYTES = 48
 CHUNKS_PER_CALL = 256
 _MARKER = "q\x0b"
 
+# Letters that are in normal form in any order: those of ASCII and Latin-1, basic Cyrillic, and Han.
+_LETTERS = (
+    (0x41, 0x5A),
+    (0x61, 0x7A),
+    (0xC0, 0xD6),
+    (0xD8, 0xF6),
+    (0xF8, 0xFF),
+    (0x400, 0x45F),
+    (0x4E00, 0x9FA5),
+)
+_PLAIN_WORD = rf"^[ \t\n]*[{''.join(f'{chr(first)}-{chr(last)}' for first, last in _LETTERS)}]+$"
+
 _IS_SPACE, _IS_STOP, _IS_ALPHANUMERIC, _IS_VISIBLE = 1, 2, 4, 8
 _BYTE_KINDS = bytes(
     _IS_SPACE * (byte in b" \t\n\x0b\x0c\r")
@@ -52,7 +68,8 @@ class Encoder:
         self.cuts_texts = np.array_equal(apart, self._ids(trial))
         if self.cuts_texts:
             tokenizer.add_special_tokens([AddedToken(_MARKER, normalized=False)])
-        self._known: dict[bytes, bytes] = {}
+        self.plain_words = self._shortcut() if self.cuts_texts else None
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of some texts' UTF-8 ``data``, and their borders in ids."""
@@ -60,32 +77,71 @@ class Encoder:
             each = [self._ids(text) for text in binaries(borders, data).to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         chunks, text_borders = _cut(data, borders)
-        coded = chunks.dictionary_encode()
-        _, ends, ids = self._packed_ids(coded.dictionary).take(coded.indices).buffers()
+        # A dictionary lists values as they first appear, so the known chunks keep their places.
+        coded, known = pa.concat_arrays([self._known, chunks]).dictionary_encode(), len(self._known)
+        packed = pa.concat_arrays([self._known_ids, self._packed_ids(coded.dictionary[known:])])
+        if known < REMEMBERED_CHUNKS:
+            short = pc.less_equal(pc.binary_length(coded.dictionary), REMEMBERED_BYTES)
+            self._known = coded.dictionary.filter(short)[:REMEMBERED_CHUNKS]
+            self._known_ids = packed.filter(short)[:REMEMBERED_CHUNKS]
+        _, ends, ids = packed.take(coded.indices[known:]).buffers()
         id_borders = np.frombuffer(ends, np.int64)[text_borders] // 4
         return np.frombuffer(ids or b"", "<u4", id_borders[-1]), id_borders
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, chunks))
-        marker = self._tokenizer.token_to_id(_MARKER)
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, CHUNKS_PER_CALL):
-            ids = self._ids(_MARKER.encode().join([*(chunks[at] for at in places), b""]))
-            joined, start = ids.tobytes(), 0
-            for at, end in zip(places, (4 * np.flatnonzero(ids == marker)).tolist(), strict=True):
-                packed[at], start = joined[start:end], end + 4
-                if len(chunks[at]) <= REMEMBERED_BYTES:
-                    self._known[chunks[at]] = packed[at]
-        if len(self._known) > REMEMBERED_CHUNKS:
-            # Frequent words are met first, so it is the later ones that are forgotten.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS * 3 // 4))
-        return pa.array(packed, pa.large_binary())
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        [encoding] = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The bytes of each chunk's ids."""
+        if not self.plain_words:
+            return self._in_full(chunks).cast(pa.large_binary())
+        is_word = pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_WORD)
+        words, others = chunks.filter(is_word), chunks.filter(pc.invert(is_word))
+        packed = pa.concat_arrays([self._in_full(others), self.plain_words.packed_ids(words)])
+        places = pc.rank(is_word, tiebreaker="first").to_numpy() - 1
+        return packed.cast(pa.large_binary()).take(places)
+
+    def _in_full(self, chunks: pa.Array) -> pa.Array:
+        calls = batched(chunks.to_pylist(), CHUNKS_PER_CALL)
+        ids = self._ids(*(_MARKER.encode().join([*some, b""]) for some in calls))
+        is_marker = ids == self._tokenizer.token_to_id(_MARKER)
+        ends = np.flatnonzero(is_marker) - np.arange(len(chunks))
+        return binaries(np.append(0, ends), ids[~is_marker])
+
+    def _ids(self, *texts: bytes) -> np.ndarray:
+        return _ids_of(self._tokenizer, (text.decode(errors="replace") for text in texts))
+
+    def _shortcut(self) -> "_PlainWords | None":
+        """The short way for plain words, if it gives this tokenizer's ids for all their letters."""
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return None
+        letters = (chr(point) for first, last in _LETTERS for point in range(first, last + 1))
+        words = [" The", "\n\t OTHER", "words", *map("".join, batched(letters, 3))]
+        trial, short = pa.array(words, pa.binary()), _PlainWords(self._tokenizer)
+        return short if short.packed_ids(trial).equals(self._in_full(trial)) else None
+
+
+class _PlainWords:
+    """A tokenizer's model alone, for words that need no normalizing but lower case.
+
+    Normalizing and splitting a word take the library several times as long as merging its bytes.
+    """
+
+    def __init__(self, whole: Tokenizer):
+        self._bare = Tokenizer(whole.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = Sequence([CharDelimiterSplit(" "), as_bytes])
+        suffix, vocabulary = whole.model.end_of_word_suffix, self._bare.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def packed_ids(self, chunks: pa.Array) -> pa.Array:
+        words = pc.utf8_lower(pc.ascii_ltrim_whitespace(chunks.view(pa.string())))
+        calls = lists(np.append(np.arange(0, len(words), CHUNKS_PER_CALL), len(words)), words)
+        ids = _ids_of(self._bare, pc.binary_join(calls, " ").to_pylist())
+        return binaries(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
+
+
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[str]) -> np.ndarray:
+    each = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    return np.fromiter(chain.from_iterable(each), "<u4")
 
 
 def _cut(data: np.ndarray, borders: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -98,9 +154,12 @@ def _cut(data: np.ndarray, borders: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     # Unicode's own white space lies below U+00C0, and from U+0800 to U+3FFF.
     visible[1:] |= data[:-1] >= 0xC3
     visible[2:] |= data[:-2] >= 0xE4
+    # All characters from U+00C0 to U+00FF are letters, but for the signs for times and division.
+    alphanumeric = kinds & _IS_ALPHANUMERIC > 0
+    alphanumeric[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & (kinds[1:] & _IS_SPACE > 0)
-    is_cut[1:-1] |= (kinds[:-1] & _IS_ALPHANUMERIC > 0) & (kinds[1:] & _IS_STOP > 0)
+    is_cut[1:-1] |= alphanumeric[:-1] & (kinds[1:] & _IS_STOP > 0)
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(cuts, data), np.searchsorted(cuts, borders)

@@ -32,7 +32,7 @@ BY_WORD, BY_BYTE = (
     Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
 )
 FRAGMENTS = [*"aQq's 7.,!(\n\x0b\0é茶😀Σ\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}"]
-FRAGMENTS += ["the", "<|endoftext|>", "  "]
+FRAGMENTS += ["the", "<|endoftext|>", "  ", " Über", "ß", "\tЖЁлтый", "İ", "×", "÷"]
 
 
 def plain_pieces(docs, capacity) -> list[tuple]:
@@ -73,6 +73,7 @@ def tokenizers(request):
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encoder = tokenizing.Encoder(tokenizer.to_str())
     assert encoder.cuts_texts == (request.param != "prefixed")
+    assert bool(encoder.plain_words) == (request.param == "words")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokenizing, "REMEMBERED_CHUNKS", 50)
         yield tokenizer, encoder
