@@ -1,16 +1,19 @@
 """Joins that stay evenly spread when one key holds a large share of the rows.
 
-A side is broadcast only if its number of rows allows, and the result is the same either way. That
-side is counted, and so should be a written table, unless the caller knows it has ``at_most`` rows.
+A side is broadcast only if its rows and its bytes allow, and the result is the same either way.
+That side is measured, and so should be a written table, unless all its columns have a fixed width
+and the caller knows that it has ``at_most`` rows.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# A table of a few short columns is broadcast up to this many rows.
+# A table is broadcast up to this many rows, and this many bytes in its texts, arrays and maps.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 2**20
 
 # A Bloom filter has at most this many 64-bit cells, however many keys it holds.
 FILTER_CELLS = 2**20
@@ -86,4 +89,28 @@ def bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def _is_small(table: DataFrame, at_most: int | None) -> bool:
-    return (table.count() if at_most is None else at_most) <= BROADCAST_ROWS
+    if at_most is not None and at_most > BROADCAST_ROWS:
+        return False
+    numbered = table.toDF(*(f"column_{number}" for number in range(len(table.columns))))
+    widths = [each for field in numbered.schema for each in _widths(field.name, field.dataType)]
+    if not widths:
+        return at_most is not None or table.count() <= BROADCAST_ROWS
+    rows, size = numbered.agg(F.count("*"), F.sum(sum(widths))).first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
+def _widths(value: Column | str, kind: DataType) -> list[Column]:
+    """The bytes of each part of a value whose width is not fixed. A null has none."""
+    value, nothing = F.col(value) if isinstance(value, str) else value, F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return [F.coalesce(F.octet_length(value), nothing)]
+        case StructType():
+            return [each for field in kind for each in _widths(value[field.name], field.dataType)]
+        case ArrayType(elementType=inner):
+            total = F.aggregate(value, nothing, lambda n, one: sum(_widths(one, inner), n + 8))
+            return [F.coalesce(total, nothing)]
+        case MapType():
+            keys = _widths(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _widths(F.map_values(value), ArrayType(kind.valueType))
+    return []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagepivot.operators import skew
 from pagepivot.operators.running import running_total
 from pagepivot.runtime import configured, working_tables
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 EVERY_PARTITION = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -36,6 +36,27 @@ def test_a_salted_join_spreads_a_hot_key(spark, rows, table):
     assert len({task for key, *_, task in found if key == 0}) > 4
 
 
+@pytest.mark.parametrize("at_most", [None, 4])
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('x', width)",
+        "binary(repeat('x', width))",
+        "sequence(1, width DIV 8)",
+        "named_struct('a.b', array(NULL, repeat('x', width)), 'c', string(NULL))",
+        "map(1, repeat('x', width))",
+    ],
+)
+def test_few_rows_are_broadcast_only_if_they_are_narrow(spark, rows, monkeypatch, value, at_most):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)
+    for width, is_broadcast in (16, True), (800, False):
+        few = spark.range(4, numPartitions=1).withColumn("width", F.lit(width))
+        few = few.selectExpr("id AS key", f"IF(id > 0, {value}, NULL) AS value")
+        with configured(spark, EVERY_PARTITION):
+            joined = skew.lookup(rows, few, ["key"], "id", at_most=at_most)
+            assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_filters_behind_a_crowded_bloom_filter_are_exact(rows, table):
     keys = table.select("key")
     assert tuples(skew.rows_among(rows, keys)) == tuples(rows.join(keys, "key", "left_semi"))
