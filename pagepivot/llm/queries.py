@@ -17,7 +17,7 @@ from pagepivot.llm.packing import document_pieces, pack_pieces
 from pagepivot.llm.periods import find_runs
 from pagepivot.llm.pseudonyms import pseudonymize
 from pagepivot.llm.sharding import assign_shards
-from pagepivot.llm.spelling import group_variants, word_occurrences
+from pagepivot.llm.spelling import MIN_LENGTH, group_variants, word_occurrences
 from pagepivot.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
 from pagepivot.sources.inputs import input_path
 
@@ -159,7 +159,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus's words, each with the commoner spelling that it is a variant of."""
-    return group_variants(word_occurrences(read_table(spark, folder, "documents")))
+    return group_variants(word_occurrences(read_table(spark, folder, "documents"), MIN_LENGTH))
 
 
 def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:

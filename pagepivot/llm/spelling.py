@@ -5,7 +5,7 @@ with one position skipped, or opened for an insertion, is a pair of integers, an
 edit apart exactly if they share such a pair. Words meet by pair; no two are ever compared.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepivot.llm.expressions import indexes, lower_ascii
@@ -14,24 +14,31 @@ from pagepivot.operators.graphs import follow_to_roots
 from pagepivot.operators.skew import lookup
 from pagepivot.runtime import Keep, materialize, working_tables
 
-# A run of ASCII letters and of the letter block of Latin-1.
-LETTERS = r"[A-Za-z\xC0-\xFF]+"
+# An ASCII letter, or a character of the letter block of Latin-1.
+LETTER = r"[A-Za-z\xC0-\xFF]"
+
+# Shorter words are too often one edit apart by chance.
+MIN_LENGTH = 5
 
 # The two tries are branches of one, under these first characters.
 _FORWARD, _REVERSED = ">", "<"
 
 
-def word_occurrences(docs: DataFrame, pattern: str = LETTERS) -> DataFrame:
-    """A row of ``doc_id`` and ``word`` per match in each whole ``text``, with A-Z in lower case.
+def word_occurrences(docs: DataFrame, min_length: int = 1, letter: str = LETTER) -> DataFrame:
+    """A row of ``doc_id`` and ``word`` per run of ``min_length`` or more letters in each ``text``.
 
-    Null and empty texts have no words, repeated rows count again, and other columns are ignored.
+    A-Z are put in lower case. Null and empty texts have no words, long ones are read whole,
+    repeated rows count again, and other columns are ignored.
     """
-    matches = F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word")
-    return docs.select("doc_id", matches).withColumn("word", lower_ascii(F.col("word")))
+    runs = F.regexp_extract_all("text", F.lit(f"{letter}{{{min_length},}}"), 0)
+    word = F.col("word")
+    is_ascii = F.octet_length(word) == F.length(word)
+    lowered = F.when(is_ascii, F.lower(word)).otherwise(lower_ascii(word))
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
 def group_variants(
-    occurrences: DataFrame, min_length: int = 5, min_count: int = 3, ratio: float = 2
+    occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 3, ratio: float = 2
 ) -> DataFrame:
     """Lead each ``word`` of ``occurrences`` to the commoner spelling that it is a variant of.
 
@@ -52,22 +59,22 @@ def group_variants(
             .where(F.when(F.col("n") >= min_count, F.length("word") >= min_length))
         )
         total = counted.count()
-        words = keep(_in_tries(counted, keep))
-        form = F.when(F.col("best.n") >= ratio * F.col("n"), F.col("best"))
-        judged = keep(
-            words.select("node", "word", "n")
-            .join(_neighbourhoods(words), "node", "left")
-            .withColumns({"parent": -form["order"], "form_n": form["n"]})
-            .drop("best")
+        in_order = counted.orderBy(F.desc("n"), "word")
+        words = keep(in_order.select(F.monotonically_increasing_id().alias("node"), "word", "n"))
+        near = keep(_neighbourhoods(_in_tries(words, keep)))
+        commonest = words.toDF("best", "form", "form_n")
+        variants = keep(
+            lookup(words.join(near, "node"), commonest, ["best"], "node", at_most=total)
+            .where(F.col("form_n") >= ratio * F.col("n"))
+            .selectExpr("node", "best AS parent", "form", "form_n")
         )
-        variants = judged.where("parent IS NOT NULL").select("node", "parent")
-        named = variants.join(follow_to_roots(variants, keep), "node")
-        named = named.withColumnRenamed("root", "top")
-        for key, name in ("parent", "form"), ("top", "root"):
-            names = words.select("node", "word").toDF(key, name)
-            named = lookup(named, names, [key], "node", at_most=total)
+        tops = follow_to_roots(variants, keep).selectExpr("node", "root AS top")
+        names = words.selectExpr("node AS top", "word AS root")
         return materialize(
-            judged.join(named, "node", "left").selectExpr(
+            words.join(near, "node", "left")
+            .join(variants, "node", "left")
+            .join(lookup(tops, names, ["top"], "node", at_most=total), "node", "left")
+            .selectExpr(
                 "word",
                 "form",
                 "coalesce(root, word) AS root",
@@ -78,56 +85,51 @@ def group_variants(
         )
 
 
-def _in_tries(counted: DataFrame, keep: Keep) -> DataFrame:
-    """Give each word a ``node`` in code point order, and number its ``prefixes``, ``suffixes``.
+def _in_tries(words: DataFrame, keep: Keep) -> DataFrame:
+    """Each word's ``node`` and ``letters``, and the numbers of its ``prefixes`` and ``suffixes``.
 
     Both lists go by length from 0, and may end where no other word shares them.
     """
-    sides = F.expr(f"explode(array('{_FORWARD}' || word, '{_REVERSED}' || reverse(word)))")
-    numbered = keep(number_nodes(counted.withColumn("string", sides), keep))
+    sides = f"explode(array('{_FORWARD}' || word, '{_REVERSED}' || reverse(word))) AS string"
+    numbered = keep(number_nodes(words.selectExpr("node", sides), keep))
     is_forward = F.col("string").startswith(_FORWARD)
     return (
         numbered.where(is_forward)
-        .selectExpr("word", "n", "place AS node", "nodes AS prefixes")
-        .join(numbered.where(~is_forward).selectExpr("word", "nodes AS suffixes"), "word")
+        .selectExpr("node", "split(substr(string, 2), '') AS letters", "nodes AS prefixes")
+        .join(numbered.where(~is_forward).selectExpr("node", "nodes AS suffixes"), "node")
     )
 
 
 def _neighbourhoods(words: DataFrame) -> DataFrame:
     """For each ``node``, its number of near words, and the ``best`` of them and itself.
 
-    The words of one pair differ in a single code point, so there is at most one for each letter of
-    the alphabet, and one that has none there.
+    Nodes rise from the commonest word to the rarest, so the best is the smallest. The words of one
+    pair differ in a single code point, so there is at most one for each letter of the alphabet, and
+    one that has none there.
     """
-
-    def pairs(skipped: int) -> Column:
-        rest = F.size("letters") - skipped
-
-        def pair(at: Column) -> Column:
+    rest = F.size("letters") - F.col("skipped")
+    first, stop = rest + 1 - F.size("suffixes"), F.least(F.size("prefixes"), rest + 1)
+    pairs = (
+        words.withColumn("skipped", F.expr("explode(array(0, 1))"))
+        .withColumn("at", F.explode(indexes(F.greatest(first, F.lit(0)), stop)))
+        .selectExpr(
+            "node",
+            "prefixes[at] AS prefix",
+            "suffixes[size(letters) - skipped - at] AS suffix",
+            "skipped = 0 AS is_whole",
             # Skipping any letter of a run gives the same word, so only the first stands for it.
-            first_of_run = ~F.get("letters", at).eqNullSafe(F.get("letters", at - 1))
-            return F.struct(
-                F.col("prefixes")[at].alias("prefix"),
-                F.col("suffixes")[rest - at].alias("suffix"),
-                F.lit(skipped == 0).alias("is_whole"),
-                (first_of_run & F.lit(skipped == 1)).alias("shortens"),
-            )
-
-        first, stop = rest + 1 - F.size("suffixes"), F.least(F.size("prefixes"), rest + 1)
-        return F.transform(indexes(F.greatest(first, F.lit(0)), stop), pair)
-
+            "skipped = 1 AND NOT get(letters, at) <=> get(letters, at - 1) AS shortens",
+        )
+    )
     same_pair = Window.partitionBy("prefix", "suffix")
     kinds = "is_whole", "shortens", "NOT is_whole"
     shorter, longer, replaced = (F.count_if(F.expr(kind)).over(same_pair) for kind in kinds)
     near = F.when(F.col("is_whole"), longer).otherwise(
         replaced - 1 + F.col("shortens").cast("int") * shorter
     )
-    best = F.max(F.struct("n", (-F.col("node")).alias("order"))).over(same_pair)
     return (
-        words.withColumn("letters", F.split("word", ""))
-        .select("node", "n", F.inline(F.concat(pairs(0), pairs(1))))
-        .select("node", near.alias("near"), best.alias("best"))
+        pairs.select("node", near.alias("near"), F.min("node").over(same_pair).alias("best"))
         .where("near > 0")
         .groupBy("node")
-        .agg(F.sum("near").alias("n_near"), F.max("best").alias("best"))
+        .agg(F.sum("near").alias("n_near"), F.min("best").alias("best"))
     )

@@ -5,16 +5,17 @@ ranges share also begins the later range's first string, so the small trie of th
 numbered beforehand and the ranges adopt its numbers. Nothing is hashed.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import count, islice, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 from math import ceil
-from os.path import commonprefix
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepivot.llm.buffers import lists, offsets_of, ranges
 from pagepivot.runtime import Keep
 
 # A task holds strings of about this many code points at a time.
@@ -28,15 +29,14 @@ class Path(NamedTuple):
     """A string, and the node of each of its non-empty prefixes."""
 
     string: str
-    nodes: list[int]
+    nodes: np.ndarray
 
 
 def number_nodes(strings: DataFrame, keep: Keep) -> DataFrame:
-    """Add ``place`` and ``nodes`` to each distinct, non-null ``string``.
+    """Add ``nodes`` to each distinct, non-null ``string``.
 
-    Places rise in code point order. ``nodes`` numbers the string's prefixes of length 1, 2, ...,
-    and two prefixes get one number exactly if they are equal. It may stop early, but only at a
-    prefix that no other string has.
+    That numbers the string's prefixes of length 1, 2, ..., and two prefixes get one number exactly
+    if they are equal. It may stop early, but only at a prefix that no other string has.
     """
     letters = strings.agg(F.sum(F.length("string"))).first()[0] or 0
     tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -44,31 +44,51 @@ def number_nodes(strings: DataFrame, keep: Keep) -> DataFrame:
     # Range bounds come from a sample. Once they are written, every later read sees the same ones.
     in_ranges = keep(in_ranges.withColumn("range_no", F.spark_partition_id()))
     firsts = dict(sorted(in_ranges.groupBy("range_no").agg(F.min("string")).collect()))
-    nothing = Path("", [])
-    bounds = dict(zip(firsts, pairwise([*_walk(firsts.values(), nothing, nothing, 0), nothing])))
+    upper = _Trie(starts := [*firsts.values(), ""])
+    paths = [Path(string, upper.path(row)) for row, string in enumerate(starts)]
+    bounds = dict(zip(firsts, pairwise(paths)))
 
     def number(rows: pa.Table) -> pa.Table:
         range_no = rows["range_no"][0].as_py()
-        (own, following), base = bounds[range_no], range_no + 1 << _RANGE_BITS
+        own, following = bounds[range_no]
         rows = rows.drop_columns("range_no").sort_by("string")
-        paths = [own, *_walk(rows["string"].to_pylist(), own, following, base), following]
-        common = [_in_common(left.string, right) for left, right in pairwise(paths)]
-        shared = [path.nodes[: max(sides)] for path, sides in zip(paths[1:], pairwise(common))]
-        rows = rows.append_column("place", pa.array(range(base, base + len(rows))))
-        return rows.append_column("nodes", pa.array(shared, pa.list_(pa.int64())))
-
-    added = {"place": F.lit(None).cast("long"), "nodes": F.lit(None).cast("array<long>")}
-    columns = in_ranges.drop("range_no").withColumns(added).schema
+        trie = _Trie([*rows["string"].to_pylist(), following.string])
+        numbers = np.arange(len(trie.nodes)) + (range_no + 1 << _RANGE_BITS)
+        numbers[trie.path(0)], numbers[trie.path(len(rows))] = own.nodes, following.nodes
+        shared = np.maximum(trie.inherited[:-1], trie.inherited[1:])
+        shared[0] = len(own.string)
+        nodes = numbers[trie.nodes[ranges(trie.borders[:-2], shared)]]
+        return rows.append_column("nodes", lists(offsets_of(shared), nodes))
+
+    columns = in_ranges.drop("range_no").withColumn("nodes", F.lit(None).cast("array<long>")).schema
     return in_ranges.groupBy("range_no").applyInArrow(number, columns)
 
 
-def _walk(ordered: Iterable[str], before: Path, after: Path, first_node: int) -> Iterator[Path]:
-    """The paths of sorted strings that lie between two whose paths are settled."""
-    unused, path = count(first_node), before
-    for string in ordered:
-        known = max((side.nodes[: _in_common(string, side)] for side in (path, after)), key=len)
-        yield (path := Path(string, [*known, *islice(unused, len(string) - len(known))]))
+class _Trie:
+    """The trie of sorted strings, with their letters laid end to end between ``borders``.
 
+    A string has ``inherited`` letters in common with the one before it. Each letter ends a prefix,
+    whose entry in ``nodes`` is the place of the first letter that ends the same prefix.
+    """
 
-def _in_common(string: str, path: Path) -> int:
-    return len(commonprefix([string, path.string]))
+    def __init__(self, strings: Sequence[str]):
+        letters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+        lengths = np.fromiter(map(len, strings), np.int64)
+        self.borders = offsets_of(lengths)
+        depths = ranges(np.zeros_like(lengths), lengths)
+
+        before = np.concatenate([[0], lengths[:-1]])
+        above = letters[np.arange(len(letters)) - np.repeat(before, lengths)]
+        differs, rows = letters != above, np.repeat(np.arange(len(lengths)), lengths)
+        self.inherited = np.minimum(before, lengths)
+        np.minimum.at(self.inherited, rows[differs], depths[differs])
+
+        # Level by level, the letters of one node follow each other.
+        by_level = np.argsort(depths, kind="stable")
+        opens = (depths >= self.inherited[rows])[by_level]
+        self.nodes = np.empty_like(by_level)
+        self.nodes[by_level] = by_level[opens][np.cumsum(opens) - 1]
+
+    def path(self, row: int) -> np.ndarray:
+        """The nodes of one string."""
+        return self.nodes[self.borders[row] : self.borders[row + 1]]

@@ -10,7 +10,7 @@ from pagepivot.llm import tries
 from pagepivot.llm.queries import spelling_variants
 from pagepivot.llm.spelling import group_variants, word_occurrences
 from pagepivot.operators import skew
-from pagepivot.runtime import materialize
+from pagepivot.runtime import configured, materialize
 from tests.llm.support import stated_in_sql, table
 from tests.support import assert_same_rows, records, tuples
 
@@ -52,7 +52,7 @@ def test_shared_prefixes_have_one_number_across_ranges(spark, monkeypatch):
     chance = random.Random(0)
     strings = {"".join(chance.choices("aab😀", k=chance.randrange(9))) for _ in range(400)}
     found = records(tries.number_nodes(table(spark, "string string", zip(strings)), materialize))
-    assert [string for _, string in tuples(found, "place", "string")] == sorted(strings)
+    assert tuples(found, "string") == sorted(zip(strings))
 
     numbers = defaultdict(set)
     holders = Counter(string[:n] for string in strings for n in range(1, len(string) + 1))
@@ -91,6 +91,23 @@ def test_odd_texts_ties_and_very_long_words(spark):
     ]
 
 
+def test_tied_forms_go_by_code_point_across_tasks(spark):
+    # In UTF-16 the emoji would come before the wide letter.
+    endings = {"😀": 6, "ｚ": 6, "a": 3}
+    counts = Counter({f"{n:03}" * 2 + end: k for n in range(200) for end, k in endings.items()})
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = tuples(group_variants(table(spark, "word string", zip(counts.elements()))))
+    assert found == plain_variants(counts)
+    assert {form[-1] for _, form, *_ in found if form} == {"ｚ"}
+
+
+def test_a_least_length_leaves_out_only_the_shorter_runs(spark):
+    docs = table(spark, COLUMNS, [(1, "four FIVES ab-cdef Éclair ÀBCD İstanbul")])
+    long = [row for row in tuples(word_occurrences(docs)) if len(row[1]) >= 5]
+    assert tuples(word_occurrences(docs, 5)) == long
+    assert [word for _, word in long] == ["fives", "stanbul", "Éclair"]
+
+
 def test_no_words_and_a_ratio_that_allows_cycles(spark):
     nothing = word_occurrences(table(spark, COLUMNS, []))
     assert group_variants(nothing).isEmpty()
