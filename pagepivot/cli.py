@@ -54,7 +54,7 @@ _OPTIONS = {
     "all": {"action": "store_true", "help": "export every snapshot, not only each page's newest"},
     "strict": {"action": "store_true", "help": "fail on a snapshot that is already loaded"},
     "file-mb": {"type": int, "default": TARGET_FILE_BYTES // 2**20, "help": "target file size"},
-    "buckets": {"type": int, "default": Table.buckets, "help": "hash buckets, a power of two"},
+    "buckets": {"type": int, "help": "hash buckets, a power of two; by default as many as before"},
     "logs": {"help": "the report job's output folder, to publish its two logs as well"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "settings": {"help": "JSON file with 'crawl', 'report' and 'database' settings"},

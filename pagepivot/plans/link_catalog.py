@@ -9,7 +9,6 @@ from pagepivot.runtime import scratch_scope
 from pagepivot.schemas import NUMBER, SNAPSHOT, TEXT, schema
 from pagepivot.sources.folding import FoldedTable
 from pagepivot.sources.selections import Selection, select_keys
-from pagepivot.sources.store import Table
 
 CATALOG = schema(
     link=TEXT,
@@ -22,7 +21,7 @@ CATALOG = schema(
 )
 
 
-def catalog_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> FoldedTable:
+def catalog_table(spark: SparkSession, location: str, buckets: int | None = None) -> FoldedTable:
     """The catalog stored at ``location``, in so many hash ``buckets`` of links."""
     return FoldedTable(spark, location, CATALOG, ["link"], buckets=buckets, fold=_combine)
 

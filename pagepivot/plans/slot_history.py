@@ -15,7 +15,6 @@ from pagepivot.operators.windows import so_far
 from pagepivot.runtime import materialize, scratch_scope
 from pagepivot.schemas import NUMBER, POSITION, SNAPSHOT, TEXT, schema
 from pagepivot.sources.selections import Selection, select_keys
-from pagepivot.sources.store import Table
 from pagepivot.sources.versions import VersionTable
 
 SLOT = ["url", *POSITION]
@@ -31,7 +30,7 @@ SLOT_HISTORY = schema(
 )
 
 
-def history_table(spark: SparkSession, location: str, buckets: int = Table.buckets) -> VersionTable:
+def history_table(spark: SparkSession, location: str, buckets: int | None = None) -> VersionTable:
     """The slot history stored at ``location``, its open versions in so many ``buckets``."""
     return VersionTable(spark, location, SLOT_HISTORY, SLOT, buckets)
 

@@ -5,12 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
-from pagepivot.sources.selections import Selection, bucket_count, bucket_name
-from pagepivot.sources.store import Table
+from pagepivot.sources.buckets import BucketedTable
+from pagepivot.sources.selections import Selection, bucket_count
 
 
 @dataclass
-class FoldedTable(Table):
+class FoldedTable(BucketedTable):
     """A table that is the ``fold`` of all rows ever merged into it, such as a sum or a maximum.
 
     A batch is folded on its own and appended, so it costs the same however large the table is.
@@ -34,7 +34,7 @@ class FoldedTable(Table):
         return keys.named_buckets(self._parts).union(unnumbered)
 
     def _bucket(self) -> Column:
-        return bucket_name(self.key[0], self.buckets)
+        return self._bucket_of(self.key[0])
 
     def _scan(self, slices: Collection[str] | None) -> DataFrame:
         return self.fold(super()._scan(slices)).select(*self.columns.names)

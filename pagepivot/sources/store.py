@@ -35,7 +35,7 @@ FEW_DAYS = 7
 Check = Callable[[DataFrame, DataFrame], object]
 
 _SUCCESS = "_SUCCESS"
-_ROWS, _REPLACED, _INPUTS, _CLEARED = "rows", "replaced", "inputs", "cleared"
+ROWS, _REPLACED, _INPUTS, _CLEARED = "rows", "replaced", "inputs", "cleared"
 
 
 @dataclass
@@ -99,7 +99,7 @@ class Table(PlainTable):
         self, rows: DataFrame, inputs: DataFrame | None = None, voided: DataFrame | None = None
     ) -> DataFrame:
         """Like :meth:`replace`, but reads nothing: only the keys in ``voided`` lose their rows."""
-        return self._commit({_ROWS: rows, _INPUTS: inputs, _REPLACED: voided})
+        return self._commit({ROWS: rows, _INPUTS: inputs, _REPLACED: voided})
 
     def replace(
         self, keys: Selection, rows: DataFrame, inputs: DataFrame | None = None
@@ -108,8 +108,8 @@ class Table(PlainTable):
 
         The snapshots in ``inputs`` are recorded by the same write, for :meth:`inputs`.
         """
-        parts, slices = {_ROWS: rows, _INPUTS: inputs}, self._slices(keys)
-        if earlier := self._folders(_ROWS, slices):
+        parts, slices = {ROWS: rows, _INPUTS: inputs}, self._slices(keys)
+        if earlier := self._folders(ROWS, slices):
             stored = self._load(earlier, self.columns).select(*self.key)
             parts[_REPLACED] = keys.restrict(stored, self.key, distinct=True)
         few_days = self.hour in self.key and slices is not None and len(slices) <= FEW_DAYS
@@ -125,7 +125,7 @@ class Table(PlainTable):
 
     def compact(self, slices: Collection[str] | None = None, check: Check | None = None) -> None:
         """Rewrite some slices, or all. Later reads no longer touch their earlier folders."""
-        parts = {_ROWS: self._scan(slices), _INPUTS: self._inputs(slices).distinct()}
+        parts = {ROWS: self._scan(slices), _INPUTS: self._inputs(slices).distinct()}
         self._commit(parts, cleared=list(slices or self._parts), check=check)
 
     def changed_slices(self) -> list[str]:
@@ -178,7 +178,7 @@ class Table(PlainTable):
         return key_bucket(self.key[0], self.buckets).cast("string")
 
     def _scan(self, slices: Collection[str] | None) -> DataFrame:
-        rows = self._load(self._folders(_ROWS, slices), self.columns)
+        rows = self._load(self._folders(ROWS, slices), self.columns)
         if replacements := self._folders(_REPLACED, slices, catch_up=False):
             void = self._load(replacements, self.columns)
             same_key = [rows[column] == void[column] for column in self.key]
@@ -196,7 +196,7 @@ class Table(PlainTable):
         cleared: Collection[str] = (),
         check: Check | None = None,
     ) -> DataFrame:
-        kept = {_ROWS: self.columns.names, _INPUTS: self.input_columns.names, _REPLACED: self.key}
+        kept = {ROWS: self.columns.names, _INPUTS: self.input_columns.names, _REPLACED: self.key}
         tagged = [
             rows.select(*kept[part], F.lit(part).alias("part"), self._slice_of(part).alias("slice"))
             for part, rows in parts.items()
@@ -213,7 +213,7 @@ class Table(PlainTable):
         writer.partitionBy("part", "slice").parquet(self._root.reserve(commit))
         if cleared:
             if check:
-                draft = self._load([self._root / commit], self.columns).where(f"part = '{_ROWS}'")
+                draft = self._load([self._root / commit], self.columns).where(f"part = '{ROWS}'")
                 check(self._scan(cleared), draft.select(*self.columns.names))
             for name in cleared:
                 self._root.mark(f"{commit}/part={_CLEARED}/slice={name}/_CLEARED")
@@ -224,9 +224,9 @@ class Table(PlainTable):
             raise RuntimeError(f"the output committer left no {_SUCCESS} marker in {self.location}")
         touched = {name: held for name, held in self._parts.items() if number in held}
         written = [
-            self._folder(number, _ROWS, name)
+            self._folder(number, ROWS, name)
             for name, held in touched.items()
-            if _ROWS in held[number]
+            if ROWS in held[number]
         ]
         scattered = [name for name, held in touched.items() if len(held) > self.compact_after]
         if scattered and self.key:
@@ -285,7 +285,7 @@ def has_commits(spark: SparkSession, location: str) -> bool:
 
 def written_rows(location: str) -> str:
     """A pattern for the folders of all rows ever written to a table, replaced since or not."""
-    return f"{location}/commit_no=*/part={_ROWS}"
+    return f"{location}/commit_no=*/part={ROWS}"
 
 
 def open_table(spark: SparkSession, location: str, columns: StructType) -> PlainTable:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagepivot.schemas import TEXT, schema
-from pagepivot.sources.selections import Selection, bucket_count, bucket_name, day_column, is_day
-from pagepivot.sources.store import Table
+from pagepivot.sources.buckets import BucketedTable
+from pagepivot.sources.selections import Selection, bucket_count, day_column, is_day
 
 
-class VersionTable(Table):
+class VersionTable(BucketedTable):
     """Rows of pages, each ``valid_from`` one hour and either ``valid_to`` another or still open.
 
     A version that has ended lies on the *shelf* of the day on which it did. An open one lies in one
@@ -26,7 +26,7 @@ class VersionTable(Table):
         location: str,
         columns: StructType,
         key: Sequence[str],
-        buckets: int = Table.buckets,
+        buckets: int | None = None,
     ):
         shelved = schema(columns, shelf=TEXT)
         super().__init__(spark, location, shelved, ["shelf", *key, "valid_from"], buckets=buckets)
@@ -47,7 +47,7 @@ class VersionTable(Table):
 
     def revise(self, withdrawn: DataFrame, added: DataFrame, inputs: DataFrame) -> None:
         """In one write, give up some versions from :meth:`within_reach`, and add others."""
-        when_open = F.when(F.isnull("valid_to"), bucket_name("url", self.buckets))
+        when_open = F.when(F.isnull("valid_to"), self._bucket_of("url"))
         shelved = added.withColumn("shelf", when_open.otherwise(day_column("valid_to")))
         self.append(shelved, inputs, voided=withdrawn)
 

@@ -108,7 +108,7 @@ class RegionAlerts:
     """One alert per page and region that no rule names."""
 
     def __init__(
-        self, spark: SparkSession, output: str, rules: DataFrame, buckets: int = Table.buckets
+        self, spark: SparkSession, output: str, rules: DataFrame, buckets: int | None = None
     ):
         location, key = f"{output}/region_alerts", ["url", "group_lv1"]
         self.table = FoldedTable(
@@ -138,7 +138,7 @@ class RegionAlerts:
 class CurrentLinks:
     """The links of each page's newest reported snapshot."""
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = Table.buckets):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         location = f"{output}/current_links"
         self._table = FoldedTable(
             spark, location, CURRENT_LINKS, ["url"], buckets=buckets, fold=self._newest
