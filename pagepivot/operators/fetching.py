@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.functions.markup import has_link_text, page_leaves
+from pagepivot.functions.markup import has_link_text, leaves_of_versions, page_leaves
 from pagepivot.functions.paths import last_tag
 from pagepivot.operators.extract import explode_paths, stamp_hour
 from pagepivot.runtime import materialize
@@ -34,10 +34,11 @@ def expandable_paths(captures: DataFrame, settings: CrawlSettings = CrawlSetting
 
 def revealed_paths(captures: DataFrame, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
     """The leaves that hovering ``revealed``, and those that are ``gone`` after it."""
-    passes = captures.dropna(subset=["html", "html_before_hover"]).select(
-        "capture_id",
-        page_leaves("html_before_hover", settings.dropped_tags).alias("before"),
-        page_leaves("html", settings.dropped_tags).alias("after"),
+    leaves = leaves_of_versions(["html_before_hover", "html"], settings.dropped_tags)
+    passes = (
+        captures.dropna(subset=["html", "html_before_hover"])
+        .select("capture_id", leaves.alias("leaves"))
+        .selectExpr("capture_id", "leaves[0] AS before", "leaves[1] AS after")
     )
     differences = passes.select(
         "capture_id",
