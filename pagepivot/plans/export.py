@@ -1,7 +1,8 @@
 """Keeping CSV files equal to the report while its snapshots are added, revised or withdrawn.
 
-A snapshot's branch has one file, whose name never changes. So a revision replaces two files at most
-and reads none, and a run that is stopped or repeated needs no record of how far it got.
+A snapshot's branch lies in one file, which it shares with other pages of its hour, so the number of
+files does not grow with the pages. That file's name never changes, and a run that is stopped or
+repeated needs no record of how far it got. A folder takes one writer at a time.
 """
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,24 @@ from pagepivot.sources.selections import select_keys
 
 
 def refresh_export(
-    report: DataFrame, snapshots: DataFrame, folder: str, menu_class: str = MENU_CLASS
+    report: DataFrame,
+    snapshots: DataFrame,
+    folder: str,
+    menu_class: str = MENU_CLASS,
+    shared_files: int | None = csv_files.SHARED_FILES,
 ) -> int:
-    """Make the files of ``snapshots`` hold exactly the rows that ``report`` has of them.
+    """Make the export hold, of ``snapshots``, exactly the rows that ``report`` has of them.
 
-    A branch or snapshot without rows keeps only the header of a file that it had. The records are
-    read back and counted, and no other hour is opened. Returns the number of files with rows.
+    An hour's branch has up to ``shared_files`` files, or with ``None`` one per page. A file that
+    loses all its rows keeps only its header. The records are read back and counted, and no other
+    hour is opened. Returns the number of files that were written with rows.
     """
     branch = F.when(F.col("pivot_class") == menu_class, MENU_BRANCH).otherwise(MAIN_BRANCH)
     with scratch_scope(report.sparkSession):
         due = select_keys(snapshots)
         rows = due.restrict(report).withColumn("branch", branch)
-        files = csv_files.export_snapshots(rows, due.keys, folder)
-        records = csv_files.read_listed_files(csv_files.files_of(due.keys), folder)
+        files = csv_files.export_snapshots(rows, due.keys, folder, shared_files)
+        records = csv_files.read_exported_hours(due.keys, folder)
         check_counts(due, {"exported_rows": records}, {"exported_rows": rows})
     return files
 

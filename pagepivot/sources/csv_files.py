@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.hours import hour_number
 from pagepivot.operators.pivot import MAIN_BRANCH, MENU_BRANCH, with_branch
-from pagepivot.operators.skew import rows_among
-from pagepivot.runtime import local_frame
+from pagepivot.operators.skew import rows_among, rows_outside
+from pagepivot.runtime import local_frame, working_tables
 from pagepivot.schemas import ATTRIBUTES, POSITION, PUBLISHED_REPORT, REPORT, SNAPSHOT, TEXT, schema
 from pagepivot.settings import CrawlSettings
 from pagepivot.sources.files import Folder, write_files
+from pagepivot.sources.selections import key_bucket
 
 # RFC 4180 quoting. The line end is fixed because detecting it rewrites line breaks inside values.
 DIALECT = {
@@ -24,6 +25,10 @@ DIALECT = {
 # A file whose values may hold line breaks cannot be split, so dumps are written in pieces.
 ROWS_PER_FILE = 500_000
 
+# Where pages share files, those of one hour and branch are dealt out to this many by their address.
+SHARED_FILES = 8
+_SHARED = "pages"
+
 _RECORDS = schema(schema(branch=TEXT), REPORT)
 
 
@@ -70,9 +75,29 @@ def export_csv(menu_report: DataFrame, main_report: DataFrame, folder: str) -> i
     return export_snapshots(report, report.select(*SNAPSHOT).distinct(), folder)
 
 
-def export_snapshots(report: DataFrame, snapshots: DataFrame, folder: str) -> int:
-    """Make the files of ``snapshots`` hold the rows, if any, that ``report`` has by ``branch``."""
-    return replace_files(report.withColumn("path", file_path()), files_of(snapshots), folder)
+def export_snapshots(
+    report: DataFrame, snapshots: DataFrame, folder: str, shared_files: int | None = None
+) -> int:
+    """Make the export hold, of ``snapshots``, the rows, if any, that ``report`` has by ``branch``.
+
+    Each branch gets a file of its own, or else one of the ``shared_files`` of its hour and branch.
+    The rows that other snapshots have in a rewritten file are carried over. A snapshot that was
+    exported in another of these ways is taken out of the file that held it.
+    """
+    spark, snapshots = report.sparkSession, snapshots.select(*SNAPSHOT)
+    rows = report.select(*REPORT.names, file_path(shared_files=shared_files).alias("path"))
+    own_files = files_of(snapshots)
+    if not (hours := _hour_folders(own_files, folder)):
+        return replace_files(rows, own_files.limit(0), folder)
+
+    path = F.concat_ws("/", _hour_folder(), "file_name").alias("path")
+    with working_tables(spark) as keep:
+        # A copy, so that a repeated task does not read a file that has been replaced meanwhile.
+        held = keep(_read_records(spark, hours, f"{_SHARED}*").select(*REPORT.names, path))
+        holding = rows_among(held.select(*SNAPSHOT, "path").distinct(), snapshots).select("path")
+        rewritten = keep(holding.union(rows.select("path")).distinct())
+        others = rows_outside(rows_among(held, rewritten), snapshots)
+        return replace_files(rows.unionByName(others), rewritten.union(own_files), folder)
 
 
 def replace_files(rows: DataFrame, outdated: DataFrame, folder: str) -> int:
@@ -81,27 +106,31 @@ def replace_files(rows: DataFrame, outdated: DataFrame, folder: str) -> int:
     A ``path`` of ``outdated`` that gets no rows is left with its header, if that file exists. Rows
     stream from a sort into their files, so a file may be larger than a task's memory.
     """
-    record = F.concat(F.to_csv(F.struct(*PUBLISHED_REPORT.names), DIALECT), F.lit("\n"))
+    record = F.concat(F.concat_ws(",", *map(_quoted, PUBLISHED_REPORT.names)), F.lit("\n"))
     lines = (
-        rows.select("path", *POSITION, record.alias("content"))
+        rows.select("path", *SNAPSHOT, *POSITION, record.alias("content"))
         .unionByName(outdated.select("path"), allowMissingColumns=True)
         .repartition("path")
-        .sortWithinPartitions("path", *POSITION, "content")
+        .sortWithinPartitions("path", *SNAPSHOT, *POSITION, "content")
     )
     return write_files(lines, folder, header=",".join(PUBLISHED_REPORT.names) + "\n")
 
 
-def file_path(by_table: bool = False) -> Column:
-    """The file of a snapshot's ``branch``, if need be in a folder for its ``table_name``."""
-    stamp = F.col("insert_time")
-    hour = F.when(hour_number(stamp).isNotNull(), stamp).otherwise("undated")
+def file_path(by_table: bool = False, shared_files: int | None = None) -> Column:
+    """The file of a snapshot's ``branch``, if need be in a folder for its ``table_name``.
+
+    It is the snapshot's own, unless the pages of an hour are to lie in so many ``shared_files``.
+    """
     table = [F.concat(F.lit("table="), F.url_encode("table_name"))] if by_table else []
-    name = F.concat(F.sha2(F.to_json(F.array(*SNAPSHOT)), 256), F.lit("_"), "branch", F.lit(".csv"))
-    return F.concat_ws("/", hour, *table, name)
+    stem = F.sha2(F.to_json(F.array(*SNAPSHOT)), 256)
+    if shared_files:
+        stem = F.concat(F.lit(_SHARED), key_bucket("url", shared_files).cast("string"))
+    name = F.concat(stem, F.lit("_"), "branch", F.lit(".csv"))
+    return F.concat_ws("/", _hour_folder(), *table, name)
 
 
 def files_of(snapshots: DataFrame) -> DataFrame:
-    """The ``path`` of both files that each of ``snapshots`` can have."""
+    """The ``path`` of both files that each of ``snapshots`` can have to itself."""
     both = snapshots.withColumn("branch", F.explode(F.lit([MENU_BRANCH, MAIN_BRANCH])))
     return both.select(file_path().alias("path"))
 
@@ -115,19 +144,46 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_listed_files(files: DataFrame, folder: str) -> DataFrame:
     """:func:`read_csv_export` for the files whose ``path`` is listed. No other hour is opened."""
-    spark = files.sparkSession
-    hours = files.agg(F.collect_set(F.substring_index("path", "/", 1))).first()[0]
-    if not (hours := set(hours).intersection(Folder(spark, folder).glob("*"))):
-        return local_frame(spark, [], _RECORDS)
-    records = _read_records(spark, [f"{folder}/{hour}" for hour in hours])
+    records = _read_records(files.sparkSession, _hour_folders(files, folder))
     listed = files.select(F.substring_index("path", "/", -1).alias("file_name"))
     return rows_among(records, listed).drop("file_name")
 
 
-def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
-    rows = spark.read.options(**DIALECT).csv(
-        folders, PUBLISHED_REPORT, header=True, multiLine=True, recursiveFileLookup=True
-    )
+def read_exported_hours(snapshots: DataFrame, folder: str) -> DataFrame:
+    """:func:`read_csv_export` for the hours of ``snapshots``, without the folders per table."""
+    hours = _hour_folders(files_of(snapshots), folder)
+    records = _read_records(snapshots.sparkSession, hours, with_tables=False)
+    return records.drop("file_name")
+
+
+def _quoted(name: str) -> Column:
+    """A field as ``DIALECT`` has it, at a fraction of the cost of ``to_csv``."""
+    text, mark = F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit('"')
+    return F.concat(mark, F.replace(text, mark, F.lit('""')), mark)
+
+
+def _hour_folder() -> Column:
+    stamp = F.col("insert_time")
+    return F.when(hour_number(stamp).isNotNull(), stamp).otherwise("undated")
+
+
+def _hour_folders(files: DataFrame, folder: str) -> list[str]:
+    """Those folders of the hours in ``path`` that exist."""
+    if not (existing := Folder(files.sparkSession, folder).glob("*")):
+        return []
+    hours = files.agg(F.collect_set(F.substring_index("path", "/", 1))).first()[0]
+    return [f"{folder}/{hour}" for hour in set(hours).intersection(existing)]
+
+
+def _read_records(
+    spark: SparkSession, folders: list[str], names: str | None = None, with_tables: bool = True
+) -> DataFrame:
+    if not folders:
+        return local_frame(spark, [], schema(_RECORDS, file_name=TEXT))
+    reader = spark.read.options(**DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
+    rows = reader.csv(folders, PUBLISHED_REPORT, pathGlobFilter=names)
+    if not with_tables:
+        rows = rows.where(~F.col("_metadata.file_path").rlike(r"/table=[^/]*/[^/]*\z"))
     named = rows.select("*", "_metadata.file_name")
     branch = F.regexp_extract("file_name", r"_([a-z]+)\.csv\z", 1)
     return named.withColumn("branch", branch).select(*_RECORDS.names, "file_name").fillna("")

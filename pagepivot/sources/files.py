@@ -2,12 +2,13 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from itertools import chain, groupby
+from itertools import chain, groupby, islice, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,32 +82,44 @@ def write_files(pieces: DataFrame, location: str, header: str = "") -> int:
     folder = Folder(pieces.sparkSession, location)
     folder.create()
     address = quote(folder.location.replace("s3a:", "s3:", 1), safe="/:@")
+    drafts = f".drafts-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, root), filled = fs.FileSystem.from_uri(address), 0
-
-        def publish(target: str, contents: Iterable[bytes]) -> None:
-            parent = posixpath.dirname(target)
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            system.create_dir(parent)
-            try:
-                with system.open_output_stream(draft, buffer_size=2**16) as stream:
-                    stream.writelines(chain([header.encode()], contents))
-                system.move(draft, target)
-            except BaseException:
-                with suppress(OSError):
-                    system.delete_file(draft)
-                raise
-
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        (system, root), filled, waiting = fs.FileSystem.from_uri(address), 0, None
+
+        def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer | None]]:
+            paths = pc.run_end_encode(batch["path"])
+            borders = pairwise([0, *paths.run_ends.to_pylist()])
+            for path, (start, end) in zip(paths.values.to_pylist(), borders):
+                own = batch["content"][start:end].drop_null()
+                joined = pc.binary_join(
+                    pa.ListArray.from_arrays([0, len(own)], own), pa.scalar(b"", own.type)
+                )
+                yield path, joined[0].as_buffer() if len(own) else None
+
+        rows = chain.from_iterable(map(stretches, batches))
         for path, own in groupby(rows, key=lambda row: row[0]):
+            if waiting:
+                system.move(*waiting)
+            target, waiting = f"{root}/{path}", None
             contents = (content for _, content in own if content is not None)
-            if (first := next(contents, None)) is not None:
-                publish(f"{root}/{path}", chain([first], contents))
-                filled += 1
-            elif system.get_file_info(f"{root}/{path}").is_file:
-                publish(f"{root}/{path}", [])
-        yield pa.record_batch({"files": [filled]})
-
-    written = pieces.select("path", F.col("content").cast("binary")).mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+            first = list(islice(contents, 1))
+            if first or system.get_file_info(target).is_file:
+                draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
+                system.create_dir(posixpath.dirname(target))
+                with system.open_output_stream(draft, buffer_size=2**16) as stream:
+                    stream.writelines(chain([header.encode()], first, contents))
+                waiting, filled = [draft, target], filled + len(first)
+        last = pa.array([waiting], pa.list_(pa.string()))
+        yield pa.record_batch({"files": [filled], "waiting": last})
+
+    # To a task, input that breaks off looks like input that ends. So the last file of each task is
+    # known to be complete only once the job has succeeded.
+    with new_folder(pieces.sparkSession, folder / drafts):
+        encoded = pieces.select("path", F.col("content").cast("binary"))
+        tasks = encoded.mapInArrow(write, "files long, waiting array<string>").collect()
+        system, _ = fs.FileSystem.from_uri(address)
+        for task in tasks:
+            if task.waiting:
+                system.move(*task.waiting)
+    return sum(task.files for task in tasks)
