@@ -3,10 +3,12 @@
 A region is described by two sets, its ``structure`` and its ``content``. Regions that agree in both
 are one case from the start. Cases that land in the same MinHash bucket are compared with that
 bucket's commonest cases. The commonest of those that match none lead the next round, in which the
-whole bucket takes part again, until none is left over. The matches are chained into clusters.
+whole bucket takes part again. Once a round fails to halve the leftovers they all lead at once, and
+find their matches in the bucket through their rarest content. Matches are chained into clusters.
 """
 
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pagepivot.functions.links import link_kind, link_target
 from pagepivot.functions.paths import last_tag, shape
 from pagepivot.operators.classify import RuleBook, classify
 from pagepivot.operators.graphs import connected_components
-from pagepivot.operators.skew import salted_join
+from pagepivot.operators.skew import lookup, salted_join
 from pagepivot.runtime import materialize
 
 # A band has two hashes of the structure and one of the content. Two cases with 80% of their
@@ -25,6 +27,7 @@ BANDS = 12
 LEADERS_PER_ROUND = 32
 
 _REGION = ["url", "group_lv1"]
+_CASE = ["node", "structure", "content"]
 
 
 def cluster_unnamed_regions(
@@ -38,7 +41,7 @@ def cluster_unnamed_regions(
     """
     unmatched = classify(attributes, book).where("branch = 'unmatched'")
     regions = materialize(_generalize(materialize(_describe(unmatched))))
-    cases = regions.groupBy("node", "structure", "content").agg(F.count("*").alias("weight"))
+    cases = regions.groupBy(*_CASE).agg(F.count("*").alias("weight"))
     components = connected_components(_alike(cases, min_structure, min_content))
     members = materialize(
         salted_join(regions, components, ["node"], "url", "left").withColumn(
@@ -123,30 +126,81 @@ def _labelled(label: str, values: Column) -> Column:
 def _alike(cases: DataFrame, min_structure: float, min_content: float) -> DataFrame:
     """Pairs of a case and a leader of one of its buckets that it matches."""
 
-    def reaches(name: str, leader: Column, share: float) -> Column:
-        both = F.size(F.array_intersect(name, leader[name]))
-        return both >= share * F.size(F.array_union(name, leader[name]))
-
     def matches(leader: Column) -> Column:
-        return reaches("structure", leader, min_structure) & reaches("content", leader, min_content)
+        return _matches(leader, min_structure, min_content)
 
     commonest = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
     bucketed = cases.withColumns({"bucket": F.explode(_buckets()), "is_led": F.lit(False)})
-    bucketed, rounds = materialize(bucketed), []
-    while not (rounds and bucketed.where("NOT is_led").isEmpty()):
+    bucketed, pairs = materialize(bucketed), []
+    before, left_over = inf, bucketed.count()
+    while not pairs or 0 < 2 * left_over <= before:
         leaders = (
             bucketed.where("NOT is_led")
             .withColumn("place", F.row_number().over(commonest))
             .where(F.col("place") <= LEADERS_PER_ROUND)
             .groupBy("bucket")
-            .agg(F.collect_list(F.struct("node", "structure", "content")).alias("leaders"))
+            .agg(F.collect_list(F.struct(*_CASE)).alias("leaders"))
         )
         tried = salted_join(bucketed, leaders, ["bucket"], "node")
         matched = F.filter("leaders", matches)["node"].alias("matched")
-        rounds.append(materialize(tried.select(*bucketed.columns, matched)))
+        outcome = materialize(tried.select(*bucketed.columns, matched))
+        pairs.append(outcome.select("node", F.explode("matched").alias("leader")))
         is_led = F.expr("is_led OR size(matched) > 0")
-        bucketed = rounds[-1].withColumn("is_led", is_led).drop("matched")
-    return reduce(DataFrame.union, rounds).select("node", F.explode("matched").alias("leader"))
+        bucketed = outcome.withColumn("is_led", is_led).drop("matched")
+        before, left_over = left_over, bucketed.where("NOT is_led").count()
+    if left_over:
+        pairs.append(_led_by_leftovers(bucketed, min_structure, min_content))
+    return reduce(DataFrame.union, pairs)
+
+
+def _led_by_leftovers(bucketed: DataFrame, min_structure: float, min_content: float) -> DataFrame:
+    """Every pair of a case and a leftover of one of its buckets that it matches.
+
+    With content ordered rarest first, the first trait that two matching cases share lies early in
+    both, since all that they share has to follow it. So they are joined on their early traits only,
+    and cases that have nothing but a commonplace in common never meet.
+    """
+    cases = materialize(
+        bucketed.groupBy(*_CASE).agg(F.collect_set(F.struct("bucket", "is_led")).alias("buckets"))
+    )
+    uses = cases.select("node", F.explode("content").alias("trait"))
+    holders = materialize(uses.groupBy("trait").agg(F.count("*").alias("holders")))
+    ordered = (
+        lookup(uses, holders, ["trait"], "node")
+        .groupBy("node")
+        .agg(F.expr("sort_array(collect_list(struct(holders, trait))).trait AS by_rarity"))
+    )
+    # An empty trait comes last, where cases meet that match without sharing any.
+    traits = F.array_append(F.coalesce("by_rarity", "content"), "")
+    early = (
+        cases.join(ordered, "node", "left")
+        .select(*cases.columns, F.posexplode(traits).alias("place", "trait"))
+        .withColumn("rest", F.size("content") - F.col("place"))
+        .where(F.col("rest") >= min_content * F.size("content"))
+        .select(*_CASE, "trait", "rest", F.inline("buckets"))
+    )
+    # Few bytes make many comparisons here, so the partitions must not be merged by size.
+    partitions = int(bucketed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    early = materialize(early).repartition(partitions, "bucket", "trait")
+    leaders = early.where("NOT is_led").select(
+        "bucket", "trait", F.struct(*_CASE, "rest").alias("leader")
+    )
+    most = F.least("rest", "leader.rest")
+    can_match = most >= min_content * (F.size("content") + F.size("leader.content") - most)
+    is_first_meeting = F.expr("is_led OR node > leader.node")
+    return (
+        early.join(leaders.hint("merge"), ["bucket", "trait"])
+        .where(is_first_meeting & can_match & _matches(F.col("leader"), min_structure, min_content))
+        .selectExpr("node", "leader.node AS leader")
+    )
+
+
+def _matches(leader: Column, min_structure: float, min_content: float) -> Column:
+    def reaches(name: str, share: float) -> Column:
+        both = F.size(F.array_intersect(name, leader[name]))
+        return both >= share * F.size(F.array_union(name, leader[name]))
+
+    return reaches("content", min_content) & reaches("structure", min_structure)
 
 
 def _buckets() -> Column:

@@ -1,5 +1,6 @@
 """Models beat simple guesses on held-out data, and see nothing that they should not."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -259,3 +260,27 @@ def test_nine_in_ten_matching_cases_share_a_cluster(result, tables):
     cases = [(sets(traits.split("; ")), cluster) for traits, cluster in cases.items()]
     together = [a == b for (ours, a), (theirs, b) in combinations(cases, 2) if match(ours, theirs)]
     assert together and sum(together) >= 0.9 * len(together)
+
+
+@pytest.mark.parametrize("min_content", [0.0, 0.3])
+def test_a_crowded_bucket_takes_few_steps_and_loses_no_match(spark, monkeypatch, min_content):
+    def counted(rows, keep=region_clusters.materialize):
+        steps.append(rows)
+        assert len(steps) <= 8
+        return keep(rows)
+
+    def match(ours, theirs):
+        kinds = zip(map(set, ours[1:3]), map(set, theirs[1:3]), (0.6, min_content))
+        return all(len(a & b) >= least * len(a | b) for a, b, least in kinds)
+
+    steps, chance, words = [], random.Random(1), [f"word {number}" for number in range(40)]
+    monkeypatch.setattr(region_clusters, "LEADERS_PER_ROUND", 1)
+    monkeypatch.setattr(region_clusters, "_buckets", lambda: F.array(F.lit(0)))
+    monkeypatch.setattr(region_clusters, "materialize", counted)
+    contents = [["common", *chance.sample(words, chance.randrange(12))] for _ in range(200)]
+    cases = [(n, [f"tag {n % 10}"], content, 1) for n, content in enumerate(contents + [[]] * 20)]
+    columns = "node long, structure array<string>, content array<string>, weight long"
+    rows = spark.createDataFrame([(-1, ["alone"], ["alone"], 9), *cases], columns)
+    pairs = tuples(region_clusters._alike(rows, 0.6, min_content).where("node != leader"))
+    expected = {(a[0], b[0]) for a, b in combinations(cases, 2) if match(a, b)}
+    assert {tuple(sorted(pair)) for pair in pairs} == expected
