@@ -11,6 +11,7 @@ from pagepivot.functions.hours import hour_start, snapshot_hour
 from pagepivot.functions.links import cell_entries
 from pagepivot.operators.classify import RuleBook, classify, content_rows
 from pagepivot.operators.gates import latest_snapshot
+from pagepivot.operators.skew import gathered
 from pagepivot.schemas import ATTRIBUTE_KEY, CLOCK, NUMBER, SNAPSHOT, SNAPSHOTS, TEXT, schema
 from pagepivot.sources.folding import FoldedTable
 from pagepivot.sources.selections import select_keys
@@ -91,9 +92,9 @@ class ErrorRates:
 
     def apply(self, paths: DataFrame) -> None:
         """Recount the snapshots that one batch of read and ``failed`` paths touches."""
-        touched = select_keys(self._paths.append(paths.distinct()))
+        touched = select_keys(self._paths.append(gathered(paths, SNAPSHOT).distinct()))
         rates = (
-            touched.restrict(self._paths.read_near(touched), distinct=True)
+            touched.restrict(self._paths.read_near(touched), distinct=True, gather=True)
             .groupBy(*SNAPSHOT)
             .agg(
                 F.count_if(~F.col("failed")).alias("read_paths"),

@@ -4,9 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from pagepivot.catalog import all_queries
+from pagepivot.operators import skew
 from pagepivot.runtime import build_session
+from pagepivot.sources.inputs import read_input
 from tests import odd_tables
-from tests.support import records, write_tables
+from tests.support import attribute, largest_task, records, write_tables
 
 # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
@@ -73,3 +75,34 @@ def running_queries(request, spark):
 def result(running_queries, query, tables):
     """The records that the test's ``query`` returns for its ``tables``."""
     return running_queries[query, tables].result()
+
+
+@pytest.fixture(scope="session")
+def many_pages(tmp_path_factory):
+    """A folder in which 200 pages have three attribute rows and three report rows, each twice."""
+    places = [(f"page {page}", place) for page in range(200) for place in (1, 2, 3)] * 2
+    rows = [attribute(f"p[{place}]", "text", "Tea", url, key_gp2=place) for url, place in places]
+    report = [row | {"pivot_class": "banner"} for row in rows]
+    folder = tmp_path_factory.mktemp("many pages")
+    return write_tables(folder, page_attributes=rows, report_history=report)
+
+
+@pytest.fixture
+def many_attributes(spark, many_pages):
+    return read_input(spark, many_pages, "page_attributes")
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Allows 100 rows a task, and checks each step that finds the 600 rows of ``many_pages``."""
+
+    def measured(rows, distinct=type(spark.range(0)).distinct):
+        if (found := distinct(rows)).count() == 600:
+            sizes.append(largest_task(found))
+        return found
+
+    sizes = []
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(type(spark.range(0)), "distinct", measured)
+    yield
+    assert sizes and max(sizes) < 150

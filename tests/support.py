@@ -106,3 +106,8 @@ def rule_rows(*rules) -> list[dict]:
 
 def files_under(folder) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task has of a frame."""
+    return max(Counter(tuples(rows.selectExpr("spark_partition_id()"))).values())

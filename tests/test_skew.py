@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagepivot.operators import skew
 from pagepivot.operators.running import running_total
 from pagepivot.runtime import configured, working_tables
-from tests.support import plan_of, tuples
+from tests.support import largest_task, plan_of, tuples
 
 EVERY_PARTITION = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -71,3 +71,11 @@ def test_running_totals_carry_over_between_ranges_and_leave_no_files(spark, rows
     for key, number, running in found:
         assert running == sum(n for other, n, _ in found if other == key and n <= number)
     assert files and not any(Path.from_uri(file).exists() for file in files)
+
+
+def test_gathered_rows_fill_tasks_by_count_unless_one_key_would_crowd_a_task(rows, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    even = rows.where("key IS DISTINCT FROM 0")
+    assert tuples(skew.gathered(even, ["key"])) == tuples(even)
+    assert largest_task(skew.gathered(even, ["key"]).distinct()) < 150
+    assert skew.gathered(rows, ["key"]) is rows
