@@ -12,6 +12,7 @@ from pagepivot.operators.classify import Branches, classify, split_branches
 from pagepivot.operators.gates import pending_snapshots, snapshots_of
 from pagepivot.operators.menu import menu_rows
 from pagepivot.operators.sections import main_rows
+from pagepivot.operators.skew import gathered, rows_among, rows_outside
 from pagepivot.plans.attribute_store import fan_out, upsert_attributes
 from pagepivot.plans.compaction import compact_report
 from pagepivot.plans.crawl import run_crawl
@@ -25,7 +26,7 @@ from pagepivot.plans.recovery import recover_report, repair_report
 from pagepivot.plans.report import ReportJob, ReportTables
 from pagepivot.plans.revisions import revised_rows, store_revisions
 from pagepivot.plans.slot_history import history_table, merge_into_history
-from pagepivot.runtime import scratch_folder
+from pagepivot.runtime import materialize, scratch_folder
 from pagepivot.schemas import ATTRIBUTE_KEY, SNAPSHOT, STORED_ATTRIBUTES
 from pagepivot.sources.csv_files import read_csv_export
 from pagepivot.sources.inputs import input_path, read_input
@@ -152,10 +153,12 @@ def report_export_drift(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The attribute store after the waiting rewrites, with what became of each key."""
     store = Table(spark, scratch_folder(spark, "attribute-store"), STORED_ATTRIBUTES)
-    store.append(read_input(spark, folder, "page_attributes").distinct())
+    store.append(gathered(read_input(spark, folder, "page_attributes"), SNAPSHOT).distinct())
     changes = upsert_attributes(store, read_input(spark, folder, "attribute_rewrites"))
     outcome = F.coalesce("outcome", F.lit("kept")).alias("outcome")
-    merged = store.read().join(changes, ATTRIBUTE_KEY, "left")
+    stored, changed = store.read(), materialize(snapshots_of(changes))
+    marked = rows_among(stored, changed).join(changes, ATTRIBUTE_KEY, "left")
+    merged = marked.unionByName(rows_outside(stored, changed), allowMissingColumns=True)
     return merged.select(*ATTRIBUTE_KEY, "value", "stored_at", outcome)
 
 
