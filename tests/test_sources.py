@@ -1,6 +1,7 @@
 """Files and the database: what is really written, and what happens to what is wrong."""
 
 import csv
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -185,3 +186,11 @@ def test_a_failed_publication_leaves_no_rows(database, report, monkeypatch):
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         ReportDatabase(spark, "jdbc:derby:memory:unused", 'report"; --')
+
+
+def test_a_dump_is_compressed_unless_plain_text_is_asked_for(many_attributes, tmp_path):
+    csv_files.write_attribute_dump(many_attributes, f"{tmp_path}/packed")
+    csv_files.write_attribute_dump(many_attributes, f"{tmp_path}/plain", compression="none")
+    [packed], [plain] = tmp_path.glob("packed/part-*.csv.gz"), tmp_path.glob("plain/part-*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert 10 * packed.stat().st_size < plain.stat().st_size
