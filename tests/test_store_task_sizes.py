@@ -10,3 +10,7 @@ pytestmark = pytest.mark.usefixtures("small_tasks")
 
 def test_an_upsert_spreads_the_starting_store_by_its_rows(spark, many_pages):
     assert tuples(queries.attribute_store_upsert(spark, many_pages), "outcome") == [("kept",)] * 600
+
+
+def test_a_fan_out_spreads_the_store_by_its_rows(spark, many_pages):
+    assert queries.profile_table_fanout(spark, many_pages).isEmpty()
