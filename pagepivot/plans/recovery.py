@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from pagepivot.operators.audit import open_documents, replay_documents
 from pagepivot.operators.classify import blank_nulls
+from pagepivot.operators.skew import gathered, if_small
 from pagepivot.runtime import cached, materialize, run_together, scratch_scope
 from pagepivot.schemas import AUDIT_DOCUMENTS, REPORT, SNAPSHOT, SNAPSHOTS, TEXT, schema
 from pagepivot.settings import MENU_CLASS
@@ -45,13 +46,14 @@ def repair_report(
     held = stored.select(*SNAPSHOT, is_menu).distinct()
     additions = materialize(recovered.select("*", is_menu).join(held, branch, "left_anti"))
     flawed = (
-        stored.groupBy(*REPORT.names)
+        gathered(stored, SNAPSHOT)
+        .groupBy(*REPORT.names)
         .count()
         .where("count > 1 OR group_lv2 IS NULL OR href IS NULL OR text IS NULL")
     )
     damaged = select_keys(flawed.select(*SNAPSHOT).union(additions.select(*SNAPSHOT)))
     if damaged.count:
-        cleaned = damaged.restrict(blank_nulls(stored), distinct=True)
+        cleaned = damaged.restrict(blank_nulls(stored), distinct=True, gather=True)
         report.replace(damaged, cleaned.unionByName(additions.drop("is_menu")))
 
     mended = report.read().select("*", is_menu)
@@ -63,5 +65,5 @@ def repair_report(
     incomplete.replace(select_keys(seen), branches.where("NOT (has_menu AND has_main)"))
 
     restored = additions.select(*branch, F.lit(True).alias("restored")).distinct()
-    marked = mended.join(restored, branch, "left").fillna(False, "restored")
+    marked = mended.join(if_small(restored), branch, "left").fillna(False, "restored")
     return marked.select(*REPORT.names, "restored")

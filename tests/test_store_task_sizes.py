@@ -14,3 +14,7 @@ def test_an_upsert_spreads_the_starting_store_by_its_rows(spark, many_pages):
 
 def test_a_fan_out_spreads_the_store_by_its_rows(spark, many_pages):
     assert queries.profile_table_fanout(spark, many_pages).isEmpty()
+
+
+def test_a_repair_spreads_the_damaged_snapshots_by_their_rows(spark, many_pages):
+    assert tuples(queries.report_repair(spark, many_pages), "restored") == [(False,)] * 600
