@@ -53,10 +53,11 @@ class ArrivalVolumes:
         """Recount the snapshots that one batch touches, then add up the hours that it touches."""
         stored_at = F.col("stored_at")
         hours = {"arrival_hour": snapshot_hour(stored_at), "window_start": hour_start(stored_at)}
-        arrived = self._keys.append(attributes.distinct().withColumns(hours))
+        arrived = self._keys.append(gathered(attributes, SNAPSHOT).distinct().withColumns(hours))
         touched = select_keys(arrived, self._keys.key, self._keys.hour)
+        near = self._keys.read_near(touched)
         per_snapshot = (
-            touched.restrict(self._keys.read_near(touched), self._keys.key, distinct=True)
+            touched.restrict(near, self._keys.key, distinct=True, gather=True)
             .groupBy(*hours, *SNAPSHOT)
             .agg(F.count("*").alias("attribute_rows"))
         )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pagepivot.streaming.monitors import ErrorRates
+from pagepivot.streaming.monitors import ArrivalVolumes, ErrorRates
 from tests.support import HOUR, tuples
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -12,3 +12,9 @@ def test_error_rates_spread_a_batch_by_its_rows(spark, many_attributes, tmp_path
     job = ErrorRates(spark, str(tmp_path))
     job.apply(many_attributes.selectExpr("url", "insert_time", "xpath", "false AS failed"))
     assert tuples(job.table.read(), "insert_time", "read_paths") == [(HOUR, 3)] * 200
+
+
+def test_arrival_volumes_spread_a_batch_by_its_rows(spark, many_attributes, tmp_path):
+    job = ArrivalVolumes(spark, str(tmp_path))
+    job.apply(many_attributes)
+    assert tuples(job.table.read(), "attribute_rows", "snapshots") == [(600, 200)]
