@@ -9,10 +9,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pagepivot.operators.skew import in_ranges, rows_outside
 from pagepivot.plans.attribute_store import profile_location, split_by_profile, table_name
 from pagepivot.plans.receipts import check_counts, new_receipt
 from pagepivot.runtime import local_frame, materialize, run_together, scratch_scope
-from pagepivot.schemas import ATTRIBUTE_KEY, ATTRIBUTES, STORED_ATTRIBUTES, TEXT, schema
+from pagepivot.schemas import (
+    ATTRIBUTE_KEY,
+    ATTRIBUTES,
+    HOUR_ORDER,
+    SNAPSHOT,
+    STORED_ATTRIBUTES,
+    TEXT,
+    schema,
+)
 from pagepivot.sources.selections import Selection, select_keys
 from pagepivot.sources.store import Table
 
@@ -43,18 +52,26 @@ class MergedTable:
     def merge(self, rows: DataFrame, snapshots: Selection) -> DataFrame:
         """Merge ``rows`` into their ``snapshots``, and return what those should hold afterwards.
 
-        No other snapshot is read, and one in which no new row wins is not written.
+        No other snapshot is read, and one in which no new row wins is not written. One that is
+        offered only new keys has them added, and its stored rows are neither moved nor rewritten.
         """
         offered = rows.withColumnsRenamed(self._hidden).select(*self.table.columns.names)
-        rivals = (
-            self.table.read(snapshots)
-            .withColumn("is_stored", F.lit(True))
-            .union(offered.withColumn("is_stored", F.lit(False)))
-        )
-        merged = materialize(_winners(rivals, [*self._rank, "is_stored"]))
-        if (changed := select_keys(merged.where("NOT is_stored"))).count:
-            self.table.replace(changed, changed.restrict(merged))
-        return merged
+        kept, voided = self.table.read(snapshots), None
+        if self.table.exists() and (contested := _contested(kept, offered)).count:
+            rivals = (
+                self.table.read(contested)
+                .withColumn("is_stored", F.lit(True))
+                .union(contested.restrict(offered).withColumn("is_stored", F.lit(False)))
+            )
+            merged = materialize(_winners(rivals, [*self._rank, "is_stored"]))
+            offered = rows_outside(offered, contested.keys)
+            if (changed := select_keys(merged.where("NOT is_stored"))).count:
+                offered = offered.unionByName(changed.restrict(merged).drop("is_stored"))
+                kept, voided = rows_outside(kept, changed.keys), changed.keys
+        if offered.isEmpty():
+            return kept
+        added = self.table.append(_winners(offered, self._rank), voided=voided, is_ranged=True)
+        return kept.unionByName(added)
 
     def read(self) -> DataFrame:
         """The attribute rows, with null in the group columns that are not listed."""
@@ -84,7 +101,7 @@ class ProfileMerge:
         between two of them is simply repeated.
         """
         with scratch_scope(self.spark):
-            rows = split_by_profile(_winners(delivery, PRECEDENCE), self.profiles)
+            rows = split_by_profile(delivery.select(*ATTRIBUTE_KEY, *PRECEDENCE), self.profiles)
             delivered = select_keys(rows)
             in_use = self.profiles.join(rows.select("profile_no").distinct(), "profile_no")
             tables = {None: self.unrouted}
@@ -112,6 +129,19 @@ class ProfileMerge:
         return {"attribute_rows": routed, "unrouted_rows": unrouted}
 
 
+def _contested(stored: DataFrame, offered: DataFrame) -> Selection:
+    """The snapshots that may have a key on both sides. Digests that collide only add to them."""
+    digests = F.collect_set(F.hash("xpath", "datatype"))
+    old = stored.groupBy(*SNAPSHOT).agg(digests.alias("old"))
+    new = offered.groupBy(*SNAPSHOT).agg(digests.alias("new"))
+    return select_keys(old.join(new.hint("merge"), SNAPSHOT).where(F.arrays_overlap("old", "new")))
+
+
 def _winners(rows: DataFrame, rank: list[str]) -> DataFrame:
-    best = rows.groupBy(*ATTRIBUTE_KEY).agg(F.max(F.struct(*rank)).alias("winner"))
-    return best.select(*ATTRIBUTE_KEY, "winner.*")
+    """The greatest row of each key, with a range of hours in each task."""
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        best = rivals.groupBy(*ATTRIBUTE_KEY).agg(F.max(F.struct(*rank)).alias("winner"))
+        return best.select(*ATTRIBUTE_KEY, "winner.*")
+
+    return in_ranges(rows, HOUR_ORDER, greatest)

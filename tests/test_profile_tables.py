@@ -113,3 +113,27 @@ def test_a_stopped_merge_is_made_up_for_and_a_repeat_writes_no_row(
     assert files_under(tmp_path / "out/table=a") == files
     assert tuples(job.read(), "value") == [("other day",), ("tea",)]
     assert tuples(job.unrouted.read(), "value") == [("stray",)]
+
+
+def test_a_merge_rewrites_only_snapshots_in_which_a_stored_key_is_contested(spark, rows, tmp_path):
+    extended, revised, repeated = (f"{SHOP}{page}" for page in "abc")
+    job = ProfileMerge(frame(spark, PROFILES, only_profile()), str(tmp_path))
+    first = [
+        attribute(path, "text", "old", url)
+        for url in (extended, revised, repeated)
+        for path in ("p", "p[2]")
+    ]
+    job.merge(rows(*first))
+    late = attribute("p[3]", "text", "late", extended)
+    rewrite = attribute("p", "text", "new", revised, stored_at=LATER)
+    counts = job.merge(rows(late, late, rewrite, first[-1]))
+
+    assert tuples(counts, "url", "attribute_rows") == [(extended, 3), (revised, 2), (repeated, 2)]
+    written = spark.read.parquet(f"{tmp_path}/table=a/profile=1/commit_no=2/part=rows")
+    assert tuples(written, "url", "value") == [
+        (extended, "late"),
+        (revised, "new"),
+        (revised, "old"),
+    ]
+    values = [value for *_, value in tuples(job.read(), "url", "xpath", "value")]
+    assert values == ["old", "old", "late", "new", "old", "old", "old"]
