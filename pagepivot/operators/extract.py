@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pagepivot.functions.constants import constant
 from pagepivot.functions.hours import snapshot_hour
-from pagepivot.functions.markup import page_elements, page_leaves
+from pagepivot.functions.markup import PAGE_BATCHES, page_elements, page_leaves
 from pagepivot.functions.paths import path_groups
 from pagepivot.operators.routing import route_urls
+from pagepivot.runtime import set_defaults
 from pagepivot.schemas import ATTRIBUTE_KEY, CRAWLED_ATTRIBUTES
 from pagepivot.settings import CrawlSettings
 
@@ -29,6 +30,7 @@ def explode_paths(pages: DataFrame, paths: Column, number: str) -> DataFrame:
 
 def leaf_paths(pages: DataFrame, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Replace ``html`` by one row per innermost element, with ``leaf_no`` and ``xpath``."""
+    set_defaults(pages.sparkSession, PAGE_BATCHES)
     return explode_paths(pages, page_leaves("html", settings.dropped_tags), "leaf_no").drop("html")
 
 
@@ -39,6 +41,7 @@ def parse_pages(
 
     Only :func:`extract_attributes` needs them ``with_values``.
     """
+    set_defaults(pages.sparkSession, PAGE_BATCHES)
     wanted = settings.attribute_spec if with_values else {}
     elements = page_elements("html", "url", settings.dropped_tags, wanted)
     return pages.withColumn("elements", elements).drop("html", "html_before_hover")
