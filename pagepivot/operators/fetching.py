@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagepivot.functions.markup import has_link_text, leaves_of_versions, page_leaves
+from pagepivot.functions.markup import PAGE_BATCHES, has_link_text, leaves_of_versions, page_leaves
 from pagepivot.functions.paths import last_tag
 from pagepivot.operators.extract import explode_paths, stamp_hour
-from pagepivot.runtime import materialize
+from pagepivot.runtime import materialize, set_defaults
 from pagepivot.schemas import SNAPSHOT
 from pagepivot.settings import CrawlSettings
 
@@ -20,6 +20,7 @@ def expandable_paths(captures: DataFrame, settings: CrawlSettings = CrawlSetting
     def by_menu(xpath: Column) -> Column:
         return xpath.contains(settings.menu_path)
 
+    set_defaults(captures.sparkSession, PAGE_BATCHES)
     leaves = page_leaves(F.coalesce("html_before_hover", "html"), settings.dropped_tags)
     pages = captures.select("capture_id", leaves.alias("leaves"))
     to_visit = F.filter("leaves", lambda xpath: by_tag(xpath) | by_menu(xpath))
@@ -52,6 +53,7 @@ def revealed_paths(captures: DataFrame, settings: CrawlSettings = CrawlSettings(
 
 def readiness(captures: DataFrame, settings: CrawlSettings = CrawlSettings()) -> DataFrame:
     """Each capture's ``status``, and whether its hour needs a ``refetch`` as none was ready."""
+    set_defaults(captures.sparkSession, PAGE_BATCHES)
     status = (
         F.when(F.coalesce("html", F.lit("")) == "", "empty")
         .when(has_link_text("html", settings.ready_text), "ready")

@@ -55,6 +55,8 @@ def batch_sizes(tmp_path, monkeypatch):
     "element_attributes",
     "leaf_paths",
     "extraction_errors",
+    "hover_worklist",
+    "capture_readiness",
 )
 def test_all_pages_reach_the_parser_in_small_batches(query, one_core, bulky_pages, batch_sizes):
     records(all_queries()[query](one_core, bulky_pages))
