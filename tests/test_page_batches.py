@@ -59,6 +59,7 @@ def batch_sizes(tmp_path, monkeypatch):
     "capture_readiness",
     "hover_revealed_paths",
     "capture_volume_gate",
+    "expand_anchor_paths",
 )
 def test_all_pages_reach_the_parser_in_small_batches(query, one_core, bulky_pages, batch_sizes):
     records(all_queries()[query](one_core, bulky_pages))
