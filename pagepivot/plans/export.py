@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pagepivot.operators.gates import snapshots_of
 from pagepivot.operators.pivot import MAIN_BRANCH, MENU_BRANCH
 from pagepivot.plans.receipts import check_counts
-from pagepivot.runtime import leaves_only_its_result, materialize, scratch_scope
+from pagepivot.runtime import (
+    DENSE_FILES,
+    leaves_only_its_result,
+    materialize,
+    scratch_scope,
+    set_defaults,
+)
 from pagepivot.schemas import REPORT, SNAPSHOT
 from pagepivot.settings import MENU_CLASS
 from pagepivot.sources import csv_files
@@ -31,6 +37,8 @@ def refresh_export(
     loses all its rows keeps only its header. The records are read back and counted, and no other
     hour is opened. Returns the number of files that were written with rows.
     """
+    # Else Spark weighs full and nearly empty days alike, and gives all the full ones to few tasks.
+    set_defaults(report.sparkSession, DENSE_FILES)
     branch = F.when(F.col("pivot_class") == menu_class, MENU_BRANCH).otherwise(MAIN_BRANCH)
     with scratch_scope(report.sparkSession):
         due = select_keys(snapshots)
@@ -49,7 +57,7 @@ def export_drift(report: DataFrame, folder: str) -> DataFrame:
     """
 
     def checksums(rows: DataFrame, sign: int) -> DataFrame:
-        checksum = F.xxhash64(*REPORT.names).cast("decimal(28)") * sign
+        checksum = F.xxhash64(*REPORT.names)
         return rows.fillna("").select(*SNAPSHOT, F.lit(sign).alias("side"), checksum.alias("term"))
 
     state = (
@@ -64,9 +72,11 @@ def export_drift(report: DataFrame, folder: str) -> DataFrame:
         .agg(
             F.expr("count_if(side > 0) AS report_rows"),
             F.expr("count_if(side < 0) AS exported_rows"),
-            F.sum("term").alias("difference"),
+            # Half a checksum can be summed as a long; the whole would need slow decimals.
+            F.expr("sum(side * shiftright(term, 32)) AS high"),
+            F.expr("sum(side * (term & 4294967295)) AS low"),
         )
-        .where("difference != 0 OR report_rows != exported_rows")
+        .where("high != 0 OR low != 0 OR report_rows != exported_rows")
         .select(*SNAPSHOT, "report_rows", "exported_rows", state.alias("state"))
     )
 

@@ -32,12 +32,14 @@ _START_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The tables compress about twenty-fold, so even a small file is worth splitting.
+DENSE_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 # These give way to whatever the cluster or the caller has set.
 _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ui.explainMode": "simple",
-    # The tables compress about twenty-fold, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
+    **DENSE_FILES,
 }
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"

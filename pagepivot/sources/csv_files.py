@@ -106,10 +106,12 @@ def replace_files(rows: DataFrame, outdated: DataFrame, folder: str) -> int:
     stream from a sort into their files, so a file may be larger than a task's memory.
     """
     record = F.concat(F.concat_ws(",", *map(_quoted, PUBLISHED_REPORT.names)), F.lit("\n"))
+    # A record repeats the cells that it is sorted by, so it is made only after the shuffle.
     lines = (
-        rows.select("path", *SNAPSHOT, *POSITION, record.alias("content"))
+        rows.select("path", *REPORT.names, F.lit(True).alias("is_row"))
         .unionByName(outdated.select("path"), allowMissingColumns=True)
         .repartition("path")
+        .select("path", *SNAPSHOT, *POSITION, F.when(F.col("is_row"), record).alias("content"))
         .sortWithinPartitions("path", *SNAPSHOT, *POSITION, "content")
     )
     return write_files(lines, folder, header=",".join(PUBLISHED_REPORT.names) + "\n")
