@@ -54,6 +54,7 @@ def batch_sizes(tmp_path, monkeypatch):
 @for_query(
     "element_attributes",
     "leaf_paths",
+    "html_to_report",
     "extraction_errors",
     "hover_worklist",
     "capture_readiness",
