@@ -60,6 +60,7 @@ def batch_sizes(tmp_path, monkeypatch):
     "capture_readiness",
     "hover_revealed_paths",
     "capture_volume_gate",
+    "stream_crawl_load",
     "expand_anchor_paths",
 )
 def test_all_pages_reach_the_parser_in_small_batches(query, one_core, bulky_pages, batch_sizes):
