@@ -56,6 +56,7 @@ def batch_sizes(tmp_path, monkeypatch):
     "leaf_paths",
     "html_to_report",
     "extraction_errors",
+    "crawl_load",
     "hover_worklist",
     "capture_readiness",
     "hover_revealed_paths",
