@@ -74,3 +74,26 @@ def test_a_batch_size_that_the_caller_has_set_stays(one_core, bulky_pages):
     one_core.conf.set(BATCH_BYTES, "1m")
     parse_pages(read_input(one_core, bulky_pages, "page_captures"))
     assert one_core.conf.get(BATCH_BYTES) == "1m"
+
+
+def test_a_stream_returns_the_paths_of_nested_pages_in_small_pieces(
+    one_core, tmp_path, monkeypatch
+):
+    log, read_in_pieces = tmp_path / "sizes", markup._read_in_pieces
+
+    def read_noted(read, result, batches):
+        for piece in read_in_pieces(read, result, batches):
+            with log.open("a") as sizes:
+                print(piece.nbytes, file=sizes)
+            yield piece
+
+    # Made up for the test: sections that are never closed, so that 10 kB have 1 MB of paths.
+    page, moment = "<section><p>Tea</p>" * 500, datetime(2024, 1, 1)
+    capture = {"url": SHOP, "captured_at": moment, "stored_at": moment, "html": page}
+    captures = [capture | {"capture_id": number} for number in range(36)]
+    folder = write_tables(tmp_path / "tables", page_captures=captures)
+    monkeypatch.setattr(markup, "_read_in_pieces", read_noted)
+    records(all_queries()["stream_crawl_load"](one_core, folder))
+    sizes = [int(size) for size in log.read_text().split()]
+    assert sum(sizes) > 36 * 10**6
+    assert max(sizes) < 6 * 2**20
